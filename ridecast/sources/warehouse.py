@@ -133,7 +133,7 @@ class Table:
         self._laid_out(rows).write.insertInto(self.name)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._laid_out(rows).write.option("partitionOverwriteMode", "static").insertInto(self.name, overwrite=True)
+        self._insert_overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame, even_if_empty: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the other ones of ``even_if_empty``.
@@ -144,7 +144,7 @@ class Table:
         if at_stake and (stored := at_stake & self.partitions()):
             for partition in stored - self.partitions_of(rows):
                 self._empty(partition)
-        self._laid_out(rows).write.option("partitionOverwriteMode", "dynamic").insertInto(self.name, overwrite=True)
+        self._insert_overwrite(rows, "dynamic")
 
     def rewrite_partitions(
         self, partitions: Iterable[Partition], rewrite: Callable[[DataFrame], DataFrame], change_id: str | None = None
@@ -186,6 +186,11 @@ class Table:
         """Record the table's size in the catalog, by which Spark decides whether to broadcast it."""
         self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
 
+    def _insert_overwrite(self, rows: DataFrame, mode: str) -> None:
+        # Only SQL can set the mode for one write; insertInto would take it from the session.
+        statement = f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}') SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=self._laid_out(rows))
+
     def _publish(self, marker: str) -> None:
         change_id, attempt = marker.rsplit("@", 1)
         journaled = self.spark.read.schema(ddl(self.spec.columns)).parquet((self._journal / attempt / "rows").path)
