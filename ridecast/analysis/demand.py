@@ -21,17 +21,18 @@ from ridecast.functions.clock import (
 )
 from ridecast.functions.numbers import floor_div, floor_to, whole_quotient
 from ridecast.model.dimensions import with_zone
-from ridecast.model.matching import MATCH_TOLERANCE, with_nearest_weather
-from ridecast.model.tables import OBSERVATION_COLUMNS
+from ridecast.model.matching import MATCH_TOLERANCE, read_trip_weather_view, with_nearest_weather
+from ridecast.model.tables import OBSERVATION_COLUMNS, TIME_TABLE
 from ridecast.model.weather import FACT_NAMES, is_rain, weather_class, with_local_clock_as_utc
 from ridecast.operators.frames import union_all, value_rows, with_share
 from ridecast.operators.time_joins import nearest_join, nearest_ranges
+from ridecast.schemas import WEATHER_MEASURES
 from ridecast.session import materialize
+from ridecast.sources.warehouse import Warehouse
 
 TEMPERATURE_BAND = 5
 # The most precipitation, in millimetres an hour, that still counts as light.
 LIGHT_RAIN_LIMIT = 2.5
-MEASURES = ("temp_c", "dewpt", "rh", "pressure", "wspd", "precip_hrly", "feels_like")
 
 
 def _local_pickup_hour() -> Column:
@@ -63,15 +64,27 @@ def calendar_hour_counts(matched: DataFrame) -> DataFrame:
     return dated.select("rain", "year", "month", "day", "hour", "rides")
 
 
+def monthly_rates_from_model(warehouse: Warehouse) -> DataFrame:
+    """The classic rate by month and rain flag, with the calendar taken from the stored time dimension.
+
+    The rides are counted per pickup instant before the join, so a busy instant reaches it as one row.
+    """
+    pickups = read_trip_weather_view(warehouse).groupBy(is_rain().alias("rain"), "pickup_timestamp").count()
+    dated = pickups.join(warehouse.table(TIME_TABLE).read(), F.col("pickup_timestamp") == F.col("time_column"))
+    hourly = dated.groupBy("year", "month", "day", "hour", "rain").agg(F.sum("count").alias("rides"))
+    return rate_of(hourly, ["year", "month", "rain"])
+
+
 def by_rain_and_rush(matched: DataFrame) -> DataFrame:
     """The classic rate by rain flag and rush hour."""
     return rate_of(hourly_counts(matched, ["rain"]).withColumn("rush", is_rush_hour("pickup_hour")), ["rain", "rush"])
 
 
-def by_weather_class(matched: DataFrame) -> DataFrame:
+def by_weather_class(rides: DataFrame, weather: DataFrame) -> DataFrame:
     """The classic rate for each worded condition, and its ``share`` of the rides."""
-    classified = matched.withColumn("classification", weather_class("classification"))
-    return with_share(rides_per_hour(classified, ["classification"]), "rides")
+    matched = with_nearest_weather(rides, weather, weather_class=weather_class("classification"))
+    rates = rides_per_hour(matched, ["weather_class"]).withColumnRenamed("weather_class", "classification")
+    return with_share(rates, "rides")
 
 
 def by_temperature_and_intensity(matched: DataFrame) -> DataFrame:
@@ -167,12 +180,12 @@ def weather_correlation(matched: DataFrame) -> DataFrame:
         # Adding up equal doubles can change their last digit, which would make a constant look varied.
         return f"if(min({column}) = max({column}), min({column}), avg({column}))"
 
-    means = ", ".join(f"'{name}', {hourly_mean(FACT_NAMES[name])}" for name in MEASURES)
+    means = ", ".join(f"'{name}', {hourly_mean(FACT_NAMES[name])}" for name in WEATHER_MEASURES)
     hours = matched.groupBy(_local_pickup_hour()).agg(F.count("*").alias("rides"), F.expr(f"map({means}) AS means"))
     covariance = "if(min(mean) < max(mean) AND min(rides) < max(rides), covar_pop(mean, rides), NULL)"
     return (
         hours.select("rides", F.explode("means").alias("measure", "mean"))
-        .unionByName(value_rows(matched.sparkSession, "measure", MEASURES), allowMissingColumns=True)
+        .unionByName(value_rows(matched.sparkSession, "measure", WEATHER_MEASURES), allowMissingColumns=True)
         .groupBy("measure")
         .agg(
             F.count("rides").alias("hours"),

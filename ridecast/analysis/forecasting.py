@@ -18,7 +18,6 @@ from ridecast.functions.clock import (
     micros_between,
     seconds_between,
     start_of_day,
-    to_wall_clock,
     weekday,
 )
 from ridecast.functions.numbers import ColumnOrName, magnitude_bin
@@ -36,8 +35,8 @@ PLAUSIBLE_SECONDS = (60, 10800)
 _IMPLAUSIBLE_MILES = 200.0
 _DISTANCE_BANDS_PER_DOUBLING = 6
 _UNTRAINED_SECONDS = 600.0
-# The inputs of the duration model, each with its prior weight in rides, in one group per pass over the rides.
-_DURATION_PASSES = (
+# The inputs of the duration model, each with its prior weight in rides, in the groups that are fitted together.
+_DURATION_STAGES = (
     {"has_moved": 0.01, "distance_band": 0.2, "slot": 5, "conditions": 5},
     {"pickup_location_id": 100, "drop_off_location_id": 100},
 )
@@ -108,46 +107,54 @@ def predict_durations(rides: DataFrame, weather: DataFrame, held_out_from: date)
     """True and predicted seconds of every held-out ride of plausible length, with or without weather.
 
     The logarithm of the duration is a sum of effects of distance, time of day, weather and both zones.
+    The split is on ``pickup_time``, the wall clock, so that each half reads only its own files.
     """
-    shortest, longest = (seconds * SECOND for seconds in PLAUSIBLE_SECONDS)
-    plausible = rides.where(micros_between("pickup_timestamp", "dropoff_timestamp").between(shortest, longest))
+    trains = F.col("pickup_time") < F.lit(held_out_from).cast("timestamp_ntz")
+    inputs = [name for priors in _DURATION_STAGES for name in priors]
+    cells = materialize(
+        _duration_inputs(rides.where(trains), weather)
+        .groupBy(*inputs, "log_predicted")
+        .agg(F.count("duration_seconds").alias("rides"), F.sum(F.log("duration_seconds")).alias("log_total"))
+        .where("rides > 0")
+    )
+    held_out = _duration_inputs(rides.where(~trains), weather).where("duration_seconds IS NOT NULL")
+    for priors in _DURATION_STAGES:
+        effects = _fit_effects(cells, priors)
+        cells, held_out = _apply_effects(cells, effects, priors), _apply_effects(held_out, effects, priors)
+    ride = ["pickup_timestamp", "pickup_location_id", "drop_off_location_id", "trip_distance", "duration_seconds"]
+    return held_out.select(*ride, F.exp("log_predicted").alias("predicted_seconds"))
+
+
+def _duration_inputs(rides: DataFrame, weather: DataFrame) -> DataFrame:
+    """The model's inputs, its untrained guess, and ``duration_seconds`` where that is plausible."""
+    elapsed = micros_between("pickup_timestamp", "dropoff_timestamp")
+    is_plausible = elapsed.between(*(seconds * SECOND for seconds in PLAUSIBLE_SECONDS))
     miles = F.least("trip_distance", F.lit(_IMPLAUSIBLE_MILES))
-    described = with_nearest_weather(plausible, weather, how="left").withColumns(
+    return with_nearest_weather(rides, weather, how="left").withColumns(
         {
-            "duration_seconds": seconds_between("pickup_timestamp", "dropoff_timestamp"),
+            "duration_seconds": F.when(is_plausible, seconds_between("pickup_timestamp", "dropoff_timestamp")),
             "has_moved": miles > 0,
             "distance_band": magnitude_bin(miles, _DISTANCE_BANDS_PER_DOUBLING),
-            "slot": _slot(to_wall_clock("pickup_timestamp")),
+            "slot": _slot("pickup_time"),
             "conditions": F.expr("coalesce(int(rain) + 2 * int(temperature <= 0), -1)"),
             "log_predicted": F.log(F.lit(_UNTRAINED_SECONDS)),
         }
     )
-    trains = F.col("pickup_timestamp") < start_of_day(F.lit(held_out_from))
-    for priors in _DURATION_PASSES:
-        described = _apply_effects(described, _fit_effects(described.where(trains), priors), priors)
-    return described.where(~trains).select(
-        "pickup_timestamp",
-        "pickup_location_id",
-        "drop_off_location_id",
-        "trip_distance",
-        "duration_seconds",
-        F.exp("log_predicted").alias("predicted_seconds"),
-    )
 
 
-def _fit_effects(training: DataFrame, priors: Mapping[str, float]) -> DataFrame:
-    """One row per combination of the inputs that occurs, with each input's ``<input>_effect``."""
-    error = F.log("duration_seconds") - F.col("log_predicted")
-    cells = training.groupBy(*priors).agg(F.count("*").alias("rides"), F.sum(error).alias("error"))
+def _fit_effects(cells: DataFrame, priors: Mapping[str, float]) -> DataFrame:
+    """One row per combination of these inputs that occurs, with each input's ``<input>_effect``."""
+    error = F.expr("sum(log_total - rides * log_predicted) AS error")
+    fitted = cells.groupBy(*priors).agg(F.sum("rides").alias("rides"), error)
     for name, prior in priors.items():
         alike = Window.partitionBy(name)
-        cells = cells.withColumn(f"{name}_effect", F.sum("error").over(alike) / (F.sum("rides").over(alike) + prior))
-        cells = cells.withColumn("error", F.expr(f"error - rides * {name}_effect"))
-    return materialize(cells)
+        fitted = fitted.withColumn(f"{name}_effect", F.sum("error").over(alike) / (F.sum("rides").over(alike) + prior))
+        fitted = fitted.withColumn("error", F.expr(f"error - rides * {name}_effect"))
+    return materialize(fitted)
 
 
-def _apply_effects(rides: DataFrame, cells: DataFrame, inputs: Iterable[str]) -> DataFrame:
+def _apply_effects(rows: DataFrame, fitted: DataFrame, inputs: Iterable[str]) -> DataFrame:
     for name in inputs:
-        looked_up = rides.join(cells.groupBy(name).agg(F.max(f"{name}_effect").alias("effect")), name, "left")
-        rides = looked_up.withColumn("log_predicted", F.expr("log_predicted + nvl(effect, 0)")).drop("effect")
-    return rides
+        looked_up = rows.join(fitted.groupBy(name).agg(F.max(f"{name}_effect").alias("effect")), name, "left")
+        rows = looked_up.withColumn("log_predicted", F.expr("log_predicted + nvl(effect, 0)")).drop("effect")
+    return rows

@@ -4,7 +4,8 @@ Spark casts between the two through the session time zone. These functions go th
 counts instead, so they give the same answer in every session.
 """
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -134,6 +135,12 @@ def calendar_fields(wall_clock: ColumnOrName) -> dict[str, Column]:
     }
 
 
+def is_among(name: str, days: Iterable[date]) -> Column:
+    """Whether a date column is one of ``days``. Unlike ``isin``, it takes one call to the JVM however many they are."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+
+
 def month_label(day: ColumnOrName) -> Column:
     """The month of a date as ``YYYY-MM``."""
     return F.date_format(day, "yyyy-MM")

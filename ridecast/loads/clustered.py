@@ -7,7 +7,7 @@ belongs in a warehouse of its own.
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.clock import local_date
@@ -21,6 +21,8 @@ from ridecast.schemas import Columns
 from ridecast.session import run_together
 from ridecast.sources.warehouse import TableSpec, Warehouse
 
+_RIDE_SALTS = 8
+
 
 def _by_date(name: str, columns: Columns, time: str) -> TableSpec:
     return TableSpec(name, {**columns, "local_date": "date"}, partition_by=("local_date",), sort_by=(time,))
@@ -34,18 +36,20 @@ CLUSTERED_TABLES = (RIDES_BY_DATE, WEATHER_BY_DATE, TIMES_BY_DATE)
 
 def write_clustered(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:
     """Replace both facts and the time dimension with those of these staged rows."""
-
-    def write(spec: TableSpec, rows: DataFrame) -> None:
-        # Rebalancing gives a small date one file and spreads a large one over many tasks.
-        dated = rows.withColumn("local_date", local_date(spec.sort_by[0])).hint("rebalance", "local_date")
-        warehouse.table(spec).overwrite(with_ranged_ids(dated, "ride_id") if "ride_id" in spec.columns else dated)
-
-    run_together(
-        warehouse.spark,
-        partial(write, RIDES_BY_DATE, rides_of(trips)),
-        partial(write, WEATHER_BY_DATE, weather_of(observations)),
-        partial(write, TIMES_BY_DATE, time_dimension(trips, observations)),
-    )
+    # Copies of one ride compress so well that their date would not look large, so rides are also salted.
+    rides = _gathered_by_date(rides_of(trips), "pickup_timestamp", salt=F.spark_partition_id() % _RIDE_SALTS)
+    contents = [
+        (RIDES_BY_DATE, with_ranged_ids(rides, "ride_id")),
+        (WEATHER_BY_DATE, _gathered_by_date(weather_of(observations), "time_column")),
+        (TIMES_BY_DATE, _gathered_by_date(time_dimension(trips, observations), "time_column")),
+    ]
+    run_together(warehouse.spark, *(partial(warehouse.table(spec).overwrite, rows) for spec, rows in contents))
+
+
+def _gathered_by_date(rows: DataFrame, time: str, salt: Column | int = 0) -> DataFrame:
+    """Rebalancing gives a small date one task, and so one file, and splits a large one by its measured size."""
+    dated = rows.withColumns({"local_date": local_date(time), "salt": F.lit(salt)})
+    return dated.hint("rebalance", "local_date", "salt")
 
 
 def read_dates(warehouse: Warehouse, spec: TableSpec, first: date, last: date) -> DataFrame:

@@ -1,18 +1,22 @@
 """The daily load. A delivery is meant as its day's whole data, so a later one replaces an earlier one.
 
-Each function takes any number of whole deliveries at once, which makes catching up after an outage
+Each function takes any number of whole days at once, which makes catching up after an outage
 one job instead of one per day. Offering a delivery again changes nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.functions.clock import local_date, to_wall_clock
 from ridecast.loads.star_schema import store_rides
 from ridecast.model.dimensions import trip_instants, with_calendar_fields
-from ridecast.model.tables import DELIVERY_LOG, TIME_TABLE, load_key
+from ridecast.model.tables import DELIVERY_LOG, TIME_TABLE, WEATHER_FACTS, load_key
 from ridecast.model.trips import has_negative_distance
+from ridecast.model.weather import at_city_station, weather_of
+from ridecast.quality.gate import has_implausible_temperature
 from ridecast.schemas import DELIVERY_KEY
 from ridecast.session import materialize
+from ridecast.sources.responses import flatten_records, last_usable_records
 from ridecast.sources.warehouse import Warehouse
 
 
@@ -55,9 +59,40 @@ def extend_time_dimension(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
     They are compared only with the stored months that they fall in, and no stored file is rewritten.
     """
-    times = warehouse.table(TIME_TABLE)
     instants = trip_instants(deliveries, "delivered_at")
-    first_seen = instants.groupBy("time_column").agg(F.min("delivered_at").alias("added_at"))
-    arrived = materialize(with_calendar_fields(first_seen))
+    _append_unseen_instants(warehouse, instants.groupBy("time_column").agg(F.min("delivered_at").alias("added_at")))
+
+
+def append_weather_days(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Let the last usable response for each requested day replace the city's weather facts of that local day.
+
+    A day with an implausible temperature is refused whole, and one without a complete record of that
+    day changes nothing. The days are merged into their months' partitions, so it doesn't matter whether
+    a monthly load brought them before. The time dimension is extended first, so no fact is ever an orphan.
+    """
+    answers = last_usable_records(responses, ["request_date"])
+    records = materialize(at_city_station(flatten_records(answers, F.col("records"), ["request_date"])))
+    refused_days = records.where(has_implausible_temperature()).select("request_date")
+    accepted = weather_of(records.join(refused_days, "request_date", "left_anti"), "station_code", "request_date")
+    facts = materialize(
+        accepted.where(local_date("time_column") == F.col("request_date"))
+        .withColumn("local_time", to_wall_clock("time_column"))
+        .withColumn("load_key", load_key("month", F.trunc("request_date", "month")))
+    )
+    _append_unseen_instants(warehouse, facts.select("time_column").distinct())
+
+    def with_days_replaced(stored: DataFrame) -> DataFrame:
+        dated = stored.withColumn("request_date", F.to_date("local_time"))
+        kept = dated.join(facts, ["station_code", "request_date"], "left_anti")
+        return kept.unionByName(facts).hint("rebalance", "load_key")
+
+    weather = warehouse.table(WEATHER_FACTS)
+    weather.rewrite_partitions(weather.partitions_of(facts), with_days_replaced)
+    weather.measure_size()
+
+
+def _append_unseen_instants(warehouse: Warehouse, instants: DataFrame) -> None:
+    times = warehouse.table(TIME_TABLE)
+    arrived = materialize(with_calendar_fields(instants))
     known = times.read_partitions(times.partitions_of(arrived)).select("time_column")
     times.append(arrived.join(known, "time_column", "left_anti"))

@@ -8,7 +8,7 @@ may come twice or out of order.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import HOUR, clock_from_micros, clock_micros, month_label
+from ridecast.functions.clock import HOUR, clock_from_micros, clock_micros, is_among, month_label
 from ridecast.functions.numbers import floor_to, money_total
 from ridecast.loads.daily import latest_per_day
 from ridecast.model.trips import is_ride
@@ -46,8 +46,7 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Count the rides of whole deliveries, each in place of any earlier delivery of its day."""
     contributions = warehouse.table(CONTRIBUTIONS)
     arrived = materialize(_contributions(deliveries))
-    days = [day for (day,) in arrived.select("service_date").distinct().collect()]
-    of_these_days = F.col("service_date").isin(days)
+    of_these_days = is_among("service_date", (day for (day,) in arrived.select("service_date").distinct().collect()))
     contributions.append(arrived.subtract(contributions.read().where(of_these_days)))
 
     stored = contributions.read()

@@ -15,7 +15,7 @@ from ridecast.schemas import MAX_FLAG_LENGTH, MAX_TEXT_LENGTH, TRIP_COLUMNS, WEA
 from ridecast.session import materialize, run_together
 from ridecast.sources.files import Folder
 from ridecast.sources.objects import read_lines, without_headers
-from ridecast.sources.warehouse import Table, TableSpec, Warehouse
+from ridecast.sources.warehouse import TableSpec, Warehouse
 
 _QUARANTINE_COLUMNS = {"object_key": "string", "problem": "string", "line_text": "string"}
 
@@ -24,21 +24,16 @@ _QUARANTINE_COLUMNS = {"object_key": "string", "problem": "string", "line_text":
 class LoadTarget:
     """The table that the objects under a key prefix feed, and the limits of their fields."""
 
-    table_name: str
+    table: TableSpec
     prefix: str
     fields: Columns
 
     def holds(self, object_key: str) -> Column:
         return F.col(object_key).startswith(self.prefix)
 
-    @property
-    def table(self) -> TableSpec:
-        stored = {name: "string" if kind.startswith("varchar") else kind for name, kind in self.fields.items()}
-        return TableSpec(self.table_name, {"object_key": "string", **stored})
-
     @property
     def quarantine(self) -> TableSpec:
-        return TableSpec(f"{self.table_name}_malformed", _QUARANTINE_COLUMNS)
+        return TableSpec(f"{self.table.name}_malformed", _QUARANTINE_COLUMNS)
 
 
 def _limited(columns: Columns, max_text_length: int) -> Columns:
@@ -47,40 +42,47 @@ def _limited(columns: Columns, max_text_length: int) -> Columns:
 
 
 # The key prefixes under which the three feeds are landed.
-TRIPS = LoadTarget(STAGING_TAXI.name, "raw/taxi/New_York/yellow_trip", _limited(TRIP_COLUMNS, MAX_FLAG_LENGTH))
+TRIPS = LoadTarget(STAGING_TAXI, "raw/taxi/New_York/yellow_trip", _limited(TRIP_COLUMNS, MAX_FLAG_LENGTH))
 WEATHER = LoadTarget(
-    STAGING_WEATHER.name,
+    STAGING_WEATHER,
     "raw/weather/New_York",
     {**_limited(WEATHER_COLUMNS, MAX_TEXT_LENGTH), "valid_time_gmt": "bigint"},
 )
-ZONES = LoadTarget(
-    TAXI_LOCATIONS.name, "raw/taxi/New_York/taxi_zone_lookup", _limited(LOCATION_COLUMNS, MAX_TEXT_LENGTH)
-)
+ZONES = LoadTarget(TAXI_LOCATIONS, "raw/taxi/New_York/taxi_zone_lookup", _limited(LOCATION_COLUMNS, MAX_TEXT_LENGTH))
 LOAD_TARGETS = (TRIPS, WEATHER, ZONES)
 
 
 def parse_lines(lines: DataFrame, target: LoadTarget) -> DataFrame:
     """Add the target's typed columns to each ``line_text``, and the first ``problem`` with it, if any."""
-    texts = {name: f"get(_fields, {position})" for position, name in enumerate(target.fields)}
-    values = (f"{typed_value_sql(text, target.fields[name])} AS {name}" for name, text in texts.items())
-    misfits = " ".join(f"WHEN {name} IS NULL AND {text} != '' THEN 'bad {name}'" for name, text in texts.items())
+    places = {name: place for place, name in enumerate(target.fields)}
+    values = (
+        typed_value_sql(f"get(_fields, {place})", target.fields[name]) + f" AS {name}" for name, place in places.items()
+    )
+    misfits = " ".join(f"WHEN {name} IS NULL AND _filled[{place}] THEN 'bad {name}'" for name, place in places.items())
     problem = f"""CASE
-        WHEN _fields IS NULL THEN 'broken quoting'
-        WHEN size(_fields) != {len(texts)} THEN 'wrong number of fields'
+        WHEN _filled IS NULL THEN 'broken quoting'
+        WHEN size(_filled) != {len(places)} THEN 'wrong number of fields'
         {misfits} END"""
-    split = lines.withColumn("_fields", split_record("line_text"))
-    return split.selectExpr("*", *values).withColumn("problem", F.expr(problem)).drop("_fields")
 
+    # The lambda also keeps this projection out of whole-stage code, where it would be too long to compile natively.
+    filled = "transform(_fields, text -> text != '') AS _filled"
+    typed = lines.withColumn("_fields", split_record("line_text")).selectExpr(*lines.columns, *values, filled)
+    return typed.withColumn("problem", F.expr(problem)).drop("_filled")
 
-def bulk_load(warehouse: Warehouse, area: Folder, target: LoadTarget) -> Table:
+
+def bulk_load(warehouse: Warehouse, area: Folder, target: LoadTarget) -> None:
     """Replace the target's table with the well-formed lines of its objects, and quarantine the rest."""
     parsed = parse_lines(read_lines(area, target.prefix), target)
     text_if_bad = F.when(F.isnotnull("problem"), F.col("line_text"))
     lines = without_headers(materialize(parsed.withColumn("line_text", text_if_bad)))
-    staged, quarantine = warehouse.recreate(target.table), warehouse.table(target.quarantine)
     run_together(
         warehouse.spark,
-        lambda: staged.overwrite(lines.where("problem IS NULL")),
-        lambda: quarantine.overwrite(lines.where("problem IS NOT NULL")),
+        lambda: warehouse.table(target.table).overwrite(lines.where("problem IS NULL")),
+        lambda: warehouse.table(target.quarantine).overwrite(lines.where("problem IS NOT NULL")),
     )
-    return staged
+
+
+def read_staged(warehouse: Warehouse, target: LoadTarget) -> DataFrame:
+    """A staging table's ``object_key`` and fields, in the narrow types against which they were checked."""
+    fields = (f"CAST({name} AS {kind}) AS {name}" for name, kind in target.fields.items())
+    return warehouse.table(target.table).read().selectExpr("object_key", *fields)

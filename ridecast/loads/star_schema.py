@@ -33,9 +33,8 @@ def store_rides(warehouse: Warehouse, trips: DataFrame, key: Column, replacing:
 
     ``replacing`` lists the load keys whose stored rows give way; by default the whole table does.
     """
-    origins = ("file_month", "service_date")
-    absent = {name: F.lit(None).cast("date") for name in origins if name not in trips.columns}
-    keyed = trips.withColumns({**absent, "load_key": key})
+    origins = [name for name in TAXI_FACTS.optional if name in trips.columns]
+    keyed = trips.withColumn("load_key", key)
     rides = with_ranged_ids(rides_of(keyed, *origins, "load_key"), "ride_id", warehouse.next_number("ride_id_range"))
     _store(warehouse, [(TAXI_FACTS, rides), (QUARANTINED_TRIPS, rejected_trips(keyed))], replacing)
 
@@ -54,10 +53,10 @@ def store_weather(
     keyed = observations.withColumns(
         {"reason": rejection_reason(observations, max_phrase_length), "load_key": load_key("month", month)}
     )
-    facts = weather_of(keyed.where("reason IS NULL"), "station_code", "load_key").hint("rebalance", "load_key")
+    facts = weather_of(keyed.where("reason IS NULL"), "station_code", "load_key")
     writes = [
         (WEATHER_FACTS, facts.withColumn("local_time", to_wall_clock("time_column"))),
-        (QUARANTINED_OBSERVATIONS, keyed.where("reason IS NOT NULL").hint("rebalance", "load_key")),
+        (QUARANTINED_OBSERVATIONS, keyed.where("reason IS NOT NULL")),
     ]
     _store(warehouse, writes, replacing)
     warehouse.table(WEATHER_FACTS).measure_size()
@@ -75,8 +74,7 @@ def _store(warehouse: Warehouse, writes: list[tuple[TableSpec, DataFrame]], repl
 
 def store_time_dimension(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:
     """Replace the time dimension with the instants of these staged rows."""
-    instants = time_dimension(trips, observations).withColumn("added_at", F.lit(None))
-    warehouse.table(TIME_TABLE).overwrite(instants)
+    warehouse.table(TIME_TABLE).overwrite(time_dimension(trips, observations))
 
 
 def populate(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:

@@ -6,28 +6,37 @@ they have a match, and are matched again when an observation arrives within reac
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import local_date, micros
+from ridecast.functions.clock import is_among, local_date, micros
 from ridecast.model.matching import MATCH_TOLERANCE, with_nearest_weather
 from ridecast.model.tables import OBSERVATION_COLUMNS, RIDE_COLUMNS
 from ridecast.sources.warehouse import TableSpec, Warehouse
 
-# Each load has its own folder within a date, so late rides are added to a date without rewriting it.
+# Each load has folders of its own, so its late rides never cause another load's files to be rewritten.
 TRIP_WEATHER = TableSpec(
     "trip_weather",
-    {"service_date": "date", **RIDE_COLUMNS, **OBSERVATION_COLUMNS, "pickup_date": "date", "load_key": "string"},
-    partition_by=("pickup_date", "load_key"),
+    {
+        "service_date": "date",
+        **RIDE_COLUMNS,
+        **OBSERVATION_COLUMNS,
+        "pickup_date": "date",
+        "pickup_month": "date",
+        "load_key": "string",
+    },
+    partition_by=("pickup_month", "load_key"),
+    optional=("service_date",),
 )
 KNOWN_WEATHER = TableSpec("trip_weather_observations", OBSERVATION_COLUMNS)
 
 
 def update_trip_weather(warehouse: Warehouse, rides: DataFrame, weather: DataFrame, replacing: Collection[str]) -> None:
-    """Take in a batch of weather facts, and of rides that carry a ``service_date`` and a ``load_key``.
+    """Take in a batch of weather facts, and of rides that carry a ``load_key``.
 
-    The rides take the place of those stored under the load keys in ``replacing``. Dates that neither
-    kind of row reaches are left untouched. Applying a batch again, also after a stop, changes nothing.
+    The rides take the place of those stored under the load keys in ``replacing``. Of the other loads,
+    only those with a ride on a date that the new weather reaches are rewritten. Applying a batch
+    again, also after a stop, changes nothing.
     """
     joined, known = warehouse.table(TRIP_WEATHER), warehouse.table(KNOWN_WEATHER)
     joined.finish_interrupted()
@@ -37,13 +46,12 @@ def update_trip_weather(warehouse: Warehouse, rides: DataFrame, weather: DataFra
         return with_nearest_weather(rows.drop(*OBSERVATION_COLUMNS), known.read(), how="left")
 
     stored = joined.partitions()
-    replaced = {(day, key) for day, key in stored if key in replacing}
-    reached_days = _dates_in_reach(weather) if stored else set()
-    if outdated := {(day, key) for day, key in stored - replaced if day in reached_days}:
+    replaced = {(month, key) for month, key in stored if key in replacing}
+    if stored - replaced and (outdated := joined.partitions_of(joined.read().where(_in_reach_of(weather))) - replaced):
         joined.rewrite_partitions(outdated, matched)
 
-    dated = rides.withColumn("pickup_date", local_date("pickup_timestamp"))
-    joined.replace_partitions(matched(dated.hint("rebalance", *TRIP_WEATHER.partition_by)), even_if_empty=replaced)
+    dated = matched(rides).withColumn("pickup_date", local_date("pickup_timestamp"))
+    joined.replace_partitions(dated.withColumn("pickup_month", F.trunc("pickup_date", "month")), even_if_empty=replaced)
 
 
 def read_trip_weather(warehouse: Warehouse) -> DataFrame:
@@ -52,7 +60,9 @@ def read_trip_weather(warehouse: Warehouse) -> DataFrame:
     return matched.withColumn("late_weather", local_date("time_column") > F.col("service_date"))
 
 
-def _dates_in_reach(weather: DataFrame) -> set[str]:
+def _in_reach_of(weather: DataFrame) -> Column:
+    """A filter on literal dates, which lets the scan skip other months' folders and other dates' row groups."""
     at, reach = F.unix_micros("time_column"), micros(MATCH_TOLERANCE)
-    dates = F.sequence(local_date(F.timestamp_micros(at - reach)), local_date(F.timestamp_micros(at + reach)))
-    return {day for (day,) in weather.select(F.explode(dates.cast("array<string>"))).distinct().collect()}
+    reached = F.sequence(local_date(F.timestamp_micros(at - reach)), local_date(F.timestamp_micros(at + reach)))
+    days = [day for (day,) in weather.select(F.explode(reached)).distinct().collect()]
+    return is_among("pickup_month", {day.replace(day=1) for day in days}) & is_among("pickup_date", days)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ridecast.functions.clock import micros
 from ridecast.model.tables import OBSERVATION_COLUMNS, RIDE_COLUMNS, TAXI_FACTS, WEATHER_FACTS
@@ -39,14 +39,14 @@ WHERE starts <= ends
 """
 
 
-def with_nearest_weather(rides: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
+def with_nearest_weather(rides: DataFrame, weather: DataFrame, how: str = "inner", **derived: Column) -> DataFrame:
     """Add each ride's nearest weather fact and a ``rain`` flag. An inner match drops rides without one.
 
-    The earlier observation wins a tie, and repeated observations never multiply rides.
+    The earlier observation wins a tie, and repeated observations never multiply rides. The ``derived``
+    columns are added too, and are computed once per observation rather than once per ride.
     """
-    observations = weather.select(*OBSERVATION_COLUMNS)
-    matched = nearest_join(rides, observations, "pickup_timestamp", "time_column", MATCH_TOLERANCE, how)
-    return matched.withColumn("rain", is_rain())
+    observations = weather.select(*OBSERVATION_COLUMNS).withColumns({"rain": is_rain(), **derived})
+    return nearest_join(rides, observations, "pickup_timestamp", "time_column", MATCH_TOLERANCE, how)
 
 
 def create_trip_weather_view(warehouse: Warehouse) -> None:

@@ -43,17 +43,26 @@ TIME_COLUMNS: Columns = {
 
 LOCATION_COLUMNS: Columns = {"location_id": "bigint", "borough": "string", "zone": "string", "service_zone": "string"}
 
-STAGING_TAXI = TableSpec("staging_taxi", {**TRIP_COLUMNS, "file_month": "date"})
-STAGING_WEATHER = TableSpec("staging_weather", WEATHER_COLUMNS)
+STAGING_TAXI = TableSpec(
+    "staging_taxi",
+    {**TRIP_COLUMNS, "file_month": "date", "object_key": "string"},
+    optional=("file_month", "object_key"),
+)
+STAGING_WEATHER = TableSpec("staging_weather", {**WEATHER_COLUMNS, "object_key": "string"}, optional=("object_key",))
 TAXI_LOCATIONS = TableSpec("taxi_locations", LOCATION_COLUMNS)
 TIME_TABLE = TableSpec(
-    "time_table", {**TIME_COLUMNS, "added_at": "timestamp"}, partition_by=("year", "month"), sort_by=("time_column",)
+    "time_table",
+    {**TIME_COLUMNS, "added_at": "timestamp"},
+    partition_by=("year", "month"),
+    sort_by=("time_column",),
+    optional=("added_at",),
 )
 TAXI_FACTS = TableSpec(
     "taxi_facts",
     {"ride_id": "bigint", **RIDE_COLUMNS, "file_month": "date", "service_date": "date", "load_key": "string"},
     partition_by=("load_key",),
     sort_by=("pickup_timestamp",),
+    optional=("file_month", "service_date"),
 )
 WEATHER_FACTS = TableSpec(
     "weather_facts",

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from ridecast.functions.clock import to_instant
 from ridecast.schemas import TRIP_REQUIRED
 
+# The staged columns that a ride is made from.
+RIDE_SOURCES = (*TRIP_REQUIRED, "passenger_count", "fare_amount", "total_amount")
+
 
 def has_negative_amount() -> Column:
     """One negative amount is enough, even if the other is null."""

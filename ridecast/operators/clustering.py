@@ -31,8 +31,8 @@ def k_means(points: DataFrame, vector: str, k: int, seed: int = 0, seed_sample:
         means = dict(assigned.groupBy("cluster").agg(mean_vector).collect())
         moved = [means[cluster] for cluster in sorted(means)]
         if empty_clusters := len(centres) - len(moved):
-            farthest = assigned.select(vector, "squared_distance").distinct().orderBy(F.desc("squared_distance"), vector)
-            moved += [row[vector] for row in farthest.take(empty_clusters)]
+            distances = assigned.select("squared_distance", vector).distinct()
+            moved += [row[vector] for row in distances.orderBy(F.desc("squared_distance"), vector).take(empty_clusters)]
         elif np.allclose(moved, centres, rtol=1e-9, atol=1e-12):
             return assigned
         centres = np.array(moved)

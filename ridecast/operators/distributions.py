@@ -35,7 +35,7 @@ def summarize(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, floa
     and ``max_value``. Quantile p lies at zero-based position p * (present - 1), interpolated linearly.
     """
     value, weight, present = F.col("value"), F.col("weight"), F.col("weight_in_all")
-    weighted = counts.withColumns({"weight": F.when(value.isNotNull(), F.col("copies")), "mass": value * F.col("copies")})
+    weighted = counts.selectExpr("*", "if(value IS NULL, NULL, copies) AS weight", "value * copies AS mass")
     ranked = running_totals(weighted, ["weight", "mass"], "value", magnitude_bin(value), by)
     mean = F.try_divide("mass_in_all", present)
 
@@ -92,9 +92,3 @@ def present_counts(rows: DataFrame) -> DataFrame:
         .select(F.explode("_counts").alias("column_name", "present"), "row_count")
         .select("column_name", "row_count", "present")
     )
-
-
-def complete_columns(rows: DataFrame) -> list[str]:
-    """The names of the columns in which no value is missing, in table order."""
-    complete = {row.column_name for row in present_counts(rows).where("present = row_count").collect()}
-    return [name for name in rows.columns if name in complete]

@@ -74,6 +74,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_stored_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Check all primary and foreign keys of the stored model, which is built first if it is absent."""
+    return constraints.stored_key_report(inputs.stored_model(spark, data_dir, warehouse))
+
+
 def landing_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each landed object which table it feeds and whether a strict load would accept it."""
     return landing_audits.load_report(Feeds(spark, data_dir)["landing_lines"])

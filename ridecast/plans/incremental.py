@@ -40,6 +40,16 @@ def daily_append_facts(
     return warehouse.table(TAXI_FACTS).read().select("ride_id", "service_date", *RIDE_COLUMNS)
 
 
+def daily_append_weather(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Replace days of the stored model's weather from the daily responses; return its daily control totals."""
+    warehouse = inputs.stored_model(spark, data_dir, warehouse)
+    for batch in ascending_batches(Feeds(spark, data_dir)["weather_responses"], F.unix_date("request_date"), batches):
+        daily.append_weather_days(warehouse, batch)
+    return star_schema.control_totals(warehouse)
+
+
 def extend_time_dimension(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
 ) -> DataFrame:

@@ -1,12 +1,15 @@
-"""The facts that most jobs start from, made on the fly from the feeds."""
+"""The facts that most jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridecast.loads.star_schema import populate
 from ridecast.model.dimensions import zone_dimension
-from ridecast.model.matching import with_nearest_weather
+from ridecast.model.matching import create_trip_weather_view, with_nearest_weather
+from ridecast.model.tables import TAXI_FACTS, TAXI_LOCATIONS
 from ridecast.model.trips import rides_of
 from ridecast.model.weather import all_stations, weather_of
 from ridecast.sources.feeds import Feeds
+from ridecast.sources.warehouse import Warehouse
 
 
 def rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +35,14 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     return all_stations(feeds["weather_observations"], feeds["station_observations"])
+
+
+def stored_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+    """The warehouse with its view in place. One that has no trip facts yet is first built from the feeds."""
+    feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    if warehouse.holds(TAXI_FACTS):
+        create_trip_weather_view(warehouse)
+    else:
+        warehouse.table(TAXI_LOCATIONS).overwrite(zones(spark, data_dir))
+        populate(warehouse, feeds["trip_records"], feeds["weather_observations"])
+    return warehouse

@@ -19,6 +19,7 @@ from ridecast.model.tables import (
     load_key,
 )
 from ridecast.model.weather import at_city_station
+from ridecast.operators.keys import with_dense_ids
 from ridecast.plans import inputs
 from ridecast.quality.gate import QualityGateError
 from ridecast.schemas import MAX_TEXT_LENGTH
@@ -84,18 +85,19 @@ def land_and_load_zones(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def load_staging_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bulk-load the landed trip objects into ``staging_taxi``, quarantining malformed lines."""
-    return _bulk_load(spark, data_dir, warehouse, staging.TRIPS)
+    return _bulk_load(Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark), staging.TRIPS)
 
 
 def load_staging_weather(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bulk-load the daily weather objects of all runs into ``staging_weather``, quarantining malformed lines."""
-    return _bulk_load(spark, data_dir, warehouse, staging.WEATHER)
+    return _bulk_load(Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark), staging.WEATHER)
 
 
-def _bulk_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, target: staging.LoadTarget) -> DataFrame:
-    area = scratch_folder(spark, "objects")
-    put_objects(Feeds(spark, data_dir)["landing_lines"], area)
-    return staging.bulk_load(warehouse or Warehouse.temporary(spark), area, target).read()
+def _bulk_load(feeds: Feeds, warehouse: Warehouse, target: staging.LoadTarget) -> DataFrame:
+    area = scratch_folder(feeds.spark, "objects")
+    put_objects(feeds["landing_lines"], area)
+    staging.bulk_load(warehouse, area, target)
+    return staging.read_staged(warehouse, target)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -113,6 +115,11 @@ def build_trip_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return warehouse.table(TAXI_FACTS).read().select("ride_id", *RIDE_COLUMNS)
 
 
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the rides 0, 1, 2 and so on without gaps, for export to systems with narrow identity columns."""
+    return with_dense_ids(inputs.rides(spark, data_dir).select(*RIDE_COLUMNS), "ride_id")
+
+
 def build_weather_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every station's complete observations as ``weather_facts``, quarantine the rest, and return the facts."""
     warehouse = warehouse or Warehouse.temporary(spark)

@@ -1,9 +1,13 @@
 """Jobs that explore the raw feeds, to decide what the model should keep."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridecast.operators.distributions import describe, present_counts
+from ridecast.operators.frames import union_all
 from ridecast.plans import inputs
 from ridecast.quality import trip_audits, trip_profiles, weather_audits
+from ridecast.schemas import FEEDS, WEATHER_MEASURES
 from ridecast.sources.feeds import Feeds
 from ridecast.sources.warehouse import Warehouse
 
@@ -60,6 +64,25 @@ def faulty_ride_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_audits.passenger_distance_crosstab(Feeds(spark, data_dir)["trip_records"])
 
 
+def non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the present values in every column of every feed, and mark the columns that lack none."""
+    counts = (
+        present_counts(rows).select(F.lit(feed).alias("table_name"), "*")
+        for feed, rows in Feeds(spark, data_dir).named(*FEEDS).items()
+    )
+    return union_all(counts).withColumn("complete", F.col("present") == F.col("row_count"))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give exact statistics of each station's weather measures, to spot a faulty sensor or a wrong unit."""
+    return describe(inputs.staged_stations(spark, data_dir), WEATHER_MEASURES, by=["station_code"])
+
+
+def flatten_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every record of every usable response, superseded ones too, as the nine fields under readable names."""
+    return weather_audits.readable_records(Feeds(spark, data_dir)["station_responses"])
+
+
 def assess_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields of the raw weather responses, and which of them each station always fills."""
     return weather_audits.field_completeness(Feeds(spark, data_dir)["station_responses"])

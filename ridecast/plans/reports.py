@@ -17,6 +17,11 @@ def rides_per_hour_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.rides_per_hour(inputs.matched_rides(spark, data_dir))
 
 
+def join_time_dimension(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Give each month's wet and dry rides per hour from the stored view and time dimension, built first if absent."""
+    return demand.monthly_rates_from_model(inputs.stored_model(spark, data_dir, warehouse))
+
+
 def hourly_ride_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rides by rain flag and local calendar hour: the series behind the main answer."""
     return demand.calendar_hour_counts(inputs.matched_rides(spark, data_dir))
@@ -29,7 +34,7 @@ def rides_by_rain_and_rush(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rides_by_weather_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give rides per hour for each worded condition, such as cloud, fog or snow."""
-    return demand.by_weather_class(inputs.matched_rides(spark, data_dir))
+    return demand.by_weather_class(*inputs.rides_and_weather(spark, data_dir))
 
 
 def rides_by_temperature_and_rain(spark: SparkSession, data_dir: str) -> DataFrame:

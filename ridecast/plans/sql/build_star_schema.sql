@@ -1,16 +1,7 @@
-WITH $matched,
+WITH $trips,
+$weather,
 $instants,
-entries AS (
-    SELECT local_time, 1 AS instant FROM instants
-    UNION ALL BY NAME SELECT local_time, 1 AS observation FROM weather
-    UNION ALL BY NAME SELECT local_pickup AS local_time, 1 AS match FROM matched
-    UNION ALL BY NAME SELECT local_pickup AS local_time, paid_amount,
-        pickup_location_id IN (SELECT location_id FROM zone_lookup)
-            AND drop_off_location_id IN (SELECT location_id FROM zone_lookup) AS is_zoned
-    FROM rides
-)
-SELECT local_time::DATE AS local_date, count(instant) AS instants, count(paid_amount) AS rides,
-    coalesce(sum(paid_amount), 0)::DECIMAL(22, 2) AS paid_total, count(*) FILTER (is_zoned) AS zoned_rides,
-    count(match) AS matched_rides, count(observation) AS observations
-FROM entries
-GROUP BY ALL
+stored_instants AS (FROM instants),
+stored_weather AS (FROM weather),
+$control_totals
+SELECT * FROM control_totals

@@ -15,17 +15,9 @@ from ridecast.streaming import facts, summaries
 from ridecast.streaming.sinks import drain
 from ridecast.streaming.sources import replay
 
-# The column along which each feed is cut if it comes as a single file.
-_ARRIVAL_ORDER = {
-    "trip_records": "tpep_pickup_datetime",
-    "trip_deliveries": "delivered_at",
-    "weather_observations": "valid_time_gmt",
-    "station_responses": "fetched_at",
-}
-
 
 def _stream(data_dir: str, feed: str, warehouse: Warehouse) -> DataFrame:
-    return replay(Feeds(warehouse.spark, data_dir), feed, _ARRIVAL_ORDER[feed], warehouse.folder / "inboxes")
+    return replay(Feeds(warehouse.spark, data_dir), feed, warehouse.folder / "inboxes")
 
 
 def stream_trip_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The model's declared constraints, checked on staged data. These jobs report and remove nothing."""
+"""The model's declared constraints, checked before and after a load. These jobs report and remove nothing."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.clock import from_epoch_seconds, to_instant
+from ridecast.model.tables import TAXI_FACTS, TAXI_LOCATIONS, TIME_TABLE, WEATHER_FACTS
 from ridecast.operators.constraints import column_violations, key_violations, orphan_counts
 from ridecast.operators.frames import union_all
 from ridecast.schemas import (
@@ -17,6 +18,7 @@ from ridecast.schemas import (
     WEATHER_COLUMNS,
     ZONE_COLUMNS,
 )
+from ridecast.sources.warehouse import Warehouse
 
 # Tables of one kind, by the name under which they are reported.
 NamedTables = Mapping[str, DataFrame]
@@ -63,3 +65,39 @@ def foreign_key_report(trips: NamedTables, observations: NamedTables, times: Dat
     return union_all(
         [orphan_counts(times.select("time_column"), instants), orphan_counts(zones.select("location_id"), zone_ids)]
     )
+
+
+def stored_key_report(warehouse: Warehouse) -> DataFrame:
+    """For each of the model's four primary and five foreign keys, the stored rows and values that break it."""
+    rides, weather, times, zones = (
+        warehouse.table(spec).read() for spec in (TAXI_FACTS, WEATHER_FACTS, TIME_TABLE, TAXI_LOCATIONS)
+    )
+
+    def primary(table_name: str, keys: DataFrame) -> DataFrame:
+        return key_violations(keys, keys.columns).agg(
+            F.lit(table_name).alias("table_name"),
+            F.lit(keys.columns[-1]).alias("column_name"),
+            F.lit("primary_key").alias("rule"),
+            F.coalesce(F.sum("row_count"), F.lit(0)).alias("broken_rows"),
+            F.count("*").alias("broken_values"),
+        )
+
+    def foreign(parent_keys: DataFrame, children: NamedTables) -> DataFrame:
+        counts = orphan_counts(parent_keys, children).withColumn("rule", F.lit("foreign_key")).drop("checked")
+        return counts.withColumnsRenamed({"orphans": "broken_rows", "orphan_values": "broken_values"})
+
+    instants = {
+        TAXI_FACTS.name: rides.select("pickup_timestamp", "dropoff_timestamp"),
+        WEATHER_FACTS.name: weather.select("time_column"),
+    }
+    zone_ids = {TAXI_FACTS.name: rides.select("pickup_location_id", "drop_off_location_id")}
+    return union_all(
+        [
+            primary(TAXI_FACTS.name, rides.select("ride_id")),
+            primary(WEATHER_FACTS.name, weather.select("station_code", "time_column")),
+            primary(TIME_TABLE.name, times.select("time_column")),
+            primary(TAXI_LOCATIONS.name, zones.select("location_id")),
+            foreign(times.select("time_column"), instants),
+            foreign(zones.select("location_id"), zone_ids),
+        ]
+    )

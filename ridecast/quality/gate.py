@@ -7,7 +7,7 @@
 Missing values pass. Check 3 counts rows, so repeats can hide holes; ``observation_gaps`` finds those.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.model.trips import has_negative_distance
@@ -26,9 +26,13 @@ class QualityGateError(RuntimeError):
         self.result = result
 
 
+def has_implausible_temperature() -> Column:
+    return ~F.col("temp_c").between(*TEMPERATURE_RANGE)
+
+
 def gate_report(observations: DataFrame, trips: DataFrame, min_observations: int = HOURS_IN_A_MONTH) -> DataFrame:
     """``check_no``, ``result``, ``passed`` and ``stops_load`` of each check, from one pass over each table."""
-    implausible = F.count_if(~F.col("temp_c").between(*TEMPERATURE_RANGE))
+    implausible = F.count_if(has_implausible_temperature())
     too_few = (F.count("*") < min_observations).cast("bigint")
     weather_results = observations.agg(F.create_map(F.lit(1), implausible, F.lit(3), too_few).alias("results"))
     trip_results = trips.agg(F.create_map(F.lit(2), F.count_if(has_negative_distance())).alias("results"))

@@ -22,7 +22,7 @@ def load_report(lines: DataFrame) -> DataFrame:
             parse_lines(lines.where(target.holds("object_key")), target)
             .groupBy("object_key")
             .agg(
-                F.lit(target.table_name).alias("target"),
+                F.lit(target.table.name).alias("target"),
                 data_lines,
                 F.count(bad_line).alias("malformed_lines"),
                 F.min(bad_line).alias("first_bad_line"),
@@ -37,29 +37,29 @@ def load_report(lines: DataFrame) -> DataFrame:
 def inferred_schemas(lines: DataFrame) -> DataFrame:
     """For each column of each object's header: its name, and the narrowest type that fits all its values.
 
-    Only lines as wide as the header count. Fields are tallied by the width of their line and the
-    tally that holds the header is kept, so the lines need no join with their headers.
+    Only lines as wide as the header count. Lines are reduced to the types of their fields and counted
+    by that pattern, then tallied per width; the tally that holds the header is kept. So the lines need
+    no join with their headers, and hardly any of them are shuffled.
     """
-    fields = lines.select("object_key", F.expr("line_no = 1 AS is_header"), split_record("line_text").alias("fields"))
-    cells = fields.withColumn("width", F.size("fields")).select(
-        "object_key", "is_header", "width", F.posexplode_outer("fields").alias("index", "text")
+    kinds = f"transform(fields, text -> {narrowest_type_sql('text')})"
+    patterns = (
+        lines.withColumn("fields", split_record("line_text"))
+        .groupBy("object_key", F.expr("line_no = 1 AS is_header"), F.expr(f"if(line_no = 1, fields, {kinds}) AS cells"))
+        .count()
+    )
+    cells = patterns.select("*", F.posexplode_outer("cells").alias("index", "cell")).withColumns(
+        {"name": F.expr("if(is_header, cell, NULL)"), "kind": F.expr("if(is_header, NULL, cell)")}
     )
-    kind = F.when(~F.col("is_header"), F.expr(narrowest_type_sql("text")))
     widest = F.expr(
         """CASE WHEN every(kind = 'bigint') THEN 'bigint'
                 WHEN every(kind IN ('bigint', 'double')) THEN 'double'
                 WHEN every(kind = 'timestamp') THEN 'timestamp'
                 ELSE 'string' END"""
     )
-    tallies = (
-        cells.groupBy("object_key", "width", "index", kind.alias("kind"), F.expr("if(is_header, text, NULL) AS name"))
-        .count()
-        .groupBy("object_key", "width", (F.col("index") + 1).alias("column_no"))
-        .agg(
-            F.max("name").alias("column_name"),
-            widest.alias("inferred_type"),
-            F.expr("sum(if(kind IS NOT NULL, count, 0)) AS value_count"),
-            F.expr("sum(if(kind IS NULL AND name IS NULL, count, 0)) AS empty_count"),
-        )
+    tallies = cells.groupBy("object_key", F.size("cells").alias("width"), (F.col("index") + 1).alias("column_no")).agg(
+        F.max("name").alias("column_name"),
+        widest.alias("inferred_type"),
+        F.expr("sum(if(kind IS NOT NULL, count, 0)) AS value_count"),
+        F.expr("sum(if(cell IS NULL, count, 0)) AS empty_count"),
     )
     return tallies.where("column_name IS NOT NULL").drop("width")

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.clock import month_label
-from ridecast.functions.numbers import nan_as_null
 from ridecast.model.trips import has_negative_amount
 from ridecast.operators.distributions import QUARTILES, compare_distributions, summarize, value_counts
 from ridecast.operators.frames import nans_as_nulls, select_renamed, union_all, value_rows
@@ -30,8 +29,8 @@ ANALYSIS_COLUMNS = {
 
 DRIFT_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "total_amount")
 
-# A quantile sketch of this size misses a rank by about 0.02 percent of the rows.
-_QUANTILE_SKETCH_SIZE = 16384
+# A quantile sketch of this size misses a rank by at most about 0.04 percent of the rows.
+_QUANTILE_SKETCH_SIZE = 8192
 # A distinct-count sketch of 2 ** 14 hashes is exact up to that many values and then errs by about 0.8 percent.
 _DISTINCT_SKETCH_BITS = 14
 
@@ -126,11 +125,11 @@ def approximate_quartiles(trips: DataFrame) -> DataFrame:
     """
 
     def sketch(name: str) -> Column:
-        value = nan_as_null(F.col(name).cast("double"))
-        return F.struct(F.lit(name), F.count(value), F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE))
+        return F.expr(f"struct('{name}', count({name}), kll_sketch_agg_double({name}, {_QUANTILE_SKETCH_SIZE}))")
 
     monthly = (
-        trips.groupBy("file_month")
+        trips.selectExpr("file_month", *(f"nanvl(double({name}), NULL) AS {name}" for name in TRIP_NUMBERS))
+        .groupBy("file_month")
         .agg(F.array(*map(sketch, TRIP_NUMBERS)).alias("columns"))
         .select(F.explode(F.array(month_label("file_month"), F.lit(WHOLE_TABLE))).alias("period"), "columns")
         .select("period", F.inline("columns").alias("column_name", "present", "sketch"))

@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from ridecast.functions.clock import from_epoch_seconds
 from ridecast.functions.numbers import nan_as_null
-from ridecast.model.weather import REPORT_INTERVAL_SECONDS, report_week, weather_class
+from ridecast.model.weather import FACT_NAMES, REPORT_INTERVAL_SECONDS, report_week, weather_class
 from ridecast.operators.ordered import with_previous
-from ridecast.sources.responses import RECORD_FIELDS, parse_record, record_texts
+from ridecast.sources.responses import RECORD_FIELDS, flatten_records, parse_record, record_texts
+
+
+def readable_records(responses: DataFrame) -> DataFrame:
+    """Every record with its response and its ``record_no`` from 1, under the names of the weather facts."""
+    keep = ["response_id", "station_code"]
+    records = flatten_records(responses, record_texts(), keep)
+    adjusted = {"record_no": F.col("record_no") + 1, "valid_time_gmt": from_epoch_seconds("valid_time_gmt")}
+    return records.withColumns(adjusted).withColumnsRenamed(FACT_NAMES)
 
 
 def field_completeness(responses: DataFrame) -> DataFrame:

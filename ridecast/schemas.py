@@ -48,6 +48,7 @@ WEATHER_COLUMNS: Columns = {
     "feels_like": "smallint",
     "wx_phrase": "string",
 }
+WEATHER_MEASURES = tuple(name for name in WEATHER_COLUMNS if name not in ("valid_time_gmt", "wx_phrase"))
 
 ZONE_COLUMNS: Columns = {
     "location_id": "bigint",

@@ -28,9 +28,10 @@ def put_objects(lines: DataFrame, area: Folder, lines_per_piece: int = LINES_PER
     """Write rows of ``object_key``, ``line_no`` and ``line_text`` as objects. The keys must be new."""
     lines = lines.withColumn("piece", floor_div(F.col("line_no") - 1, lines_per_piece))
     is_header = F.col("line_no") == 1
+    header = F.max(F.when(is_header, F.col("line_text")).otherwise(""))
     headers = (
         lines.groupBy("object_key")
-        .agg(F.max(F.when(is_header, F.col("line_text")).otherwise("")).alias("line_text"), F.collect_set("piece").alias("pieces"))
+        .agg(header.alias("line_text"), F.collect_set("piece").alias("pieces"))
         .select("object_key", "line_text", F.explode("pieces").alias("piece"))
     )
     object_id = F.sha2("object_key", 256).alias("object_id")
@@ -46,7 +47,8 @@ def put_objects(lines: DataFrame, area: Folder, lines_per_piece: int = LINES_PER
         .text((incoming / "objects").path)
     )
     # Spark cannot choose file names, so each finished object is renamed. Sorting puts "a" before "a/b".
-    for key, name in lines.select("object_key").distinct().select("*", object_id).orderBy("object_key").toLocalIterator():
+    keys = lines.select("object_key").distinct().orderBy("object_key")
+    for key, name in keys.select("*", object_id).toLocalIterator():
         (incoming / "objects" / f"object_id={name}").move_to(area / _key_to_path(key))
     incoming.discard()
 

@@ -21,7 +21,8 @@ _PAYLOAD_SCHEMA = "struct<observations: array<string>>"
 # Numbers are read as doubles, so that 7.0 is accepted as 7. Text is read as a variant, because the
 # parser would turn any value into a string.
 _RECORD_SCHEMA = ", ".join(
-    f"{field} {'variant' if kind == 'string' else 'double'}" for field, kind in zip(RECORD_FIELDS, WEATHER_COLUMNS.values())
+    f"{field} {'variant' if kind == 'string' else 'double'}"
+    for field, kind in zip(RECORD_FIELDS, WEATHER_COLUMNS.values())
 )
 _LARGEST_EXACT_DOUBLE = 2**53
 
@@ -45,7 +46,8 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
 def last_usable_records(responses: DataFrame, by: Sequence[str]) -> DataFrame:
     """``by`` and the ``records`` of each group's last usable response; null if it has none."""
     recency = F.when(F.col("records").isNotNull(), F.struct("fetched_at", "response_id"))
-    return responses.withColumn("records", record_texts()).groupBy(*by).agg(F.max_by("records", recency).alias("records"))
+    parsed = responses.withColumn("records", record_texts())
+    return parsed.groupBy(*by).agg(F.max_by("records", recency).alias("records"))
 
 
 def flatten_records(rows: DataFrame, records: Column, keep: Sequence[str]) -> DataFrame:

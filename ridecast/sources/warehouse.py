@@ -21,16 +21,21 @@ from ridecast.sources.files import Folder
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The declared schema and layout of a table. Partition values must not be null."""
+    """The declared schema and layout of a table.
+
+    Partition values must not be null. A write may leave out the ``optional`` columns, which are then null.
+    """
 
     name: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
 
 class Warehouse:
@@ -146,9 +151,7 @@ class Table:
                 self._empty(partition)
         self._insert_overwrite(rows, "dynamic")
 
-    def rewrite_partitions(
-        self, partitions: Iterable[Partition], rewrite: Callable[[DataFrame], DataFrame], change_id: str | None = None
-    ) -> None:
+    def rewrite_partitions(self, partitions: Iterable[Partition], rewrite: Step, change_id: str | None = None) -> None:
         """Replace partitions with a function of their own rows, safely against a stop at any point.
 
         The new rows are first written to a journal, from which an interrupted replacement is finished
@@ -160,22 +163,24 @@ class Table:
             return
         attempt = uuid.uuid4().hex
         staged = self._journal.make_new(attempt)
-        rewrite(self.read_partitions(partitions)).select(*self._typed_columns()).hint(
-            "rebalance", *self.spec.partition_by
-        ).write.parquet((staged / "rows").path)
+        self._conformed(rewrite(self.read_partitions(partitions))).write.parquet((staged / "rows").path)
         marker = f"{change_id or attempt}@{attempt}"
         (self._journal / "pending").touch(marker)
         self._publish(marker)
         staged.discard()
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Step, change_id: str | None = None) -> None:
         """Fold ``changes`` into the partitions they fall in, and touch no others.
 
         ``combine`` gets the stored rows and the changes together, and reduces them to one row per key.
         """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return combine(stored.unionByName(changes)).hint("rebalance", *self.spec.partition_by)
+
         with cached(changes):
             if touched := self.partitions_of(changes):
-                self.rewrite_partitions(touched, lambda stored: combine(stored.unionByName(changes)), change_id)
+                self.rewrite_partitions(touched, merged, change_id)
 
     def finish_interrupted(self) -> None:
         """Complete a rewrite that stopped after its rows had reached the journal."""
@@ -206,13 +211,17 @@ class Table:
     def _partition_texts(self) -> list[Column]:
         return [F.col(name).cast("string") for name in self.spec.partition_by]
 
-    def _typed_columns(self) -> list[Column]:
-        return [F.expr(f"CAST(`{name}` AS {kind}) AS `{name}`") for name, kind in self.spec.columns.items()]
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's types and stored column order, which ends with the partition columns."""
+        spec = self.spec
+        left_out = set(spec.optional) - set(rows.columns)
+        names = [*(name for name in spec.columns if name not in spec.partition_by), *spec.partition_by]
+        values = {name: "NULL" if name in left_out else f"`{name}`" for name in names}
+        return rows.selectExpr(*(f"CAST({values[name]} AS {spec.columns[name]}) AS `{name}`" for name in names))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        spec = self.spec
-        ordered = rows.select(*(name for name in spec.columns if name not in spec.partition_by), *spec.partition_by)
-        return ordered.sortWithinPartitions(*spec.partition_by, *spec.sort_by) if spec.sort_by else ordered
+        spec, conformed = self.spec, self._conformed(rows)
+        return conformed.sortWithinPartitions(*spec.partition_by, *spec.sort_by) if spec.sort_by else conformed
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ridecast.loads.star_schema import store_rides
 from ridecast.loads.trip_weather import TRIP_WEATHER, update_trip_weather
-from ridecast.model.tables import OBSERVATION_COLUMNS, RIDE_COLUMNS, TAXI_FACTS
-from ridecast.model.trips import rides_of
+from ridecast.model.tables import TAXI_FACTS
+from ridecast.model.trips import RIDE_SOURCES, rides_of
 from ridecast.model.weather import report_week, weather_of
 from ridecast.operators.frames import union_all
 from ridecast.schemas import FEEDS, WEATHER_COLUMNS
-from ridecast.session import cached, run_together
+from ridecast.session import materialize, run_together
 from ridecast.sources.responses import flatten_records, record_texts, unusable_responses
 from ridecast.sources.warehouse import TableSpec, Warehouse
 from ridecast.streaming.sinks import batch_writer
@@ -42,13 +42,11 @@ def trip_weather_writer(trips: DataFrame, observations: DataFrame, warehouse: Wa
     """Keep the stored trip and weather join current from two streams, whichever of them is behind."""
 
     def store(batch: DataFrame, key: str) -> None:
-        with cached(batch):
-            rides = batch.where("pickup_timestamp IS NOT NULL").select(*RIDE_COLUMNS)
-            weather = batch.where("time_column IS NOT NULL").select(*OBSERVATION_COLUMNS)
-            origin = {"service_date": F.lit(None).cast("date"), "load_key": F.lit(key)}
-            update_trip_weather(warehouse, rides.withColumns(origin), weather, replacing=[key])
+        rides = rides_of(batch).withColumn("load_key", F.lit(key))
+        update_trip_weather(warehouse, rides, materialize(weather_of(batch)), replacing=[key])
 
-    both = union_all([rides_of(trips).select(*RIDE_COLUMNS), weather_of(observations)])
+    # In the union each row is null in the other feed's columns, so each filter finds only its own rows.
+    both = union_all([trips.select(*RIDE_SOURCES), observations.select(*WEATHER_COLUMNS)])
     return batch_writer(both, warehouse, TRIP_WEATHER.name, store)
 
 

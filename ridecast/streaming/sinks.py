@@ -9,9 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridecast.sources.warehouse import TableSpec, Warehouse
-
-Step = Callable[[DataFrame], DataFrame]
+from ridecast.sources.warehouse import Step, TableSpec, Warehouse
 
 
 def batch_writer(

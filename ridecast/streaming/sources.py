@@ -4,7 +4,6 @@ import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridecast.schemas import FEEDS, ddl
 from ridecast.sources.feeds import Feeds
@@ -12,6 +11,9 @@ from ridecast.sources.files import Folder
 
 REPLAY_BATCHES = 3
 
+# Files no longer than this let several tasks share a large batch.
+_MAX_ROWS_PER_FILE = 250_000
+
 
 def watch(spark: SparkSession, feed: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of a feed as they arrive in ``folder``, under the feed's declared schema."""
@@ -19,19 +21,19 @@ def watch(spark: SparkSession, feed: str, folder: str, files_per_batch: int | No
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(feeds: Feeds, feed: str, order: str, inboxes: Folder, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(feeds: Feeds, feed: str, inboxes: Folder, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored feed as a stream of about ``batches`` micro-batches, for backfills.
 
     A feed of many files is streamed where it lies. One with too few files to make that many batches
-    is cut along ``order`` into files under ``inboxes``, once, so that a resumed stream sees the same files.
+    is cut into more files under ``inboxes``, once, so that a resumed stream sees the same files.
     """
     spark, stored, inbox = feeds.spark, feeds[feed], inboxes / feed
     if not inbox.exists():
         if (files := len(stored.inputFiles())) >= batches:
             return watch(spark, feed, feeds.path(feed), math.ceil(files / batches))
-        pieces = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
         draft = inboxes / f"{feed}-{uuid.uuid4().hex}"
-        stored.repartitionByRange(pieces, order, F.xxhash64(*stored.columns)).write.parquet(draft.path)
+        rows_per_file = min(math.ceil(stored.count() / batches), _MAX_ROWS_PER_FILE)
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
         draft.move_to(inbox)
     files = sum(name.endswith(".parquet") for name in inbox.names())
     return watch(spark, feed, inbox.path, math.ceil(files / batches))

@@ -11,6 +11,7 @@ from ridecast.schemas import FEEDS
 # The jobs whose ride ids are arbitrary, and the SQL that states their other columns.
 OPEN_RIDE_IDS = {
     "build_trip_facts": "trip_facts_without_ids",
+    "surrogate_key": "trip_facts_without_ids",
     "trip_weather_view": "trip_weather_without_ids",
     "daily_append_facts": "daily_facts_without_ids",
 }
