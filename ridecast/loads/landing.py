@@ -10,7 +10,7 @@ from ridecast.model.tables import LOCATION_COLUMNS
 from ridecast.schemas import TRIP_COLUMNS, WEATHER_COLUMNS, ZONE_COLUMNS
 from ridecast.session import run_together
 from ridecast.sources.csv_files import read_csv, write_csv, write_csv_slices
-from ridecast.sources.files import Folder
+from ridecast.sources.files import Folder, escape_glob
 from ridecast.sources.responses import flatten_records, last_usable_records, unusable_responses
 
 
@@ -42,6 +42,10 @@ class WeatherDays:
     def read(self) -> DataFrame:
         return read_csv(self.days, {**dict.fromkeys(self._by, "string"), **WEATHER_COLUMNS, "request_date": "date"})
 
+    def read_unusable(self) -> DataFrame:
+        """The responses that were set aside, with the range for which each was ``requested``."""
+        return self.unusable.spark.read.parquet(escape_glob(self.unusable.path))
+
     def read_numbered(self, start: date, end: date) -> DataFrame:
         """The days from ``start`` to ``end``, each labelled with its ``date_key`` and a ``day_no`` from 1."""
         day_no = F.datediff("request_date", F.lit(start.isoformat())) + 1

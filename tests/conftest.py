@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from ridecast.session import create_session
@@ -8,6 +9,10 @@ from ridecast.sources.warehouse import Warehouse
 from tests.awkward_feeds import awkward_feeds
 from tests.rows import write_feeds
 
+# Every example is a Spark job, so each holds many cases and there are few of them.
+hypothesis.settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,12 +1,17 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing results with DuckDB's, and watching and interrupting what jobs store."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from ridecast.schemas import FEEDS
+from ridecast.sources.files import Folder
 
 # The jobs whose ride ids are arbitrary, and the SQL that states their other columns.
 OPEN_RIDE_IDS = {
@@ -48,3 +53,26 @@ def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the block to stop at the first call of ``owner.name`` whose positional arguments meet ``when``."""
+    original = getattr(owner, name)
+
+    def stop_or_call(*arguments, **options):
+        if when(*arguments):
+            raise Stopped("Stopped on purpose")
+        return original(*arguments, **options)
+
+    with patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="Stopped on purpose"):
+        yield
+
+
+def data_files(folder: Folder) -> set[str]:
+    """The data files below a folder. Their names are unique, so a rewritten file shows as a new one."""
+    return {str(path.relative_to(folder.path)) for path in Path(folder.path).rglob("part-*")}
