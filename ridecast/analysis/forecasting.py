@@ -143,18 +143,19 @@ def _duration_inputs(rides: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def _fit_effects(cells: DataFrame, priors: Mapping[str, float]) -> DataFrame:
-    """One row per combination of these inputs that occurs, with each input's ``<input>_effect``."""
+    """The ``effect`` of each ``level`` of each ``input`` on what the cells' predictions still miss."""
     error = F.expr("sum(log_total - rides * log_predicted) AS error")
     fitted = cells.groupBy(*priors).agg(F.sum("rides").alias("rides"), error)
     for name, prior in priors.items():
         alike = Window.partitionBy(name)
         fitted = fitted.withColumn(f"{name}_effect", F.sum("error").over(alike) / (F.sum("rides").over(alike) + prior))
         fitted = fitted.withColumn("error", F.expr(f"error - rides * {name}_effect"))
-    return materialize(fitted)
+    effects = ", ".join(f"'{name}', double({name}), {name}_effect" for name in priors)
+    return materialize(fitted.selectExpr(f"stack({len(priors)}, {effects}) AS (input, level, effect)").distinct())
 
 
-def _apply_effects(rows: DataFrame, fitted: DataFrame, inputs: Iterable[str]) -> DataFrame:
+def _apply_effects(rows: DataFrame, effects: DataFrame, inputs: Iterable[str]) -> DataFrame:
     for name in inputs:
-        looked_up = rows.join(fitted.groupBy(name).agg(F.max(f"{name}_effect").alias("effect")), name, "left")
-        rows = looked_up.withColumn("log_predicted", F.expr("log_predicted + nvl(effect, 0)")).drop("effect")
+        looked_up = rows.join(effects, F.expr(f"input = '{name}' AND level = double({name})"), "left")
+        rows = looked_up.withColumn("log_predicted", F.expr("log_predicted + nvl(effect, 0)")).drop(*effects.columns)
     return rows

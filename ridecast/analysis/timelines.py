@@ -35,7 +35,7 @@ DAILY_SUMMARY = TableSpec(
 
 def daily_summary(rides: DataFrame, weather: DataFrame) -> DataFrame:
     """Rides, revenue and weather of each local date that has either, with the trailing week's rides."""
-    ride_days = rides.groupBy(local_date("pickup_timestamp").alias("local_date")).agg(
+    ride_days = rides.groupBy(F.to_date("pickup_time").alias("local_date")).agg(
         F.count("*").alias("rides"), F.sum("paid_amount").alias("paid")
     )
     weather_days = (

@@ -141,11 +141,16 @@ def is_among(name: str, days: Iterable[date]) -> Column:
     return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
 
 
+def month_of(day: ColumnOrName) -> Column:
+    """The first day of a date's month."""
+    return F.trunc(day, "month")
+
+
 def month_label(day: ColumnOrName) -> Column:
     """The month of a date as ``YYYY-MM``."""
-    return F.date_format(day, "yyyy-MM")
+    return F.substring_index(as_column(day).cast("string"), "-", 2)
 
 
 def date_key(day: ColumnOrName) -> Column:
     """A date as ``YYYYMMDD``, the form in which the weather service takes it."""
-    return F.date_format(day, "yyyyMMdd")
+    return F.replace(as_column(day).cast("string"), F.lit("-"))

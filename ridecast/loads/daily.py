@@ -4,15 +4,16 @@ Each function takes any number of whole days at once, which makes catching up af
 one job instead of one per day. Offering a delivery again changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import local_date, to_wall_clock
+from ridecast.functions.clock import local_date, month_of, to_wall_clock
 from ridecast.loads.star_schema import store_rides
 from ridecast.model.dimensions import trip_instants, with_calendar_fields
 from ridecast.model.tables import DELIVERY_LOG, TIME_TABLE, WEATHER_FACTS, load_key
 from ridecast.model.trips import has_negative_distance
 from ridecast.model.weather import at_city_station, weather_of
+from ridecast.operators.frames import union_all
 from ridecast.quality.gate import has_implausible_temperature
 from ridecast.schemas import DELIVERY_KEY
 from ridecast.session import materialize
@@ -44,8 +45,10 @@ def append_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
         (F.count_if(has_negative_distance()) > 0).alias("refused"),
     )
     logged = log.read()
-    unseen = materialize(checked.join(logged, key, "left_anti"))
-    winners = latest_per_day(unseen.unionByName(logged).where("NOT refused")).join(unseen, key, "left_semi")
+    history = union_all([checked.join(logged, key, "left_anti").withColumn("is_new", F.lit(True)), logged])
+    last_good = F.max(F.expr("if(refused, NULL, delivered_at)")).over(Window.partitionBy("service_date"))
+    unseen = materialize(history.withColumn("last_good", last_good).where("is_new"))
+    winners = unseen.where("delivered_at = last_good")
 
     day_key = load_key("day", "service_date")
     if days := [row[0] for row in winners.select(day_key).collect()]:
@@ -77,7 +80,7 @@ def append_weather_days(warehouse: Warehouse, responses: DataFrame) -> None:
     facts = materialize(
         accepted.where(local_date("time_column") == F.col("request_date"))
         .withColumn("local_time", to_wall_clock("time_column"))
-        .withColumn("load_key", load_key("month", F.trunc("request_date", "month")))
+        .withColumn("load_key", load_key("month", month_of("request_date")))
     )
     _append_unseen_instants(warehouse, facts.select("time_column").distinct())
 

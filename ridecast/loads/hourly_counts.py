@@ -8,7 +8,7 @@ may come twice or out of order.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import HOUR, clock_from_micros, clock_micros, is_among, month_label
+from ridecast.functions.clock import HOUR, clock_from_micros, clock_micros, is_among, month_of
 from ridecast.functions.numbers import floor_to, money_total
 from ridecast.loads.daily import latest_per_day
 from ridecast.model.trips import is_ride
@@ -23,7 +23,7 @@ HOURLY_COUNTS = TableSpec(
         "pickup_location_id": "bigint",
         "rides": "bigint",
         "paid_total": MONEY_TOTAL,
-        "month": "string",
+        "month": "date",
     },
     partition_by=("month",),
 )
@@ -69,5 +69,5 @@ def _contributions(trips: DataFrame) -> DataFrame:
         trips.groupBy(*DELIVERY_KEY, hour.alias("pickup_hour"), zone.alias("pickup_location_id"))
         .agg(F.count(zone).alias("rides"), money_total(F.when(is_ride(), F.col("total_amount"))).alias("paid_total"))
         .withColumn("pickup_hour", clock_from_micros(F.col("pickup_hour")))
-        .withColumn("month", month_label(F.coalesce(F.to_date("pickup_hour"), "service_date")))
+        .withColumn("month", month_of(F.coalesce(F.to_date("pickup_hour"), "service_date")))
     )

@@ -10,6 +10,7 @@ from ridecast.functions.clock import start_of_day
 from ridecast.loads.star_schema import store_rides, store_weather
 from ridecast.model.tables import MONTHLY_RUNS, TAXI_FACTS, WEATHER_FACTS
 from ridecast.model.weather import at_city_station
+from ridecast.operators.frames import row_counts
 from ridecast.quality.gate import QualityGateError, enforce, gate_report
 from ridecast.session import run_together
 from ridecast.sources.warehouse import Warehouse
@@ -48,17 +49,16 @@ def load_month(
             lambda: store_weather(warehouse, at_city_station(staged_weather), replacing=[weather_key]),
         )
 
-    rides, weather = warehouse.table(TAXI_FACTS), warehouse.table(WEATHER_FACTS)
-    record = {
-        "file_month": F.lit(file_month),
-        "staged_trips": _row_count(staged_trips),
-        "staged_observations": _row_count(staged_weather),
-        "failed_check": F.lit(failed_check),
-        "rides_added": F.lit(0) if failed_check else _row_count(rides.read_partitions([(rides_key,)])),
-        "observations_added": F.lit(0) if failed_check else _row_count(weather.read_partitions([(weather_key,)])),
-        "rides_stored": _row_count(rides.read()),
-    }
-    runs.replace_partitions(warehouse.spark.range(1, numPartitions=1).withColumns(record))
+    rides, weather = warehouse.table(TAXI_FACTS).read(), warehouse.table(WEATHER_FACTS).read()
+    passed = F.lit(failed_check is None)
+    record = row_counts(
+        staged_trips=staged_trips,
+        staged_observations=staged_weather,
+        rides_added=rides.where(passed & (F.col("load_key") == rides_key)),
+        observations_added=weather.where(passed & (F.col("load_key") == weather_key)),
+        rides_stored=rides,
+    )
+    runs.replace_partitions(record.withColumns({"file_month": F.lit(file_month), "failed_check": F.lit(failed_check)}))
 
 
 def load_unfinished_months(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> DataFrame:
@@ -73,7 +73,3 @@ def load_unfinished_months(warehouse: Warehouse, trips: DataFrame, observations:
 def _observed_in_month(first_day: date) -> Column:
     start, end = (F.unix_seconds(start_of_day(F.add_months(F.lit(first_day), months))) for months in (0, 1))
     return (F.col("valid_time_gmt") >= start) & (F.col("valid_time_gmt") < end)
-
-
-def _row_count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()

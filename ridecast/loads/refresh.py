@@ -14,7 +14,7 @@ from ridecast.model.tables import (
     STAGING_WEATHER,
     TAXI_LOCATIONS,
 )
-from ridecast.operators.frames import union_all
+from ridecast.operators.frames import row_counts
 from ridecast.quality.gate import HOURS_IN_A_MONTH
 from ridecast.session import run_together
 from ridecast.sources.warehouse import Warehouse
@@ -71,6 +71,4 @@ def object_counts(warehouse: Warehouse) -> DataFrame:
     """``object_name`` and ``row_count`` of the six tables and the view."""
     objects = {spec.name: warehouse.table(spec).read() for spec in (*STAGING_TABLES, *MODEL_TABLES)}
     objects[VIEW_NAME] = read_trip_weather_view(warehouse)
-    return union_all(
-        rows.agg(F.lit(name).alias("object_name"), F.count("*").alias("row_count")) for name, rows in objects.items()
-    )
+    return row_counts(**objects).unpivot([], None, "object_name", "row_count")

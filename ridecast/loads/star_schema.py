@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import from_epoch_seconds, local_date, to_wall_clock
+from ridecast.functions.clock import from_epoch_seconds, local_date, month_of, to_wall_clock
 from ridecast.functions.numbers import money_total
 from ridecast.model.dimensions import time_dimension
 from ridecast.model.matching import create_trip_weather_view, read_trip_weather_view
@@ -20,7 +20,7 @@ from ridecast.model.tables import (
     load_key,
 )
 from ridecast.model.trips import rejected_trips, rides_of
-from ridecast.model.weather import at_city_station, rejection_reason, weather_of
+from ridecast.model.weather import CITY_STATION, at_city_station, rejection_reason, weather_of
 from ridecast.operators.frames import union_all
 from ridecast.operators.keys import with_ranged_ids
 from ridecast.quality.gate import HOURS_IN_A_MONTH, enforce, gate_report
@@ -49,7 +49,7 @@ def store_weather(
 
     ``replacing`` lists the load keys whose stored rows give way; by default the whole table does.
     """
-    month = F.trunc(local_date(from_epoch_seconds("valid_time_gmt")), "month")
+    month = month_of(local_date(from_epoch_seconds("valid_time_gmt")))
     keyed = observations.withColumns(
         {"reason": rejection_reason(observations, max_phrase_length), "load_key": load_key("month", month)}
     )
@@ -93,6 +93,12 @@ def populate_if_clean(
     populate(warehouse, trips, observations)
 
 
+def stored_facts(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The stored rides and the city's stored weather, in the form that the analyses take."""
+    rides = warehouse.table(TAXI_FACTS).read().withColumn("pickup_time", to_wall_clock("pickup_timestamp"))
+    return rides, warehouse.table(WEATHER_FACTS).read().where(F.col("station_code") == CITY_STATION)
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """For each local date, what every stored object holds, to compare with the sources after a load."""
     zone_ids = warehouse.table(TAXI_LOCATIONS).read().select("location_id")

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import is_among, local_date, micros
+from ridecast.functions.clock import is_among, local_date, micros, month_of
 from ridecast.model.matching import MATCH_TOLERANCE, with_nearest_weather
 from ridecast.model.tables import OBSERVATION_COLUMNS, RIDE_COLUMNS
 from ridecast.sources.warehouse import TableSpec, Warehouse
@@ -51,7 +51,7 @@ def update_trip_weather(warehouse: Warehouse, rides: DataFrame, weather: DataFra
         joined.rewrite_partitions(outdated, matched)
 
     dated = matched(rides).withColumn("pickup_date", local_date("pickup_timestamp"))
-    joined.replace_partitions(dated.withColumn("pickup_month", F.trunc("pickup_date", "month")), even_if_empty=replaced)
+    joined.replace_partitions(dated.withColumn("pickup_month", month_of("pickup_date")), even_if_empty=replaced)
 
 
 def read_trip_weather(warehouse: Warehouse) -> DataFrame:

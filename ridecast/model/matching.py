@@ -22,19 +22,19 @@ WITH reports AS (
     WHERE station_code = '{station}'
     GROUP BY time_column
 ), spread AS (
-    SELECT *, moment - pmod(moment, {reach}) + step * {reach} AS block_start
+    SELECT *, (moment - pmod(moment, {reach})) DIV {reach} + step AS block
     FROM reports LATERAL VIEW explode(array(-1, 0, 1)) AS step
 ), stretches AS (
-    SELECT report, block_start,
-        greatest(moment - {reach}, shiftright(lag(moment) OVER neighbours + moment, 1) + 1, block_start) AS starts,
-        least(moment + {reach}, shiftright(lead(moment) OVER neighbours + moment, 1), block_start + {reach} - 1) AS ends
+    SELECT report, block,
+        greatest(moment - {reach}, shiftright(lag(moment) OVER in_block + moment, 1) + 1, block * {reach}) AS starts,
+        least(moment + {reach}, shiftright(lead(moment) OVER in_block + moment, 1), (block + 1) * {reach} - 1) AS ends
     FROM spread
-    WINDOW neighbours AS (PARTITION BY block_start ORDER BY moment)
+    WINDOW in_block AS (PARTITION BY block ORDER BY moment)
 ), rides AS (
     SELECT *, unix_micros(pickup_timestamp) AS moment FROM {taxi_facts}
 )
 SELECT ride_id, {ride_columns}, report.*, 1 AS ranking
-FROM rides JOIN stretches ON moment - pmod(moment, {reach}) = block_start AND moment BETWEEN starts AND ends
+FROM rides JOIN stretches ON moment - pmod(moment, {reach}) = block * {reach} AND moment BETWEEN starts AND ends
 WHERE starts <= ends
 """
 

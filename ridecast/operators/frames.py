@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def row_counts(**frames: DataFrame) -> DataFrame:
+    """One row that holds each frame's number of rows under its name, from a single aggregation."""
+    tagged = union_all(rows.selectExpr(f"{tag} AS tag") for tag, rows in enumerate(frames.values()))
+    return tagged.selectExpr(*(f"count_if(tag = {tag}) AS {name}" for tag, name in enumerate(frames)))
+
+
 def value_rows(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
     """One row per value, for the groups that a report must show even when they are empty."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
@@ -35,8 +40,9 @@ def nans_as_nulls(rows: DataFrame) -> DataFrame:
 def has_values(rows: DataFrame, *names: str) -> Column:
     """Whether none of the named columns is null or NaN, in a form that Parquet scans can push down."""
     floating = {name.lower() for name, kind in rows.dtypes if kind in _FLOATING}
-    tests = [F.isnotnull(name) for name in names] + [~F.isnan(name) for name in names if name.lower() in floating]
-    return reduce(and_, tests)
+    tests = [f"`{name}` IS NOT NULL" for name in names]
+    tests += [f"NOT isnan(`{name}`)" for name in names if name.lower() in floating]
+    return F.expr(" AND ".join(tests))
 
 
 def with_share(summary: DataFrame, amount: str, by: Sequence[str] = ()) -> DataFrame:

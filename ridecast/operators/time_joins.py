@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.clock import micros
-from ridecast.functions.numbers import floor_div
+from ridecast.functions.numbers import floor_div, floor_to
 from ridecast.operators.frames import repeat_rows
 
 RANGE_COLUMNS = ("range_block", "range_start", "range_end")
@@ -50,8 +50,10 @@ def range_lookup(
     # A position that cannot be null keeps Spark from computing it again in an inferred null filter.
     probes = rows.withColumn("_position", F.coalesce(position, F.lit(_NEVER)))
     right_keys = {name: f"_range_{name}" for name in by}
+    # Joining on the block's start, not its number, gives the ranges a shuffle of their own. Without
+    # one, adaptive execution could not split a hot block.
     conditions = [
-        floor_div("_position", width) == F.col("range_block"),
+        floor_to("_position", width) == F.col("range_block") * width,
         F.col("_position").between(F.col("range_start"), F.col("range_end")),
         *(F.col(left_key) == F.col(right_key) for left_key, right_key in right_keys.items()),
     ]

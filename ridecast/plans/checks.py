@@ -81,12 +81,12 @@ def check_stored_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def landing_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each landed object which table it feeds and whether a strict load would accept it."""
-    return landing_audits.load_report(Feeds(spark, data_dir)["landing_lines"])
+    return landing_audits.load_report(Feeds(spark, data_dir).for_parsing("landing_lines"))
 
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each landed object's column names and types, to spot renamed headers and drifting types."""
-    return landing_audits.inferred_schemas(Feeds(spark, data_dir)["landing_lines"])
+    return landing_audits.inferred_schemas(Feeds(spark, data_dir).for_parsing("landing_lines"))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

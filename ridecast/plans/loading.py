@@ -60,7 +60,7 @@ def land_weather_days(
 ) -> DataFrame:
     """Land the stations' responses for a date range as one CSV dataset per day, and read those days back."""
     days = _landing_area(warehouse or Warehouse.temporary(spark)).station_weather
-    days.land(Feeds(spark, data_dir)["station_responses"], start, end)
+    days.land(Feeds(spark, data_dir).for_parsing("station_responses"), start, end)
     return days.read_numbered(start, end)
 
 

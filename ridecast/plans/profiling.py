@@ -80,17 +80,17 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record of every usable response, superseded ones too, as the nine fields under readable names."""
-    return weather_audits.readable_records(Feeds(spark, data_dir)["station_responses"])
+    return weather_audits.readable_records(Feeds(spark, data_dir).for_parsing("station_responses"))
 
 
 def assess_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields of the raw weather responses, and which of them each station always fills."""
-    return weather_audits.field_completeness(Feeds(spark, data_dir)["station_responses"])
+    return weather_audits.field_completeness(Feeds(spark, data_dir).for_parsing("station_responses"))
 
 
 def drop_incomplete_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the raw weather responses into records with only the fields that are never missing."""
-    return weather_audits.complete_fields_only(Feeds(spark, data_dir)["station_responses"])
+    return weather_audits.complete_fields_only(Feeds(spark, data_dir).for_parsing("station_responses"))
 
 
 def phrase_versus_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:

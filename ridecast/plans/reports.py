@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.analysis import demand, rides, routes, stations, timelines
-from ridecast.functions.clock import start_of_day
+from ridecast.functions.clock import month_of, start_of_day
 from ridecast.model.dimensions import with_both_zones
 from ridecast.model.weather import weather_of
 from ridecast.plans import inputs
@@ -49,7 +49,7 @@ def rain_rate_by_clock_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rides_per_exposure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the rides of the filed months by the time that was really wet or dry."""
-    months = Feeds(spark, data_dir)["trip_records"].select(F.trunc("file_month", "month").alias("month"))
+    months = Feeds(spark, data_dir)["trip_records"].select(month_of("file_month").alias("month"))
     period = months.agg(F.min("month"), F.add_months(F.max("month"), 1)).first()
     start, end = (start_of_day(F.lit(day)) for day in period)
     return demand.exposure_rates(*inputs.rides_and_weather(spark, data_dir), start, end)

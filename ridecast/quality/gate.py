@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.model.trips import has_negative_distance
+from ridecast.operators.frames import union_all
 
 # Plausible temperatures in Celsius, bounds included, and the hours of the longest month.
 TEMPERATURE_RANGE = (-100, 100)
@@ -32,16 +33,20 @@ def has_implausible_temperature() -> Column:
 
 def gate_report(observations: DataFrame, trips: DataFrame, min_observations: int = HOURS_IN_A_MONTH) -> DataFrame:
     """``check_no``, ``result``, ``passed`` and ``stops_load`` of each check, from one pass over each table."""
-    implausible = F.count_if(has_implausible_temperature())
-    too_few = (F.count("*") < min_observations).cast("bigint")
-    weather_results = observations.agg(F.create_map(F.lit(1), implausible, F.lit(3), too_few).alias("results"))
-    trip_results = trips.agg(F.create_map(F.lit(2), F.count_if(has_negative_distance())).alias("results"))
+    weather_rows = observations.select(has_implausible_temperature().alias("implausible"), F.lit(1).alias("observed"))
+    trip_rows = trips.where(has_negative_distance()).select(F.lit(1).alias("negative_distance"))
+    too_few = (F.count("observed") < min_observations).cast("bigint")
+    results = F.array(F.count_if("implausible"), F.count("negative_distance"), too_few)
     return (
-        weather_results.union(trip_results)
-        .select(F.explode("results").alias("check_no", "result"))
-        .selectExpr("collect_list(struct(*)) AS checks", "min(check_no) FILTER (WHERE result != 0) AS first_failure")
-        .select(F.inline(F.sort_array("checks")), "first_failure")
-        .selectExpr("check_no", "result", "result = 0 AS passed", "check_no <=> first_failure AS stops_load")
+        union_all([weather_rows, trip_rows])
+        .agg(results.alias("results"))
+        .select(F.posexplode("results").alias("earlier", "result"), "results")
+        .selectExpr(
+            "earlier + 1 AS check_no",
+            "result",
+            "result = 0 AS passed",
+            "result != 0 AND forall(slice(results, 1, earlier), other -> other = 0) AS stops_load",
+        )
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import DAY, is_ambiguous, is_skipped, micros_between, month_label, to_instant
+from ridecast.functions.clock import DAY, is_ambiguous, is_skipped, micros_between, month_label, month_of, to_instant
 from ridecast.functions.numbers import money_total, nan_as_null
 from ridecast.model.matching import with_nearest_weather
 from ridecast.model.trips import has_negative_amount, lacks_passenger_count, rejection_reason
@@ -85,7 +85,7 @@ def time_anomalies(trips: DataFrame) -> DataFrame:
     duration = micros_between(to_instant(pickup), to_instant(dropoff))
     anomalies = {
         "null_times": F.isnull(pickup) | F.isnull(dropoff),
-        "before_month": F.to_date(pickup) < F.trunc("file_month", "month"),
+        "before_month": F.to_date(pickup) < month_of("file_month"),
         "after_month": F.to_date(pickup) > F.last_day("file_month"),
         "skipped_clock": is_skipped(pickup),
         "ambiguous_clock": is_ambiguous(pickup),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import month_label
+from ridecast.functions.clock import month_label, month_of
 from ridecast.model.trips import has_negative_amount
 from ridecast.operators.distributions import QUARTILES, compare_distributions, summarize, value_counts
 from ridecast.operators.frames import nans_as_nulls, select_renamed, union_all, value_rows
@@ -157,7 +157,7 @@ def monthly_sketches(trips: DataFrame) -> DataFrame:
         return F.theta_sketch_agg(F.when(F.expr(present), F.xxhash64(*names)), _DISTINCT_SKETCH_BITS)
 
     return (
-        trips.groupBy(F.trunc("file_month", "month").alias("period"))
+        trips.groupBy(month_of("file_month").alias("period"))
         .agg(
             F.count("*").alias("trips"),
             F.theta_union(*map(sketch, TRIP_TIMES), _DISTINCT_SKETCH_BITS).alias("times"),

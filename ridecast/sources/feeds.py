@@ -5,6 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.schemas import FEEDS, ddl
+from ridecast.sources.files import Folder
+
+# The usual size of a Parquet row group, the smallest piece that a task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -25,6 +29,15 @@ class Feeds:
         """The feed under the schema of its own files, so that using an absent column is an error."""
         return self.spark.read.parquet(self.path(feed))
 
+    def for_parsing(self, feed: str) -> DataFrame:
+        """A feed of raw text, spread over all cores if it is too small to give each a split of its own.
+
+        Such text compresses well and is slow to parse, so a few row groups can hold minutes of work.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = Folder(self.spark, self.path(feed)).size() < cores * _ROW_GROUP_BYTES
+        return self[feed].repartition(cores) if is_small else self[feed]
+
     def named(self, *feeds: str) -> dict[str, DataFrame]:
         return {feed: self[feed] for feed in feeds}
 

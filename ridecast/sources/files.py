@@ -49,6 +49,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of everything in the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def matches_any(self, pattern: str) -> bool:
         """Whether a glob pattern finds anything on this folder's file system."""
         return bool(self._file_system.globStatus(Folder(self.spark, pattern)._location))

@@ -6,14 +6,14 @@ stop and then leaves the same rows.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.schemas import Columns, ddl
 from ridecast.session import cached, scratch_folder
@@ -47,11 +47,15 @@ class Warehouse:
         self.database = database or f"ridecast_{hashlib.sha256(self.folder.path.encode()).hexdigest()[:12]}"
         self._tables: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.folder.uri())}")
+        if database and Folder(spark, spark.catalog.getDatabase(database).locationUri).uri() != self.folder.uri():
+            raise ValueError(f"The database {database} already belongs to another folder.")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in shared scratch space, which lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        warehouse = cls(spark, scratch_folder(spark, "warehouse").path)
+        atexit.register(warehouse._unregister)
+        return warehouse
 
     def section(self, name: str) -> Warehouse:
         """A warehouse in a subfolder, for tables whose names are already in use here."""
@@ -97,6 +101,12 @@ class Warehouse:
             number += 1
         return number
 
+    def _unregister(self) -> None:
+        """Take a temporary warehouse and its sections out of a catalog that outlives the application."""
+        if self.spark.sparkContext._jsc and self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            for (database,) in self.spark.sql(f"SHOW DATABASES LIKE '{self.database}*'").collect():
+                self.spark.sql(f"DROP DATABASE `{database}` CASCADE")
+
     def _register(self, spec: TableSpec) -> Table:
         partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         self.spark.sql(
@@ -114,6 +124,7 @@ class Table:
         self.spark = warehouse.spark
         self.spec = spec
         self.name = warehouse.qualified(spec.name)
+        self._folder = warehouse.folder / spec.name
         self._journal = warehouse.folder / "_journal" / spec.name
 
     def read(self) -> DataFrame:
@@ -121,18 +132,18 @@ class Table:
         return self.spark.table(self.name).select(*self.spec.columns)
 
     def partitions(self) -> set[Partition]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {tuple(unquote(level.split("=", 1)[1]) for level in row[0].split("/")) for row in listed}
+        return set(self._partition_folders())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong."""
         values = rows.select(*self.spec.partition_by).distinct()
-        return {tuple(row) for row in values.select(*self._partition_texts()).collect()}
+        return {tuple(row) for row in values.selectExpr(*self._partition_texts()).collect()}
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of these partitions. No other file is listed or opened."""
-        wanted = ["/".join(partition) for partition in partitions]
-        return self.read().where(F.concat_ws("/", *self._partition_texts()).isin(wanted))
+        wanted = ", ".join(_quoted("/".join(partition)) for partition in partitions)
+        stored = ", ".join(self._partition_texts())
+        return self.read().where(f"concat_ws('/', {stored}) IN ({wanted})" if wanted else "false")
 
     def append(self, rows: DataFrame) -> None:
         self._laid_out(rows).write.insertInto(self.name)
@@ -140,16 +151,18 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         self._insert_overwrite(rows, "static")
 
-    def replace_partitions(self, rows: DataFrame, even_if_empty: Iterable[Partition] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, even_if_empty: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the other ones of ``even_if_empty``.
 
         ``rows`` must not be computed from this table; ``rewrite_partitions`` is for that.
         """
-        at_stake = set(even_if_empty)
-        if at_stake and (stored := at_stake & self.partitions()):
-            for partition in stored - self.partitions_of(rows):
-                self._empty(partition)
+        # Every write names its files anew, so a folder whose names stay the same received no rows.
+        folders = self._partition_folders() if even_if_empty else {}
+        names_before = {partition: folders[partition].names() for partition in even_if_empty if partition in folders}
         self._insert_overwrite(rows, "dynamic")
+        for partition, names in names_before.items():
+            if names and folders[partition].names() == names:
+                self._empty(partition)
 
     def rewrite_partitions(self, partitions: Iterable[Partition], rewrite: Step, change_id: str | None = None) -> None:
         """Replace partitions with a function of their own rows, safely against a stop at any point.
@@ -191,6 +204,10 @@ class Table:
         """Record the table's size in the catalog, by which Spark decides whether to broadcast it."""
         self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
 
+    def _partition_folders(self) -> dict[Partition, Folder]:
+        paths = [path for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        return {tuple(unquote(level.split("=")[1]) for level in path.split("/")): self._folder / path for path in paths}
+
     def _insert_overwrite(self, rows: DataFrame, mode: str) -> None:
         # Only SQL can set the mode for one write; insertInto would take it from the session.
         statement = f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}') SELECT * FROM {{rows}}"
@@ -208,8 +225,8 @@ class Table:
         nulls = ", ".join("NULL" for name in self.spec.columns if name not in fixed)
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({target}) SELECT {nulls} WHERE false")
 
-    def _partition_texts(self) -> list[Column]:
-        return [F.col(name).cast("string") for name in self.spec.partition_by]
+    def _partition_texts(self) -> list[str]:
+        return [f"string(`{name}`)" for name in self.spec.partition_by]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's types and stored column order, which ends with the partition columns."""

@@ -11,8 +11,7 @@ from ridecast.sources.files import Folder
 
 REPLAY_BATCHES = 3
 
-# Files no longer than this let several tasks share a large batch.
-_MAX_ROWS_PER_FILE = 250_000
+_MIN_ROWS_PER_TASK = 25_000
 
 
 def watch(spark: SparkSession, feed: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,8 +31,14 @@ def replay(feeds: Feeds, feed: str, inboxes: Folder, batches: int = REPLAY_BATCH
         if (files := len(stored.inputFiles())) >= batches:
             return watch(spark, feed, feeds.path(feed), math.ceil(files / batches))
         draft = inboxes / f"{feed}-{uuid.uuid4().hex}"
-        rows_per_file = min(math.ceil(stored.count() / batches), _MAX_ROWS_PER_FILE)
-        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
+        stored.write.option("maxRecordsPerFile", _rows_per_file(stored, batches)).parquet(draft.path)
         draft.move_to(inbox)
     files = sum(name.endswith(".parquet") for name in inbox.names())
     return watch(spark, feed, inbox.path, math.ceil(files / batches))
+
+
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """One file per batch, or up to one per core where a batch is large enough to share."""
+    per_batch = math.ceil(rows.count() / batches)
+    per_core = math.ceil(per_batch / rows.sparkSession.sparkContext.defaultParallelism)
+    return min(per_batch, max(per_core, _MIN_ROWS_PER_TASK))

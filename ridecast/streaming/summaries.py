@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridecast.functions.clock import HOUR, MINUTE, local_date, month_label, to_wall_clock
+from ridecast.functions.clock import HOUR, MINUTE, local_date, month_of, to_wall_clock
 from ridecast.functions.numbers import floor_to, money_total, whole_quotient
 from ridecast.model.matching import with_nearest_weather
 from ridecast.model.trips import (
@@ -29,7 +29,7 @@ MOVING_ZONE_COUNTS = TableSpec(
         "pickup_location_id": "bigint",
         "rides": "bigint",
         "paid_total": MONEY_TOTAL,
-        "month": "string",
+        "month": "date",
     },
     partition_by=("month",),
 )
@@ -40,7 +40,7 @@ DELIVERY_QUALITY = TableSpec(
         "delivered_at": "timestamp",
         **dict.fromkeys(_DELIVERY_COUNTERS, "bigint"),
         "verdict": "string",
-        "month": "string",
+        "month": "date",
     },
     partition_by=("month",),
 )
@@ -51,7 +51,7 @@ DAILY_RAIN_RATES = TableSpec(
         "rain": "boolean",
         **dict.fromkeys(("rides", "hours", "rides_per_hour"), "bigint"),
         "hour_bits": "int",
-        "month": "string",
+        "month": "date",
     },
     partition_by=("month",),
 )
@@ -62,15 +62,14 @@ def moving_counts_writer(trips: DataFrame, warehouse: Warehouse) -> DataStreamWr
     totals = [F.sum("rides").alias("rides"), money_total("paid_total").alias("paid_total")]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        windows = rows.groupBy("window_start", "pickup_location_id").agg(*totals)
-        return windows.withColumn("month", month_label(local_date("window_start", "UTC")))
+        return rows.groupBy("window_start", "pickup_location_id", "month").agg(*totals)
 
     def summarize(batch: DataFrame) -> DataFrame:
         # Rides are counted per quarter first, so that only the counts are copied into four windows.
         quarters = batch.groupBy("quarter", "pickup_location_id").agg(*totals)
         starts = F.sequence(F.col("quarter") - (HOUR - WINDOW_STEP), "quarter", F.lit(WINDOW_STEP))
-        windows = quarters.withColumn("start", F.explode(starts))
-        return add_up(windows.withColumn("window_start", F.timestamp_micros("start")))
+        windows = quarters.withColumn("at", F.explode(starts)).withColumn("window_start", F.timestamp_micros("at"))
+        return windows.withColumn("month", month_of(local_date("window_start"))).drop("quarter", "at")
 
     pickups = rides_of(trips).select(
         floor_to(F.unix_micros("pickup_timestamp"), WINDOW_STEP).alias("quarter"),
@@ -97,7 +96,7 @@ def delivery_quality_writer(deliveries: DataFrame, warehouse: Warehouse) -> Data
 
     def add_up(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy(*DELIVERY_KEY).agg(*(F.sum(name).alias(name) for name in _DELIVERY_COUNTERS))
-        return totals.withColumns({"verdict": verdict, "month": month_label("service_date")})
+        return totals.withColumns({"verdict": verdict, "month": month_of("service_date")})
 
     return summary_writer(deliveries.select(*DELIVERY_KEY, *counters), warehouse, DELIVERY_QUALITY, add_up)
 
@@ -114,7 +113,7 @@ def rain_rates_writer(trips: DataFrame, weather: DataFrame, warehouse: Warehouse
         )
         hours = F.bit_count("hour_bits").cast("bigint")
         return days.withColumns(
-            {"hours": hours, "rides_per_hour": whole_quotient("rides", hours), "month": month_label("pickup_date")}
+            {"hours": hours, "rides_per_hour": whole_quotient("rides", hours), "month": month_of("pickup_date")}
         )
 
     matched = with_nearest_weather(rides_of(trips), weather).withColumn("clock", to_wall_clock("pickup_timestamp"))

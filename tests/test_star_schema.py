@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ridecast.analysis import demand
 from ridecast.loads import clustered, star_schema
-from ridecast.model.matching import VIEW_NAME, read_trip_weather_view
+from ridecast.model.matching import VIEW_NAME, read_trip_weather_view, with_nearest_weather
 from ridecast.model.tables import QUARANTINED_OBSERVATIONS, QUARANTINED_TRIPS, TAXI_FACTS, TIME_TABLE
 from ridecast.plans import checks, loading, reports
 from ridecast.quality.constraints import stored_key_report
@@ -63,6 +64,11 @@ def test_the_main_answer_counts_a_split_hour_on_both_sides(spark, morning_dir):
     assert values(reports.rides_per_hour_by_rain(spark, morning_dir)) == [(False, 3, 2, 1), (True, 4, 2, 2)]
 
 
+def test_the_analyses_take_stored_facts_too(morning_model):
+    matched = with_nearest_weather(*star_schema.stored_facts(morning_model))
+    assert values(demand.rides_per_hour(matched)) == [(False, 3, 2, 1), (True, 4, 2, 2)]
+
+
 def test_local_times_stored_as_utc_give_rides_the_weather_of_five_hours_later(spark, morning_dir):
     rates = reports.rain_rate_by_clock_mode(spark, morning_dir).where("clock_mode = 'as_written'")
     assert values(rates) == [("as_written", True, 5, 1, 5)]

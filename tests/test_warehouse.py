@@ -90,6 +90,12 @@ def test_a_warehouse_is_found_again_without_its_catalog_entries(spark, warehouse
     assert reopened.next_number("ids") == 1
 
 
+def test_a_database_of_another_folder_is_refused(spark, warehouse, tmp_path):
+    Warehouse(spark, warehouse.folder.path, warehouse.database)
+    with pytest.raises(ValueError, match="another folder"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
+
+
 def test_a_recreated_table_is_empty(warehouse, table):
     assert warehouse.recreate(TOTALS).read().isEmpty()
     assert not data_files(warehouse.folder)
