@@ -40,7 +40,8 @@ class WeatherDays:
         )
 
     def read(self) -> DataFrame:
-        return read_csv(self.days, {**dict.fromkeys(self._by, "string"), **WEATHER_COLUMNS, "request_date": "date"})
+        columns = {**dict.fromkeys(self._by, "string"), **WEATHER_COLUMNS, "request_date": "date"}
+        return read_csv(self.days, columns).fillna("", list(self._by))
 
     def read_unusable(self) -> DataFrame:
         """The responses that were set aside, with the range for which each was ``requested``."""

@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.loads.landing import LandingArea
-from ridecast.loads.star_schema import populate_if_clean
+from ridecast.loads.star_schema import forget_loads, populate_if_clean
 from ridecast.model.matching import VIEW_NAME, create_trip_weather_view, read_trip_weather_view
-from ridecast.model.tables import (
-    LOAD_LOGS,
-    MODEL_TABLES,
-    STAGING_TABLES,
-    STAGING_TAXI,
-    STAGING_WEATHER,
-    TAXI_LOCATIONS,
-)
+from ridecast.model.tables import MODEL_TABLES, STAGING_TABLES, STAGING_TAXI, STAGING_WEATHER, TAXI_LOCATIONS
 from ridecast.operators.frames import row_counts
 from ridecast.quality.gate import HOURS_IN_A_MONTH
 from ridecast.session import run_together
@@ -52,12 +45,10 @@ def refresh(
 
 
 def reset(warehouse: Warehouse) -> None:
-    """Drop the view and the six tables if they are present, and create them empty.
-
-    The logs of earlier incremental loads are emptied with them, so that those loads can run again.
-    """
+    """Drop the view and the six tables if they are present, and create them empty."""
+    forget_loads(warehouse)
     warehouse.drop_view(VIEW_NAME)
-    for spec in (*filter(warehouse.holds, LOAD_LOGS), *STAGING_TABLES, *MODEL_TABLES):
+    for spec in (*STAGING_TABLES, *MODEL_TABLES):
         warehouse.recreate(spec)
     create_trip_weather_view(warehouse)
 

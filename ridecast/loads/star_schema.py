@@ -11,6 +11,7 @@ from ridecast.functions.numbers import money_total
 from ridecast.model.dimensions import time_dimension
 from ridecast.model.matching import create_trip_weather_view, read_trip_weather_view
 from ridecast.model.tables import (
+    LOAD_LOGS,
     QUARANTINED_OBSERVATIONS,
     QUARANTINED_TRIPS,
     TAXI_FACTS,
@@ -22,21 +23,46 @@ from ridecast.model.tables import (
 from ridecast.model.trips import rejected_trips, rides_of
 from ridecast.model.weather import CITY_STATION, at_city_station, rejection_reason, weather_of
 from ridecast.operators.frames import union_all
-from ridecast.operators.keys import with_ranged_ids
+from ridecast.operators.keys import MAX_TASKS, with_ranged_ids
 from ridecast.quality.gate import HOURS_IN_A_MONTH, enforce, gate_report
 from ridecast.session import run_together
 from ridecast.sources.warehouse import TableSpec, Warehouse
 
 
-def store_rides(warehouse: Warehouse, trips: DataFrame, key: Column, replacing: Collection[str] | None = None) -> None:
+def store_rides(
+    warehouse: Warehouse,
+    trips: DataFrame,
+    key: Column,
+    replacing: Collection[str] | None = None,
+    max_tasks: int = MAX_TASKS,
+) -> None:
     """Store the rides among ``trips`` under their load ``key`` with new ids, and quarantine the other trips.
 
-    ``replacing`` lists the load keys whose stored rows give way; by default the whole table does.
+    ``replacing`` lists the load keys whose stored rides give way. By default the facts start over.
+    The ids are reserved before the write, so even those of a write that stops are never used again.
     """
-    origins = [name for name in TAXI_FACTS.optional if name in trips.columns]
+    if replacing is None:
+        forget_loads(warehouse)
     keyed = trips.withColumn("load_key", key)
-    rides = with_ranged_ids(rides_of(keyed, *origins, "load_key"), "ride_id", warehouse.next_number("ride_id_range"))
-    _store(warehouse, [(TAXI_FACTS, rides), (QUARANTINED_TRIPS, rejected_trips(keyed))], replacing)
+    rides = rides_of(keyed, "load_key", *(name for name in TAXI_FACTS.optional if name in trips.columns))
+    facts = with_ranged_ids(rides, "ride_id", warehouse.reserve_numbers("ride_id_ranges", max_tasks), max_tasks)
+    _store(warehouse, [(TAXI_FACTS, facts), (QUARANTINED_TRIPS, rejected_trips(keyed))], replacing)
+
+
+def store_monthly_rides(warehouse: Warehouse, trips: DataFrame) -> None:
+    """Start the trip facts over from the monthly files."""
+    store_rides(warehouse, trips, load_key("month", "file_month"))
+
+
+def forget_loads(warehouse: Warehouse) -> None:
+    """Empty the logs of the incremental loads, so that they run again once their rides are gone."""
+    for spec in used_load_logs(warehouse):
+        warehouse.recreate(spec)
+
+
+def used_load_logs(warehouse: Warehouse) -> list[TableSpec]:
+    """The logs that record an incremental load since the facts last started over."""
+    return [spec for spec in LOAD_LOGS if warehouse.holds(spec) and not warehouse.table(spec).read().isEmpty()]
 
 
 def store_weather(
@@ -80,7 +106,7 @@ def store_time_dimension(warehouse: Warehouse, trips: DataFrame, observations: D
 def populate(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:
     """Replace the time dimension, then the trip facts, then the weather facts, and create the view."""
     store_time_dimension(warehouse, trips, observations)
-    store_rides(warehouse, trips, load_key("month", "file_month"))
+    store_monthly_rides(warehouse, trips)
     store_weather(warehouse, at_city_station(observations))
     create_trip_weather_view(warehouse)
 

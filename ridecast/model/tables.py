@@ -1,7 +1,7 @@
 """The tables of the star schema.
 
 Both fact tables are partitioned by ``load_key``, which names the monthly file, daily delivery or
-stream batch that brought a row. Every kind of load replaces only its own partitions, so they can
+stream batch that brought a row. An incremental load replaces only its own partitions, so loads can
 be mixed and repeated on one warehouse, and none has to shuffle the trips.
 """
 

@@ -8,24 +8,29 @@ from ridecast.session import materialize
 # Spark's own row id holds the task number above this many bits of row number.
 _SPARK_ROW_BITS = 33
 
-# A ranged id packs, from the top: the range, the task within the write, the row within the task.
-_RANGE_BITS, _TASK_BITS, _ROW_BITS = 14, 20, 29
+# Each task of a write numbers its rows within a range of its own, of this many ids.
+IDS_PER_RANGE = 2**29
+_RANGES = 2**63 // IDS_PER_RANGE
 
+# Enough for one write of over 100 TB in splits of 128 MB.
+MAX_TASKS = 2**20
 
-def with_ranged_ids(rows: DataFrame, name: str, id_range: int = 0) -> DataFrame:
+
+def with_ranged_ids(rows: DataFrame, name: str, first_range: int = 0, max_tasks: int = MAX_TASKS) -> DataFrame:
     """Put a unique non-negative id in front of each row, without a shuffle. The ids have gaps.
 
-    Ids from different ``id_range`` values never collide. Write the result without a further shuffle:
-    a task that is run again then replaces all of its own ids and no others.
+    Task ``n`` takes its ids from range ``first_range + n``, so writes that were given other ranges
+    never collide. Write the result without a further shuffle: a task that is run again then replaces
+    all of its own ids and no others. Going beyond the ranges fails the write.
     """
-    if not 0 <= id_range < 2**_RANGE_BITS:
-        raise ValueError(f"The id range must be from 0 to {2**_RANGE_BITS - 1}.")
+    if first_range < 0 or first_range + max_tasks > _RANGES:
+        raise ValueError("These ranges do not fit into non-negative 64-bit ids.")
     task = F.shiftright("_spark_id", _SPARK_ROW_BITS)
     row = F.col("_spark_id") % 2**_SPARK_ROW_BITS
-    packed = F.shiftleft(task, _ROW_BITS) + row + (id_range << (_TASK_BITS + _ROW_BITS))
-    fits = (task < 2**_TASK_BITS) & (row < 2**_ROW_BITS)
-    checked = F.when(fits, packed).otherwise(F.raise_error("Too many tasks, or rows in one task, for unique ids."))
-    return rows.withColumn("_spark_id", F.monotonically_increasing_id()).select(checked.alias(name), *rows.columns)
+    fits = (task < max_tasks) & (row < IDS_PER_RANGE)
+    overflow = F.raise_error("Too many tasks, or rows in one task, for unique ids.")
+    ids = F.when(fits, (task + first_range) * IDS_PER_RANGE + row).otherwise(overflow)
+    return rows.withColumn("_spark_id", F.monotonically_increasing_id()).select(ids.alias(name), *rows.columns)
 
 
 def with_dense_ids(rows: DataFrame, name: str, seed: int = 0, step: int = 1) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridecast.functions.clock import local_date
 from ridecast.loads import daily, hourly_counts, monthly, observations, star_schema, trip_weather, zones
-from ridecast.model.tables import DELIVERY_LOG, RIDE_COLUMNS, TAXI_FACTS, TIME_TABLE, load_key
+from ridecast.model.tables import RIDE_COLUMNS, TAXI_FACTS, TIME_TABLE, load_key
 from ridecast.model.trips import rides_of
 from ridecast.operators.frames import ascending_batches, ascending_cuts, split_at
 from ridecast.plans import inputs
@@ -33,8 +33,8 @@ def daily_append_facts(
 ) -> DataFrame:
     """Start the trip facts from the monthly files, apply the daily deliveries, and return the facts."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    if warehouse.table(DELIVERY_LOG).read().isEmpty():
-        star_schema.store_rides(warehouse, feeds["trip_records"], load_key("month", "file_month"))
+    if not star_schema.used_load_logs(warehouse):
+        star_schema.store_monthly_rides(warehouse, feeds["trip_records"])
     for batch in _delivery_batches(feeds, batches):
         daily.append_deliveries(warehouse, batch)
     return warehouse.table(TAXI_FACTS).read().select("ride_id", "service_date", *RIDE_COLUMNS)

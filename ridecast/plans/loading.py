@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 from ridecast.loads import clustered, refresh, staging, star_schema
 from ridecast.loads.landing import LandingArea
 from ridecast.model.matching import create_trip_weather_view, read_trip_weather_view
-from ridecast.model.tables import (
-    RIDE_COLUMNS,
-    TAXI_FACTS,
-    TAXI_LOCATIONS,
-    TIME_COLUMNS,
-    TIME_TABLE,
-    WEATHER_FACTS,
-    load_key,
-)
+from ridecast.model.tables import RIDE_COLUMNS, TAXI_FACTS, TAXI_LOCATIONS, TIME_COLUMNS, TIME_TABLE, WEATHER_FACTS
 from ridecast.model.weather import at_city_station
 from ridecast.operators.keys import with_dense_ids
 from ridecast.plans import inputs
@@ -111,7 +103,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def build_trip_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the acceptable trips as ``taxi_facts`` with unique ride ids, quarantine the rest, and return the facts."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    star_schema.store_rides(warehouse, Feeds(spark, data_dir)["trip_records"], load_key("month", "file_month"))
+    star_schema.store_monthly_rides(warehouse, Feeds(spark, data_dir)["trip_records"])
     return warehouse.table(TAXI_FACTS).read().select("ride_id", *RIDE_COLUMNS)
 
 
@@ -139,7 +131,7 @@ def trip_weather_view(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
     run_together(
         spark,
-        lambda: star_schema.store_rides(warehouse, feeds["trip_records"], load_key("month", "file_month")),
+        lambda: star_schema.store_monthly_rides(warehouse, feeds["trip_records"]),
         lambda: star_schema.store_weather(warehouse, at_city_station(feeds["weather_observations"])),
     )
     create_trip_weather_view(warehouse)

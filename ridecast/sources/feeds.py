@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridecast.schemas import FEEDS, ddl
 from ridecast.sources.files import Folder
 
-# The usual size of a Parquet row group, the smallest piece that a task can read.
-_ROW_GROUP_BYTES = 128 * 2**20
+# A task reads whole row groups of about 128 MB, so with less than this per core most cores would stay idle.
+_MIN_BYTES_PER_CORE = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class Feeds:
         Such text compresses well and is slow to parse, so a few row groups can hold minutes of work.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = Folder(self.spark, self.path(feed)).size() < cores * _ROW_GROUP_BYTES
+        is_small = Folder(self.spark, self.path(feed)).size() < cores * _MIN_BYTES_PER_CORE
         return self[feed].repartition(cores) if is_small else self[feed]
 
     def named(self, *feeds: str) -> dict[str, DataFrame]:

@@ -57,9 +57,9 @@ class Folder:
         """Whether a glob pattern finds anything on this folder's file system."""
         return bool(self._file_system.globStatus(Folder(self.spark, pattern)._location))
 
-    def touch(self, name: str) -> bool:
-        """Create an empty marker file in the folder. Returns False if it was there already."""
-        return self._file_system.createNewFile((self / name)._location)
+    def touch(self, name: str) -> None:
+        """Create an empty marker file in the folder, unless it is there already."""
+        self._file_system.createNewFile((self / name)._location)
 
     def move_to(self, target: Folder) -> None:
         """Rename to ``target``, which must not exist yet."""

@@ -93,13 +93,14 @@ class Warehouse:
     def drop_view(self, name: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
-    def next_number(self, sequence: str) -> int:
-        """A number from 0 up that this warehouse has never given out for ``sequence``."""
-        taken = self.folder / "_sequences" / sequence
-        number = len(taken.names())
-        while not taken.touch(str(number)):
-            number += 1
-        return number
+    def reserve_numbers(self, sequence: str, count: int) -> int:
+        """The first of ``count`` consecutive numbers that this warehouse has never given out for ``sequence``."""
+        counter = self.folder / "_sequences" / sequence
+        if not counter.names():
+            counter.touch("0")
+        first = max(map(int, counter.names()))
+        (counter / str(first)).move_to(counter / str(first + count))
+        return first
 
     def _unregister(self) -> None:
         """Take a temporary warehouse and its sections out of a catalog that outlives the application."""

@@ -33,7 +33,8 @@ def trip_facts_writer(trips: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     """Append each batch's rides to ``taxi_facts``, and its other trips to the quarantine with a reason."""
 
     def store(batch: DataFrame, key: str) -> None:
-        store_rides(warehouse, batch, F.lit(key), replacing=[key])
+        # Reserving ids only for the tasks that the batch has lets a stream run for any number of batches.
+        store_rides(warehouse, batch, F.lit(key), replacing=[key], max_tasks=max(batch.rdd.getNumPartitions(), 1))
 
     return batch_writer(trips, warehouse, TAXI_FACTS.name, store)
 

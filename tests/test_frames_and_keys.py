@@ -14,15 +14,17 @@ def identical_rows(spark):
     return spark.range(100, numPartitions=7).where("id NOT BETWEEN 20 AND 59").select(F.lit("same").alias("text"))
 
 
-def test_ranged_ids_are_unique_within_and_between_ranges(identical_rows):
-    ids = [each for number in (0, 1, 2**14 - 1) for each in values(with_ranged_ids(identical_rows, "id", number), "id")]
+def test_ranged_ids_are_unique_within_and_between_writes(identical_rows):
+    ids = sum((values(with_ranged_ids(identical_rows, "id", first, 7), "id") for first in (0, 7, 2**34 - 7)), [])
     assert len(set(ids)) == 180
     assert min(ids) == 0
 
 
-def test_an_id_range_that_would_overflow_is_refused(identical_rows):
+def test_ids_beyond_the_given_ranges_are_refused(identical_rows):
     with pytest.raises(ValueError):
-        with_ranged_ids(identical_rows, "id", 2**14)
+        with_ranged_ids(identical_rows, "id", 2**34 - 6, 7)
+    with pytest.raises(Exception, match="Too many tasks"):
+        with_ranged_ids(identical_rows, "id", 0, 6).collect()
 
 
 def test_dense_ids_have_no_gaps_even_across_empty_tasks(identical_rows):

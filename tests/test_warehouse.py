@@ -84,10 +84,10 @@ def test_rows_lost_in_a_half_finished_overwrite_come_back_from_the_journal(table
 
 
 def test_a_warehouse_is_found_again_without_its_catalog_entries(spark, warehouse, table):
-    assert warehouse.next_number("ids") == 0
+    assert warehouse.reserve_numbers("ids", 10) == 0
     reopened = Warehouse(spark, warehouse.folder.path, f"{warehouse.database}_reopened")
     assert values(reopened.table(TOTALS).read()) == START
-    assert reopened.next_number("ids") == 1
+    assert reopened.reserve_numbers("ids", 1) == 10
 
 
 def test_a_database_of_another_folder_is_refused(spark, warehouse, tmp_path):
