@@ -66,10 +66,10 @@ def to_wall_clock(instant: ColumnOrName, zone: str = CITY_ZONE) -> Column:
     return clock_from_micros(local_micros(instant, zone))
 
 
-def from_epoch_seconds(seconds: ColumnOrName) -> Column:
-    """The instant of an epoch time; null for a number too large to be one."""
-    in_range = as_column(seconds).between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
-    return F.when(in_range, F.timestamp_seconds(seconds))
+def from_epoch_seconds(name: str) -> Column:
+    """The instant of a column of epoch seconds; null for a number too large to be one."""
+    in_range = f"`{name}` >= -{_MAX_EPOCH_SECONDS} AND `{name}` <= {_MAX_EPOCH_SECONDS}"
+    return F.expr(f"CASE WHEN {in_range} THEN timestamp_seconds(`{name}`) END")
 
 
 def local_date(instant: ColumnOrName, zone: str = CITY_ZONE) -> Column:
@@ -135,9 +135,9 @@ def calendar_fields(wall_clock: ColumnOrName) -> dict[str, Column]:
     }
 
 
-def is_among(name: str, days: Iterable[date]) -> Column:
+def is_among(name: str, days: Iterable[date | str]) -> Column:
     """Whether a date column is one of ``days``. Unlike ``isin``, it takes one call to the JVM however many they are."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    listed = ", ".join(f"DATE '{day}'" for day in days)
     return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
 
 

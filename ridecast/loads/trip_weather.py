@@ -64,5 +64,6 @@ def _in_reach_of(weather: DataFrame) -> Column:
     """A filter on literal dates, which lets the scan skip other months' folders and other dates' row groups."""
     at, reach = F.unix_micros("time_column"), micros(MATCH_TOLERANCE)
     reached = F.sequence(local_date(F.timestamp_micros(at - reach)), local_date(F.timestamp_micros(at + reach)))
-    days = [day for (day,) in weather.select(F.explode(reached)).distinct().collect()]
-    return is_among("pickup_month", {day.replace(day=1) for day in days}) & is_among("pickup_date", days)
+    days = weather.select(F.explode(reached).alias("day")).distinct()
+    month_by_day = dict(days.select(F.col("day").cast("string"), month_of("day").cast("string")).collect())
+    return is_among("pickup_month", set(month_by_day.values())) & is_among("pickup_date", month_by_day)

@@ -7,37 +7,12 @@ from pyspark.sql import Column, DataFrame
 from ridecast.functions.clock import micros
 from ridecast.model.tables import OBSERVATION_COLUMNS, RIDE_COLUMNS, TAXI_FACTS, WEATHER_FACTS
 from ridecast.model.weather import CITY_STATION, is_rain
-from ridecast.operators.time_joins import nearest_join
+from ridecast.operators.time_joins import in_range_sql, nearest_join, nearest_ranges_sql
 from ridecast.sources.warehouse import Warehouse
 
 MATCH_TOLERANCE = timedelta(hours=1)
 VIEW_NAME = "taxi_weather_facts"
 
-# A catalog view has to be SQL text. This is the plan of nearest_join: the weather is cut into the
-# disjoint stretches of time to which each observation is nearest, and a ride falls into at most one.
-_VIEW_QUERY = """
-WITH reports AS (
-    SELECT unix_micros(time_column) AS moment, min(struct({observation_columns})) AS report
-    FROM {weather_facts}
-    WHERE station_code = '{station}'
-    GROUP BY time_column
-), spread AS (
-    SELECT *, (moment - pmod(moment, {reach})) DIV {reach} + step AS block
-    FROM reports LATERAL VIEW explode(array(-1, 0, 1)) AS step
-), stretches AS (
-    SELECT report, block,
-        greatest(moment - {reach}, shiftright(lag(moment) OVER in_block + moment, 1) + 1, block * {reach}) AS starts,
-        least(moment + {reach}, shiftright(lead(moment) OVER in_block + moment, 1), (block + 1) * {reach} - 1) AS ends
-    FROM spread
-    WINDOW in_block AS (PARTITION BY block ORDER BY moment)
-), rides AS (
-    SELECT *, unix_micros(pickup_timestamp) AS moment FROM {taxi_facts}
-)
-SELECT ride_id, {ride_columns}, report.*, 1 AS ranking
-FROM rides JOIN stretches ON moment - pmod(moment, {reach}) = block * {reach} AND moment BETWEEN starts AND ends
-WHERE starts <= ends
-"""
-
 
 def with_nearest_weather(rides: DataFrame, weather: DataFrame, how: str = "inner", **derived: Column) -> DataFrame:
     """Add each ride's nearest weather fact and a ``rain`` flag. An inner match drops rides without one.
@@ -51,15 +26,15 @@ def with_nearest_weather(rides: DataFrame, weather: DataFrame, how: str = "inner
 
 def create_trip_weather_view(warehouse: Warehouse) -> None:
     """Offer the stored rides with their nearest weather to SQL, as the view ``taxi_weather_facts``."""
-    query = _VIEW_QUERY.format(
-        taxi_facts=warehouse.table(TAXI_FACTS).name,
-        weather_facts=warehouse.table(WEATHER_FACTS).name,
-        ride_columns=", ".join(RIDE_COLUMNS),
-        observation_columns=", ".join(OBSERVATION_COLUMNS),
-        station=CITY_STATION,
-        reach=f"{micros(MATCH_TOLERANCE)}L",
-    )
-    warehouse.table(WEATHER_FACTS).measure_size()
+    rides, weather = warehouse.table(TAXI_FACTS), warehouse.table(WEATHER_FACTS)
+    observation = ", ".join(OBSERVATION_COLUMNS)
+    city_weather = f"(SELECT {observation} FROM {weather.name} WHERE station_code = '{CITY_STATION}')"
+    query = f"""
+        SELECT ride_id, {", ".join(RIDE_COLUMNS)}, {observation}, 1 AS ranking
+        FROM {rides.name}
+        JOIN ({nearest_ranges_sql(city_weather, "time_column", MATCH_TOLERANCE)})
+        ON {in_range_sql("unix_micros(pickup_timestamp)", micros(MATCH_TOLERANCE))}"""
+    weather.measure_size()
     warehouse.create_view(VIEW_NAME, query)
 
 

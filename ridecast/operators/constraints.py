@@ -5,16 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.operators.frames import has_values, nans_as_nulls, union_all
+from ridecast.operators.frames import has_values, has_values_sql, nans_as_nulls, union_all
 
 
 def column_violations(rows: DataFrame, required: Sequence[str], max_lengths: Mapping[str, int]) -> DataFrame:
     """``column_name``, ``rule``, rows ``checked`` and ``violations`` of each rule, from one pass."""
-    rules = [(name, "not_null", ~has_values(rows, name)) for name in required]
-    rules += [(name, "max_length", F.length(name) > limit) for name, limit in max_lengths.items()]
-    outcomes = [F.struct(F.lit(name), F.lit(rule), F.count("*"), F.count_if(broken)) for name, rule, broken in rules]
-    report = rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-    return report.toDF("column_name", "rule", "checked", "violations")
+    rules = [(name, "not_null", f"NOT ({has_values_sql(rows, name)})") for name in required]
+    rules += [(name, "max_length", f"length(`{name}`) > {limit}") for name, limit in max_lengths.items()]
+    outcomes = [f"'{name}', '{rule}', count(*), count_if({broken})" for name, rule, broken in rules]
+    return _stacked(rows, outcomes).toDF("column_name", "rule", "checked", "violations")
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,14 +47,14 @@ def orphan_counts(parent_keys: DataFrame, children: Mapping[str, DataFrame]) ->
         )
     )
     outcomes = [
-        F.struct(
-            F.lit(table_name),
-            F.lit(column_name),
-            F.expr(f"coalesce(sum(uses_{link}), 0)"),
-            F.expr(f"coalesce(sum(uses_{link}) FILTER (WHERE is_orphan), 0)"),
-            F.expr(f"count_if(is_orphan AND uses_{link} > 0)"),
-        )
+        f"""'{table_name}', '{column_name}', coalesce(sum(uses_{link}), 0),
+            coalesce(sum(uses_{link}) FILTER (WHERE is_orphan), 0), count_if(is_orphan AND uses_{link} > 0)"""
         for link, (table_name, column_name) in enumerate(links)
     ]
-    report = uses.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-    return report.toDF("table_name", "column_name", "checked", "orphans", "orphan_values")
+    return _stacked(uses, outcomes).toDF("table_name", "column_name", "checked", "orphans", "orphan_values")
+
+
+def _stacked(rows: DataFrame, outcomes: Sequence[str]) -> DataFrame:
+    """Evaluate several lists of aggregates in one pass, and return each list as a row."""
+    structs = ", ".join(f"struct({outcome})" for outcome in outcomes)
+    return rows.selectExpr(f"array({structs}) AS outcomes").select(F.inline("outcomes"))

@@ -34,26 +34,26 @@ def summarize(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, floa
     Returns ``row_count``, ``present``, ``mean``, ``std`` (of a sample), ``min_value``, the quantiles
     and ``max_value``. Quantile p lies at zero-based position p * (present - 1), interpolated linearly.
     """
-    value, weight, present = F.col("value"), F.col("weight"), F.col("weight_in_all")
     weighted = counts.selectExpr("*", "if(value IS NULL, NULL, copies) AS weight", "value * copies AS mass")
-    ranked = running_totals(weighted, ["weight", "mass"], "value", magnitude_bin(value), by)
-    mean = F.try_divide("mass_in_all", present)
-
-    def quantile(share: float) -> Column:
-        position = (present - 1) * share
-        below = F.min(F.when(F.col("weight_so_far") > F.floor(position), value))
-        above = F.min(F.when(F.col("weight_so_far") > F.ceil(position), value))
-        return F.when(below == above, below).otherwise(below + (above - below) * F.max(position % 1))
-
-    return ranked.groupBy(*by).agg(
-        F.sum("copies").alias("row_count"),
-        F.coalesce(F.sum(weight), F.lit(0)).alias("present"),
-        F.max(mean).alias("mean"),
-        F.sqrt(F.try_divide(F.sum(weight * F.pow(value - mean, 2)), F.sum(weight) - 1)).alias("std"),
-        F.min(value).alias("min_value"),
-        *(quantile(share).alias(name) for name, share in quantiles.items()),
-        F.max(value).alias("max_value"),
-    )
+    ranked = running_totals(weighted, ["weight", "mass"], "value", magnitude_bin("value"), by)
+    mean = "try_divide(mass_in_all, weight_in_all)"
+
+    def quantile(share: float) -> str:
+        position = f"(weight_in_all - 1) * {share}D"
+        below = f"min(value) FILTER (WHERE weight_so_far > floor({position}))"
+        above = f"min(value) FILTER (WHERE weight_so_far > ceil({position}))"
+        return f"if({below} = {above}, {below}, {below} + ({above} - {below}) * max({position} % 1))"
+
+    statistics = {
+        "row_count": "sum(copies)",
+        "present": "coalesce(sum(weight), 0)",
+        "mean": f"max({mean})",
+        "std": f"sqrt(try_divide(sum(weight * pow(value - {mean}, 2)), sum(weight) - 1))",
+        "min_value": "min(value)",
+        **{name: quantile(share) for name, share in quantiles.items()},
+        "max_value": "max(value)",
+    }
+    return ranked.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in statistics.items()))
 
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -39,10 +39,14 @@ def nans_as_nulls(rows: DataFrame) -> DataFrame:
 
 def has_values(rows: DataFrame, *names: str) -> Column:
     """Whether none of the named columns is null or NaN, in a form that Parquet scans can push down."""
+    return F.expr(has_values_sql(rows, *names))
+
+
+def has_values_sql(rows: DataFrame, *names: str) -> str:
     floating = {name.lower() for name, kind in rows.dtypes if kind in _FLOATING}
     tests = [f"`{name}` IS NOT NULL" for name in names]
     tests += [f"NOT isnan(`{name}`)" for name in names if name.lower() in floating]
-    return F.expr(" AND ".join(tests))
+    return " AND ".join(tests)
 
 
 def with_share(summary: DataFrame, amount: str, by: Sequence[str] = ()) -> DataFrame:

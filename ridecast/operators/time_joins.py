@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.clock import micros
-from ridecast.functions.numbers import floor_div, floor_to
+from ridecast.functions.numbers import floor_div
 from ridecast.operators.frames import repeat_rows
 
 RANGE_COLUMNS = ("range_block", "range_start", "range_end")
@@ -50,17 +50,21 @@ def range_lookup(
     # A position that cannot be null keeps Spark from computing it again in an inferred null filter.
     probes = rows.withColumn("_position", F.coalesce(position, F.lit(_NEVER)))
     right_keys = {name: f"_range_{name}" for name in by}
-    # Joining on the block's start, not its number, gives the ranges a shuffle of their own. Without
-    # one, adaptive execution could not split a hot block.
-    conditions = [
-        floor_to("_position", width) == F.col("range_block") * width,
-        F.col("_position").between(F.col("range_start"), F.col("range_end")),
-        *(F.col(left_key) == F.col(right_key) for left_key, right_key in right_keys.items()),
-    ]
-    joined = probes.join(ranges.withColumnsRenamed(right_keys), conditions, how)
+    conditions = [in_range_sql("_position", width), *(f"`{left}` = `{right}`" for left, right in right_keys.items())]
+    joined = probes.join(ranges.withColumnsRenamed(right_keys), F.expr(" AND ".join(conditions)), how)
     return joined.drop("_position", *RANGE_COLUMNS, *right_keys.values())
 
 
+def in_range_sql(position: str, width: int) -> str:
+    """The join condition of ``range_lookup``.
+
+    It compares the block's start, not its number, which gives the ranges a shuffle of their own.
+    Without one, adaptive execution could not split a hot block.
+    """
+    same_block = f"{position} - pmod({position}, {width}L) = range_block * {width}L"
+    return f"{same_block} AND {position} >= range_start AND {position} <= range_end"
+
+
 def band_join(
     left: DataFrame, right: DataFrame, left_time: str, right_time: str, tolerance: timedelta, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -81,20 +85,29 @@ def nearest_ranges(rows: DataFrame, time: str, tolerance: timedelta, by: Sequenc
     The earlier time wins a tie. Of rows with equal times only the smallest is kept, comparing the
     other columns in order. A range that crosses blocks comes as one piece per block.
     """
-    reach, at = _reach(tolerance), F.unix_micros(time)
-    one_per_time = rows.groupBy(*by, time).agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*")
-    spread = one_per_time.withColumn("range_block", _blocks_in_reach(at, reach, reach))
-
-    neighbours = Window.partitionBy(*by, "range_block").orderBy(time)
-    midway_back = F.shiftright(F.lag(at).over(neighbours) + at, 1)
-    midway_on = F.shiftright(F.lead(at).over(neighbours) + at, 1)
-    block_start = F.col("range_block") * reach
-    return spread.withColumns(
-        {
-            "range_start": F.greatest(at - reach, midway_back + 1, block_start),
-            "range_end": F.least(at + reach, midway_on, block_start + (reach - 1)),
-        }
-    ).where("range_start <= range_end")
+    timed = rows.where(f"`{time}` IS NOT NULL")
+    return rows.sparkSession.sql(nearest_ranges_sql("{timed}", time, tolerance, by), timed=timed)
+
+
+def nearest_ranges_sql(source: str, time: str, tolerance: timedelta, by: Sequence[str] = ()) -> str:
+    """``nearest_ranges`` of a table or subquery as SQL text, so that a catalog view can hold it too."""
+    reach, at, keys = f"{_reach(tolerance)}L", f"unix_micros(`{time}`)", "".join(f"`{key}`, " for key in by)
+    own_block = f"({at} - pmod({at}, {reach})) DIV {reach}"
+    return f"""
+        WITH one_per_time AS (
+            SELECT smallest.* FROM (SELECT min(struct(*)) AS smallest FROM {source} GROUP BY {keys}`{time}`)
+        ), spread AS (
+            SELECT *, explode(sequence({own_block} - 1, {own_block} + 1)) AS range_block FROM one_per_time
+        ), bounded AS (
+            SELECT *,
+                greatest({at} - {reach}, shiftright(lag({at}) OVER in_block + {at}, 1) + 1, range_block * {reach})
+                    AS range_start,
+                least({at} + {reach}, shiftright(lead({at}) OVER in_block + {at}, 1), (range_block + 1) * {reach} - 1)
+                    AS range_end
+            FROM spread
+            WINDOW in_block AS (PARTITION BY {keys}range_block ORDER BY `{time}`)
+        )
+        SELECT * FROM bounded WHERE range_start <= range_end"""
 
 
 def nearest_join(
@@ -138,24 +151,19 @@ def ranked_band_join(
         }
     )
     steps = placed.where("_place = _rows_through").select(
-        F.col("_block").alias("_step_block"),
-        at.alias("_step_start"),
-        (F.lead(at, default=-_NEVER).over(by_time) - 1).alias("_step_end"),
-        F.col("_place").alias("_rows_before_mirror"),
+        "_block", at, F.lead(at, default=-_NEVER).over(by_time) - 1, "_place"
     )
-
-    left_at = F.unix_micros(left_time)
-    holds_mirror = (left_at + (left_at - at) - 1).between(F.col("_step_start"), F.col("_step_end"))
     bands = placed.withColumns({"range_start": at - reach, "range_end": at + reach})
-    pairs = range_lookup(left, left_at, bands, reach).join(
-        steps, (F.col("_block") == F.col("_step_block")) & holds_mirror, "left"
-    )
-    before_mirror = F.coalesce("_rows_before_mirror", F.lit(0))
-    closer = F.when(at > left_at, F.col("_rows_before") - before_mirror).otherwise(
-        F.greatest(before_mirror - F.col("_rows_through"), F.lit(0))
+    before_mirror = f"2 * unix_micros(`{left_time}`) - unix_micros(`{right_time}`) - 1"
+    pairs = range_lookup(left, F.unix_micros(left_time), bands, reach).join(
+        steps.toDF("_step_block", "_step_start", "_step_end", "_rows_before_mirror"),
+        F.expr(f"_block = _step_block AND {before_mirror} >= _step_start AND {before_mirror} <= _step_end"),
+        "left",
     )
-    ranking = closer + F.col("_place") - F.col("_rows_before")
-    return pairs.select(*left.columns, *right.columns, ranking.cast("int").alias("ranking"))
+    closer_rows = f"""CASE
+        WHEN `{right_time}` > `{left_time}` THEN _rows_before - nvl(_rows_before_mirror, 0)
+        ELSE greatest(_rows_before_mirror - _rows_through, 0) END"""
+    return pairs.select(*left.columns, *right.columns, F.expr(f"int({closer_rows} + _place - _rows_before) AS ranking"))
 
 
 def nearest_times(

@@ -1,6 +1,7 @@
 """Jobs that keep stored tables current. Each feeds its input in ascending batches, as a schedule would.
 
-Run again on the same warehouse, a job goes on from what is stored and doubles nothing.
+A job stores its starting table only if the warehouse lacks it. Run again, it goes on from what is
+stored and doubles nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ def daily_append_facts(
 ) -> DataFrame:
     """Start the trip facts from the monthly files, apply the daily deliveries, and return the facts."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    if not star_schema.used_load_logs(warehouse):
+    if not (warehouse.table(TAXI_FACTS).is_built() or star_schema.used_load_logs(warehouse)):
         star_schema.store_monthly_rides(warehouse, feeds["trip_records"])
     for batch in _delivery_batches(feeds, batches):
         daily.append_deliveries(warehouse, batch)
@@ -55,15 +56,11 @@ def extend_time_dimension(
 ) -> DataFrame:
     """Start the time dimension from the monthly load, add the deliveries' unseen instants, and return those."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
-
-    def added() -> DataFrame:
-        return warehouse.table(TIME_TABLE).read().where("added_at IS NOT NULL")
-
-    if added().isEmpty():
+    if not warehouse.table(TIME_TABLE).is_built():
         star_schema.store_time_dimension(warehouse, feeds["trip_records"], feeds["weather_observations"])
     for batch in _delivery_batches(feeds, batches):
         daily.extend_time_dimension(warehouse, batch)
-    return added()
+    return warehouse.table(TIME_TABLE).read().where("added_at IS NOT NULL")
 
 
 def reload_zone_dimension(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ cells AS (
     WHERE station_code IS NOT NULL
 )
 SELECT station_code, field_name, records, count(record ->> field_name) AS present, present = records AS kept,
-    field_name IN ('valid_time_gmt', 'temp', 'dewPt', 'rh', 'pressure', 'wspd', 'precip_hrly', 'feels_like', 'wx_phrase')
-        AS wanted
+    field_name IN (
+        'valid_time_gmt', 'temp', 'dewPt', 'rh', 'pressure', 'wspd', 'precip_hrly', 'feels_like', 'wx_phrase'
+    ) AS wanted
 FROM cells
 GROUP BY station_code, field_name, records

@@ -8,7 +8,7 @@ arrivals AS (
         first(arrival ORDER BY abs(epoch_us(arrival) - epoch_us(pickup_timestamp)), arrival) AS arrival_timestamp
     FROM (SELECT DISTINCT pickup_timestamp, pickup_location_id FROM rides) JOIN (SELECT DISTINCT * FROM arrivals)
         ON zone_id = pickup_location_id
-        AND epoch_us(arrival) BETWEEN epoch_us(pickup_timestamp) - 3600000000 AND epoch_us(pickup_timestamp) + 3600000000
+        AND abs(epoch_us(arrival) - epoch_us(pickup_timestamp)) <= 3600000000
     GROUP BY ALL
 )
 SELECT pickup_timestamp, pickup_location_id, arrival_timestamp,

@@ -11,8 +11,8 @@ split_lines AS (
 ), landed AS (
     SELECT *,
         CASE target
-            WHEN 'staging_taxi' THEN ['small', 'time', 'time', 'real', 'real', 'real', 'flag', 'small', 'small', 'small']
-                || repeat(['money'], 9)
+            WHEN 'staging_taxi' THEN ['small', 'time', 'time', 'real', 'real', 'real', 'flag']
+                || repeat(['small'], 3) || repeat(['money'], 9)
             WHEN 'staging_weather' THEN ['big', 'small', 'small', 'small', 'real', 'small', 'real', 'small', 'text']
             WHEN 'taxi_locations' THEN ['small', 'text', 'text', 'text'] END AS kinds,
         coalesce(len(field) = len(kinds), false) AND list_bool_and([text IS NULL OR CASE kinds[place]

@@ -15,7 +15,8 @@ usable AS (
     SELECT *,
         [CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN value::DOUBLE END
             FOR value IN json_extract(
-                record, ['/valid_time_gmt', '/temp', '/dewPt', '/rh', '/pressure', '/wspd', '/precip_hrly', '/feels_like']
+                record,
+                ['/valid_time_gmt', '/temp', '/dewPt', '/rh', '/pressure', '/wspd', '/precip_hrly', '/feels_like']
             )] AS number,
         [CASE WHEN value = floor(value) THEN value END FOR value IN number] AS whole
     FROM records

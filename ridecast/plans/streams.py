@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.loads.trip_weather import read_trip_weather
 from ridecast.model.tables import RIDE_COLUMNS, TAXI_FACTS
+from ridecast.model.trips import RIDE_SOURCES
 from ridecast.plans import inputs
 from ridecast.schemas import WEATHER_COLUMNS
 from ridecast.sources.feeds import Feeds
@@ -20,6 +21,11 @@ def _stream(data_dir: str, feed: str, warehouse: Warehouse) -> DataFrame:
     return replay(Feeds(warehouse.spark, data_dir), feed, warehouse.folder / "inboxes")
 
 
+def _ride_sources(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The trips in only the columns that make a ride."""
+    return replay(Feeds(warehouse.spark, data_dir), "trip_records", warehouse.folder / "inboxes/narrow", RIDE_SOURCES)
+
+
 def stream_trip_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest the trip files into the trip facts, each row exactly once."""
     warehouse = warehouse or Warehouse.temporary(spark)
@@ -30,7 +36,7 @@ def stream_trip_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def stream_trip_weather_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Match streaming trips to streaming observations, where the nearest one may arrive after the ride."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    trips, observations = (_stream(data_dir, feed, warehouse) for feed in ("trip_records", "weather_observations"))
+    trips, observations = _ride_sources(data_dir, warehouse), _stream(data_dir, "weather_observations", warehouse)
     drain(facts.trip_weather_writer(trips, observations, warehouse))
     ride = ["pickup_timestamp", "pickup_location_id", "drop_off_location_id", "paid_amount"]
     return read_trip_weather(warehouse).select(*ride, "time_column", "temperature", "precipitation")
@@ -46,7 +52,7 @@ def stream_weather_responses(spark: SparkSession, data_dir: str, warehouse: Ware
 def stream_hourly_zone_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep a moving one-hour count of rides per pickup zone."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    drain(summaries.moving_counts_writer(_stream(data_dir, "trip_records", warehouse), warehouse))
+    drain(summaries.moving_counts_writer(_ride_sources(data_dir, warehouse), warehouse))
     return warehouse.table(summaries.MOVING_ZONE_COUNTS).read().drop("month")
 
 
@@ -60,6 +66,6 @@ def stream_delivery_quality(spark: SparkSession, data_dir: str, warehouse: Wareh
 def stream_rides_per_hour_by_rain(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each day's wet and dry rides per hour current as trips stream in against stored weather."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    trips = _stream(data_dir, "trip_records", warehouse)
+    trips = _ride_sources(data_dir, warehouse)
     drain(summaries.rain_rates_writer(trips, inputs.city_weather(spark, data_dir), warehouse))
     return warehouse.table(summaries.DAILY_RAIN_RATES).read().drop("hour_bits", "month")

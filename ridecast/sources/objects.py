@@ -15,7 +15,8 @@ from ridecast.session import materialize
 from ridecast.sources.files import Folder, escape_glob
 from ridecast.sources.warehouse import no_rows
 
-LINES_PER_PIECE = 500_000
+# The least and the most lines in a piece of an object.
+_PIECE_LINES = (20_000, 1_000_000)
 
 _LINE_COLUMNS = {"object_key": "string", "opened_file": "string", "position": "bigint", "line_text": "string"}
 _PIECE_PATH = r"/piece=-?\d+/[^/]+\z"
@@ -24,8 +25,9 @@ _PIECE_PATH = r"/piece=-?\d+/[^/]+\z"
 _UNSAFE = re.compile(r"[%:]|(?<![^/])[_./]|/\Z")
 
 
-def put_objects(lines: DataFrame, area: Folder, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def put_objects(lines: DataFrame, area: Folder, lines_per_piece: int | None = None) -> None:
     """Write rows of ``object_key``, ``line_no`` and ``line_text`` as objects. The keys must be new."""
+    lines_per_piece = lines_per_piece or _fair_piece_length(lines)
     lines = lines.withColumn("piece", floor_div(F.col("line_no") - 1, lines_per_piece))
     is_header = F.col("line_no") == 1
     header = F.max(F.when(is_header, F.col("line_text")).otherwise(""))
@@ -79,6 +81,12 @@ def without_headers(lines: DataFrame) -> DataFrame:
     return lines.join(materialize(headers.select("position")), "position", "left_anti").drop("opened_file", "position")
 
 
+def _fair_piece_length(lines: DataFrame) -> int:
+    """Half of a core's share of all lines, so that no object, however large, keeps one task busy for long."""
+    least, most = _PIECE_LINES
+    return min(max(lines.count() // (2 * lines.sparkSession.sparkContext.defaultParallelism), least), most)
+
+
 def _key_to_path(key: str) -> str:
     return _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", key)
 

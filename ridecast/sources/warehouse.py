@@ -23,6 +23,9 @@ from ridecast.sources.files import Folder
 Partition = tuple[str, ...]
 Step = Callable[[DataFrame], DataFrame]
 
+# A marker in a table's folder. An overwrite clears the folder first, so one that stops leaves no marker.
+_OVERWRITE_FINISHED = "_OVERWRITE_FINISHED"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -151,6 +154,11 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         self._insert_overwrite(rows, "static")
+        self._folder.touch(_OVERWRITE_FINISHED)
+
+    def is_built(self) -> bool:
+        """Whether the last overwrite ran to its end and the table has rows."""
+        return (self._folder / _OVERWRITE_FINISHED).exists() and not self.read().isEmpty()
 
     def replace_partitions(self, rows: DataFrame, even_if_empty: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the other ones of ``even_if_empty``.

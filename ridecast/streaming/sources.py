@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,21 +21,23 @@ def watch(spark: SparkSession, feed: str, folder: str, files_per_batch: int | No
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(feeds: Feeds, feed: str, inboxes: Folder, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored feed as a stream of about ``batches`` micro-batches, for backfills.
+def replay(
+    feeds: Feeds, feed: str, inboxes: Folder, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """The ``columns`` of a stored feed as a stream of about ``batches`` micro-batches, for backfills.
 
     A feed of many files is streamed where it lies. One with too few files to make that many batches
     is cut into more files under ``inboxes``, once, so that a resumed stream sees the same files.
     """
-    spark, stored, inbox = feeds.spark, feeds[feed], inboxes / feed
+    spark, stored, inbox = feeds.spark, feeds[feed].select(*columns), inboxes / feed
     if not inbox.exists():
         if (files := len(stored.inputFiles())) >= batches:
-            return watch(spark, feed, feeds.path(feed), math.ceil(files / batches))
+            return watch(spark, feed, feeds.path(feed), math.ceil(files / batches)).select(*columns)
         draft = inboxes / f"{feed}-{uuid.uuid4().hex}"
         stored.write.option("maxRecordsPerFile", _rows_per_file(stored, batches)).parquet(draft.path)
         draft.move_to(inbox)
     files = sum(name.endswith(".parquet") for name in inbox.names())
-    return watch(spark, feed, inbox.path, math.ceil(files / batches))
+    return watch(spark, feed, inbox.path, math.ceil(files / batches)).select(*columns)
 
 
 def _rows_per_file(rows: DataFrame, batches: int) -> int:

@@ -7,7 +7,19 @@ import json
 import random
 from datetime import date, timedelta
 
-from tests.rows import NAN, clock, delivery, hourly_observations, instant, landed, observation, record, response, trip, zone
+from tests.rows import (
+    NAN,
+    clock,
+    delivery,
+    hourly_observations,
+    instant,
+    landed,
+    observation,
+    record,
+    response,
+    trip,
+    zone,
+)
 
 # Both clock changes in the city and one in the test session's zone, two turns of the year, an ordinary morning.
 _STRETCHES = ["2020-11-01 00:00", "2021-03-14 00:00", "2020-10-04 00:00", "1969-12-31 17:00", "2020-12-31 22:00"]
@@ -18,8 +30,9 @@ _GOOD_TRIP_LINE = "1,2021-01-04 08:00:00,2021-01-04 08:10:00,1.0,2.5,1.0,N,7,8,1
 _GOOD_WEATHER_LINE = "1609764660,3,1,80,1013.3,4,0.0,0,Cloudy"
 _ODD_FIELDS = ["", '""', '"7"', "7.0", "7.5", "-0", "007", "32767", "32768", "-32768", " 7", "7 ", "+7", "1e3", "NaN"]
 _ODD_FIELDS += ["1.005", "-1.005", "9999999999.994", "9999999999.995", "9" * 19, "9" * 400, '"12,50"', "YY", "é", "٣"]
-_ODD_FIELDS += ["2021-02-29 08:00:00", "2020-02-29 08:00:00", "2021-03-14 02:30:00", "2021-01-04", "2021-01-04 24:00:00"]
-_ODD_FIELDS += ['"a ""b"", c"', '"open', 'in"side', '"a"b', "x" * 255, "x" * 256, '"' + 'x""' * 9000 + '"']
+_ODD_FIELDS += ["2021-02-29 08:00:00", "2020-02-29 08:00:00", "2021-03-14 02:30:00", "2021-01-04 24:00:00"]
+_ODD_FIELDS += ["2021-01-04", '"a ""b"", c"', '"open', 'in"side', '"a"b']
+_ODD_FIELDS += ["x" * 255, "x" * 256, '"' + 'x""' * 9000 + '"']
 
 
 def awkward_feeds() -> dict[str, list[dict]]:

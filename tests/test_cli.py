@@ -1,4 +1,5 @@
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +9,9 @@ from tests.rows import values
 
 
 def test_every_job_is_documented_and_takes_a_session_and_a_folder():
-    for job in all_jobs().values():
-        assert inspect.getdoc(job)
+    listed = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert inspect.getdoc(job) and f"`{name}`" in listed
         inspect.signature(job).bind("spark", "data_dir")
 
 

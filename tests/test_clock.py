@@ -47,8 +47,8 @@ def test_conversions_agree_with_zoneinfo_all_year(spark, zone):
         return shown, first, back, back.date(), back != shown, second > first
 
     at = to_instant("clock", zone)
-    columns = [at, to_wall_clock(at, zone), local_date(at, zone), is_skipped("clock", zone), is_ambiguous("clock", zone)]
-    assert values(clocks(spark, *year).select("clock", *columns)) == [expected(shown) for shown in year]
+    columns = [to_wall_clock(at, zone), local_date(at, zone), is_skipped("clock", zone), is_ambiguous("clock", zone)]
+    assert values(clocks(spark, *year).select("clock", at, *columns)) == [expected(shown) for shown in year]
 
 
 def test_calendar_fields_use_the_iso_week_the_calendar_year_and_sunday_as_zero(spark):

@@ -9,7 +9,7 @@ import pytest
 from ridecast.analysis import estimation, forecasting
 from ridecast.functions.clock import RUSH_HOURS
 from ridecast.operators.distributions import QUARTILES
-from ridecast.plans import inputs, modelling, profiling
+from ridecast.plans import inputs, modelling, profiling, reports
 from ridecast.plans.sql import equivalent_sql
 from tests.rows import hourly_observations, instant, observation, response, trip, values, write_feeds
 from tests.support import duckdb_result
@@ -75,9 +75,10 @@ def test_repeated_and_reordered_rows_change_no_distinct_estimate(spark, medium_d
 
 
 def test_only_fields_that_are_never_missing_are_kept(spark, tmp_path):
-    always = {"whole": 1, "real": 1, "text": "007", "Text": "x", "flag": True, "mixed": 5, "a.b": 1, "station_code": "s"}
+    always = dict(whole=1, real=1, text="007", Text="x", flag=True, mixed=5, station_code="s") | {"a.b": 1}
     records = [{**always, "null": 1, "absent": 1}, {**always, "real": 2.5, "mixed": "calm", "null": None, "rare": 1}]
-    folder = write_feeds(tmp_path, station_responses=[response(1, "2021-01-04", records), response(2, "2021-01-05", "")])
+    responses = [response(1, "2021-01-04", records), response(2, "2021-01-05", "")]
+    folder = write_feeds(tmp_path, station_responses=responses)
     kept = profiling.drop_incomplete_columns(spark, folder).drop("request_date")
     assert kept.columns == ["station_code", "Text", "a.b", "flag", "mixed", "real", "station_code_", "text_", "whole"]
     assert values(kept) == [
@@ -87,7 +88,7 @@ def test_only_fields_that_are_never_missing_are_kept(spark, tmp_path):
 
 
 def test_the_sample_is_close_and_does_not_depend_on_the_splits(spark, large_dir):
-    exact = expected("hourly_ride_counts", large_dir).groupby("rain").rides.sum()
+    exact = dict(values(reports.rides_per_hour_by_rain(spark, large_dir), "rain", "rides"))
     sample = values(modelling.sampled_rides_by_rain(spark, large_dir))
     for rain, sampled, estimated in sample:
         assert estimated == 10 * sampled == pytest.approx(exact[rain], abs=15 * exact[rain] ** 0.5 + 30)

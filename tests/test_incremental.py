@@ -17,7 +17,8 @@ from ridecast.model.tables import (
 )
 from ridecast.model.trips import rides_of
 from ridecast.model.weather import at_city_station, weather_of
-from ridecast.plans import incremental
+from ridecast.plans import incremental, loading
+from ridecast.quality.constraints import stored_key_report
 from ridecast.sources.warehouse import Table
 from tests.rows import (
     clock,
@@ -204,8 +205,20 @@ def test_the_next_days_weather_rematches_late_rides_and_leaves_earlier_days_alon
     assert matches() == [instant("2021-04-01 12:10")]
 
 
+def test_daily_jobs_build_on_a_refreshed_warehouse_and_rewrite_none_of_it(spark, awkward_dir, warehouse):
+    loading.full_refresh(spark, awkward_dir, warehouse)
+    refreshed = data_files(warehouse.folder)
+    incremental.daily_append_facts(spark, awkward_dir, warehouse, batches=1)
+    incremental.extend_time_dimension(spark, awkward_dir, warehouse, batches=1)
+
+    assert refreshed < data_files(warehouse.folder)
+    time_keys = stored_key_report(warehouse).where("rule = 'foreign_key' AND column_name LIKE '%time%'")
+    assert values(time_keys, "broken_rows") == [0, 0, 0]
+
+
 @pytest.mark.parametrize(
     "job", [incremental.daily_append_facts, incremental.extend_time_dimension, incremental.maintain_hourly_counts]
 )
 def test_a_job_run_again_in_other_batches_leaves_the_same_rows(spark, awkward_dir, warehouse, job):
-    assert values(job(spark, awkward_dir, warehouse, batches=3)) == values(job(spark, awkward_dir, warehouse, batches=1))
+    first_run = values(job(spark, awkward_dir, warehouse, batches=3))
+    assert values(job(spark, awkward_dir, warehouse, batches=1)) == first_run

@@ -62,7 +62,7 @@ def test_the_main_answer_reads_only_the_columns_it_needs_and_filters_at_the_scan
 def test_attaching_weather_or_zones_shuffles_no_ride(spark, data_root, job):
     plan = executed_plan(job(spark, str(data_root / "sf0.01")))
     assert "SortMergeJoin" not in plan
-    assert shuffle_keys(plan) <= {"time_column", "block", "range_block"}
+    assert shuffle_keys(plan) <= {"time_column", "range_block"}
 
 
 def test_a_hot_hour_is_split_when_the_right_side_is_too_large_to_broadcast(spark):

@@ -14,7 +14,18 @@ from ridecast.quality.constraints import stored_key_report
 from ridecast.quality.gate import QualityGateError, gate_report
 from ridecast.sources.feeds import Feeds
 from ridecast.sources.warehouse import Warehouse
-from tests.rows import NAN, frame, hourly_observations, instant, observation, record, response, trip, values, write_feeds
+from tests.rows import (
+    NAN,
+    frame,
+    hourly_observations,
+    instant,
+    observation,
+    record,
+    response,
+    trip,
+    values,
+    write_feeds,
+)
 from tests.support import data_files, stopping_at
 
 MORNING_WEATHER = [
