@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridecast.functions.clock import HOUR, WEEK, from_epoch_seconds
 from ridecast.functions.numbers import floor_to
 from ridecast.model.tables import OBSERVATION_COLUMNS
-from ridecast.model.weather import REPORT_INTERVAL_SECONDS, is_rain, report_week
+from ridecast.model.weather import REPORT_INTERVAL_SECONDS, is_rain, report_day
 from ridecast.operators.frames import has_values
 from ridecast.operators.ordered import unbroken_runs
 
@@ -28,7 +28,7 @@ def rain_spells(observations: DataFrame) -> DataFrame:
         order="valid_time_gmt",
         max_step=REPORT_INTERVAL_SECONDS,
         peak_of="precipitation",
-        block=report_week(),
+        block=report_day(),
         by=["station_code"],
     )
     return runs.where("wet").select(

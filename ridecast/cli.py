@@ -21,7 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Returns the exit status: 1 if the quality gate refused a load, else 0."""
     options = vars(_parser().parse_args(arguments))
     job, output, master = options.pop("job"), options.pop("output"), options.pop("master")
-    logging.basicConfig(level=logging.WARNING)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = create_session(master)
     if options.get("warehouse"):

@@ -4,6 +4,8 @@ Each function takes any number of whole days at once, which makes catching up af
 one job instead of one per day. Offering a delivery again changes nothing.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from ridecast.session import materialize
 from ridecast.sources.responses import flatten_records, last_usable_records
 from ridecast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def latest_per_day(deliveries: DataFrame) -> DataFrame:
     """The key of each service date's latest delivery."""
@@ -38,23 +42,24 @@ def append_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     reported, whatever their pickup dates, so no other day's files or ride ids change. The log is
     written last: after a stop the unlogged deliveries are applied again, to the same effect.
     """
-    key, log = list(DELIVERY_KEY), warehouse.table(DELIVERY_LOG)
+    key, delivery_log = list(DELIVERY_KEY), warehouse.table(DELIVERY_LOG)
     checked = deliveries.groupBy(*key).agg(
         F.count("*").alias("trips"),
         F.count_if(has_negative_distance()).alias("negative_distances"),
         (F.count_if(has_negative_distance()) > 0).alias("refused"),
     )
-    logged = log.read()
+    logged = delivery_log.read()
     history = union_all([checked.join(logged, key, "left_anti").withColumn("is_new", F.lit(True)), logged])
     last_good = F.max(F.expr("if(refused, NULL, delivered_at)")).over(Window.partitionBy("service_date"))
     unseen = materialize(history.withColumn("last_good", last_good).where("is_new"))
     winners = unseen.where("delivered_at = last_good")
 
     day_key = load_key("day", "service_date")
-    if days := [row[0] for row in winners.select(day_key).collect()]:
+    if days := sorted(day for (day,) in winners.select(day_key).collect()):
+        log.info("Replacing the rides of %s", ", ".join(days))
         store_rides(warehouse, deliveries.join(winners, key, "left_semi"), day_key, replacing=days)
     if days or not unseen.isEmpty():
-        log.append(unseen)
+        delivery_log.append(unseen)
 
 
 def extend_time_dimension(warehouse: Warehouse, deliveries: DataFrame) -> None:

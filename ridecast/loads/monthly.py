@@ -1,6 +1,7 @@
 """The monthly load: gate one month's file and weather, append them to the facts, record the outcome."""
 
 import calendar
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from ridecast.quality.gate import QualityGateError, enforce, gate_report
 from ridecast.session import run_together
 from ridecast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_month(
     warehouse: Warehouse, trips: DataFrame, observations: DataFrame, year: int, month: int, day: int = 1
@@ -31,12 +34,14 @@ def load_month(
     if earlier_run and earlier_run.failed_check is None:
         return
 
+    log.info("Loading the file of %s", file_month)
     staged_trips = trips.where(F.col("file_month") == file_month)
     staged_weather = observations.where(_observed_in_month(first_day))
     try:
         enforce(gate_report(staged_weather, staged_trips, min_observations=24 * calendar.monthrange(year, month)[1]))
         failed_check = None
     except QualityGateError as refusal:
+        log.error("%s: %s", file_month, refusal)
         failed_check = refusal.check_no
     if earlier_run and earlier_run.failed_check == failed_check:
         return

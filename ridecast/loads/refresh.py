@@ -1,5 +1,7 @@
 """The full refresh: from the raw feeds to a checked star schema, in one call."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from ridecast.quality.gate import HOURS_IN_A_MONTH
 from ridecast.session import run_together
 from ridecast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def refresh(
     warehouse: Warehouse,
@@ -27,12 +31,15 @@ def refresh(
     check fails, ``QualityGateError`` is raised and the facts stay empty, with the staged rows there
     to inspect. To keep the old facts in that case, call ``populate_if_clean`` on staged rows instead.
     """
+    log.info("Landing the weather, the trips and the zones")
     run_together(
         warehouse.spark,
         lambda: landing.city_weather.land(responses),
         lambda: landing.trips.land(trips),
         lambda: landing.zones.land(zones),
     )
+
+    log.info("Recreating the tables of %s and staging what has landed", warehouse.database)
     reset(warehouse)
     staged_trips, staged_weather = warehouse.table(STAGING_TAXI), warehouse.table(STAGING_WEATHER)
     run_together(
@@ -41,6 +48,8 @@ def refresh(
         lambda: staged_trips.overwrite(landing.trips.read().withColumn("file_month", F.to_date("month_label"))),
         lambda: load_zones(warehouse, landing),
     )
+
+    log.info("Checking the staged rows and populating the model")
     populate_if_clean(warehouse, staged_trips.read(), staged_weather.read(), min_observations)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import SECOND, WEEK, from_epoch_seconds, local_micros, utc_hour_start
+from ridecast.functions.clock import DAY, SECOND, WEEK, from_epoch_seconds, local_micros, utc_hour_start
 from ridecast.functions.numbers import floor_div
 from ridecast.model.tables import OBSERVATION_COLUMNS
 from ridecast.operators.frames import has_values, union_all
@@ -28,8 +28,13 @@ def all_stations(city: DataFrame, elsewhere: DataFrame) -> DataFrame:
     return union_all([at_city_station(city), elsewhere]).select("station_code", *WEATHER_COLUMNS)
 
 
+def report_day(epoch_seconds: str = "valid_time_gmt") -> Column:
+    """The number of the day since 1970. It splits a station's series into pieces of at most 86,400 distinct times."""
+    return floor_div(epoch_seconds, DAY // SECOND)
+
+
 def report_week(epoch_seconds: str = "valid_time_gmt") -> Column:
-    """The number of the week since 1970, by which a station's long series is split for work and storage."""
+    """The number of the week since 1970, by which tables of current observations are partitioned."""
     return floor_div(epoch_seconds, WEEK // SECOND)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridecast.functions.clock import from_epoch_seconds
 from ridecast.functions.numbers import nan_as_null
-from ridecast.model.weather import FACT_NAMES, REPORT_INTERVAL_SECONDS, report_week, weather_class
+from ridecast.model.weather import FACT_NAMES, REPORT_INTERVAL_SECONDS, report_day, weather_class
 from ridecast.operators.ordered import with_previous
 from ridecast.sources.responses import RECORD_FIELDS, flatten_records, parse_record, record_texts
 
@@ -83,7 +83,7 @@ def observation_gaps(observations: DataFrame) -> DataFrame:
     ``uncovered_seconds`` is the part of a gap that is over an hour from both ends: a ride there has no weather.
     """
     times = observations.select("station_code", F.col("valid_time_gmt").alias("time")).dropna().distinct()
-    steps = with_previous(times, ["time"], "time", report_week("time"), ["station_code"])
+    steps = with_previous(times, ["time"], "time", report_day("time"), ["station_code"])
     gap = F.col("time") - F.col("previous_time")
     return steps.where(gap > REPORT_INTERVAL_SECONDS).select(
         "station_code",

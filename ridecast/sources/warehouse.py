@@ -150,9 +150,11 @@ class Table:
         return self.read().where(f"concat_ws('/', {stored}) IN ({wanted})" if wanted else "false")
 
     def append(self, rows: DataFrame) -> None:
+        self.finish_interrupted()
         self._laid_out(rows).write.insertInto(self.name)
 
     def overwrite(self, rows: DataFrame) -> None:
+        self.finish_interrupted()
         self._insert_overwrite(rows, "static")
         self._folder.touch(_OVERWRITE_FINISHED)
 
@@ -165,6 +167,8 @@ class Table:
 
         ``rows`` must not be computed from this table; ``rewrite_partitions`` is for that.
         """
+        self.finish_interrupted()
+
         # Every write names its files anew, so a folder whose names stay the same received no rows.
         folders = self._partition_folders() if even_if_empty else {}
         names_before = {partition: folders[partition].names() for partition in even_if_empty if partition in folders}
@@ -205,7 +209,7 @@ class Table:
                 self.rewrite_partitions(touched, merged, change_id)
 
     def finish_interrupted(self) -> None:
-        """Complete a rewrite that stopped after its rows had reached the journal."""
+        """Complete a rewrite that stopped after its rows had reached the journal. Every write does this first."""
         for marker in (self._journal / "pending").names():
             self._publish(marker)
 
@@ -225,7 +229,7 @@ class Table:
     def _publish(self, marker: str) -> None:
         change_id, attempt = marker.rsplit("@", 1)
         journaled = self.spark.read.schema(ddl(self.spec.columns)).parquet((self._journal / attempt / "rows").path)
-        self.replace_partitions(journaled)
+        self._insert_overwrite(journaled, "dynamic")
         (self._journal / "pending" / marker).move_to(self._journal / "applied" / change_id)
 
     def _empty(self, partition: Partition) -> None:

@@ -170,7 +170,7 @@ def test_upserts_give_the_same_table_backwards_twice_and_after_a_stop(spark, war
 
     newer = [observation(temp_c=None), observation(temp_c=9, wspd=None), observation(None)]
     fetch(2, *newer)
-    with stopping_at(Table, "replace_partitions", is_table(observations.CURRENT_OBSERVATIONS)):
+    with stopping_at(Table, "_publish"):
         fetch(1, observation(temp_c=1))
     fetch(2, *newer)
 
@@ -195,7 +195,7 @@ def test_the_next_days_weather_rematches_late_rides_and_leaves_earlier_days_alon
     load(2, ["23:35", "23:59"], ["22:40"])
     assert matches() == [instant("2021-04-01 12:10"), instant("2021-04-02 22:40")]
 
-    with stopping_at(Table, "replace_partitions"):
+    with stopping_at(Table, "_publish"):
         load(3, [], ["00:10"])
     load(3, [], ["00:10"])
     assert matches() == [instant("2021-04-01 12:10"), instant("2021-04-03 00:10"), instant("2021-04-03 00:10")]

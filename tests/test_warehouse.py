@@ -64,7 +64,7 @@ def test_a_named_change_is_applied_once(table, changes):
 
 @pytest.mark.parametrize(
     "step",
-    [(Folder, "touch"), (Table, "replace_partitions"), (Folder, "move_to"), (Folder, "discard")],
+    [(Folder, "touch"), (Table, "_publish"), (Folder, "move_to"), (Folder, "discard")],
     ids=["before the journal counts", "before publishing", "before it is marked done", "before tidying up"],
 )
 def test_a_merge_that_stops_can_be_repeated(table, changes, step):
@@ -74,15 +74,24 @@ def test_a_merge_that_stops_can_be_repeated(table, changes, step):
     assert values(table.read()) == MERGED
 
 
-def test_rows_lost_in_a_half_finished_overwrite_come_back_from_the_journal(table, changes):
-    with stopping_at(Table, "replace_partitions"):
+def test_rows_lost_in_a_half_finished_overwrite_come_back_from_the_journal(spark, table, changes):
+    with stopping_at(Table, "_publish"):
         table.merge(changes, add_up)
-    table.replace_partitions(changes.limit(0), even_if_empty=[("a",)])
+    spark.sql(f"INSERT OVERWRITE {table.name} PARTITION (part = 'a') SELECT NULL, NULL WHERE false")
 
     table.finish_interrupted()
     assert values(table.read()) == MERGED
 
 
+def test_an_interrupted_merge_never_comes_back_over_a_later_write(table, changes):
+    with stopping_at(Table, "_publish"):
+        table.merge(changes, add_up)
+    table.overwrite(changes)
+
+    table.finish_interrupted()
+    assert values(table.read()) == values(changes)
+
+
 def test_a_warehouse_is_found_again_without_its_catalog_entries(spark, warehouse, table):
     assert warehouse.reserve_numbers("ids", 10) == 0
     reopened = Warehouse(spark, warehouse.folder.path, f"{warehouse.database}_reopened")
