@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.clock import local_date, month_of, to_wall_clock
-from ridecast.loads.star_schema import store_rides
-from ridecast.model.dimensions import trip_instants, with_calendar_fields
+from ridecast.loads.star_schema import store_rides, store_time_dimension
+from ridecast.model.dimensions import staged_instants, trip_instants, with_calendar_fields
 from ridecast.model.tables import DELIVERY_LOG, TIME_TABLE, WEATHER_FACTS, load_key
 from ridecast.model.trips import has_negative_distance
 from ridecast.model.weather import at_city_station, weather_of
@@ -62,13 +62,22 @@ def append_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
         delivery_log.append(unseen)
 
 
+def start_time_dimension(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:
+    """Give a time dimension that was never built in full the instants of these staged rows, keeping what it has."""
+    times = warehouse.table(TIME_TABLE)
+    if times.read().isEmpty():
+        store_time_dimension(warehouse, trips, observations)
+    elif not times.is_built():
+        append_unseen_instants(warehouse, staged_instants(trips, observations).distinct())
+
+
 def extend_time_dimension(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Append the delivered instants that the time dimension lacks, noting in ``added_at`` when each came.
 
     They are compared only with the stored months that they fall in, and no stored file is rewritten.
     """
     instants = trip_instants(deliveries, "delivered_at")
-    _append_unseen_instants(warehouse, instants.groupBy("time_column").agg(F.min("delivered_at").alias("added_at")))
+    append_unseen_instants(warehouse, instants.groupBy("time_column").agg(F.min("delivered_at").alias("added_at")))
 
 
 def append_weather_days(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -87,7 +96,7 @@ def append_weather_days(warehouse: Warehouse, responses: DataFrame) -> None:
         .withColumn("local_time", to_wall_clock("time_column"))
         .withColumn("load_key", load_key("month", month_of("request_date")))
     )
-    _append_unseen_instants(warehouse, facts.select("time_column").distinct())
+    append_unseen_instants(warehouse, facts.select("time_column").distinct())
 
     def with_days_replaced(stored: DataFrame) -> DataFrame:
         dated = stored.withColumn("request_date", F.to_date("local_time"))
@@ -99,7 +108,8 @@ def append_weather_days(warehouse: Warehouse, responses: DataFrame) -> None:
     weather.measure_size()
 
 
-def _append_unseen_instants(warehouse: Warehouse, instants: DataFrame) -> None:
+def append_unseen_instants(warehouse: Warehouse, instants: DataFrame) -> None:
+    """Append those of the distinct ``time_column`` values that the time dimension lacks."""
     times = warehouse.table(TIME_TABLE)
     arrived = materialize(with_calendar_fields(instants))
     known = times.read_partitions(times.partitions_of(arrived)).select("time_column")

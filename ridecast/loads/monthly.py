@@ -1,4 +1,7 @@
-"""The monthly load: gate one month's file and weather, append them to the facts, record the outcome."""
+"""The monthly load: gate one month's file and weather, append them to the facts, record the outcome.
+
+The month's filter reaches the Parquet scan, so a run reads the rows of its own file and no other's.
+"""
 
 import calendar
 import logging

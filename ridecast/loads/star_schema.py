@@ -46,7 +46,7 @@ def store_rides(
     keyed = trips.withColumn("load_key", key)
     rides = rides_of(keyed, "load_key", *(name for name in TAXI_FACTS.optional if name in trips.columns))
     facts = with_ranged_ids(rides, "ride_id", warehouse.reserve_numbers("ride_id_ranges", max_tasks), max_tasks)
-    _store(warehouse, [(TAXI_FACTS, facts), (QUARANTINED_TRIPS, rejected_trips(keyed))], replacing)
+    _store(warehouse, [(TAXI_FACTS, facts), (QUARANTINED_TRIPS, _gathered(rejected_trips(keyed)))], replacing)
 
 
 def store_monthly_rides(warehouse: Warehouse, trips: DataFrame) -> None:
@@ -82,12 +82,17 @@ def store_weather(
     facts = weather_of(keyed.where("reason IS NULL"), "station_code", "load_key")
     writes = [
         (WEATHER_FACTS, facts.withColumn("local_time", to_wall_clock("time_column"))),
-        (QUARANTINED_OBSERVATIONS, keyed.where("reason IS NOT NULL")),
+        (QUARANTINED_OBSERVATIONS, _gathered(keyed.where("reason IS NOT NULL"))),
     ]
     _store(warehouse, writes, replacing)
     warehouse.table(WEATHER_FACTS).measure_size()
 
 
+def _gathered(rejected: DataFrame) -> DataFrame:
+    """Rejected rows are few and scattered. Left where they are, they would make a tiny file per task."""
+    return rejected.hint("rebalance", "load_key")
+
+
 def _store(warehouse: Warehouse, writes: list[tuple[TableSpec, DataFrame]], replacing: Collection[str] | None) -> None:
     def write(spec: TableSpec, rows: DataFrame) -> None:
         if replacing is None:

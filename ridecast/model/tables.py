@@ -2,7 +2,8 @@
 
 Both fact tables are partitioned by ``load_key``, which names the monthly file, daily delivery or
 stream batch that brought a row. An incremental load replaces only its own partitions, so loads can
-be mixed and repeated on one warehouse, and none has to shuffle the trips.
+be mixed and repeated on one warehouse, and none has to shuffle or sort the trips. For a layout by
+date and time, see ``ridecast.loads.clustered``.
 """
 
 from pyspark.sql import Column
@@ -51,24 +52,18 @@ STAGING_TAXI = TableSpec(
 STAGING_WEATHER = TableSpec("staging_weather", {**WEATHER_COLUMNS, "object_key": "string"}, optional=("object_key",))
 TAXI_LOCATIONS = TableSpec("taxi_locations", LOCATION_COLUMNS)
 TIME_TABLE = TableSpec(
-    "time_table",
-    {**TIME_COLUMNS, "added_at": "timestamp"},
-    partition_by=("year", "month"),
-    sort_by=("time_column",),
-    optional=("added_at",),
+    "time_table", {**TIME_COLUMNS, "added_at": "timestamp"}, partition_by=("year", "month"), optional=("added_at",)
 )
 TAXI_FACTS = TableSpec(
     "taxi_facts",
     {"ride_id": "bigint", **RIDE_COLUMNS, "file_month": "date", "service_date": "date", "load_key": "string"},
     partition_by=("load_key",),
-    sort_by=("pickup_timestamp",),
     optional=("file_month", "service_date"),
 )
 WEATHER_FACTS = TableSpec(
     "weather_facts",
     {"station_code": "string", **OBSERVATION_COLUMNS, "local_time": "timestamp_ntz", "load_key": "string"},
     partition_by=("load_key",),
-    sort_by=("station_code", "time_column"),
 )
 
 STAGING_TABLES = (STAGING_WEATHER, STAGING_TAXI)

@@ -70,22 +70,3 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
         .drop(count, "_piece", "_copy")
     )
-
-
-def ascending_cuts(rows: DataFrame, position: Column, batches: int) -> list[int]:
-    """Values that cut the range of a whole-number ``position`` into equally wide batches."""
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    if low is None:
-        return [0] * (batches - 1)
-    return [low + (high - low) * batch // batches for batch in range(1, batches)]
-
-
-def split_at(rows: DataFrame, position: Column, cuts: list[int]) -> list[DataFrame]:
-    """Split rows into ascending batches, each ending at a cut. A null position goes to the first."""
-    beyond = [F.lit(True), *(position.isNotNull() & (position > cut) for cut in cuts), F.lit(False)]
-    return [rows.where(started & ~ended) for started, ended in zip(beyond, beyond[1:])]
-
-
-def ascending_batches(rows: DataFrame, position: Column, batches: int) -> list[DataFrame]:
-    """Split rows into batches of equal width by a whole-number ``position``."""
-    return split_at(rows, position, ascending_cuts(rows, position, batches))

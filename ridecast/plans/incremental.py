@@ -11,7 +11,7 @@ from ridecast.functions.clock import local_date
 from ridecast.loads import daily, hourly_counts, monthly, observations, star_schema, trip_weather, zones
 from ridecast.model.tables import RIDE_COLUMNS, TAXI_FACTS, TIME_TABLE, load_key
 from ridecast.model.trips import rides_of
-from ridecast.operators.frames import ascending_batches, ascending_cuts, split_at
+from ridecast.operators.batches import ascending_batches, ascending_cuts, split_at
 from ridecast.plans import inputs
 from ridecast.sources.feeds import Feeds
 from ridecast.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ BATCHES = 2
 
 
 def _delivery_batches(feeds: Feeds, batches: int) -> list[DataFrame]:
-    return ascending_batches(feeds["trip_deliveries"], F.unix_micros("delivered_at"), batches)
+    return ascending_batches(feeds["trip_deliveries"], "delivered_at", batches)
 
 
 def monthly_scheduled_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def daily_append_weather(
 ) -> DataFrame:
     """Replace days of the stored model's weather from the daily responses; return its daily control totals."""
     warehouse = inputs.stored_model(spark, data_dir, warehouse)
-    for batch in ascending_batches(Feeds(spark, data_dir)["weather_responses"], F.unix_date("request_date"), batches):
+    for batch in ascending_batches(Feeds(spark, data_dir)["weather_responses"], "request_date", batches):
         daily.append_weather_days(warehouse, batch)
     return star_schema.control_totals(warehouse)
 
@@ -56,8 +56,7 @@ def extend_time_dimension(
 ) -> DataFrame:
     """Start the time dimension from the monthly load, add the deliveries' unseen instants, and return those."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    if not warehouse.table(TIME_TABLE).is_built():
-        star_schema.store_time_dimension(warehouse, feeds["trip_records"], feeds["weather_observations"])
+    daily.start_time_dimension(warehouse, feeds["trip_records"], feeds["weather_observations"])
     for batch in _delivery_batches(feeds, batches):
         daily.extend_time_dimension(warehouse, batch)
     return warehouse.table(TIME_TABLE).read().where("added_at IS NOT NULL")
@@ -76,7 +75,7 @@ def upsert_weather_observations(
 ) -> DataFrame:
     """Merge the stations' fetches into one current row per station and time, and return that table."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    fetches = ascending_batches(feeds["station_observations"], F.unix_micros("fetched_at"), batches)
+    fetches = ascending_batches(feeds["station_observations"], "fetched_at", batches)
     for number, batch in enumerate(fetches):
         observations.upsert_observations(warehouse, batch, batch_name=str(number))
     return warehouse.table(observations.CURRENT_OBSERVATIONS).read().drop("week")
@@ -88,9 +87,9 @@ def maintain_trip_weather_table(
     """Load each day's final delivery and weather into a stored join, and return its matched rides."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
     trips = daily.final_deliveries(feeds["trip_deliveries"]).withColumn("load_key", load_key("day", "service_date"))
-    cuts = ascending_cuts(feeds["trip_deliveries"], F.unix_date("service_date"), batches)
-    trip_batches = split_at(trips, F.unix_date("service_date"), cuts)
-    weather_batches = split_at(inputs.city_weather(spark, data_dir), F.unix_date(local_date("time_column")), cuts)
+    cuts = ascending_cuts(feeds["trip_deliveries"], "service_date", batches)
+    trip_batches = split_at(trips, F.col("service_date"), cuts)
+    weather_batches = split_at(inputs.city_weather(spark, data_dir), local_date("time_column"), cuts)
     for trip_batch, weather in zip(trip_batches, weather_batches):
         days = {key for (key,) in trip_batch.select("load_key").distinct().collect()}
         trip_weather.update_trip_weather(warehouse, rides_of(trip_batch, "service_date", "load_key"), weather, days)

@@ -17,7 +17,7 @@ _DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -50,20 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives the loss of executors. Unlike a checkpoint it also has a measured size, so
     Spark broadcasts it in a join exactly when it really is small.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream leaves nothing behind from batch to batch."""
+    folder = scratch_folder(rows.sparkSession, "step")
     try:
-        yield rows
+        yield _written(rows, folder)
     finally:
-        rows.unpersist()
+        folder.discard()
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:

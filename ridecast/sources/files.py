@@ -93,3 +93,4 @@ class Folder:
         if not self._made_here:
             raise PermissionError(f"{self.path} was not made by this run")
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

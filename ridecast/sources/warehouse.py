@@ -16,7 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.schemas import Columns, ddl
-from ridecast.session import cached, scratch_folder
+from ridecast.session import materialized, scratch_folder
 from ridecast.sources.files import Folder
 
 # The values of a table's partition columns, as text.
@@ -200,12 +200,12 @@ class Table:
 
         ``combine`` gets the stored rows and the changes together, and reduces them to one row per key.
         """
+        with materialized(changes) as arrived:
 
-        def merged(stored: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(changes)).hint("rebalance", *self.spec.partition_by)
+            def merged(stored: DataFrame) -> DataFrame:
+                return combine(stored.unionByName(arrived)).hint("rebalance", *self.spec.partition_by)
 
-        with cached(changes):
-            if touched := self.partitions_of(changes):
+            if touched := self.partitions_of(arrived):
                 self.rewrite_partitions(touched, merged, change_id)
 
     def finish_interrupted(self) -> None:

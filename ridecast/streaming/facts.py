@@ -11,7 +11,7 @@ from ridecast.model.trips import RIDE_SOURCES, rides_of
 from ridecast.model.weather import report_week, weather_of
 from ridecast.operators.frames import union_all
 from ridecast.schemas import FEEDS, WEATHER_COLUMNS
-from ridecast.session import materialize, run_together
+from ridecast.session import materialized, run_together
 from ridecast.sources.responses import flatten_records, record_texts, unusable_responses
 from ridecast.sources.warehouse import TableSpec, Warehouse
 from ridecast.streaming.sinks import batch_writer
@@ -44,7 +44,8 @@ def trip_weather_writer(trips: DataFrame, observations: DataFrame, warehouse: Wa
 
     def store(batch: DataFrame, key: str) -> None:
         rides = rides_of(batch).withColumn("load_key", F.lit(key))
-        update_trip_weather(warehouse, rides, materialize(weather_of(batch)), replacing=[key])
+        with materialized(weather_of(batch)) as weather:
+            update_trip_weather(warehouse, rides, weather, replacing=[key])
 
     # In the union each row is null in the other feed's columns, so each filter finds only its own rows.
     both = union_all([trips.select(*RIDE_SOURCES), observations.select(*WEATHER_COLUMNS)])

@@ -1,8 +1,10 @@
+from datetime import date
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ridecast.operators.frames import ascending_batches
+from ridecast.operators.batches import ascending_batches
 from ridecast.operators.keys import with_dense_ids, with_ranged_ids
 from ridecast.plans.profiling import trip_analysis_columns
 from ridecast.sources.feeds import Feeds
@@ -33,8 +35,9 @@ def test_dense_ids_have_no_gaps_even_across_empty_tasks(identical_rows):
 
 
 def test_ascending_batches_hold_every_row_once(spark):
-    rows = frame(spark, {"at": "bigint"}, [(None,), (0,), (3,), (4,), (9,)])
-    assert [values(batch) for batch in ascending_batches(rows, F.col("at"), 3)] == [[None, 0, 3], [4], [9]]
+    days = [None, *(date(2021, 1, day) for day in (1, 4, 5, 10))]
+    rows = frame(spark, {"day": "date"}, [(day,) for day in days])
+    assert [values(batch) for batch in ascending_batches(rows, "day", 3)] == [days[:3], days[3:4], days[4:]]
 
 
 def test_a_wanted_column_that_the_files_lack_is_an_error(spark, small_dir, tmp_path):

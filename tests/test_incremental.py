@@ -109,11 +109,12 @@ class TestDailyLoad:
 
     def test_the_time_dimension_only_grows(self, spark, warehouse):
         daily.extend_time_dimension(warehouse, deliveries(spark, self.TUESDAY))
-        stored = data_files(warehouse.folder)
+        stored, reports = data_files(warehouse.folder), frame(spark, "weather_observations", [observation()])
         for _ in range(2):
             daily.extend_time_dimension(warehouse, deliveries(spark, self.MONDAY, self.CORRECTED))
+            daily.start_time_dimension(warehouse, deliveries(spark, self.MONDAY), reports)
         added_at = values(warehouse.table(TIME_TABLE).read(), "added_at")
-        assert added_at == [instant("2021-04-06 06:00")] * 2 + [instant("2021-04-07 06:00")] * 2
+        assert added_at == [None] + [instant("2021-04-06 06:00")] * 2 + [instant("2021-04-07 06:00")] * 2
         assert stored < data_files(warehouse.folder)
 
     def test_a_days_weather_replaces_that_day_unless_it_is_faulty(self, spark, warehouse):
