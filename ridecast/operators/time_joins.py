@@ -141,29 +141,44 @@ def ranked_band_join(
     the pairs need no shuffle.
     """
     reach, at = _reach(tolerance), F.unix_micros(right_time)
-    by_time = Window.partitionBy("range_block").orderBy(right_time)
+    block = Window.partitionBy("range_block")
     placed = right.withColumn("range_block", _blocks_in_reach(at, reach, reach)).withColumns(
         {
-            "_place": F.row_number().over(by_time.orderBy(right_time, *right.columns)),
-            "_rows_before": F.rank().over(by_time) - 1,
-            "_rows_through": F.count("*").over(by_time),
-            "_block": F.col("range_block"),
+            "_at": at,
+            "_place": F.row_number().over(block.orderBy(right_time, *right.columns)),
+            "_rows_before": F.rank().over(block.orderBy(right_time)) - 1,
+            "_rows_through": F.count("*").over(block.orderBy(right_time)),
+            # The time in reach of a block is cut into one cell per row, so a crowded block is no slower to search.
+            "_origin": (F.col("range_block") - 1) * reach,
+            "_cell_width": F.ceil(3 * reach / F.count("*").over(block)),
         }
     )
-    steps = placed.where("_place = _rows_through").select(
-        "_block", at, F.lead(at, default=-_NEVER).over(by_time) - 1, "_place"
-    )
     bands = placed.withColumns({"range_start": at - reach, "range_end": at + reach})
-    before_mirror = f"2 * unix_micros(`{left_time}`) - unix_micros(`{right_time}`) - 1"
-    pairs = range_lookup(left, F.unix_micros(left_time), bands, reach).join(
-        steps.toDF("_step_block", "_step_start", "_step_end", "_rows_before_mirror"),
-        F.expr(f"_block = _step_block AND {before_mirror} >= _step_start AND {before_mirror} <= _step_end"),
-        "left",
-    )
+    pairs = range_lookup(left, F.unix_micros(left_time), bands, reach)
+
+    before_mirror = f"2 * unix_micros(`{left_time}`) - _at - 1 - _origin"
+    in_step = f"""_origin = _step_origin AND ({before_mirror}) DIV _cell_width = _step_cell
+        AND {before_mirror} >= _step_start AND {before_mirror} <= _step_end"""
     closer_rows = f"""CASE
-        WHEN `{right_time}` > `{left_time}` THEN _rows_before - nvl(_rows_before_mirror, 0)
-        ELSE greatest(_rows_before_mirror - _rows_through, 0) END"""
-    return pairs.select(*left.columns, *right.columns, F.expr(f"int({closer_rows} + _place - _rows_before) AS ranking"))
+        WHEN `{right_time}` > `{left_time}` THEN _rows_before - nvl(_step_rows, 0)
+        ELSE greatest(_step_rows - _rows_through, 0) END"""
+    return pairs.join(_row_count_steps(placed, 3 * reach), F.expr(in_step), "left").select(
+        *left.columns, *right.columns, F.expr(f"int({closer_rows} + _place - _rows_before) AS ranking")
+    )
+
+
+def _row_count_steps(placed: DataFrame, span: int) -> DataFrame:
+    """How many of a block's rows lie at or before each offset from its origin: one row per step and cell."""
+    following = f"lead(_at - _origin, 1, {span}L) OVER (PARTITION BY range_block ORDER BY _at)"
+    steps = placed.where("_place = _rows_through").selectExpr(
+        "_origin AS _step_origin",
+        "_at - _origin AS _step_start",
+        f"{following} - 1 AS _step_end",
+        "_place AS _step_rows",
+        "_cell_width",
+    )
+    cells = F.expr("explode(sequence(_step_start DIV _cell_width, _step_end DIV _cell_width))")
+    return steps.withColumn("_step_cell", cells).drop("_cell_width")
 
 
 def nearest_times(

@@ -33,7 +33,7 @@ def _landing_area(warehouse: Warehouse) -> LandingArea:
 def full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the whole load from the raw feeds; return each object's row count and the check that failed, if any."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    raw = feeds["weather_responses"], feeds["trip_records"], feeds["zone_lookup"]
+    raw = feeds["weather_responses"], feeds.as_filed("trip_records"), feeds["zone_lookup"]
     try:
         refresh.refresh(warehouse, _landing_area(warehouse), *raw)
         failed_check = None
@@ -58,7 +58,7 @@ def land_weather_days(
 
 def land_trip_months(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Land every monthly trip file as CSV, land the latest again as a correction would, and read all back."""
-    trips = Feeds(spark, data_dir)["trip_records"]
+    trips = Feeds(spark, data_dir).as_filed("trip_records")
     months = _landing_area(warehouse or Warehouse.temporary(spark)).trips
     months.land(trips)
     if latest := trips.agg(F.max("file_month")).first()[0]:

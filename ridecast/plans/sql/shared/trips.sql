@@ -1,10 +1,11 @@
 -- Monthly and daily trips with NaN as null and both times as instants.
 -- DuckDB takes the later instant of an ambiguous time, so the hour before is tried too.
+-- NaN is found by its text, because DuckDB may conclude from Parquet statistics that isnan is never true.
 zoned_trips AS (
     SELECT * REPLACE (
-            if(isnan(passenger_count), NULL, passenger_count) AS passenger_count,
-            if(isnan(trip_distance), NULL, trip_distance) AS trip_distance,
-            if(isnan(ratecodeid), NULL, ratecodeid) AS ratecodeid
+            if(passenger_count::VARCHAR LIKE '%nan', NULL, passenger_count) AS passenger_count,
+            if(trip_distance::VARCHAR LIKE '%nan', NULL, trip_distance) AS trip_distance,
+            if(ratecodeid::VARCHAR LIKE '%nan', NULL, ratecodeid) AS ratecodeid
         ),
         timezone('America/New_York', tpep_pickup_datetime) AS later_pickup,
         timezone('America/New_York', tpep_dropoff_datetime) AS later_dropoff

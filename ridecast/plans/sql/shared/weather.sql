@@ -1,7 +1,8 @@
 -- The observations of all stations with NaN as null, the complete ones as facts, and the city's facts.
 observations AS (
     SELECT * REPLACE (
-        if(isnan(pressure), NULL, pressure) AS pressure, if(isnan(precip_hrly), NULL, precip_hrly) AS precip_hrly
+        if(pressure::VARCHAR LIKE '%nan', NULL, pressure) AS pressure,
+        if(precip_hrly::VARCHAR LIKE '%nan', NULL, precip_hrly) AS precip_hrly
     )
     FROM (
         SELECT 'CITY' AS station_code, 'weather_observations' AS source, * FROM weather_observations

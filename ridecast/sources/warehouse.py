@@ -53,12 +53,9 @@ class Warehouse:
         if database and Folder(spark, spark.catalog.getDatabase(database).locationUri).uri() != self.folder.uri():
             raise ValueError(f"The database {database} already belongs to another folder.")
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in shared scratch space, which lasts until the application ends."""
-        warehouse = cls(spark, scratch_folder(spark, "warehouse").path)
-        atexit.register(warehouse._unregister)
-        return warehouse
+    @staticmethod
+    def temporary(spark: SparkSession) -> TemporaryWarehouse:
+        return TemporaryWarehouse(spark)
 
     def section(self, name: str) -> Warehouse:
         """A warehouse in a subfolder, for tables whose names are already in use here."""
@@ -105,12 +102,6 @@ class Warehouse:
         (counter / str(first)).move_to(counter / str(first + count))
         return first
 
-    def _unregister(self) -> None:
-        """Take a temporary warehouse and its sections out of a catalog that outlives the application."""
-        if self.spark.sparkContext._jsc and self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            for (database,) in self.spark.sql(f"SHOW DATABASES LIKE '{self.database}*'").collect():
-                self.spark.sql(f"DROP DATABASE `{database}` CASCADE")
-
     def _register(self, spec: TableSpec) -> Table:
         partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         self.spark.sql(
@@ -121,6 +112,23 @@ class Warehouse:
         return self._tables[spec.name]
 
 
+class TemporaryWarehouse(Warehouse):
+    """An empty warehouse in shared scratch space, which lasts until it is closed or the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark, "warehouse").path)
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self.close)
+
+    def section(self, name: str) -> Warehouse:
+        return TemporaryWarehouse(self.spark)
+
+    def close(self) -> None:
+        """Drop the database that this object created, so that a lasting catalog keeps no trace of it."""
+        if self.spark.sparkContext._jsc:
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+
+
 class Table:
     """One table of a warehouse. Rows are matched to its columns by name."""
 

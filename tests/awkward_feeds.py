@@ -35,8 +35,8 @@ _ODD_FIELDS += ["2021-01-04", '"a ""b"", c"', '"open', 'in"side', '"a"b']
 _ODD_FIELDS += ["x" * 255, "x" * 256, '"' + 'x""' * 9000 + '"']
 
 
-def awkward_feeds() -> dict[str, list[dict]]:
-    draw = random.Random(7)
+def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
+    draw = random.Random(seed)
     return {
         "trip_records": _trips(draw, 900),
         "trip_deliveries": _deliveries(draw),

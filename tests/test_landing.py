@@ -1,13 +1,16 @@
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ridecast.loads import staging
 from ridecast.loads.landing import LandingArea
 from ridecast.model.tables import TAXI_LOCATIONS
+from ridecast.plans.loading import land_trip_months
 from ridecast.session import scratch_folder
 from ridecast.sources.csv_files import read_csv, write_csv
 from ridecast.sources.files import Folder
@@ -64,6 +67,16 @@ def test_landing_a_month_again_replaces_only_that_month(spark, area):
     assert data_files(months.months / "month_label=2021-01") == january_files
 
 
+def test_landing_brings_files_with_other_spellings_and_types_to_the_declared_schema(spark, tmp_path):
+    published = frame(spark, "trip_records", [trip(fare="10.30")]).withColumnRenamed("vendorid", "VendorID")
+    retyped = published.withColumns({"fare_amount": published.fare_amount.cast("double"), "passenger_count": F.lit(2)})
+    retyped.write.partitionBy("file_month").parquet(str(tmp_path / "trip_records.parquet"))
+
+    landed_trips = land_trip_months(spark, str(tmp_path))
+    expected = [("2021-01", 1, 2.0, Decimal("10.30"))]
+    assert values(landed_trips, "month_label", "vendorid", "passenger_count", "fare_amount") == expected
+
+
 def test_overlapping_ranges_replace_the_days_that_have_a_usable_response(spark, area):
     def answer(day: int, temperature: int) -> dict:
         return response(day, f"2021-01-0{day}", [record(observation(temp_c=temperature))])

@@ -110,6 +110,13 @@ def test_a_recreated_table_is_empty(warehouse, table):
     assert not data_files(warehouse.folder)
 
 
+def test_a_closed_temporary_warehouse_leaves_nothing_behind(spark, changes):
+    temporary = Warehouse.temporary(spark)
+    temporary.table(TOTALS).append(changes)
+    temporary.close()
+    assert not spark.catalog.databaseExists(temporary.database) and not temporary.folder.exists()
+
+
 def test_only_a_folder_made_in_this_run_can_be_discarded(spark, tmp_path):
     with pytest.raises(PermissionError):
         Folder(spark, str(tmp_path)).discard()
