@@ -138,10 +138,16 @@ class Table:
         self.name = warehouse.qualified(spec.name)
         self._folder = warehouse.folder / spec.name
         self._journal = warehouse.folder / "_journal" / spec.name
+        self._pending = self._journal / "pending"
 
     def read(self) -> DataFrame:
+        """The current rows. The partitions of an interrupted rewrite are read from its journal."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(*self.spec.columns)
+        rows = self.spark.table(self.name)
+        for journaled in map(self._journaled, self._pending.names()):
+            rewritten = journaled.select(*self.spec.partition_by).distinct()
+            rows = rows.join(rewritten, rewritten.columns, "left_anti").unionByName(journaled)
+        return rows.select(*self.spec.columns)
 
     def partitions(self) -> set[Partition]:
         return set(self._partition_folders())
@@ -199,7 +205,7 @@ class Table:
         staged = self._journal.make_new(attempt)
         self._conformed(rewrite(self.read_partitions(partitions))).write.parquet((staged / "rows").path)
         marker = f"{change_id or attempt}@{attempt}"
-        (self._journal / "pending").touch(marker)
+        self._pending.touch(marker)
         self._publish(marker)
         staged.discard()
 
@@ -218,7 +224,7 @@ class Table:
 
     def finish_interrupted(self) -> None:
         """Complete a rewrite that stopped after its rows had reached the journal. Every write does this first."""
-        for marker in (self._journal / "pending").names():
+        for marker in self._pending.names():
             self._publish(marker)
 
     def measure_size(self) -> None:
@@ -234,11 +240,14 @@ class Table:
         statement = f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}') SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=self._laid_out(rows))
 
+    def _journaled(self, marker: str) -> DataFrame:
+        _, attempt = marker.rsplit("@", 1)
+        return self.spark.read.schema(ddl(self.spec.columns)).parquet((self._journal / attempt / "rows").path)
+
     def _publish(self, marker: str) -> None:
-        change_id, attempt = marker.rsplit("@", 1)
-        journaled = self.spark.read.schema(ddl(self.spec.columns)).parquet((self._journal / attempt / "rows").path)
-        self._insert_overwrite(journaled, "dynamic")
-        (self._journal / "pending" / marker).move_to(self._journal / "applied" / change_id)
+        change_id, _ = marker.rsplit("@", 1)
+        self._insert_overwrite(self._journaled(marker), "dynamic")
+        (self._pending / marker).move_to(self._journal / "applied" / change_id)
 
     def _empty(self, partition: Partition) -> None:
         fixed = dict(zip(self.spec.partition_by, partition))

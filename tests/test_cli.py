@@ -11,7 +11,7 @@ from tests.rows import values
 def test_every_job_is_documented_and_takes_a_session_and_a_folder():
     listed = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
     for name, job in all_jobs().items():
-        assert inspect.getdoc(job) and f"`{name}`" in listed
+        assert inspect.getdoc(job) and f"### {name}\n" in listed
         inspect.signature(job).bind("spark", "data_dir")
 
 
