@@ -1,6 +1,6 @@
 """Checks for the constraints that Parquet tables cannot declare or do not enforce."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,26 +23,34 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys.where((F.col("row_count") > 1) | ~has_values(keys, *key))
 
 
-def orphan_counts(parent_keys: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
-    """Check every column of each named child table against the one column of ``parent_keys``.
+def orphan_counts(parents: DataFrame | Collection[str], children: Mapping[str, DataFrame]) -> DataFrame:
+    """Check every column of each named child table against the keys of a dimension.
 
-    Returns ``table_name``, ``column_name``, the non-null values ``checked``, the ``orphans`` among
-    them and their distinct ``orphan_values``. Parents and children meet in one aggregation on the
-    value, so the parent may be large and may repeat, and a hot value is combined before the shuffle.
+    ``parents`` is the dimension's key column or, if it isn't stored, the names of the children that
+    it is built from, which are then read only once. Returns ``table_name``, ``column_name``, the
+    non-null values ``checked``, the ``orphans`` among them and their distinct ``orphan_values``.
+
+    Parents and children meet in one aggregation on the value, so the dimension may be large, and a hot
+    value is combined before the shuffle.
     """
     links: list[tuple[str, str]] = []
-    values = [parent_keys.toDF("value").withColumn("link", F.lit(-1))]
+    values = []
     for table_name, child in children.items():
         unpivoted = child.select(F.posexplode(F.array(*child.columns)).alias("link", "value"))
         values.append(unpivoted.withColumn("link", F.col("link") + len(links)))
         links += [(table_name, column_name) for column_name in child.columns]
+    if isinstance(parents, DataFrame):
+        values.append(parents.toDF("value"))
+        is_parent = F.isnull("link")
+    else:
+        is_parent = F.col("link").isin([link for link, (table_name, _) in enumerate(links) if table_name in parents])
 
     uses = (
         union_all(values)
         .where("value IS NOT NULL")
         .groupBy("value")
         .agg(
-            F.expr("min(link) >= 0 AS is_orphan"),
+            (~F.bool_or(is_parent)).alias("is_orphan"),
             *(F.expr(f"count_if(link = {link}) AS uses_{link}") for link in range(len(links))),
         )
     )

@@ -202,14 +202,14 @@ def nearest_times(
         .agg(F.count_if("_asks").alias("_left_rows"), F.min(F.when(~F.col("_asks"), at)).alias("_offer"))
     )
 
-    def last_offer(direction: Column) -> Column:
-        so_far = Window.partitionBy(*by, "_block").orderBy(direction).rowsBetween(Window.unboundedPreceding, 0)
-        return F.last("_offer", ignorenulls=True).over(so_far)
+    def closest_offer(step: str) -> Column:
+        in_order = f"PARTITION BY {', '.join(f'`{key}`' for key in [*by, '_block'])} ORDER BY _at"
+        return F.expr(f"coalesce(_offer, {step}(_offer) IGNORE NULLS OVER ({in_order}))")
 
     before, after = F.col("_before"), F.col("_after")
     nearest = F.when(after.isNull() | (at - before <= after - at), before).otherwise(after)
     answers = (
-        moments.withColumns({"_before": last_offer(at.asc()), "_after": last_offer(at.desc())})
+        moments.withColumns({"_before": closest_offer("lag"), "_after": closest_offer("lead")})
         .where("_left_rows > 0")
         .select(
             *by,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.loads.star_schema import populate
-from ridecast.model.dimensions import staged_instants
 from ridecast.operators.frames import union_all
 from ridecast.plans import inputs
 from ridecast.quality import constraints, delivery_audits, gate, landing_audits, trip_audits, weather_audits
@@ -69,7 +68,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.foreign_key_report(
         trips=feeds.named("trip_records", "trip_deliveries"),
         observations=feeds.named("weather_observations"),
-        times=staged_instants(feeds["trip_records"], feeds["weather_observations"]),
+        times_from=STAGED_BY_LOAD["monthly"],
         zones=feeds["zone_lookup"],
     )
 

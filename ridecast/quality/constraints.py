@@ -1,6 +1,6 @@
 """The model's declared constraints, checked before and after a load. These jobs report and remove nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,16 +55,16 @@ def primary_key_report(observations: NamedTables, zones: NamedTables) -> DataFra
     )
 
 
-def foreign_key_report(trips: NamedTables, observations: NamedTables, times: DataFrame, zones: DataFrame) -> DataFrame:
-    """Orphans of each time column against ``times.time_column``, and of each zone id against ``zones``."""
+def foreign_key_report(
+    trips: NamedTables, observations: NamedTables, times_from: Collection[str], zones: DataFrame
+) -> DataFrame:
+    """Orphans against ``zones``, and against a time dimension built from the tables named in ``times_from``."""
     trip_times = [to_instant(column).alias(column) for column in TRIP_TIMES]
     observation_time = from_epoch_seconds("valid_time_gmt").alias("valid_time_gmt")
     instants = {name: rows.select(*trip_times) for name, rows in trips.items()}
     instants |= {name: rows.select(observation_time) for name, rows in observations.items()}
     zone_ids = {name: rows.select(*TRIP_LOCATIONS) for name, rows in trips.items()}
-    return union_all(
-        [orphan_counts(times.select("time_column"), instants), orphan_counts(zones.select("location_id"), zone_ids)]
-    )
+    return union_all([orphan_counts(times_from, instants), orphan_counts(zones.select("location_id"), zone_ids)])
 
 
 def stored_key_report(warehouse: Warehouse) -> DataFrame:

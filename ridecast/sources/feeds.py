@@ -21,6 +21,10 @@ class Feeds:
     def path(self, feed: str) -> str:
         return f"{self.folder}/{feed}.parquet"
 
+    def size(self, feed: str) -> int:
+        """The feed's stored bytes."""
+        return Folder(self.spark, self.path(feed)).size()
+
     def __getitem__(self, feed: str) -> DataFrame:
         """The feed under its declared schema; a column that older files lack reads as null."""
         return self.spark.read.schema(ddl(FEEDS[feed])).parquet(self.path(feed))
@@ -35,7 +39,7 @@ class Feeds:
         Such text compresses well and is slow to parse, so a few row groups can hold minutes of work.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = Folder(self.spark, self.path(feed)).size() < cores * _MIN_BYTES_PER_CORE
+        is_small = self.size(feed) < cores * _MIN_BYTES_PER_CORE
         return self[feed].repartition(cores) if is_small else self[feed]
 
     def named(self, *feeds: str) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecast.schemas import Columns, ddl
-from ridecast.session import materialized, scratch_folder
+from ridecast.session import scratch_folder
 from ridecast.sources.files import Folder
 
 # The values of a table's partition columns, as text.
@@ -213,14 +213,14 @@ class Table:
         """Fold ``changes`` into the partitions they fall in, and touch no others.
 
         ``combine`` gets the stored rows and the changes together, and reduces them to one row per key.
+        ``changes`` is read twice, so it should be materialized if it is costly to compute.
         """
-        with materialized(changes) as arrived:
 
-            def merged(stored: DataFrame) -> DataFrame:
-                return combine(stored.unionByName(arrived)).hint("rebalance", *self.spec.partition_by)
+        def merged(stored: DataFrame) -> DataFrame:
+            return combine(stored.unionByName(changes)).hint("rebalance", *self.spec.partition_by)
 
-            if touched := self.partitions_of(arrived):
-                self.rewrite_partitions(touched, merged, change_id)
+        if touched := self.partitions_of(changes):
+            self.rewrite_partitions(touched, merged, change_id)
 
     def finish_interrupted(self) -> None:
         """Complete a rewrite that stopped after its rows had reached the journal. Every write does this first."""

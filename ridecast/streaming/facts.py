@@ -59,14 +59,14 @@ def observations_writer(responses: DataFrame, warehouse: Warehouse) -> DataStrea
     """
     observations, set_aside = warehouse.table(REPORTED_OBSERVATIONS), warehouse.table(UNUSABLE_RESPONSES)
 
-    def store(batch: DataFrame, key: str) -> None:
+    def upsert(batch: DataFrame) -> None:
         records = flatten_records(batch, record_texts(), ["station_code", "fetched_at", "response_id"])
-        timed = records.where("valid_time_gmt IS NOT NULL").withColumn("week", report_week())
-        run_together(
-            warehouse.spark,
-            lambda: observations.merge(timed, _most_recent),
-            lambda: set_aside.replace_partitions(unusable_responses(batch).withColumn("load_key", F.lit(key))),
-        )
+        with materialized(records.withColumn("week", report_week())) as parsed:
+            observations.merge(parsed.where("valid_time_gmt IS NOT NULL"), _most_recent)
+
+    def store(batch: DataFrame, key: str) -> None:
+        unusable = unusable_responses(batch).withColumn("load_key", F.lit(key))
+        run_together(warehouse.spark, lambda: upsert(batch), lambda: set_aside.replace_partitions(unusable))
 
     return batch_writer(responses, warehouse, REPORTED_OBSERVATIONS.name, store)
 

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ridecast.session import materialized
 from ridecast.sources.warehouse import Step, TableSpec, Warehouse
 
 
@@ -32,7 +33,12 @@ def summary_writer(
     Without ``summarize``, the batch is reduced by ``add_up`` too.
     """
     table, summarize = warehouse.table(spec), summarize or add_up
-    return batch_writer(stream, warehouse, spec.name, lambda batch, key: table.merge(summarize(batch), add_up, key))
+
+    def store(batch: DataFrame, key: str) -> None:
+        with materialized(summarize(batch)) as summary:
+            table.merge(summary, add_up, change_id=key)
+
+    return batch_writer(stream, warehouse, spec.name, store)
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -12,7 +12,8 @@ from ridecast.sources.files import Folder
 
 REPLAY_BATCHES = 3
 
-_MIN_ROWS_PER_TASK = 25_000
+# Less stored data than this is not worth a task of its own.
+_MIN_BYTES_PER_TASK = 512 * 1024
 
 
 def watch(spark: SparkSession, feed: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,14 +35,14 @@ def replay(
         if (files := len(stored.inputFiles())) >= batches:
             return watch(spark, feed, feeds.path(feed), math.ceil(files / batches)).select(*columns)
         draft = inboxes / f"{feed}-{uuid.uuid4().hex}"
-        stored.write.option("maxRecordsPerFile", _rows_per_file(stored, batches)).parquet(draft.path)
+        stored.write.option("maxRecordsPerFile", _rows_per_file(feeds, feed, batches)).parquet(draft.path)
         draft.move_to(inbox)
     files = sum(name.endswith(".parquet") for name in inbox.names())
     return watch(spark, feed, inbox.path, math.ceil(files / batches)).select(*columns)
 
 
-def _rows_per_file(rows: DataFrame, batches: int) -> int:
+def _rows_per_file(feeds: Feeds, feed: str, batches: int) -> int:
     """One file per batch, or up to one per core where a batch is large enough to share."""
-    per_batch = math.ceil(rows.count() / batches)
-    per_core = math.ceil(per_batch / rows.sparkSession.sparkContext.defaultParallelism)
-    return min(per_batch, max(per_core, _MIN_ROWS_PER_TASK))
+    worthwhile_tasks = math.ceil(feeds.size(feed) / batches / _MIN_BYTES_PER_TASK)
+    files_per_batch = max(min(worthwhile_tasks, feeds.spark.sparkContext.defaultParallelism), 1)
+    return math.ceil(feeds[feed].count() / batches / files_per_batch)
