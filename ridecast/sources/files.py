@@ -61,6 +61,16 @@ class Folder:
         """Create an empty marker file in the folder, unless it is there already."""
         self._file_system.createNewFile((self / name)._location)
 
+    def write_bytes(self, name: str, content: bytes) -> str:
+        """Create a small file in the folder and return its full name. It must not exist yet."""
+        file = self / name
+        stream = self._file_system.create(file._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file.uri()
+
     def move_to(self, target: Folder) -> None:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():
