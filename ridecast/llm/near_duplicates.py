@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ridecast.llm.arrays import bounds_of, list_array, owners_of, ranges, starts_run
 from ridecast.llm.batches import Columns, chunks, map_batches
 from ridecast.llm.components import connected_components
-from ridecast.llm.tables import ROW_KEY, Store, pick, row_key, workspace
+from ridecast.llm.tables import ROW_KEY, Store, pick, row_key, screened, workspace
 from ridecast.llm.words import Words
 from ridecast.session import materialize
 
@@ -115,7 +115,7 @@ class _LinkSearch:
         may_be_similar = (F.col("remaining") >= similarity.least_shared) | self._covers_threshold()
         self._lists = self._inverted_lists(nodes, may_be_similar)
         listed = store(nodes.join(self._lists, "node", "semi").select("node", "first.row_key"))
-        listed_texts = texts.join(listed, "row_key").dropDuplicates(["row_key"]).select("node", "text")
+        listed_texts = screened(texts, listed, "row_key").join(listed, "row_key").dropDuplicates(["row_key"])
         sets = map_batches(listed_texts, partial(_full_sets, similarity), "node long, size long, values array<long>")
         self._sets = store(sets.withColumn("sketch", F.slice("values", 1, similarity.sketch_size)))
 
@@ -139,7 +139,8 @@ class _LinkSearch:
         postings = nodes.withColumn("value", F.explode("values"))
         shared = self._store(postings.groupBy("value").count().where("count > 1"))
         frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
-        ranked = postings.join(shared, "value").withColumn("remaining", F.row_number().over(frequent_first).cast("long"))
+        remaining = F.row_number().over(frequent_first).cast("long")
+        ranked = screened(postings, shared, "value").join(shared, "value").withColumn("remaining", remaining)
         return self._store(ranked.where(is_listed).select("value", "node", "size", "remaining"))
 
     def _pairs_with_centres(self) -> DataFrame:

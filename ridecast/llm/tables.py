@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ ROW_KEY = "row_key struct<doc_id: long, content: long>"
 # Spark makes no file split smaller than this, so a table with less per core leaves cores idle.
 _SMALLEST_SPLIT = 4 * 2**20
 
+_FILTER_WORDS = 2**19
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -67,6 +70,20 @@ def row_key(*content: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content_hash.alias("content")).alias("row_key")
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``, so that a join of the two shuffles less.
+
+    What is broadcast is a Bloom filter of at most ``_FILTER_WORDS`` words. It never loses a match, and beyond
+    some millions of keys it merely lets more strangers through.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(bloom, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``row_key``, to every document."""
     added = [name for name in findings.columns if name != "row_key"]
