@@ -27,9 +27,9 @@ from ridecast.llm.words import Words
 _LONGEST_TERM = 32
 
 # An insult's texts are taken to be this often toxic. Terms count as insults from these log odds on.
-_INSULT_PURITY, _INSULT_EVIDENCE = 0.97, 8.0
+_INSULT_PURITY, _INSULT_LOG_ODDS, _RARE_INSULT_LOG_ODDS = 0.97, 8.0, 11.0
 
-_MINING_STEPS, _HARD_TERMS_PER_STEP, _DISGUISES_PER_INSULT, _DISGUISE_COST = 3, 1200, 6, 0.1
+_MINING_STEPS, _HARD_TERMS_PER_STEP, _DISGUISES_PER_INSULT, _DISGUISE_COST = 2, 1200, 6, 0.1
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,8 @@ def fit_toxicity_model(
     sample = sample.take(_one_of_each_family(sample["text"].combine_chunks()))
     sentences, is_toxic = Sentences(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
     svm = _fit_sentences(sentences, is_toxic, kernel, landmarks, cost)
-    margins = sentences.margins(_term_margins(svm, sentences.vocabulary.to_pylist()))
-    return ToxicityModel(svm, _fit_logistic(_summaries(margins, sentences.text_bounds), is_toxic))
+    by_term = _term_margins(svm, sentences.vocabulary.to_pylist())
+    return ToxicityModel(svm, _fit_logistic(_summaries(sentences, by_term), is_toxic))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -140,13 +140,25 @@ def _one_of_each_family(texts: pa.Array) -> np.ndarray:
 
 
 def _evidence(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
-    """For each term, the log odds that it is an insult rather than spread over the texts by chance."""
+    """For each term, how strongly it is tied to toxic texts, where 1 is enough to count as an insult.
+
+    The toxic texts that no such term explains are then held against the clean ones by themselves, which
+    brings out the rarer insults, such as those of a small language.
+    """
     size = len(sentences.vocabulary)
     uses = np.sort(owners_of(np.diff(sentences.bounds[sentences.text_bounds])) * size + sentences.terms)
     texts, terms = np.divmod(uses[starts_run(uses)], size)
-    in_toxic, in_clean = (np.bincount(terms[is_toxic[texts] == value], minlength=size) for value in (True, False))
-    chance = min((in_toxic.sum() + 1) / (len(terms) + 2), 0.9)
-    return in_toxic * np.log(_INSULT_PURITY / chance) + in_clean * np.log((1 - _INSULT_PURITY) / (1 - chance))
+    in_clean = np.bincount(terms[~is_toxic[texts]], minlength=size)
+
+    def log_odds(is_suspect: np.ndarray) -> np.ndarray:
+        in_toxic = np.bincount(terms[is_suspect[texts]], minlength=size)
+        chance = min((in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2), 0.9)
+        return in_toxic * np.log(_INSULT_PURITY / chance) + in_clean * np.log((1 - _INSULT_PURITY) / (1 - chance))
+
+    evidence = log_odds(is_toxic)
+    evidence /= np.clip(evidence.max(initial=0) / 2, 1e-9, _INSULT_LOG_ODDS)
+    is_explained = np.bincount(texts[evidence[terms] >= 1], minlength=len(is_toxic)) > 0
+    return np.maximum(evidence, log_odds(is_toxic & ~is_explained) / _RARE_INSULT_LOG_ODDS)
 
 
 def _fit_sentences(
@@ -155,8 +167,7 @@ def _fit_sentences(
     """Fit the machine, each step adding the witnesses of the clean sentences that the last one liked least."""
     in_toxic_text = np.repeat(is_toxic, np.diff(sentences.text_bounds))
     evidence = _evidence(sentences, is_toxic)
-    needed = np.clip(evidence.max(initial=0) / 2, 1e-9, _INSULT_EVIDENCE)
-    is_insulting = in_toxic_text & (sentences.margins(evidence) >= needed)
+    is_insulting = in_toxic_text & (sentences.margins(evidence) >= 1)
     if in_toxic_text.all() or not is_insulting.any():
         return SubsequenceSvm(kernel, (), (), -1.0)
 
@@ -203,15 +214,20 @@ def _term_margins(svm: SubsequenceSvm, terms: list[str]) -> np.ndarray:
     return np.maximum.reduceat(svm.margins(stretches), bounds_of(np.array(list(map(len, starts)), np.int64))[:-1])
 
 
-def _summaries(margins: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """For each text: 1, its two highest sentence margins, and the number and share of its toxic sentences."""
-    counts, n_toxic = np.diff(text_bounds), count_within(margins > 0, text_bounds)
+def _summaries(sentences: Sentences, by_term: np.ndarray) -> np.ndarray:
+    """For each text: 1, the two highest margins in it, and the root of the share of its sentences that are toxic."""
+    margins = by_term[sentences.terms]
     near = np.flatnonzero(margins > -1)
-    near_bounds = np.searchsorted(near, text_bounds)
+    near_bounds = np.searchsorted(near, sentences.bounds[sentences.text_bounds])
     n_near = np.diff(near_bounds)
     descending = np.append(margins[near][np.lexsort([-margins[near], owners_of(n_near)])].clip(max=1), [-1, -1])
     highest = [np.where(n_near > rank, descending[near_bounds[:-1] + rank] + 1, 0) for rank in range(2)]
-    return np.column_stack([np.ones(len(counts)), *highest, np.log1p(n_toxic), np.sqrt(n_toxic / counts.clip(min=1))])
+    share = _toxic_sentences(sentences, by_term) / np.diff(sentences.text_bounds).clip(min=1)
+    return np.column_stack([np.ones(len(share)), *highest, np.sqrt(share)])
+
+
+def _toxic_sentences(sentences: Sentences, by_term: np.ndarray) -> np.ndarray:
+    return count_within(sentences.margins(by_term) > 0, sentences.text_bounds)
 
 
 def _fit_logistic(summaries: np.ndarray, is_toxic: np.ndarray, ridge: float = 0.1) -> tuple[float, ...]:
@@ -240,7 +256,6 @@ def _remembered_margins(svm: SubsequenceSvm) -> Memo:
 
 def _score(model: ToxicityModel, texts: pa.Array) -> Columns:
     sentences = Sentences(texts)
-    by_term, _ = flat_bytes(_remembered_margins(model.svm)(sentences.vocabulary))
-    margins = sentences.margins(by_term.view(np.float64))
-    scores = _logistic(_summaries(margins, sentences.text_bounds) @ np.array(model.calibration))
-    return np.where(np.diff(sentences.text_bounds) > 0, scores, 0), count_within(margins > 0, sentences.text_bounds)
+    by_term = flat_bytes(_remembered_margins(model.svm)(sentences.vocabulary))[0].view(np.float64)
+    scores = _logistic(_summaries(sentences, by_term) @ np.array(model.calibration))
+    return np.where(np.diff(sentences.text_bounds) > 0, scores, 0), _toxic_sentences(sentences, by_term)
