@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridecast.llm.arrays import count_within, list_array
 from ridecast.llm.batches import Columns, annotate, chunks, map_batches, rows_of
-from ridecast.llm.tables import ROW_KEY, Store, attach, row_key, workspace
+from ridecast.llm.tables import ROW_KEY, Store, attach, row_key, screened, workspace
 from ridecast.llm.words import Words
 from ridecast.session import materialize
 
@@ -91,7 +91,7 @@ def find_boilerplate(docs: DataFrame, min_documents: int = 5, tree: TemplateTree
         lines = store(lines.withColumns({"leaf": leaf, "shape": F.xxhash64("line")}))
         # A template lies within one leaf, so a leaf with fewer lines than that cannot hold a recurring one.
         busy = store(lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
-        lines = store(lines.join(busy, "leaf", "semi"))
+        lines = store(screened(lines, busy, "leaf").join(busy, "leaf", "semi"))
 
         templates = _mine_templates(store(lines.select("leaf", "shape", "line").distinct()), tree, store)
         uses = store(lines.join(templates, ["leaf", "shape"]).select("template_id", "row_key", "line_no"))
