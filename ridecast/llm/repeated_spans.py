@@ -51,11 +51,7 @@ def remove_repeated_spans(
     spark = docs.sparkSession
     with workspace(spark) as store:
         passages = store(_passages_at_shared_anchors(docs, min_words, store))
-        passages = _split_crowded_anchors(passages, min_words, passages_per_anchor, store)
-        reference = passages.groupBy("anchor", "passage").count().repartition("anchor").sortWithinPartitions("anchor")
-        repeats = map_batches(reference, partial(_find_repeats, min_words), f"passage binary, count long, spans {SPANS}")
-        repeats = store(repeats.withColumn("digest", _digest()))
-
+        repeats = store(_repeats_of_distinct(passages, min_words, passages_per_anchor, store))
         widespread = store(_most_widespread(repeats, min_words, broadcast_words))
         shards = spark.sparkContext.broadcast(_broadcast_shards(widespread, min_words))
         others = passages.join(F.broadcast(widespread.select("digest")), "digest", "anti")
@@ -133,20 +129,46 @@ def _leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
     return (minima & (2**32 - 1)).view(np.int64)
 
 
-def _split_crowded_anchors(passages: DataFrame, min_words: int, limit: int, store: Store) -> DataFrame:
-    """Cut the passages of an anchor that has too many into single windows, each its own anchor."""
-    variants = passages.groupBy("anchor").agg(F.count_distinct("digest").alias("variants"))
-    crowded = store(variants.where(F.col("variants") > limit).select("anchor"))
+def _repeats_of_distinct(passages: DataFrame, min_words: int, limit: int, store: Store) -> DataFrame:
+    """Each distinct ``passage`` that has repeated ``spans``, with its ``digest`` and its ``count`` of occurrences.
+
+    The distinct passages of an anchor that has more than ``limit`` are cut into windows, each its own anchor.
+    """
+    distinct = store(passages.groupBy("anchor", "passage").count())
+    crowded = store(distinct.groupBy("anchor").count().where(F.col("count") > limit).select("anchor"))
     if crowded.isEmpty():
-        return passages
-    windows = (
-        passages.join(crowded, "anchor", "semi")
-        .withColumn("words", F.split("passage", " "))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.size("words") - min_words)))
-        .withColumn("passage", F.array_join(F.slice("words", F.col("step") + 1, min_words), " "))
-        .withColumns({"anchor": F.xxhash64("passage"), "first_word": F.expr("first_word + step"), "digest": _digest()})
+        return _repeats(distinct, min_words)
+
+    wholes = store(distinct.join(crowded, "anchor", "semi").withColumn("digest", _digest()))
+    windows = store(_distinct_windows(wholes, min_words))
+    by_window = windows.groupBy(F.xxhash64("passage").alias("anchor"), "passage").agg(F.sum("count").alias("count"))
+    spans = (
+        windows.join(store(_repeats(by_window, min_words).select("digest")), "digest", "semi")
+        .groupBy(F.col("whole").alias("digest"))
+        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
-    return passages.join(crowded, "anchor", "anti").unionByName(store(windows.select(*passages.columns)))
+    others = _repeats(distinct.join(crowded, "anchor", "anti"), min_words)
+    return others.unionByName(wholes.drop("anchor").join(spans, "digest"))
+
+
+def _distinct_windows(wholes: DataFrame, min_words: int) -> DataFrame:
+    """Each distinct window of each ``whole`` passage as a ``passage``, with the ``spans`` at which it stands there."""
+    windows = f"transform(spans, span -> array_join(slice(words, span.first_word + 1, {min_words}), ' '))"
+    span = f"struct(first AS first_word, first + {min_words} AS end_word)"
+    return (
+        wholes.select(F.col("digest").alias("whole"), "count", F.split("passage", " ").alias("words"))
+        .withColumn("spans", F.expr(f"transform(sequence(0, size(words) - {min_words}), first -> {span})"))
+        .withColumn("windows", F.expr(windows))
+        .withColumn("passage", F.explode(F.array_distinct("windows")))
+        .withColumn("spans", F.expr("filter(spans, span -> windows[span.first_word] = passage)"))
+        .select("whole", "count", "spans", "passage", _digest().alias("digest"))
+    )
+
+
+def _repeats(reference: DataFrame, min_words: int) -> DataFrame:
+    sharded = reference.select("anchor", "passage", "count").repartition("anchor").sortWithinPartitions("anchor")
+    found = map_batches(sharded, partial(_find_repeats, min_words), f"passage string, count long, spans {SPANS}")
+    return found.withColumn("digest", _digest())
 
 
 def _shards(passages: Iterable[tuple[int, str, int]]) -> Iterator[list[tuple[list[bytes], int]]]:
@@ -176,9 +198,10 @@ def _find_repeats(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _most_widespread(repeats: DataFrame, min_words: int, max_words: int) -> DataFrame:
-    """The passages that occur most often, up to ``max_words`` in all."""
+    """The passages that occur most often, with up to ``max_words`` in all their spans."""
     leading = repeats.orderBy(F.desc("count"), "digest").limit(max_words // min_words)
-    words_so_far = F.expr("sum(size(split(string(passage), ' '))) OVER (ORDER BY count DESC, digest)")
+    words = "aggregate(spans, 0, (total, span) -> total + span.end_word - span.first_word)"
+    words_so_far = F.expr(f"sum({words}) OVER (ORDER BY count DESC, digest)")
     return leading.withColumn("words_so_far", words_so_far).where(F.col("words_so_far") <= max_words)
 
 
@@ -207,7 +230,7 @@ class _BroadcastShard:
 
 def _broadcast_shards(widespread: DataFrame, min_words: int) -> list[_BroadcastShard]:
     spans = {
-        b" ".join(bytes(row.passage).split()[first:end]).decode()
+        " ".join(row.passage.split(" ")[first:end])
         for row in widespread.select("passage", "spans").collect()
         for first, end in row.spans
     }
