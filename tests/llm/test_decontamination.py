@@ -25,7 +25,7 @@ def test_hits_equal_brute_force_in_one_shard_or_several(spark, shard_bytes):
     draw = random.Random(1)
 
     def text(most: int) -> str:
-        return "".join(draw.choice(["a", "A", "b", "É", "é", "7"]) + draw.choice(" ,_\n") for _ in range(draw.randint(0, most)))
+        return "".join(draw.choice("aAbÉé7") + draw.choice(" ,_\n") for _ in range(draw.randint(0, most)))
 
     items = [(number, text(9) + " b b") for number in range(14)] + [(None, "a a"), (2, "7 7 7"), (20, None), (21, "?!")]
     rows = [(number, text(40)) for number in range(200)]

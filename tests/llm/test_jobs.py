@@ -62,7 +62,8 @@ def test_line_dedup_drops_all_common_lines_and_hardly_any_other(spark, data_dir,
 
 def test_licence_scan_finds_the_notices(spark, data_dir, texts):
     noticed = {doc_id for doc_id, text in texts.items() if "Released under the MIT License." in text.split("\n")}
-    assert noticed and noticed <= {row.doc_id for row in jobs.licence_scan(spark, data_dir).collect() if "MIT" in row.licences}
+    found = {row.doc_id for row in jobs.licence_scan(spark, data_dir).collect() if "MIT" in row.licences}
+    assert noticed and noticed <= found
 
 
 def test_source_mix_keeps_the_size_of_the_corpus(spark, data_dir, texts):
@@ -72,12 +73,14 @@ def test_source_mix_keeps_the_size_of_the_corpus(spark, data_dir, texts):
 
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir):
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 AS is_good")
-    outcomes = bag(jobs.quality_verdicts(spark, data_dir).where("NOT base_failed").join(labels, "doc_id"), "is_good", "kept")
-    assert outcomes[True, False] <= 0.01 * outcomes[True, True] and outcomes[False, True] <= 0.1 * outcomes[False, False]
+    verdicts = jobs.quality_verdicts(spark, data_dir).where("NOT base_failed")
+    outcomes = bag(verdicts.join(labels, "doc_id"), "is_good", "kept")
+    assert outcomes[True, False] <= 0.01 * outcomes[True, True]
+    assert outcomes[False, True] <= 0.1 * outcomes[False, False]
 
 
 def test_toxicity_scores_hold_up_on_held_out_documents(spark, data_root):
     large_dir = str(data_root / "sf0.1")
-    scored = jobs.toxicity_scores(spark, large_dir).where("held_out").join(read_table(spark, large_dir, "labels"), "doc_id")
-    outcomes = bag(scored, "toxic", "predicted")
+    scored = jobs.toxicity_scores(spark, large_dir).where("held_out")
+    outcomes = bag(scored.join(read_table(spark, large_dir, "labels"), "doc_id"), "toxic", "predicted")
     assert outcomes[1, 1] >= 9 * max(outcomes[1, 0], outcomes[0, 1])

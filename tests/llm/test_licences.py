@@ -17,11 +17,14 @@ def test_variants_match_and_changed_terms_do_not(spark):
     # The copyright holders are made up for the test.
     respelt = MIT.replace("sublicense", "sub-licence").replace('"AS IS"', "“as is”").replace("HOLDERS", "owners")
     header = textwrap.indent(textwrap.fill(MPL.replace("https", "http"), 40), " * ")
+    mit = f"MIT License\r\n\r\nCopyright (c) 2021 Ann\n{textwrap.fill(respelt.upper(), 33)}"
+    bsd = f"© 1999 Bo\nAll rights reserved.\n{re.sub('[123][.]', '*', BSD)}"
+    two_notices = "Released under the MIT licence!\nLicensed under CC BY-NC 4.0"
     cases = [
-        (f"MIT License\r\n\r\nCopyright (c) 2021 Ann\n{textwrap.fill(respelt.upper(), 33)}", True, ("MIT",), "permissive"),
-        (f"© 1999 Bo\nAll rights reserved.\n{re.sub('[123][.]', '*', BSD)}", True, ("BSD-3-Clause", RESERVED), "permissive"),
+        (mit, True, ("MIT",), "permissive"),
+        (bsd, True, ("BSD-3-Clause", RESERVED), "permissive"),
         (f"/*\n{header}\n */\nint main() {{}}", False, ("MPL-2.0",), "copyleft"),
-        ("Released under the MIT licence!\nLicensed under CC BY-NC 4.0", False, ("CC-BY-NC-4.0", "MIT"), "non_commercial"),
+        (two_notices, False, ("CC-BY-NC-4.0", "MIT"), "non_commercial"),
         (f"{prose(1, 20)}\nCopyright 2020 Cy. All Rights Reserved.", False, (RESERVED,), "proprietary"),
         (MIT.replace("free of charge", "for a fee"), False, (), None),
         ("This is not released under the MIT License.", False, (), None),
@@ -34,7 +37,8 @@ def test_variants_match_and_changed_terms_do_not(spark):
 def test_a_folder_of_texts_is_a_catalogue(spark, tmp_path):
     for name, text in {"Own": "Use it & share it.", "Twin": "use it and share it", "Blank": " - "}.items():
         (tmp_path / f"{name}.txt").write_text(text)
-    found = scan_licences(documents(spark, [(1, "USE IT\nAND SHARE IT")] * 2 + [(2, "")]), read_licences(spark, str(tmp_path)))
+    docs = documents(spark, [(1, "USE IT\nAND SHARE IT")] * 2 + [(2, "")])
+    found = scan_licences(docs, read_licences(spark, str(tmp_path)))
     expected = [(1, ("Own", "Twin"), "unclassified")] * 2 + [(2, (), None)]
     assert bag(found, "doc_id", "licences", "category") == Counter(expected)
 

@@ -52,7 +52,8 @@ def test_blocks_are_full_and_every_start_of_the_schedule_is_in_proportion(mix):
     assert max(Counter(slot.source for slot in slots if slot.words != BLOCK_WORDS).values()) == 1
     for count, slot in enumerate(slots, start=1):
         seen[slot.source] += 1
-        assert all(abs(seen[source] - count * n / len(slots)) <= math.log2(len(slots)) / 2 for source, n in blocks.items())
+        discrepancy = max(abs(seen[source] - count * total / len(slots)) for source, total in blocks.items())
+        assert discrepancy <= math.log2(len(slots)) / 2
 
 
 def test_a_rerun_on_other_partitions_agrees(spark, mix):

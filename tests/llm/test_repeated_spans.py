@@ -21,7 +21,8 @@ def test_matching_statistics_equal_brute_force():
     draw = random.Random(5)
     for _ in range(200):
         passages = [(draw.choices("abc", k=draw.randint(1, 9)), draw.choice([1, 1, 2])) for _ in range(3)]
-        seen = Counter(run for words, count in passages for size in range(1, 10) for run in windows_of(words, size) * count)
+        occurrences = [words for words, count in passages for _ in range(count)]
+        seen = Counter(run for words in occurrences for size in range(1, 10) for run in windows_of(words, size))
         stream = draw.choices("abcd", k=15)
         expected = [
             max(size for size in range(end + 1) if not size or seen[tuple(stream[end - size : end])] > 1)

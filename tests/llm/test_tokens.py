@@ -16,7 +16,8 @@ from ridecast.llm.token_files import read_token_files, write_token_files
 from ridecast.llm.tokenizing import WHITE_SPACE, Encoder, load_tokenizer, read_tokenizer
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
-_FRAGMENTS = [*WHITE_SPACE, *"  \n\n''", "'re", "'ll", "'s", "r", "e", "<|endoftext|>", "<|", "!", "...", "----", "12", "é"]
+_FRAGMENTS = [*WHITE_SPACE, *"  \n\n''", "'re", "'ll", "'s", "r", "e", "<|endoftext|>", "<|", "!"]
+_FRAGMENTS += ["...", "----", "12", "é"]
 _FRAGMENTS += ["🌧", "漢字", "\x1c", "\x00", "\N{ZERO WIDTH SPACE}", "à", "the", "international", "aaaa", "Q", "ization"]
 
 

@@ -52,7 +52,8 @@ def test_the_kernel_equals_its_definition():
 def test_margins_are_the_weighted_kernels_to_the_landmarks():
     kernel, strings, signs = SubsequenceKernel(), [*INSULTS, "kitten", "blossom", "sandal"], np.repeat([1, -1], [4, 3])
     svm = fit_svm(kernel, strings[:6], strings, signs, np.full(7, 10.0))
-    assert svm.margins(strings) == pytest.approx(kernel.matrix(strings, svm.landmarks) @ svm.coefficients + svm.bias, abs=1e-5)
+    by_landmark = kernel.matrix(strings, svm.landmarks) @ svm.coefficients + svm.bias
+    assert svm.margins(strings) == pytest.approx(by_landmark, abs=1e-5)
     assert (np.sign(svm.margins(strings)) == signs).all()
 
 
@@ -76,7 +77,9 @@ def test_odd_rows(odd_docs, model):
     assert all(row.score == 0 if row.doc_id in (1, 2, 3) else 0 <= row.score < 0.7 for row in scored)
 
 
-@pytest.mark.parametrize("rows", [[], [(4, 0), (None, 1), (5, None), (99, 1)], [(1, 1), (3, 0), (4, 0), (4, 1), (5, 0)]])
+@pytest.mark.parametrize(
+    "rows", [[], [(4, 0), (None, 1), (5, None), (99, 1)], [(1, 1), (3, 0), (4, 0), (4, 1), (5, 0)]]
+)
 def test_odd_labels_still_give_a_model(spark, odd_docs, rows):
     (score,) = scores(spark, fit_toxicity_model(odd_docs, labels(spark, rows)), [sentence(50)])
     assert 0 <= score <= 1
