@@ -1,31 +1,47 @@
 """k-means that runs to convergence, fills every cluster and gives the same answer on any partitioning.
 
 MLlib's k-means promises none of the three, and each restart costs it a dozen passes over the data.
-Here the restarts run on a bounded sample, only to find good starting centres. Every point then takes
-part in the refinement, which is one aggregation per step.
+Here all restarts share each pass. Every point takes part in seeding them, in choosing among them, and
+in refining the best, and only centres and their sums leave the executors.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_SAMPLE = 2048
+from ridecast.schemas import ddl
+from ridecast.session import materialized
+
 RESTARTS = 50
+_TRIAL_STEPS = 4
 
+_TALLY_COLUMNS = {
+    "restart": "long",
+    "cluster": "long",
+    "weight": "double",
+    "total": "array<double>",
+    "cost": "double",
+    "race": "double",
+    "candidate": "array<double>",
+}
 
-def k_means(points: DataFrame, vector: str, k: int, seed: int = 0, seed_sample: int = SEED_SAMPLE) -> DataFrame:
+
+def k_means(points: DataFrame, vector: str, k: int, seed: int = 0) -> DataFrame:
     """Add each point's ``cluster`` and its ``squared_distance`` from that cluster's mean.
 
     There are ``k`` clusters, or as many as there are distinct vectors if fewer. ``points`` is read
     once per step, so it should be stored or cached.
     """
-    sample = points.groupBy(vector).count().orderBy(F.xxhash64(vector, F.lit(seed))).take(max(seed_sample, k))
-    if not sample:
-        return points.withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
-    vectors, weights = (np.array(column, dtype=float) for column in zip(*sample))
-    centres = _best_start(vectors, weights, min(k, len(vectors)), np.random.default_rng(seed))
+    with materialized(points.groupBy(F.col(vector).alias("vector")).agg(F.count("*").alias("weight"))) as distinct:
+        size, axes = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+        if not size:
+            return points.withColumns({"cluster": F.lit(0), "squared_distance": F.lit(0.0)})
+        centres = _best_start(distinct, min(k, size), axes, seed)
 
-    mean_vector = F.expr(f"array({', '.join(f'avg(`{vector}`[{axis}])' for axis in range(vectors.shape[1]))})")
+    mean_vector = F.expr(f"array({', '.join(f'avg(`{vector}`[{axis}])' for axis in range(axes))})")
     while True:
         assigned = points.withColumn("_nearest", _nearest_centre(vector, centres)).select(*points.columns, "_nearest.*")
         means = dict(assigned.groupBy("cluster").agg(mean_vector).collect())
@@ -46,24 +62,46 @@ def _nearest_centre(vector: str, centres: np.ndarray) -> Column:
     return F.expr(f"array_min(array({', '.join(candidate(*each) for each in enumerate(centres.tolist()))}))")
 
 
-def _best_start(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs on the sample."""
+def _best_start(distinct: DataFrame, k: int, axes: int, seed: int) -> np.ndarray:
+    """Seed every restart by k-means++, move each a few steps, and return the centres that then cost least."""
+    centres = np.empty((RESTARTS, 0, axes))
+    for step in range(k):
+        winner = F.min_by("candidate", "race").alias("winner")
+        drawn = dict(_tallies(distinct, centres, seed * k + step).groupBy("restart").agg(winner).collect())
+        centres = np.concatenate([centres, [[drawn[restart]] for restart in range(RESTARTS)]], axis=1)
+
+    mean = F.expr(f"array({', '.join(f'sum(total[{axis}]) / sum(weight)' for axis in range(axes))})")
+    for _ in range(_TRIAL_STEPS):
+        clusters = _tallies(distinct, centres, seed).groupBy("restart", "cluster").agg(mean, F.sum("cost")).collect()
+        centres, costs = centres.copy(), np.zeros(RESTARTS)
+        for restart, cluster, centre, cost in clusters:
+            centres[restart, cluster] = centre
+            costs[restart] += cost
+    return centres[np.flatnonzero(np.isclose(costs, costs.min(), rtol=1e-9, atol=0))[0]]
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None, :] - centres) ** 2).sum(axis=2)
 
-    def one_run() -> np.ndarray:
-        centres, odds = vectors[:0], weights
-        for _ in range(k):
-            centres = np.vstack([centres, random.choice(vectors, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=1)
-        while True:
-            members = np.eye(k)[squared_distances(centres).argmin(axis=1)].T * weights
-            if not members.any(axis=1).all():
-                return centres
-            moved = members @ vectors / members.sum(axis=1, keepdims=True)
-            if np.allclose(moved, centres):
-                return moved
-            centres = moved
+def _tallies(distinct: DataFrame, centres: np.ndarray, seed: int) -> DataFrame:
+    """For each batch, restart and cluster: its points' ``weight``, ``total`` and ``cost``, and a ``candidate``.
+
+    The points run a race in which each takes an exponential time, shorter the more it costs. The overall
+    winner is therefore drawn with the odds that k-means++ asks for, however the points are partitioned.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            vectors, times = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("vector", "times"))
+            weights, rows = batch["weight"].to_numpy().astype(float), []
+            for restart, own in enumerate(centres):
+                distances = ((vectors[:, None] - own) ** 2).sum(axis=2) if len(own) else np.ones((len(batch), 1))
+                nearest, costs = distances.argmin(axis=1), weights * distances.min(axis=1)
+                races = np.divide(times[:, restart], costs, out=np.full(len(batch), np.inf), where=costs > 0)
+                for cluster in np.unique(nearest):
+                    members = np.flatnonzero(nearest == cluster)
+                    first = members[races[members].argmin()]
+                    sums = weights[members].sum(), weights[members] @ vectors[members], costs[members].sum()
+                    rows.append((restart, cluster, *sums, races[first], vectors[first]))
+            yield pa.record_batch(list(map(list, zip(*rows))), names=list(_TALLY_COLUMNS))
 
-    return min((one_run() for _ in range(RESTARTS)), key=lambda found: weights @ squared_distances(found).min(axis=1))
+    uniform = f"(shiftrightunsigned(xxhash64(vector, {seed}, restart), 11) + 1) / {2**53}"
+    times = F.expr(f"transform(sequence(1, {len(centres)}), restart -> -ln({uniform}))")
+    return distinct.withColumn("times", times).mapInArrow(tally, ddl(_TALLY_COLUMNS))

@@ -7,9 +7,9 @@ from ridecast.operators.clustering import k_means
 from tests.rows import frame
 
 
-def cluster(spark, points: np.ndarray, **options):
+def cluster(spark, points: np.ndarray):
     rows = frame(spark, {"vector": "array<double>"}, [(point,) for point in points.tolist()])
-    found = k_means(rows, "vector", 4, **options).toPandas()
+    found = k_means(rows, "vector", 4).toPandas()
     return np.vstack(found.vector), found.cluster.to_numpy(), found.squared_distance.to_numpy()
 
 
@@ -23,14 +23,21 @@ def test_k_means_finds_the_best_grouping_of_a_few_points(spark):
     assert distances.sum() == pytest.approx(best) == cost(points, labels)
 
 
-def test_points_outside_the_seed_sample_take_part_until_convergence(spark):
-    points, labels, distances = cluster(spark, np.random.default_rng(2).random((60, 2)), seed_sample=5)
+def test_all_points_take_part_until_convergence(spark):
+    points, labels, distances = cluster(spark, np.random.default_rng(2).random((60, 2)))
     centres = np.array([points[labels == each].mean(axis=0) for each in range(4)])
     to_centres = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (to_centres.argmin(axis=1) == labels).all()
     assert distances == pytest.approx(to_centres.min(axis=1))
 
 
+def test_three_distant_points_among_many_get_clusters_of_their_own(spark):
+    crowd = np.random.default_rng(3).normal(0, 0.001, (20_000, 3))
+    points = np.vstack([crowd, np.eye(3)])
+    _, _, distances = cluster(spark, points)
+    assert distances.sum() == pytest.approx(cost(points, np.array([0] * len(crowd) + [1, 2, 3])))
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     _, labels, distances = cluster(spark, np.array([[0.1, 0.9]] * 5 + [[0.5, 0.5]]))
     assert len(set(labels)) == 2
