@@ -1,8 +1,8 @@
 """Models of zone demand and of ride duration, fitted before a cut-off date and applied from it on.
 
 Both are tables of effects, each fitted to what the earlier ones leave unexplained and shrunk toward
-no effect where data is thin. Fitting takes a few aggregations whatever the number of rides, and
-predicting is a lookup.
+no effect where data is thin. Every ride counts in full. Fitting takes a few aggregations whatever the
+number of rides, and predicting is a lookup.
 """
 
 from collections.abc import Iterable, Mapping
@@ -26,13 +26,9 @@ from ridecast.session import materialize
 
 # An effect on demand counts in full only once it rests on well over this many rides.
 _DEMAND_PRIOR_RIDES = 30
-# An hour counts in training for at most this multiple of its zone's busy hours, so a burst isn't learnt as a habit.
-_BURST_LIMIT = 5
 
 # Durations outside these seconds are meter faults, not rides to learn from or predict.
 PLAUSIBLE_SECONDS = (60, 10800)
-# Distances from this many miles up are faults too, and share one effect.
-_IMPLAUSIBLE_MILES = 200.0
 _DISTANCE_BANDS_PER_DOUBLING = 6
 _UNTRAINED_SECONDS = 600.0
 # The inputs of the duration model, each with its prior weight in rides, in the groups that are fitted together.
@@ -52,17 +48,15 @@ def forecast_zone_demand(zone_hours: DataFrame, held_out_from: date) -> DataFram
 
     The prediction is the city's expected rides, from calendar and rain, times the zone's share of the
     city at that time of day. Every training hour counts for every zone, also one in which it had no ride.
+    An effect counts as far as its days agree on it, so a daily peak is learnt and a one-off burst is not.
     """
     trains = F.col("hour_start") < start_of_day(F.lit(held_out_from))
     zone_hours = materialize(zone_hours.withColumns({"slot": _slot("local_time"), "trains": trains}))
-    burst = F.percentile_approx("rides", 0.9) * _BURST_LIMIT
-    limits = zone_hours.where("trains").groupBy("pickup_location_id").agg(burst.alias("burst"))
-    seen = zone_hours.join(limits, "pickup_location_id", "left").withColumn(
-        "seen", F.expr("if(trains, least(rides, burst), 0)")
-    )
+    seen = zone_hours.withColumn("seen", F.expr("if(trains, double(rides), 0)"))
 
-    held_out = _city_demand(seen).where("NOT trains")
-    predicted = held_out.join(_zone_shares(seen.where("trains")), "slot").selectExpr(
+    city = materialize(_city_demand(seen))
+    shares = _zone_shares(seen.where("trains"), city)
+    predicted = city.where("NOT trains").join(shares, "slot").selectExpr(
         "hour_start", "pickup_location_id", "expected * share AS predicted_rides"
     )
     actual = zone_hours.where("NOT trains").select("hour_start", "pickup_location_id", "rides")
@@ -78,28 +72,43 @@ def _city_demand(seen: DataFrame) -> DataFrame:
     hours = hours.withColumn("expected", hours.where("trains").agg(F.avg("seen")).scalar())
     part_of_day = F.floor(F.hour("local_time") / 6)
     for factor in (["slot"], ["wet", is_rush_hour("local_time")], [weekday("local_time"), part_of_day], ["slot"]):
-        alike = Window.partitionBy(*factor)
-        fitted = F.sum(F.expr("if(trains, expected, 0)")).over(alike)
-        correction = (F.sum("seen").over(alike) + _DEMAND_PRIOR_RIDES) / (fitted + _DEMAND_PRIOR_RIDES)
-        hours = hours.withColumn("expected", F.col("expected") * correction)
+        alike, same_day = Window.partitionBy(*factor), Window.partitionBy(*factor, F.to_date("local_time"))
+        fitted = F.expr("if(trains, expected, 0)")
+        miss, day_part = F.col("seen") - fitted, F.col("trains").cast("int") / F.count("*").over(same_day)
+        hours = hours.withColumns({"daily_square": miss * F.sum(miss).over(same_day), "day_part": day_part})
+        totals = (F.sum(amount).over(alike) for amount in ("seen", fitted, "daily_square", "day_part"))
+        hours = hours.withColumn("expected", F.col("expected") * _correction(*totals))
     return hours
 
 
-def _zone_shares(training: DataFrame) -> DataFrame:
-    """Each zone's ``share`` of the city's rides in each slot, shrunk toward its share at all times."""
+def _correction(seen: Column, fitted: Column, daily_squares: Column, days: Column) -> Column:
+    """The factor that takes ``fitted`` rides toward ``seen`` ones, given the sum of each day's squared miss.
+
+    The squared total miss less those squares is what different days have in common. That is all of it if
+    every day misses alike, and nothing if one day makes the whole miss.
+    """
+    miss = seen - fitted
+    agreement = F.try_divide((miss * miss - daily_squares) * days, miss * miss * (F.round(days) - 1))
+    return 1 + F.least(F.greatest(agreement, F.lit(0.0)), F.lit(1.0)) * miss / (fitted + _DEMAND_PRIOR_RIDES)
+
+
+def _zone_shares(training: DataFrame, city: DataFrame) -> DataFrame:
+    """Each zone's ``share`` of the city's expected rides in each slot, shrunk toward its share at all times."""
+    slots = city.groupBy("slot").agg(F.count_if("trains").alias("days"), F.expr("sum(if(trains, expected, 0)) AS city"))
     zones = training.select("pickup_location_id").distinct()
-    every_slot = zones.withColumns({"slot": F.explode(F.sequence(F.lit(0), F.lit(47))), "seen": F.lit(0)})
+    every_slot = zones.withColumns({"slot": F.explode(F.sequence(F.lit(0), F.lit(47))), "seen": F.lit(0.0)})
     cells = (
         training.select(*every_slot.columns)
         .union(every_slot)
         .groupBy("pickup_location_id", "slot")
-        .agg(F.sum("seen").alias("seen"))
+        .agg(F.sum("seen").alias("seen"), F.expr("sum(seen * seen) AS squares"))
         .withColumn("zone_rides", F.sum("seen").over(Window.partitionBy("pickup_location_id")))
+        .withColumn("usual_share", F.col("zone_rides") / city.agg(F.sum("seen")).scalar())
+        .join(slots, "slot")
     )
-    in_slot = Window.partitionBy("slot")
-    usual_share = F.col("zone_rides") / F.sum("zone_rides").over(in_slot)
-    expected = usual_share * F.sum("seen").over(in_slot)
-    share = usual_share * (F.col("seen") + _DEMAND_PRIOR_RIDES) / (expected + _DEMAND_PRIOR_RIDES)
+    seen, days, fitted = F.col("seen"), F.col("days"), F.col("usual_share") * F.col("city")
+    daily_squares = F.col("squares") - F.try_divide(fitted * (2 * seen - fitted), days)
+    share = F.col("usual_share") * _correction(seen, fitted, daily_squares, days)
     return cells.select("pickup_location_id", "slot", share.alias("share"))
 
 
@@ -129,7 +138,7 @@ def _duration_inputs(rides: DataFrame, weather: DataFrame) -> DataFrame:
     """The model's inputs, its untrained guess, and ``duration_seconds`` where that is plausible."""
     elapsed = micros_between("pickup_timestamp", "dropoff_timestamp")
     is_plausible = elapsed.between(*(seconds * SECOND for seconds in PLAUSIBLE_SECONDS))
-    miles = F.least("trip_distance", F.lit(_IMPLAUSIBLE_MILES))
+    miles = F.col("trip_distance")
     return with_nearest_weather(rides, weather, how="left").withColumns(
         {
             "duration_seconds": F.when(is_plausible, seconds_between("pickup_timestamp", "dropoff_timestamp")),

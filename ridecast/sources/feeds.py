@@ -21,6 +21,9 @@ class Feeds:
     def path(self, feed: str) -> str:
         return f"{self.folder}/{feed}.parquet"
 
+    def __contains__(self, feed: str) -> bool:
+        return Folder(self.spark, self.path(feed)).exists()
+
     def size(self, feed: str) -> int:
         """The feed's stored bytes."""
         return Folder(self.spark, self.path(feed)).size()
@@ -47,4 +50,6 @@ class Feeds:
 
     def with_row_key(self, feed: str) -> DataFrame:
         """The feed with a ``row_key``, its file and place in it, which tells identical rows apart."""
-        return self[feed].selectExpr("*", "struct(_metadata.file_name, _metadata.row_index) AS row_key")
+        path_in_feed = f"substring_index(_metadata.file_path, '/{feed}.parquet/', -1)"
+        file = "''" if Folder(self.spark, self.path(feed)).is_file() else path_in_feed
+        return self[feed].selectExpr("*", f"struct({file} AS file, _metadata.row_index) AS row_key")

@@ -36,6 +36,10 @@ class Folder:
         """The full name, with the scheme and host of its file system."""
         return self._file_system.makeQualified(self._location).toString()
 
+    def encoded_uri(self) -> str:
+        """``uri`` with its special characters escaped, as other libraries take it."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._file_system.makeQualified(self._location).toUri().getPath()
@@ -43,6 +47,14 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._location).isFile()
+
+    def version(self) -> str:
+        """A file's length and time of modification, which differ once it has been replaced."""
+        status = self._file_system.getFileStatus(self._location)
+        return f"{status.getLen()}_{status.getModificationTime()}"
+
     def names(self) -> list[str]:
         """The sorted names of the direct children; none if the folder is absent."""
         if not self.exists():
@@ -71,6 +83,14 @@ class Folder:
             stream.close()
         return file.uri()
 
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        stream = self._file_system.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():

@@ -11,7 +11,8 @@ from ridecast.functions.clock import RUSH_HOURS
 from ridecast.operators.distributions import QUARTILES
 from ridecast.plans import inputs, modelling, profiling, reports
 from ridecast.plans.sql import equivalent_sql
-from tests.rows import hourly_observations, instant, observation, response, trip, values, write_feeds
+from ridecast.sources.feeds import Feeds
+from tests.rows import hourly_observations, instant, observation, response, trip, values, write_feeds, write_file
 from tests.support import duckdb_result
 
 CUT_OFF = instant("2021-03-01")
@@ -192,6 +193,23 @@ def test_a_burst_of_copies_is_not_learnt_as_a_habit(spark, tmp_path):
     assert relative_forecast_error(spark, folder) <= 1.1
 
 
+def test_a_sharp_daily_peak_is_learnt_in_full(spark, tmp_path):
+    hours = [pd.Timestamp("2021-02-15") + timedelta(hours=hour) for hour in range(24 * 21)]
+    folder = write_feeds(
+        tmp_path,
+        trip_records=[trip(hour) for hour in hours for _ in range(200 if hour.hour == 22 else 5)],
+        weather_observations=hourly_observations("2021-02-15", 24 * 21),
+    )
+    assert relative_forecast_error(spark, folder) <= 0.05
+
+
+def test_files_of_one_name_in_different_folders_have_different_row_keys(spark, tmp_path):
+    for month in (1, 2, 3):
+        folder = tmp_path / "trip_records.parquet" / f"file_month=2021-0{month}-01"
+        write_file(folder / "trips.parquet", "trip_records", [trip()] * 2)
+    assert Feeds(spark, str(tmp_path)).with_row_key("trip_records").select("row_key").distinct().count() == 6
+
+
 def test_predictions_never_use_held_out_outcomes(spark, small_dir):
     def predictions(rides) -> tuple[list, list]:
         weather, cut_off = inputs.city_weather(spark, small_dir), date(2021, 3, 1)
