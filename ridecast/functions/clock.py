@@ -26,6 +26,7 @@ RUSH_HOURS = (7, 8, 9, 16, 17, 18)
 
 _CLOCK_ORIGIN = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
+# Within these 146,000 years of 1970, the sum and the difference of any two instants fit into 64 bits.
 _MAX_EPOCH_SECONDS = 2**62 // SECOND
 
 

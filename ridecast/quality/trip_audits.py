@@ -9,6 +9,7 @@ from ridecast.model.matching import with_nearest_weather
 from ridecast.model.trips import has_negative_amount, lacks_passenger_count, rejection_reason
 from ridecast.operators.frames import nans_as_nulls
 from ridecast.schemas import MONEY_TOTAL, TRIP_COLUMNS, TRIP_LOCATIONS, TRIP_TIMES
+from ridecast.session import materialize
 
 # Suspect trips may be dropped without biasing the analyses while they stay under this share.
 DROPPABLE_SHARE = 0.01
@@ -67,12 +68,15 @@ def reversals(trips: DataFrame) -> DataFrame:
     """Negative trips beside the equal charges that they cancel, one for one.
 
     The facts drop a reversal but keep its charge, so they overstate revenue by ``cancelled_amount``.
-    Both kinds are counted in one aggregation; they are never joined into pairs.
+    Only trips whose hash is that of a reversal are counted, in one aggregation; they are never paired.
     """
+    key = ["vendorid", *TRIP_TIMES, *TRIP_LOCATIONS, F.abs("total_amount").alias("amount")]
+    keyed = trips.where("total_amount != 0").withColumn("key_hash", F.xxhash64(*key))
+    reversed_keys = materialize(keyed.where("total_amount < 0").select("key_hash").distinct())
     cancelled = F.col("amount") * F.least("reversals", "charges")
     return (
-        trips.where("total_amount != 0")
-        .groupBy("vendorid", *TRIP_TIMES, *TRIP_LOCATIONS, F.abs("total_amount").alias("amount"))
+        keyed.join(reversed_keys, "key_hash", "left_semi")
+        .groupBy(*key)
         .agg(F.expr("count_if(total_amount < 0) AS reversals"), F.expr("count_if(total_amount > 0) AS charges"))
         .where("reversals > 0")
         .withColumn("cancelled_amount", cancelled.cast(MONEY_TOTAL))
