@@ -1,13 +1,13 @@
-"""A copy of the model laid out for reading: one folder per local date, sorted by time within each file.
+"""An export of the model with one folder per local date in all three tables, each file in time order.
 
-A filter on ``local_date`` then opens only its own folders. The tables keep their names, so the copy
-belongs in a warehouse of its own.
+The model itself keeps weather and instants by month. Here a filter on ``local_date`` opens only its own
+folders in every table. The tables keep their names, so the export belongs in a warehouse of its own.
 """
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.clock import local_date
@@ -17,12 +17,11 @@ from ridecast.model.trips import rides_of
 from ridecast.model.weather import weather_of
 from ridecast.operators.frames import union_all
 from ridecast.operators.keys import with_ranged_ids
+from ridecast.operators.layout import spread_by_date
 from ridecast.schemas import Columns
 from ridecast.session import run_together
 from ridecast.sources.warehouse import TableSpec, Warehouse
 
-_RIDE_SALTS = 8
-
 
 def _by_date(name: str, columns: Columns, time: str) -> TableSpec:
     return TableSpec(name, {**columns, "local_date": "date"}, partition_by=("local_date",), sort_by=(time,))
@@ -36,20 +35,18 @@ CLUSTERED_TABLES = (RIDES_BY_DATE, WEATHER_BY_DATE, TIMES_BY_DATE)
 
 def write_clustered(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:
     """Replace both facts and the time dimension with those of these staged rows."""
-    # Copies of one ride compress so well that their date would not look large, so rides are also salted.
-    rides = _gathered_by_date(rides_of(trips), "pickup_timestamp", salt=F.spark_partition_id() % _RIDE_SALTS)
+    rides = rides_of(trips).withColumn("local_date", local_date("pickup_timestamp"))
     contents = [
-        (RIDES_BY_DATE, with_ranged_ids(rides, "ride_id")),
+        (RIDES_BY_DATE, with_ranged_ids(spread_by_date(rides, "local_date"), "ride_id")),
         (WEATHER_BY_DATE, _gathered_by_date(weather_of(observations), "time_column")),
         (TIMES_BY_DATE, _gathered_by_date(time_dimension(trips, observations), "time_column")),
     ]
     run_together(warehouse.spark, *(partial(warehouse.table(spec).overwrite, rows) for spec, rows in contents))
 
 
-def _gathered_by_date(rows: DataFrame, time: str, salt: Column | int = 0) -> DataFrame:
+def _gathered_by_date(rows: DataFrame, time: str) -> DataFrame:
     """Rebalancing gives a small date one task, and so one file, and splits a large one by its measured size."""
-    dated = rows.withColumns({"local_date": local_date(time), "salt": F.lit(salt)})
-    return dated.hint("rebalance", "local_date", "salt")
+    return rows.withColumn("local_date", local_date(time)).hint("rebalance", "local_date")
 
 
 def read_dates(warehouse: Warehouse, spec: TableSpec, first: date, last: date) -> DataFrame:

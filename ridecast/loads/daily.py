@@ -9,22 +9,39 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import local_date, month_of, to_wall_clock
-from ridecast.loads.star_schema import store_rides, store_time_dimension
-from ridecast.model.dimensions import staged_instants, trip_instants, with_calendar_fields
-from ridecast.model.tables import DELIVERY_LOG, TIME_TABLE, WEATHER_FACTS, load_key
+from ridecast.loads.star_schema import append_unseen_instants, replace_weather_days, store_rides, store_time_dimension
+from ridecast.loads.zones import take_releases
+from ridecast.model.dimensions import observation_instants, staged_instants, trip_instants
+from ridecast.model.matching import create_trip_weather_view
+from ridecast.model.tables import DELIVERY_LOG, TIME_TABLE, load_key
 from ridecast.model.trips import has_negative_distance
-from ridecast.model.weather import at_city_station, weather_of
+from ridecast.model.weather import at_city_station
 from ridecast.operators.frames import union_all
-from ridecast.quality.gate import has_implausible_temperature
 from ridecast.schemas import DELIVERY_KEY
-from ridecast.session import materialize
-from ridecast.sources.responses import flatten_records, last_usable_records
+from ridecast.session import materialize, materialized, run_together
 from ridecast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def load_days(warehouse: Warehouse, deliveries: DataFrame, observations: DataFrame, releases: DataFrame) -> None:
+    """Take in what arrived on one day or several: trip deliveries, whole days of the city's weather, zone releases.
+
+    Both dimensions are brought up to date before the facts, so the model is whole after every run.
+    """
+    run_together(
+        warehouse.spark,
+        lambda: take_releases(warehouse, releases),
+        lambda: append_unseen_instants(warehouse, observation_instants(observations).distinct()),
+    )
+    run_together(
+        warehouse.spark,
+        lambda: replace_weather_days(warehouse, at_city_station(observations)),
+        lambda: append_deliveries(warehouse, deliveries),
+    )
+    create_trip_weather_view(warehouse)
+
+
 def latest_per_day(deliveries: DataFrame) -> DataFrame:
     """The key of each service date's latest delivery."""
     return deliveries.groupBy("service_date").agg(F.max("delivered_at").alias("delivered_at"))
@@ -38,9 +55,9 @@ def final_deliveries(deliveries: DataFrame) -> DataFrame:
 def append_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Check each new delivery, and let the latest good one of each day replace that day's rides.
 
-    A delivery with a negative distance is refused whole. Rides are stored under the day that was
-    reported, whatever their pickup dates, so no other day's files or ride ids change. The log is
-    written last: after a stop the unlogged deliveries are applied again, to the same effect.
+    A delivery with a negative distance is refused whole. The others extend the time dimension. Rides
+    belong to the day that was reported, whatever their pickup dates, so no other day's rides or ids change.
+    The log is written last: after a stop the unlogged deliveries are applied again, to the same effect.
     """
     key, delivery_log = list(DELIVERY_KEY), warehouse.table(DELIVERY_LOG)
     checked = deliveries.groupBy(*key).agg(
@@ -51,14 +68,14 @@ def append_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     logged = delivery_log.read()
     history = union_all([checked.join(logged, key, "left_anti").withColumn("is_new", F.lit(True)), logged])
     last_good = F.max(F.expr("if(refused, NULL, delivered_at)")).over(Window.partitionBy("service_date"))
-    unseen = materialize(history.withColumn("last_good", last_good).where("is_new"))
-    winners = unseen.where("delivered_at = last_good")
-
-    day_key = load_key("day", "service_date")
-    if days := sorted(day for (day,) in winners.select(day_key).collect()):
-        log.info("Replacing the rides of %s", ", ".join(days))
-        store_rides(warehouse, deliveries.join(winners, key, "left_semi"), day_key, replacing=days)
-    if days or not unseen.isEmpty():
+    with materialized(history.withColumn("last_good", last_good).where("is_new")) as unseen:
+        if unseen.isEmpty():
+            return
+        extend_time_dimension(warehouse, deliveries.join(unseen.where("NOT refused"), key, "left_semi"))
+        winners, day_key = unseen.where("delivered_at = last_good"), load_key("day", "service_date")
+        if days := sorted(day for (day,) in winners.select(day_key).collect()):
+            log.info("Replacing the rides of %s", ", ".join(days))
+            store_rides(warehouse, deliveries.join(winners, key, "left_semi"), day_key, days)
         delivery_log.append(unseen)
 
 
@@ -72,45 +89,6 @@ def start_time_dimension(warehouse: Warehouse, trips: DataFrame, observations: D
 
 
 def extend_time_dimension(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Append the delivered instants that the time dimension lacks, noting in ``added_at`` when each came.
-
-    They are compared only with the stored months that they fall in, and no stored file is rewritten.
-    """
+    """Append the delivered instants that the time dimension lacks, noting in ``added_at`` when each came."""
     instants = trip_instants(deliveries, "delivered_at")
     append_unseen_instants(warehouse, instants.groupBy("time_column").agg(F.min("delivered_at").alias("added_at")))
-
-
-def append_weather_days(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Let the last usable response for each requested day replace the city's weather facts of that local day.
-
-    A day with an implausible temperature is refused whole, and one without a complete record of that
-    day changes nothing. The days are merged into their months' partitions, so it doesn't matter whether
-    a monthly load brought them before. The time dimension is extended first, so no fact is ever an orphan.
-    """
-    answers = last_usable_records(responses, ["request_date"])
-    records = materialize(at_city_station(flatten_records(answers, F.col("records"), ["request_date"])))
-    refused_days = records.where(has_implausible_temperature()).select("request_date")
-    accepted = weather_of(records.join(refused_days, "request_date", "left_anti"), "station_code", "request_date")
-    facts = materialize(
-        accepted.where(local_date("time_column") == F.col("request_date"))
-        .withColumn("local_time", to_wall_clock("time_column"))
-        .withColumn("load_key", load_key("month", month_of("request_date")))
-    )
-    append_unseen_instants(warehouse, facts.select("time_column").distinct())
-
-    def with_days_replaced(stored: DataFrame) -> DataFrame:
-        dated = stored.withColumn("request_date", F.to_date("local_time"))
-        kept = dated.join(facts, ["station_code", "request_date"], "left_anti")
-        return kept.unionByName(facts).hint("rebalance", "load_key")
-
-    weather = warehouse.table(WEATHER_FACTS)
-    weather.rewrite_partitions(weather.partitions_of(facts), with_days_replaced)
-    weather.measure_size()
-
-
-def append_unseen_instants(warehouse: Warehouse, instants: DataFrame) -> None:
-    """Append those of the distinct ``time_column`` values that the time dimension lacks."""
-    times = warehouse.table(TIME_TABLE)
-    arrived = materialize(with_calendar_fields(instants))
-    known = times.read_partitions(times.partitions_of(arrived)).select("time_column")
-    times.append(arrived.join(known, "time_column", "left_anti"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ridecast.functions.clock import date_key, month_label
 from ridecast.model.tables import LOCATION_COLUMNS
 from ridecast.schemas import TRIP_COLUMNS, WEATHER_COLUMNS, ZONE_COLUMNS
-from ridecast.session import run_together
+from ridecast.session import materialized, run_together
 from ridecast.sources.csv_files import read_csv, write_csv, write_csv_slices
 from ridecast.sources.files import Folder, escape_glob
-from ridecast.sources.responses import flatten_records, last_usable_records, unusable_responses
+from ridecast.sources.responses import flatten_records, last_records, record_texts
 
 
 class WeatherDays:
@@ -22,29 +22,33 @@ class WeatherDays:
         self.unusable = folder / "unusable_responses"
         self._by = by
 
-    def land(self, responses: DataFrame, start: date = date.min, end: date = date.max) -> None:
+    def land(self, responses: DataFrame, start: date = date.min, end: date = date.max) -> list[str]:
         """Land the last usable response for each station and day from ``start`` to ``end``, inclusive.
 
         A day with a usable response replaces that day and no other, so ranges may overlap. Unusable
-        responses are set aside and never replace anything.
+        responses are set aside under their day and never replace records. Returns the days landed.
         """
-        requested = responses.where(_requested_between(start, end))
-        keys = [*self._by, "request_date"]
-        answers = last_usable_records(requested, keys)
-        records = flatten_records(answers.hint("rebalance", "request_date"), F.col("records"), keys).drop("record_no")
-        set_aside = unusable_responses(requested).write.mode("overwrite")
-        run_together(
-            responses.sparkSession,
-            lambda: write_csv_slices(records, self.days, "request_date", answers.where("records IS NOT NULL")),
-            lambda: set_aside.parquet((self.unusable / f"requested={start}_{end}").path),
-        )
+        keys, is_usable = [*self._by, "request_date"], F.isnotnull("records")
+        requested = responses.where(_requested_between(start, end)).withColumn("records", record_texts())
+        with materialized(requested.withColumn("payload", F.when(~is_usable, F.col("payload")))) as parsed:
+            days = [day for (day,) in parsed.where(is_usable).selectExpr("string(request_date)").distinct().collect()]
+            answers = last_records(parsed, keys).hint("rebalance", "request_date")
+            records = flatten_records(answers, F.col("records"), keys).drop("record_no")
+            unusable = parsed.where(~is_usable).drop("records").hint("rebalance", "request_date")
+            set_aside = unusable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            run_together(
+                responses.sparkSession,
+                lambda: write_csv_slices(records, self.days, "request_date", days),
+                lambda: set_aside.partitionBy("request_date").parquet(self.unusable.path),
+            )
+        return days
 
     def read(self) -> DataFrame:
         columns = {**dict.fromkeys(self._by, "string"), **WEATHER_COLUMNS, "request_date": "date"}
         return read_csv(self.days, columns).fillna("", list(self._by))
 
     def read_unusable(self) -> DataFrame:
-        """The responses that were set aside, with the range for which each was ``requested``."""
+        """The responses that were set aside."""
         return self.unusable.spark.read.parquet(escape_glob(self.unusable.path))
 
     def read_numbered(self, start: date, end: date) -> DataFrame:
@@ -61,15 +65,16 @@ class TripMonths:
     def __init__(self, folder: Folder):
         self.months = folder
 
-    def land(self, trips: DataFrame) -> None:
-        """Land each trip under the month of its file, whatever its pickup date, replacing those months."""
+    def land(self, trips: DataFrame) -> list[str]:
+        """Land each trip under the month of its file, whatever its pickup date. Returns the months replaced."""
         labelled = trips.select(*TRIP_COLUMNS, month_label("file_month").alias("month_label"))
         write_csv_slices(labelled, self.months, "month_label")
+        months = trips.select("file_month").distinct().select(month_label("file_month"))
+        return sorted({label for (label,) in months.collect()})
 
     def land_month(self, trips: DataFrame, year: int, month: int) -> None:
         """Land only this month's file."""
-        first_day = F.lit(date(year, month, 1))
-        self.land(trips.where(F.col("file_month").between(first_day, F.last_day(first_day))))
+        self.land(trips.where(is_filed_in(year, month)))
 
     def read(self) -> DataFrame:
         return read_csv(self.months, {**TRIP_COLUMNS, "month_label": "string"}).select("month_label", *TRIP_COLUMNS)
@@ -99,5 +104,10 @@ class LandingArea:
         self.zones = ZoneFile(folder / "zones")
 
 
+def is_filed_in(year: int, month: int) -> Column:
+    first_day = F.lit(date(year, month, 1))
+    return F.col("file_month").between(first_day, F.last_day(first_day))
+
+
 def _requested_between(start: date, end: date) -> Column:
     return F.expr(f"request_date BETWEEN DATE '{start.isoformat()}' AND DATE '{end.isoformat()}'")

@@ -1,4 +1,4 @@
-"""The monthly load: gate one month's file and weather, append them to the facts, record the outcome.
+"""The monthly load: gate one month's file and weather, append them to the model, record the outcome.
 
 The month's filter reaches the Parquet scan, so a run reads the rows of its own file and no other's.
 """
@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.functions.clock import start_of_day
-from ridecast.loads.star_schema import store_rides, store_weather
-from ridecast.model.tables import MONTHLY_RUNS, TAXI_FACTS, WEATHER_FACTS
-from ridecast.model.weather import at_city_station
+from ridecast.loads.ownership import claim_months
+from ridecast.loads.star_schema import append_unseen_instants, replace_weather_days, store_rides
+from ridecast.model.dimensions import staged_instants
+from ridecast.model.matching import create_trip_weather_view
+from ridecast.model.tables import MONTHLY_RUNS, TAXI_FACTS
+from ridecast.model.trips import rides_of
+from ridecast.model.weather import at_city_station, weather_of
 from ridecast.operators.frames import row_counts
 from ridecast.quality.gate import QualityGateError, enforce, gate_report
 from ridecast.session import run_together
@@ -49,22 +53,24 @@ def load_month(
     if earlier_run and earlier_run.failed_check == failed_check:
         return
 
-    rides_key, weather_key = f"month-{file_month}", f"month-{first_day}"
     if failed_check is None:
+        claim_months(warehouse, [file_month], by="month")
+        key = f"month-{file_month}"
+        append_unseen_instants(warehouse, staged_instants(staged_trips, staged_weather).distinct())
         run_together(
             warehouse.spark,
-            lambda: store_rides(warehouse, staged_trips, F.lit(rides_key), replacing=[rides_key]),
-            lambda: store_weather(warehouse, at_city_station(staged_weather), replacing=[weather_key]),
+            lambda: store_rides(warehouse, staged_trips, F.lit(key), [key]),
+            lambda: replace_weather_days(warehouse, at_city_station(staged_weather)),
         )
+        create_trip_weather_view(warehouse)
 
-    rides, weather = warehouse.table(TAXI_FACTS).read(), warehouse.table(WEATHER_FACTS).read()
     passed = F.lit(failed_check is None)
     record = row_counts(
         staged_trips=staged_trips,
         staged_observations=staged_weather,
-        rides_added=rides.where(passed & (F.col("load_key") == rides_key)),
-        observations_added=weather.where(passed & (F.col("load_key") == weather_key)),
-        rides_stored=rides,
+        rides_added=rides_of(staged_trips).where(passed),
+        observations_added=weather_of(staged_weather).where(passed),
+        rides_stored=warehouse.table(TAXI_FACTS).read(),
     )
     runs.replace_partitions(record.withColumns({"file_month": F.lit(file_month), "failed_check": F.lit(failed_check)}))
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.model.tables import QUARANTINED_OBSERVATIONS
+from ridecast.functions.clock import local_date, month_of
+from ridecast.model.tables import QUARANTINED_OBSERVATIONS, load_key
 from ridecast.model.weather import report_week
 from ridecast.operators.frames import nans_as_nulls
 from ridecast.schemas import WEATHER_COLUMNS
@@ -24,7 +25,7 @@ CURRENT_OBSERVATIONS = TableSpec(
 )
 
 
-def upsert_observations(warehouse: Warehouse, fetched: DataFrame, batch_name: str) -> None:
+def upsert_observations(warehouse: Warehouse, fetched: DataFrame) -> None:
     """Merge a batch of fetched rows into the weeks that it touches; rows without a time are quarantined.
 
     The latest fetch of a key wins whole, and then the smallest row, nulls last. That rule depends on
@@ -32,12 +33,12 @@ def upsert_observations(warehouse: Warehouse, fetched: DataFrame, batch_name: st
     """
     timed = nans_as_nulls(fetched.where("valid_time_gmt IS NOT NULL"))
     changes = timed.withColumns({"first_fetched_at": F.col("fetched_at"), "week": report_week()})
-    key = f"fetch-{batch_name}"
-    untimed = fetched.where("valid_time_gmt IS NULL").withColumns({"reason": F.lit("no_time"), "load_key": F.lit(key)})
+    filing = {"reason": F.lit("no_time"), "load_key": load_key("fetches", month_of(local_date("fetched_at")))}
+    untimed = fetched.where("valid_time_gmt IS NULL").withColumns(filing)
     run_together(
         warehouse.spark,
         lambda: warehouse.table(CURRENT_OBSERVATIONS).merge(changes, _latest_fetch),
-        lambda: warehouse.table(QUARANTINED_OBSERVATIONS).replace_partitions(untimed, even_if_empty=[(key,)]),
+        lambda: warehouse.table(QUARANTINED_OBSERVATIONS).append_missing(untimed),
     )
 
 

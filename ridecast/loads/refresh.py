@@ -1,21 +1,41 @@
 """The full refresh: from the raw feeds to a checked star schema, in one call."""
 
 import logging
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.loads.landing import LandingArea
-from ridecast.loads.star_schema import forget_loads, populate_if_clean
+from ridecast.functions.clock import is_among
+from ridecast.loads.landing import LandingArea, is_filed_in
+from ridecast.loads.star_schema import forget_rides, populate_if_clean
 from ridecast.model.matching import VIEW_NAME, create_trip_weather_view, read_trip_weather_view
-from ridecast.model.tables import MODEL_TABLES, STAGING_TABLES, STAGING_TAXI, STAGING_WEATHER, TAXI_LOCATIONS
+from ridecast.model.tables import (
+    MODEL_TABLES,
+    STAGING_TABLES,
+    STAGING_TAXI,
+    STAGING_WEATHER,
+    TAXI_FACTS,
+    TAXI_LOCATIONS,
+)
 from ridecast.operators.frames import row_counts
 from ridecast.quality.gate import HOURS_IN_A_MONTH
 from ridecast.session import run_together
-from ridecast.sources.warehouse import Warehouse
+from ridecast.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
+PERIOD_RUNS = TableSpec(
+    "period_runs",
+    {
+        "period": "string",
+        **dict.fromkeys(("staged_trips", "staged_observations"), "bigint"),
+        "failed_check": "int",
+        **dict.fromkeys(("rides", "observations", "matched_rides", "instants"), "bigint"),
+    },
+)
+
 
 def refresh(
     warehouse: Warehouse,
@@ -24,17 +44,20 @@ def refresh(
     trips: DataFrame,
     zones: DataFrame,
     min_observations: int = HOURS_IN_A_MONTH,
+    start: date = date.min,
+    end: date = date.max,
 ) -> None:
-    """Land the feeds, recreate the tables, load what is landed, check it, and populate the model.
+    """Land the feeds, recreate the tables, load what this run landed, check it, and populate the model.
 
+    Weather is taken from ``start`` to ``end``. What earlier runs landed stays in the landing area, unread.
     Every step replaces its output, so running again, also after a stop, gives the same contents. If a
     check fails, ``QualityGateError`` is raised and the facts stay empty, with the staged rows there
     to inspect. To keep the old facts in that case, call ``populate_if_clean`` on staged rows instead.
     """
     log.info("Landing the weather, the trips and the zones")
-    run_together(
+    days, months, _ = run_together(
         warehouse.spark,
-        lambda: landing.city_weather.land(responses),
+        lambda: landing.city_weather.land(responses, start, end),
         lambda: landing.trips.land(trips),
         lambda: landing.zones.land(zones),
     )
@@ -42,10 +65,11 @@ def refresh(
     log.info("Recreating the tables of %s and staging what has landed", warehouse.database)
     reset(warehouse)
     staged_trips, staged_weather = warehouse.table(STAGING_TAXI), warehouse.table(STAGING_WEATHER)
+    landed_trips = landing.trips.read().where(F.col("month_label").isin(months))
     run_together(
         warehouse.spark,
-        lambda: staged_weather.overwrite(landing.city_weather.read()),
-        lambda: staged_trips.overwrite(landing.trips.read().withColumn("file_month", F.to_date("month_label"))),
+        lambda: staged_weather.overwrite(landing.city_weather.read().where(is_among("request_date", days))),
+        lambda: staged_trips.overwrite(landed_trips.withColumn("file_month", F.to_date("month_label"))),
         lambda: load_zones(warehouse, landing),
     )
 
@@ -53,12 +77,27 @@ def refresh(
     populate_if_clean(warehouse, staged_trips.read(), staged_weather.read(), min_observations)
 
 
+def refresh_month(
+    warehouse: Warehouse,
+    landing: LandingArea,
+    responses: DataFrame,
+    trips: DataFrame,
+    zones: DataFrame,
+    start: date,
+    end: date,
+    year: int,
+    month: int,
+) -> None:
+    """``refresh`` from one month's trip file and the weather of ``start`` to ``end``, 24 reports for each day."""
+    hours = 24 * ((end - start).days + 1)
+    refresh(warehouse, landing, responses, trips.where(is_filed_in(year, month)), zones, hours, start, end)
+
+
 def reset(warehouse: Warehouse) -> None:
     """Drop the view and the six tables if they are present, and create them empty."""
-    forget_loads(warehouse)
     warehouse.drop_view(VIEW_NAME)
-    for spec in (*STAGING_TABLES, *MODEL_TABLES):
-        warehouse.recreate(spec)
+    others = [partial(warehouse.recreate, spec) for spec in (*STAGING_TABLES, *MODEL_TABLES) if spec != TAXI_FACTS]
+    run_together(warehouse.spark, partial(forget_rides, warehouse), *others)
     create_trip_weather_view(warehouse)
 
 
@@ -69,6 +108,21 @@ def load_zones(warehouse: Warehouse, landing: LandingArea) -> None:
 
 def object_counts(warehouse: Warehouse) -> DataFrame:
     """``object_name`` and ``row_count`` of the six tables and the view."""
-    objects = {spec.name: warehouse.table(spec).read() for spec in (*STAGING_TABLES, *MODEL_TABLES)}
-    objects[VIEW_NAME] = read_trip_weather_view(warehouse)
-    return row_counts(**objects).unpivot([], None, "object_name", "row_count")
+    return _counts(warehouse).unpivot([], None, "object_name", "row_count")
+
+
+def period_figures(warehouse: Warehouse) -> DataFrame:
+    """One row with the counts that ``PERIOD_RUNS`` records, from the stored objects."""
+    return _counts(warehouse).selectExpr(
+        "staging_taxi AS staged_trips",
+        "staging_weather AS staged_observations",
+        "taxi_facts AS rides",
+        "weather_facts AS observations",
+        f"{VIEW_NAME} AS matched_rides",
+        "time_table AS instants",
+    )
+
+
+def _counts(warehouse: Warehouse) -> DataFrame:
+    tables = {spec.name: warehouse.table(spec).read() for spec in (*STAGING_TABLES, *MODEL_TABLES)}
+    return row_counts(**tables, **{VIEW_NAME: read_trip_weather_view(warehouse)})

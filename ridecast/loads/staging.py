@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridecast.functions.csv_fields import split_record, typed_value_sql
 from ridecast.model.tables import LOCATION_COLUMNS, STAGING_TAXI, STAGING_WEATHER, TAXI_LOCATIONS
 from ridecast.schemas import MAX_FLAG_LENGTH, MAX_TEXT_LENGTH, TRIP_COLUMNS, WEATHER_COLUMNS, Columns
-from ridecast.session import materialize, run_together
+from ridecast.session import materialized, run_together
 from ridecast.sources.files import Folder
 from ridecast.sources.objects import read_lines, without_headers
 from ridecast.sources.warehouse import TableSpec, Warehouse
@@ -72,14 +72,14 @@ def parse_lines(lines: DataFrame, target: LoadTarget) -> DataFrame:
 
 def bulk_load(warehouse: Warehouse, area: Folder, target: LoadTarget) -> None:
     """Replace the target's table with the well-formed lines of its objects, and quarantine the rest."""
-    parsed = parse_lines(read_lines(area, target.prefix), target)
-    text_if_bad = F.when(F.isnotnull("problem"), F.col("line_text"))
-    lines = without_headers(materialize(parsed.withColumn("line_text", text_if_bad)))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(target.table).overwrite(lines.where("problem IS NULL")),
-        lambda: warehouse.table(target.quarantine).overwrite(lines.where("problem IS NOT NULL")),
-    )
+    parsed = parse_lines(without_headers(read_lines(area, target.prefix)), target)
+    # Parsing costs far more than storing its result, so both tables are written from one parse.
+    with materialized(parsed.withColumn("line_text", F.when(F.isnotnull("problem"), F.col("line_text")))) as lines:
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table(target.table).overwrite(lines.where("problem IS NULL")),
+            lambda: warehouse.table(target.quarantine).overwrite(lines.where("problem IS NOT NULL")),
+        )
 
 
 def read_staged(warehouse: Warehouse, target: LoadTarget) -> DataFrame:

@@ -1,19 +1,20 @@
 """Storing facts and dimensions, and building the whole star schema from staged rows."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import from_epoch_seconds, local_date, month_of, to_wall_clock
+from ridecast.functions.clock import from_epoch_seconds, local_date, month_label, month_of, to_wall_clock
 from ridecast.functions.numbers import money_total
-from ridecast.model.dimensions import time_dimension
+from ridecast.model.dimensions import time_dimension, with_calendar_fields
 from ridecast.model.matching import create_trip_weather_view, read_trip_weather_view
 from ridecast.model.tables import (
     LOAD_LOGS,
     QUARANTINED_OBSERVATIONS,
     QUARANTINED_TRIPS,
+    RESPONSE_LOG,
+    TABLES_BY_TIME,
     TAXI_FACTS,
     TAXI_LOCATIONS,
     TIME_TABLE,
@@ -24,40 +25,61 @@ from ridecast.model.trips import rejected_trips, rides_of
 from ridecast.model.weather import CITY_STATION, at_city_station, rejection_reason, weather_of
 from ridecast.operators.frames import union_all
 from ridecast.operators.keys import MAX_TASKS, with_ranged_ids
+from ridecast.operators.layout import spread_by_date
 from ridecast.quality.gate import HOURS_IN_A_MONTH, enforce, gate_report
-from ridecast.session import run_together
+from ridecast.session import materialized, run_together
+from ridecast.sources.ledger import LoadLedger
 from ridecast.sources.warehouse import TableSpec, Warehouse
 
+_STARTING_RIDES = "all-months"
+
+
+def ride_ledger(warehouse: Warehouse) -> LoadLedger:
+    return LoadLedger(warehouse, TAXI_FACTS, QUARANTINED_TRIPS)
+
 
 def store_rides(
-    warehouse: Warehouse,
-    trips: DataFrame,
-    key: Column,
-    replacing: Collection[str] | None = None,
-    max_tasks: int = MAX_TASKS,
+    warehouse: Warehouse, trips: DataFrame, key: Column, loads: Collection[str], max_tasks: int = MAX_TASKS
 ) -> None:
-    """Store the rides among ``trips`` under their load ``key`` with new ids, and quarantine the other trips.
+    """Add the rides among ``trips`` under their load ``key`` with new ids, and quarantine the other trips.
 
-    ``replacing`` lists the load keys whose stored rides give way. By default the facts start over.
+    ``loads`` lists the keys; what is stored under them gives way. A new load leaves all stored files alone.
     The ids are reserved before the write, so even those of a write that stops are never used again.
     """
-    if replacing is None:
-        forget_loads(warehouse)
+    ride_ledger(warehouse).begin(loads)
+    reported = [name for name in TAXI_FACTS.optional if name in trips.columns]
     keyed = trips.withColumn("load_key", key)
-    rides = rides_of(keyed, "load_key", *(name for name in TAXI_FACTS.optional if name in trips.columns))
-    facts = with_ranged_ids(rides, "ride_id", warehouse.reserve_numbers("ride_id_ranges", max_tasks), max_tasks)
-    _store(warehouse, [(TAXI_FACTS, facts), (QUARANTINED_TRIPS, _gathered(rejected_trips(keyed)))], replacing)
+    facts, quarantine = warehouse.table(TAXI_FACTS), warehouse.table(QUARANTINED_TRIPS)
+
+    def append_rides() -> None:
+        rides = rides_of(keyed, "load_key", *reported).drop("pickup_time")
+        spread = spread_by_date(rides.withColumn("pickup_date", local_date("pickup_timestamp")), "pickup_date")
+        first_range = warehouse.reserve_numbers("ride_id_ranges", max_tasks)
+        facts.append(with_ranged_ids(spread, "ride_id", first_range, max_tasks))
+
+    reported_month = F.coalesce(*map(month_label, reported), F.lit("unknown"))
+    rejected = rejected_trips(keyed).withColumn("reported_month", reported_month)
+    run_together(warehouse.spark, append_rides, lambda: quarantine.append(quarantine.gathered(rejected)))
 
 
 def store_monthly_rides(warehouse: Warehouse, trips: DataFrame) -> None:
     """Start the trip facts over from the monthly files."""
-    store_rides(warehouse, trips, load_key("month", "file_month"))
+    forget_rides(warehouse)
+    key = load_key("month", "file_month")
+    store_rides(warehouse, trips, key, [month for (month,) in trips.select(key).distinct().collect()])
+    ride_ledger(warehouse).note([_STARTING_RIDES])
+
+
+def has_rides(warehouse: Warehouse) -> bool:
+    """Whether the trip facts were started in full, or an incremental load has built on them since."""
+    return ride_ledger(warehouse).has_begun(_STARTING_RIDES) or bool(used_load_logs(warehouse))
 
 
-def forget_loads(warehouse: Warehouse) -> None:
-    """Empty the logs of the incremental loads, so that they run again once their rides are gone."""
-    for spec in used_load_logs(warehouse):
+def forget_rides(warehouse: Warehouse) -> None:
+    """Empty the trip facts, and before that the logs of the incremental loads, so that those run again."""
+    for spec in (*used_load_logs(warehouse), TAXI_FACTS, QUARANTINED_TRIPS):
         warehouse.recreate(spec)
+    ride_ledger(warehouse).start_over()
 
 
 def used_load_logs(warehouse: Warehouse) -> list[TableSpec]:
@@ -65,57 +87,93 @@ def used_load_logs(warehouse: Warehouse) -> list[TableSpec]:
     return [spec for spec in LOAD_LOGS if warehouse.holds(spec) and not warehouse.table(spec).read().isEmpty()]
 
 
-def store_weather(
-    warehouse: Warehouse,
-    observations: DataFrame,
-    replacing: Collection[str] | None = None,
-    max_phrase_length: int | None = None,
-) -> None:
-    """Store the complete observations of any stations by local month, and quarantine the others.
-
-    ``replacing`` lists the load keys whose stored rows give way; by default the whole table does.
-    """
-    month = month_of(local_date(from_epoch_seconds("valid_time_gmt")))
-    keyed = observations.withColumns(
-        {"reason": rejection_reason(observations, max_phrase_length), "load_key": load_key("month", month)}
+def store_weather(warehouse: Warehouse, observations: DataFrame, max_phrase_length: int | None = None) -> None:
+    """Replace the weather facts with the complete observations of any stations, and quarantine the others."""
+    if warehouse.holds(RESPONSE_LOG):
+        warehouse.recreate(RESPONSE_LOG)
+    weather, quarantine = warehouse.table(WEATHER_FACTS), warehouse.table(QUARANTINED_OBSERVATIONS)
+    facts, rejected = split_observations(observations, max_phrase_length)
+    run_together(
+        warehouse.spark,
+        lambda: weather.overwrite(weather.gathered(facts)),
+        lambda: quarantine.overwrite(quarantine.gathered(rejected)),
     )
-    facts = weather_of(keyed.where("reason IS NULL"), "station_code", "load_key")
-    writes = [
-        (WEATHER_FACTS, facts.withColumn("local_time", to_wall_clock("time_column"))),
-        (QUARANTINED_OBSERVATIONS, _gathered(keyed.where("reason IS NOT NULL"))),
-    ]
-    _store(warehouse, writes, replacing)
-    warehouse.table(WEATHER_FACTS).measure_size()
 
 
-def _gathered(rejected: DataFrame) -> DataFrame:
-    """Rejected rows are few and scattered. Left where they are, they would make a tiny file per task."""
-    return rejected.hint("rebalance", "load_key")
+def replace_weather_days(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Let staged observations replace the weather facts of their own stations and local dates, and no others.
 
+    Incomplete ones are quarantined, and a day that has only those stays as it is.
+    """
+    weather, quarantine = warehouse.table(WEATHER_FACTS), warehouse.table(QUARANTINED_OBSERVATIONS)
+    facts, rejected = split_observations(observations)
+    day = F.to_date("local_time").alias("day")
+
+    def with_days_replaced(stored: DataFrame) -> DataFrame:
+        kept = stored.select("*", day).join(facts.select("station_code", day), ["station_code", "day"], "left_anti")
+        return kept.drop("day").unionByName(facts)
+
+    run_together(
+        warehouse.spark,
+        lambda: weather.rewrite_partitions(weather.partitions_of(facts), with_days_replaced),
+        lambda: quarantine.append_missing(rejected),
+    )
 
-def _store(warehouse: Warehouse, writes: list[tuple[TableSpec, DataFrame]], replacing: Collection[str] | None) -> None:
-    def write(spec: TableSpec, rows: DataFrame) -> None:
-        if replacing is None:
-            warehouse.table(spec).overwrite(rows)
-        else:
-            warehouse.table(spec).replace_partitions(rows, even_if_empty=[(key,) for key in replacing])
 
-    run_together(warehouse.spark, *(partial(write, *each) for each in writes))
+def split_observations(observations: DataFrame, max_phrase_length: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Staged observations as rows of the weather facts, and as rows of their quarantine."""
+    judged = observations.withColumns(
+        {
+            "reason": rejection_reason(observations, max_phrase_length),
+            "is_city": F.col("station_code").eqNullSafe(CITY_STATION),
+            "local_month": month_of(local_date(from_epoch_seconds("valid_time_gmt"))),
+        }
+    )
+    facts = weather_of(judged.where("reason IS NULL"), "station_code", *WEATHER_FACTS.partition_by)
+    rejected = judged.where("reason IS NOT NULL").withColumn("load_key", load_key("month", "local_month"))
+    return facts.withColumn("local_time", to_wall_clock("time_column")), rejected
 
 
 def store_time_dimension(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:
     """Replace the time dimension with the instants of these staged rows."""
-    warehouse.table(TIME_TABLE).overwrite(time_dimension(trips, observations))
+    times = warehouse.table(TIME_TABLE)
+    times.overwrite(times.gathered(time_dimension(trips, observations)))
+
+
+def append_unseen_instants(warehouse: Warehouse, instants: DataFrame) -> None:
+    """Append those of the distinct ``time_column`` values that the time dimension lacks.
+
+    They are compared only with the stored months that they fall in, and no stored file is rewritten.
+    Loads call this before they store their facts, so that no fact is ever an orphan.
+    """
+    times = warehouse.table(TIME_TABLE)
+    with materialized(with_calendar_fields(instants)) as arrived:
+        if months := times.partitions_of(arrived):
+            known = times.read_partitions(months).select("time_column")
+            times.append(times.gathered(arrived.join(known, "time_column", "left_anti")))
 
 
 def populate(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:
-    """Replace the time dimension, then the trip facts, then the weather facts, and create the view."""
+    """Replace the time dimension, then both facts, and create the view."""
     store_time_dimension(warehouse, trips, observations)
-    store_monthly_rides(warehouse, trips)
-    store_weather(warehouse, at_city_station(observations))
+    store_facts(warehouse, trips, observations)
+
+
+def store_facts(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:
+    """Replace the trip facts and the weather facts side by side, and create the view over them."""
+    run_together(
+        warehouse.spark,
+        lambda: store_monthly_rides(warehouse, trips),
+        lambda: store_weather(warehouse, at_city_station(observations)),
+    )
     create_trip_weather_view(warehouse)
 
 
+def compact_model(warehouse: Warehouse) -> None:
+    """Merge the small files that appends have left in the facts and the time dimension. No row changes."""
+    run_together(warehouse.spark, *(warehouse.table(spec).compact for spec in (*TABLES_BY_TIME, QUARANTINED_TRIPS)))
+
+
 def populate_if_clean(
     warehouse: Warehouse, trips: DataFrame, observations: DataFrame, min_observations: int = HOURS_IN_A_MONTH
 ) -> None:
@@ -127,7 +185,7 @@ def populate_if_clean(
 def stored_facts(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The stored rides and the city's stored weather, in the form that the analyses take."""
     rides = warehouse.table(TAXI_FACTS).read().withColumn("pickup_time", to_wall_clock("pickup_timestamp"))
-    return rides, warehouse.table(WEATHER_FACTS).read().where(F.col("station_code") == CITY_STATION)
+    return rides, warehouse.table(WEATHER_FACTS).read().where("is_city")
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -144,11 +202,14 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
+    times = warehouse.table(TIME_TABLE).read()
+    matched = read_trip_weather_view(warehouse).groupBy(F.col("pickup_timestamp").alias("time_column")).count()
+    matched_by_date = matched.join(times, "time_column").groupBy(F.expr("make_date(year, month, day) AS local_date"))
     zoned_rides = F.expr("count_if(pickup_known AND drop_off_known) AS zoned_rides")
     parts = [
-        daily(warehouse.table(TIME_TABLE).read(), "time_column", "instants"),
+        daily(times, "time_column", "instants"),
         daily(rides, "pickup_timestamp", "rides", F.sum("paid_amount").alias("paid"), zoned_rides),
-        daily(read_trip_weather_view(warehouse), "pickup_timestamp", "matched_rides"),
+        matched_by_date.agg(F.sum("count").alias("matched_rides")),
         daily(warehouse.table(WEATHER_FACTS).read(), "time_column", "observations"),
     ]
     return (
@@ -160,3 +221,17 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             *map(total, ("zoned_rides", "matched_rides", "observations")),
         )
     )
+
+
+def pickup_date_report(warehouse: Warehouse) -> DataFrame:
+    """For each stored pickup date: how many loads brought it rides, their totals and times, and how many match."""
+    stored = warehouse.table(TAXI_FACTS).read().groupBy("pickup_date")
+    totals = stored.agg(
+        F.count_distinct("load_key").alias("loads"),
+        F.count("*").alias("rides"),
+        money_total("paid_amount").alias("paid_total"),
+        F.min("pickup_timestamp").alias("first_pickup"),
+        F.max("pickup_timestamp").alias("last_pickup"),
+    )
+    matched = read_trip_weather_view(warehouse).groupBy("pickup_date").agg(F.count("*").alias("matched_rides"))
+    return totals.join(matched, "pickup_date", "left").fillna({"matched_rides": 0})

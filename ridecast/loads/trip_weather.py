@@ -1,57 +1,52 @@
 """The trip and weather join as a stored table, kept equal to a join made in one go.
 
 A ride's nearest observation may be loaded after the ride. Rides are therefore stored whether or not
-they have a match, and are matched again when an observation arrives within reach of their date.
+they have a match, and are matched again when an observation arrives that is nearer than their match.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import is_among, local_date, micros, month_of
+from ridecast.functions.clock import local_date, micros, month_of
 from ridecast.model.matching import MATCH_TOLERANCE, with_nearest_weather
 from ridecast.model.tables import OBSERVATION_COLUMNS, RIDE_COLUMNS
-from ridecast.sources.warehouse import TableSpec, Warehouse
+from ridecast.operators.layout import spread_by_date
+from ridecast.sources.ledger import LoadLedger
+from ridecast.sources.warehouse import Table, TableSpec, Warehouse
 
-# Each load has folders of its own, so its late rides never cause another load's files to be rewritten.
 TRIP_WEATHER = TableSpec(
     "trip_weather",
-    {
-        "service_date": "date",
-        **RIDE_COLUMNS,
-        **OBSERVATION_COLUMNS,
-        "pickup_date": "date",
-        "pickup_month": "date",
-        "load_key": "string",
-    },
-    partition_by=("pickup_month", "load_key"),
+    {"service_date": "date", **RIDE_COLUMNS, **OBSERVATION_COLUMNS, "load_key": "string", "pickup_date": "date"},
+    partition_by=("pickup_date",),
+    sort_by=("pickup_timestamp",),
     optional=("service_date",),
 )
-KNOWN_WEATHER = TableSpec("trip_weather_observations", OBSERVATION_COLUMNS)
+KNOWN_WEATHER = TableSpec(
+    "trip_weather_observations", {**OBSERVATION_COLUMNS, "local_month": "date"}, partition_by=("local_month",)
+)
 
 
 def update_trip_weather(warehouse: Warehouse, rides: DataFrame, weather: DataFrame, replacing: Collection[str]) -> None:
     """Take in a batch of weather facts, and of rides that carry a ``load_key``.
 
-    The rides take the place of those stored under the load keys in ``replacing``. Of the other loads,
-    only those with a ride on a date that the new weather reaches are rewritten. Applying a batch
+    The rides take the place of those stored under the load keys in ``replacing``. A stored date is read
+    only if the new weather reaches it, and rewritten only if one of its matches changes. Applying a batch
     again, also after a stop, changes nothing.
     """
     joined, known = warehouse.table(TRIP_WEATHER), warehouse.table(KNOWN_WEATHER)
-    joined.finish_interrupted()
-    known.append(weather.select(*OBSERVATION_COLUMNS).subtract(known.read()))
-
-    def matched(rows: DataFrame) -> DataFrame:
-        return with_nearest_weather(rows.drop(*OBSERVATION_COLUMNS), known.read(), how="left")
+    LoadLedger(warehouse, TRIP_WEATHER).begin(replacing)
+    known.append_missing(weather.withColumn("local_month", month_of(local_date("time_column"))))
 
-    stored = joined.partitions()
-    replaced = {(month, key) for month, key in stored if key in replacing}
-    if stored - replaced and (outdated := joined.partitions_of(joined.read().where(_in_reach_of(weather))) - replaced):
-        joined.rewrite_partitions(outdated, matched)
+    in_reach = joined.read_partitions(joined.partitions_of(_dates_in_reach(weather, "time_column")))
+    if not in_reach.isEmpty():
+        nearby, match = _known_near(known, weather, "time_column", days=2), F.struct(*OBSERVATION_COLUMNS)
+        changed = _matched(in_reach.withColumn("before", match), nearby).where(~match.eqNullSafe(F.col("before")))
+        joined.rewrite_partitions(joined.partitions_of(changed), lambda stored: _matched(stored, nearby))
 
-    dated = matched(rides).withColumn("pickup_date", local_date("pickup_timestamp"))
-    joined.replace_partitions(dated.withColumn("pickup_month", month_of("pickup_date")), even_if_empty=replaced)
+    dated = rides.withColumn("pickup_date", local_date("pickup_timestamp"))
+    joined.append(spread_by_date(_matched(dated, _known_near(known, rides, "pickup_timestamp", days=1)), "pickup_date"))
 
 
 def read_trip_weather(warehouse: Warehouse) -> DataFrame:
@@ -60,10 +55,19 @@ def read_trip_weather(warehouse: Warehouse) -> DataFrame:
     return matched.withColumn("late_weather", local_date("time_column") > F.col("service_date"))
 
 
-def _in_reach_of(weather: DataFrame) -> Column:
-    """A filter on literal dates, which lets the scan skip other months' folders and other dates' row groups."""
-    at, reach = F.unix_micros("time_column"), micros(MATCH_TOLERANCE)
+def _matched(rides: DataFrame, weather: DataFrame) -> DataFrame:
+    return with_nearest_weather(rides.drop(*OBSERVATION_COLUMNS), weather, how="left")
+
+
+def _dates_in_reach(rows: DataFrame, time: str) -> DataFrame:
+    """Each ``pickup_date`` on which a ride could be matched with one of these times."""
+    at, reach = F.unix_micros(time), micros(MATCH_TOLERANCE)
     reached = F.sequence(local_date(F.timestamp_micros(at - reach)), local_date(F.timestamp_micros(at + reach)))
-    days = weather.select(F.explode(reached).alias("day")).distinct()
-    month_by_day = dict(days.select(F.col("day").cast("string"), month_of("day").cast("string")).collect())
-    return is_among("pickup_month", set(month_by_day.values())) & is_among("pickup_date", month_by_day)
+    return rows.select(F.explode(reached).alias("pickup_date"))
+
+
+def _known_near(known: Table, rows: DataFrame, time: str, days: int) -> DataFrame:
+    """The stored weather of just those months that come within ``days`` of these times."""
+    dates = rows.select(local_date(time).alias("day")).distinct()
+    months = F.array(*(month_of(F.date_add("day", step)) for step in (-days, days)))
+    return known.read_partitions(known.partitions_of(dates.select(F.explode(months).alias("local_month"))))

@@ -37,14 +37,18 @@ def start_zones(warehouse: Warehouse, zone_file: DataFrame) -> None:
     _publish_latest(warehouse)
 
 
+def take_releases(warehouse: Warehouse, releases: DataFrame) -> None:
+    """Archive any number of releases, and reload the dimension from the latest that the archive has."""
+    warehouse.table(ZONE_ARCHIVE).replace_partitions(zone_dimension(releases, "release_date"))
+    _publish_latest(warehouse)
+
+
 def reload_zones(warehouse: Warehouse, releases: DataFrame, trips: DataFrame) -> None:
     """Take in releases, log what each changed and how many ``trips`` that touches, and publish the latest."""
-    archive = warehouse.table(ZONE_ARCHIVE)
-    archive.replace_partitions(zone_dimension(releases, "release_date"))
-    changes = zone_changes(archive.read()).where(f"release_date > {_STARTING_RELEASE}")
+    take_releases(warehouse, releases)
+    changes = zone_changes(warehouse.table(ZONE_ARCHIVE).read()).where(f"release_date > {_STARTING_RELEASE}")
     log = changes.join(trips_per_zone(trips), "location_id", "left").fillna({"trips": 0})
     warehouse.table(ZONE_CHANGES).overwrite(log)
-    _publish_latest(warehouse)
 
 
 def zone_changes(archive: DataFrame) -> DataFrame:
@@ -71,4 +75,5 @@ def trips_per_zone(trips: DataFrame) -> DataFrame:
 
 def _publish_latest(warehouse: Warehouse) -> None:
     archive = warehouse.table(ZONE_ARCHIVE)
-    warehouse.table(TAXI_LOCATIONS).overwrite(archive.read_partitions(sorted(archive.partitions())[-1:]))
+    if releases := archive.partitions_of(archive.read()):
+        warehouse.table(TAXI_LOCATIONS).overwrite(archive.read_partitions([max(releases)]))

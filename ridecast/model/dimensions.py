@@ -14,10 +14,13 @@ def trip_instants(trips: DataFrame, *keep: str) -> DataFrame:
     return clocks.select(to_instant("clock").alias("time_column"), *keep)
 
 
+def observation_instants(observations: DataFrame) -> DataFrame:
+    return observations.select(from_epoch_seconds("valid_time_gmt").alias("time_column")).dropna()
+
+
 def staged_instants(trips: DataFrame, observations: DataFrame) -> DataFrame:
     """Every pickup, drop-off and observation instant, also of rows that the facts reject; repeats stay."""
-    observed = observations.select(from_epoch_seconds("valid_time_gmt").alias("time_column")).dropna()
-    return trip_instants(trips).unionByName(observed)
+    return trip_instants(trips).unionByName(observation_instants(observations))
 
 
 def with_calendar_fields(instants: DataFrame) -> DataFrame:

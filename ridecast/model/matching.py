@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from ridecast.functions.clock import micros
 from ridecast.model.tables import OBSERVATION_COLUMNS, RIDE_COLUMNS, TAXI_FACTS, WEATHER_FACTS
-from ridecast.model.weather import CITY_STATION, is_rain
+from ridecast.model.weather import is_rain
 from ridecast.operators.time_joins import in_range_sql, nearest_join, nearest_ranges_sql
 from ridecast.sources.warehouse import Warehouse
 
@@ -25,16 +25,18 @@ def with_nearest_weather(rides: DataFrame, weather: DataFrame, how: str = "inner
 
 
 def create_trip_weather_view(warehouse: Warehouse) -> None:
-    """Offer the stored rides with their nearest weather to SQL, as the view ``taxi_weather_facts``."""
+    """Offer the stored rides with their nearest weather to SQL, as the view ``taxi_weather_facts``.
+
+    A filter on its ``pickup_date`` opens the ride files of those dates only.
+    """
     rides, weather = warehouse.table(TAXI_FACTS), warehouse.table(WEATHER_FACTS)
     observation = ", ".join(OBSERVATION_COLUMNS)
-    city_weather = f"(SELECT {observation} FROM {weather.name} WHERE station_code = '{CITY_STATION}')"
+    city_weather = f"(SELECT {observation} FROM {weather.name} WHERE is_city)"
     query = f"""
-        SELECT ride_id, {", ".join(RIDE_COLUMNS)}, {observation}, 1 AS ranking
+        SELECT ride_id, {", ".join(RIDE_COLUMNS)}, {observation}, 1 AS ranking, pickup_date
         FROM {rides.name}
         JOIN ({nearest_ranges_sql(city_weather, "time_column", MATCH_TOLERANCE)})
         ON {in_range_sql("unix_micros(pickup_timestamp)", micros(MATCH_TOLERANCE))}"""
-    weather.measure_size()
     warehouse.create_view(VIEW_NAME, query)
 
 

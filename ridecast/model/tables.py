@@ -1,9 +1,8 @@
 """The tables of the star schema.
 
-Both fact tables are partitioned by ``load_key``, which names the monthly file, daily delivery or
-stream batch that brought a row. An incremental load replaces only its own partitions, so loads can
-be mixed and repeated on one warehouse, and none has to shuffle or sort the trips. For a layout by
-date and time, see ``ridecast.loads.clustered``.
+Rides are stored by local pickup date, and weather and instants by local month, each file in time order.
+A ride's ``load_key`` names the monthly file, daily delivery or stream batch that brought it, so that a
+load can be replaced wherever its rides lie.
 """
 
 from pyspark.sql import Column
@@ -52,30 +51,54 @@ STAGING_TAXI = TableSpec(
 STAGING_WEATHER = TableSpec("staging_weather", {**WEATHER_COLUMNS, "object_key": "string"}, optional=("object_key",))
 TAXI_LOCATIONS = TableSpec("taxi_locations", LOCATION_COLUMNS)
 TIME_TABLE = TableSpec(
-    "time_table", {**TIME_COLUMNS, "added_at": "timestamp"}, partition_by=("year", "month"), optional=("added_at",)
+    "time_table",
+    {**TIME_COLUMNS, "added_at": "timestamp"},
+    partition_by=("year", "month"),
+    sort_by=("time_column",),
+    optional=("added_at",),
 )
 TAXI_FACTS = TableSpec(
     "taxi_facts",
-    {"ride_id": "bigint", **RIDE_COLUMNS, "file_month": "date", "service_date": "date", "load_key": "string"},
-    partition_by=("load_key",),
+    {
+        "ride_id": "bigint",
+        **RIDE_COLUMNS,
+        "file_month": "date",
+        "service_date": "date",
+        "load_key": "string",
+        "pickup_date": "date",
+    },
+    partition_by=("pickup_date",),
+    sort_by=("pickup_timestamp",),
     optional=("file_month", "service_date"),
 )
+# The city has partitions of its own, which its loads replace and its view reads without touching other stations.
 WEATHER_FACTS = TableSpec(
     "weather_facts",
-    {"station_code": "string", **OBSERVATION_COLUMNS, "local_time": "timestamp_ntz", "load_key": "string"},
-    partition_by=("load_key",),
+    {
+        "station_code": "string",
+        **OBSERVATION_COLUMNS,
+        "local_time": "timestamp_ntz",
+        "is_city": "boolean",
+        "local_month": "date",
+    },
+    partition_by=("is_city", "local_month"),
+    sort_by=("time_column",),
 )
 
 STAGING_TABLES = (STAGING_WEATHER, STAGING_TAXI)
 MODEL_TABLES = (TAXI_LOCATIONS, TIME_TABLE, TAXI_FACTS, WEATHER_FACTS)
+TABLES_BY_TIME = (TIME_TABLE, TAXI_FACTS, WEATHER_FACTS)
 
 QUARANTINED_TRIPS = TableSpec(
-    "quarantined_trips", {**TRIP_COLUMNS, "reason": "string", "load_key": "string"}, partition_by=("load_key",)
+    "quarantined_trips",
+    {**TRIP_COLUMNS, "reason": "string", "load_key": "string", "reported_month": "string"},
+    partition_by=("reported_month",),
 )
 QUARANTINED_OBSERVATIONS = TableSpec(
     "quarantined_observations",
-    {"station_code": "string", **WEATHER_COLUMNS, "reason": "string", "load_key": "string"},
+    {"station_code": "string", **WEATHER_COLUMNS, "fetched_at": "timestamp", "reason": "string", "load_key": "string"},
     partition_by=("load_key",),
+    optional=("fetched_at",),
 )
 
 MONTHLY_RUNS = TableSpec(
@@ -102,6 +125,19 @@ DELIVERY_LOG = TableSpec(
     },
 )
 LOAD_LOGS = (MONTHLY_RUNS, DELIVERY_LOG)
+RESPONSE_LOG = TableSpec(
+    "response_log",
+    {
+        "station_code": "string",
+        "request_date": "date",
+        "fetched_at": "timestamp",
+        "response_id": "bigint",
+        "records": "bigint",
+        "verdict": "string",
+        "request_month": "date",
+    },
+    partition_by=("request_month",),
+)
 
 
 def load_key(kind: str, which: ColumnOrName) -> Column:

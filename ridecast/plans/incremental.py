@@ -7,14 +7,17 @@ stored and doubles nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions.clock import local_date
-from ridecast.loads import daily, hourly_counts, monthly, observations, star_schema, trip_weather, zones
+from ridecast.functions.clock import from_epoch_seconds, local_date
+from ridecast.loads import daily, hourly_counts, monthly, observations, star_schema, trip_weather, weather_days, zones
 from ridecast.model.tables import RIDE_COLUMNS, TAXI_FACTS, TIME_TABLE, load_key
 from ridecast.model.trips import rides_of
+from ridecast.model.weather import at_city_station
 from ridecast.operators.batches import ascending_batches, ascending_cuts, split_at
 from ridecast.plans import inputs
+from ridecast.schemas import FEEDS, WEATHER_COLUMNS
+from ridecast.session import run_together
 from ridecast.sources.feeds import Feeds
-from ridecast.sources.warehouse import Warehouse
+from ridecast.sources.warehouse import Warehouse, no_rows
 
 BATCHES = 2
 
@@ -23,19 +26,64 @@ def _delivery_batches(feeds: Feeds, batches: int) -> list[DataFrame]:
     return ascending_batches(feeds["trip_deliveries"], "delivered_at", batches)
 
 
+def _start_from_monthly_files(feeds: Feeds, warehouse: Warehouse) -> None:
+    """Store the monthly files' rides with both their dimensions, unless the warehouse has rides already."""
+    if not star_schema.has_rides(warehouse):
+        trips, no_weather = feeds["trip_records"], no_rows(feeds.spark, WEATHER_COLUMNS)
+        run_together(
+            feeds.spark,
+            lambda: inputs.ensure_zones(feeds, warehouse),
+            lambda: daily.start_time_dimension(warehouse, trips, no_weather),
+        )
+        star_schema.store_monthly_rides(warehouse, trips)
+
+
+def _load_days_in_batches(feeds: Feeds, warehouse: Warehouse, releases: DataFrame, batches: int) -> None:
+    cuts = ascending_cuts(feeds["trip_deliveries"], "service_date", batches)
+    for arrived in zip(
+        split_at(feeds["trip_deliveries"], local_date("delivered_at"), cuts),
+        split_at(feeds["weather_observations"], local_date(from_epoch_seconds("valid_time_gmt")), cuts),
+        split_at(releases, F.col("release_date"), cuts),
+    ):
+        daily.load_days(warehouse, *arrived)
+
+
 def monthly_scheduled_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Gate and append each monthly file that has no recorded run yet; return the record of all runs."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    inputs.ensure_zones(feeds, warehouse)
     return monthly.load_unfinished_months(warehouse, feeds["trip_records"], feeds["weather_observations"])
 
 
+def daily_scheduled_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Start the model from the monthly files, run the whole daily load, and return its daily control totals."""
+    feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    zones.start_zones(warehouse, feeds["zone_lookup"])
+    _start_from_monthly_files(feeds, warehouse)
+    _load_days_in_batches(feeds, warehouse, feeds["zone_releases"], batches)
+    figures = ["instants", "observations", "rides", "zoned_rides", "matched_rides", "paid_total"]
+    return star_schema.control_totals(warehouse).select("local_date", *figures)
+
+
+def compact_model_by_time(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Append the monthly and daily loads, merge the small files that they leave, and report each pickup date."""
+    feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    _start_from_monthly_files(feeds, warehouse)
+    _load_days_in_batches(feeds, warehouse, no_rows(spark, FEEDS["zone_releases"]), batches)
+    star_schema.compact_model(warehouse)
+    return star_schema.pickup_date_report(warehouse)
+
+
 def daily_append_facts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Start the trip facts from the monthly files, apply the daily deliveries, and return the facts."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    if not (warehouse.table(TAXI_FACTS).is_built() or star_schema.used_load_logs(warehouse)):
-        star_schema.store_monthly_rides(warehouse, feeds["trip_records"])
+    _start_from_monthly_files(feeds, warehouse)
     for batch in _delivery_batches(feeds, batches):
         daily.append_deliveries(warehouse, batch)
     return warehouse.table(TAXI_FACTS).read().select("ride_id", "service_date", *RIDE_COLUMNS)
@@ -44,10 +92,11 @@ def daily_append_facts(
 def daily_append_weather(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Replace days of the stored model's weather from the daily responses; return its daily control totals."""
-    warehouse = inputs.stored_model(spark, data_dir, warehouse)
-    for batch in ascending_batches(Feeds(spark, data_dir)["weather_responses"], "request_date", batches):
-        daily.append_weather_days(warehouse, batch)
+    """Replace days of every station's stored weather from the daily responses; return daily control totals."""
+    feeds, warehouse = Feeds(spark, data_dir), inputs.stored_model(spark, data_dir, warehouse)
+    responses = at_city_station(feeds["weather_responses"]).unionByName(feeds.for_parsing("station_responses"))
+    for batch in ascending_batches(responses, "request_date", batches):
+        weather_days.append_weather_days(warehouse, batch)
     return star_schema.control_totals(warehouse)
 
 
@@ -75,9 +124,8 @@ def upsert_weather_observations(
 ) -> DataFrame:
     """Merge the stations' fetches into one current row per station and time, and return that table."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    fetches = ascending_batches(feeds["station_observations"], "fetched_at", batches)
-    for number, batch in enumerate(fetches):
-        observations.upsert_observations(warehouse, batch, batch_name=str(number))
+    for batch in ascending_batches(feeds["station_observations"], "fetched_at", batches):
+        observations.upsert_observations(warehouse, batch)
     return warehouse.table(observations.CURRENT_OBSERVATIONS).read().drop("week")
 
 

@@ -32,6 +32,13 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_dimension(Feeds(spark, data_dir)["zone_lookup"])
 
 
+def ensure_zones(feeds: Feeds, warehouse: Warehouse) -> None:
+    """Fill an empty zone dimension from the zone file, if the feeds have one."""
+    dimension = warehouse.table(TAXI_LOCATIONS)
+    if "zone_lookup" in feeds and not dimension.is_built():
+        dimension.overwrite(zone_dimension(feeds["zone_lookup"]))
+
+
 def staged_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     return all_stations(feeds["weather_observations"], feeds["station_observations"])

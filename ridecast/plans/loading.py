@@ -1,22 +1,26 @@
 """Jobs that land the feeds, stage them and build the star schema."""
 
+import calendar
 import logging
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.loads import clustered, refresh, staging, star_schema
+from ridecast.loads import clustered, publishing, refresh, staging, star_schema
+from ridecast.loads.inferred import NON_RECORDS, LandedFiles
 from ridecast.loads.landing import LandingArea
-from ridecast.model.matching import create_trip_weather_view, read_trip_weather_view
+from ridecast.model.matching import read_trip_weather_view
 from ridecast.model.tables import RIDE_COLUMNS, TAXI_FACTS, TAXI_LOCATIONS, TIME_COLUMNS, TIME_TABLE, WEATHER_FACTS
-from ridecast.model.weather import at_city_station
 from ridecast.operators.keys import with_dense_ids
 from ridecast.plans import inputs
 from ridecast.quality.gate import QualityGateError
 from ridecast.schemas import MAX_TEXT_LENGTH
-from ridecast.session import run_together, scratch_folder
+from ridecast.session import scratch_folder
 from ridecast.sources.feeds import Feeds
+from ridecast.sources.files import Folder
 from ridecast.sources.objects import put_objects
 from ridecast.sources.warehouse import Warehouse
 
@@ -30,17 +34,46 @@ def _landing_area(warehouse: Warehouse) -> LandingArea:
     return LandingArea(warehouse.folder / "landing")
 
 
-def full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the whole load from the raw feeds; return each object's row count and the check that failed, if any."""
-    feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    raw = feeds["weather_responses"], feeds.as_filed("trip_records"), feeds["zone_lookup"]
+def _raw_feeds(feeds: Feeds) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return feeds["weather_responses"], feeds.as_filed("trip_records"), feeds["zone_lookup"]
+
+
+def _failed_check(load: Callable[[], None]) -> Column:
+    """Run a load, and give the number of the check that refused it, or null."""
     try:
-        refresh.refresh(warehouse, _landing_area(warehouse), *raw)
-        failed_check = None
+        load()
     except QualityGateError as refusal:
         log.error("%s", refusal)
-        failed_check = refusal.check_no
-    return refresh.object_counts(warehouse).withColumn("failed_check", F.lit(failed_check).cast("int"))
+        return F.lit(refusal.check_no)
+    return F.lit(None).cast("int")
+
+
+def full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run the whole load from the raw feeds; return each object's row count and the check that failed, if any."""
+    feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    failed_check = _failed_check(partial(refresh.refresh, warehouse, _landing_area(warehouse), *_raw_feeds(feeds)))
+    return refresh.object_counts(warehouse).withColumn("failed_check", failed_check)
+
+
+def refresh_period(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    start: date = date.min,
+    end: date = date.max,
+) -> DataFrame:
+    """Rebuild the model from each monthly file from start to end, with its month's weather alone; report each run."""
+    feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    run = partial(refresh.refresh_month, warehouse, _landing_area(warehouse), *_raw_feeds(feeds))
+    runs = warehouse.recreate(refresh.PERIOD_RUNS)
+    first_days = feeds["trip_records"].select(F.trunc("file_month", "month")).distinct().collect()
+    for first_day in sorted(day for (day,) in first_days if start.replace(day=1) <= day <= end):
+        year, month = first_day.year, first_day.month
+        last_day = first_day.replace(day=calendar.monthrange(year, month)[1])
+        failed_check = _failed_check(partial(run, first_day, last_day, year, month))
+        outcome = {"period": F.lit(f"{year:04}-{month:02}"), "failed_check": failed_check}
+        runs.append(refresh.period_figures(warehouse).withColumns(outcome))
+    return runs.read()
 
 
 def land_weather_days(
@@ -85,10 +118,21 @@ def load_staging_weather(spark: SparkSession, data_dir: str, warehouse: Warehous
     return _bulk_load(Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark), staging.WEATHER)
 
 
-def _bulk_load(feeds: Feeds, warehouse: Warehouse, target: staging.LoadTarget) -> DataFrame:
+def read_landed_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Read every landed CSV file with names from its header and inferred types; return each field of each record."""
+    files = LandedFiles(_landed_objects(Feeds(spark, data_dir)))
+    (warehouse or Warehouse.temporary(spark)).table(NON_RECORDS).overwrite(files.non_records())
+    return files.fields()
+
+
+def _landed_objects(feeds: Feeds) -> Folder:
     area = scratch_folder(feeds.spark, "objects")
     put_objects(feeds["landing_lines"], area)
-    staging.bulk_load(warehouse, area, target)
+    return area
+
+
+def _bulk_load(feeds: Feeds, warehouse: Warehouse, target: staging.LoadTarget) -> DataFrame:
+    staging.bulk_load(warehouse, _landed_objects(feeds), target)
     return staging.read_staged(warehouse, target)
 
 
@@ -100,6 +144,15 @@ def build_star_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return star_schema.control_totals(warehouse)
 
 
+def publish_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the model with its dictionary and keys for other sessions to attach; return its column statistics."""
+    feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
+    warehouse.table(TAXI_LOCATIONS).overwrite(inputs.zones(spark, data_dir).replace("", None))
+    star_schema.populate(warehouse, feeds["trip_records"], feeds["weather_observations"])
+    publishing.publish(warehouse)
+    return warehouse.table(publishing.COLUMN_STATISTICS).read()
+
+
 def build_trip_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the acceptable trips as ``taxi_facts`` with unique ride ids, quarantine the rest, and return the facts."""
     warehouse = warehouse or Warehouse.temporary(spark)
@@ -116,7 +169,7 @@ def build_weather_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Store every station's complete observations as ``weather_facts``, quarantine the rest, and return the facts."""
     warehouse = warehouse or Warehouse.temporary(spark)
     star_schema.store_weather(warehouse, inputs.staged_stations(spark, data_dir), max_phrase_length=MAX_TEXT_LENGTH)
-    return warehouse.table(WEATHER_FACTS).read().drop("load_key")
+    return warehouse.table(WEATHER_FACTS).read().drop(*WEATHER_FACTS.partition_by)
 
 
 def build_time_dimension(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -129,13 +182,8 @@ def build_time_dimension(spark: SparkSession, data_dir: str, warehouse: Warehous
 def trip_weather_view(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store both facts, create the view that gives each ride its nearest observation, and query it."""
     feeds, warehouse = Feeds(spark, data_dir), warehouse or Warehouse.temporary(spark)
-    run_together(
-        spark,
-        lambda: star_schema.store_monthly_rides(warehouse, feeds["trip_records"]),
-        lambda: star_schema.store_weather(warehouse, at_city_station(feeds["weather_observations"])),
-    )
-    create_trip_weather_view(warehouse)
-    return read_trip_weather_view(warehouse)
+    star_schema.store_facts(warehouse, feeds["trip_records"], feeds["weather_observations"])
+    return read_trip_weather_view(warehouse).drop("pickup_date")
 
 
 def write_clustered_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """The jobs' results stated in plain DuckDB SQL over views named after the feeds.
 
 The statements favour obviousness over speed and share no logic with the Spark plans, which makes them
-an independent test. ``$name`` stands for the common table expression in ``shared/name.sql``.
+an independent test. ``$name`` stands for the common table expression in ``shared/name.sql``, or else
+for the statement in ``name.sql``.
 """
 
 import re
@@ -16,7 +17,11 @@ def has_equivalent_sql(name: str) -> bool:
 
 def equivalent_sql(name: str) -> str:
     """The complete statement in ``<name>.sql``."""
-    return re.sub(r"\$([a-z_]+)", lambda use: equivalent_sql(f"shared/{use[1]}"), _read(name))
+    return re.sub(r"\$([a-z_]+)", lambda use: _expanded(use[1]), _read(name))
+
+
+def _expanded(name: str) -> str:
+    return equivalent_sql(f"shared/{name}" if has_equivalent_sql(f"shared/{name}") else name)
 
 
 def _read(name: str) -> str:

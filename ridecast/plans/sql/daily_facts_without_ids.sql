@@ -1,8 +1,3 @@
 WITH $trips,
-accepted AS (
-    SELECT service_date, delivered_at FROM deliveries GROUP BY ALL HAVING count(*) FILTER (trip_distance < 0) = 0
-)
-SELECT service_date, $ride_columns
-FROM all_rides
-WHERE service_date IS NULL
-    OR delivered_at = (SELECT max(delivered_at) FROM accepted WHERE accepted.service_date = all_rides.service_date)
+$delivered_rides
+SELECT service_date, $ride_columns FROM stored_rides

@@ -27,8 +27,9 @@ def _ride_sources(data_dir: str, warehouse: Warehouse) -> DataFrame:
 
 
 def stream_trip_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Ingest the trip files into the trip facts, each row exactly once."""
+    """Ingest the trip files into the trip facts and the time dimension, each row exactly once."""
     warehouse = warehouse or Warehouse.temporary(spark)
+    inputs.ensure_zones(Feeds(spark, data_dir), warehouse)
     drain(facts.trip_facts_writer(_stream(data_dir, "trip_records", warehouse), warehouse))
     return warehouse.table(TAXI_FACTS).read().select("file_month", *RIDE_COLUMNS)
 
@@ -53,7 +54,7 @@ def stream_hourly_zone_counts(spark: SparkSession, data_dir: str, warehouse: War
     """Keep a moving one-hour count of rides per pickup zone."""
     warehouse = warehouse or Warehouse.temporary(spark)
     drain(summaries.moving_counts_writer(_ride_sources(data_dir, warehouse), warehouse))
-    return warehouse.table(summaries.MOVING_ZONE_COUNTS).read().drop("month")
+    return warehouse.table(summaries.MOVING_ZONE_COUNTS).read().drop("local_date")
 
 
 def stream_delivery_quality(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

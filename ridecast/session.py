@@ -69,9 +69,8 @@ def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at once. Waits for all of them, then raises the first error."""
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once. Waits for all, then raises the first error or returns their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for run in runs:
-        run.result()
+    return [run.result() for run in runs]

@@ -1,5 +1,7 @@
 """Headered CSV that reads back as it was written, except that NaN and empty text become null."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from ridecast.schemas import Columns, ddl
@@ -31,15 +33,16 @@ def write_csv(rows: DataFrame, folder: Folder) -> None:
     _writer(rows).csv(folder.path)
 
 
-def write_csv_slices(rows: DataFrame, folder: Folder, slice_by: str, even_if_empty: DataFrame | None = None) -> None:
+def write_csv_slices(rows: DataFrame, folder: Folder, slice_by: str, even_if_empty: Collection[str] = ()) -> None:
     """Write one dataset per value of ``slice_by``, replacing those slices and leaving the others.
 
-    The slices that occur in ``even_if_empty`` are replaced also if none of ``rows`` belongs to them.
+    The slices in ``even_if_empty`` are replaced also if none of ``rows`` belongs to them.
     """
-    if even_if_empty is not None and (landed_before := set(folder.names())):
-        unfilled = even_if_empty.select(slice_by).subtract(rows.select(slice_by)).collect()
-        for name in landed_before & {f"{slice_by}={value}" for (value,) in unfilled}:
-            write_csv(rows.drop(slice_by).limit(0), folder / name)
+    landed_before = {name.removeprefix(f"{slice_by}=") for name in folder.names()} & set(even_if_empty)
+    if landed_before:
+        filled = {value for (value,) in rows.selectExpr(f"string(`{slice_by}`)").distinct().collect()}
+        for value in landed_before - filled:
+            write_csv(rows.drop(slice_by).limit(0), folder / f"{slice_by}={value}")
     _writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(slice_by).csv(folder.path)
 
 

@@ -1,94 +1,157 @@
 """Text objects in a landing area, found by key prefix as in an object store.
 
-The object with the key ``a/b.csv`` is the file ``<area>/a/b.csv``, or a folder of that name whose
-numbered pieces each begin with the header line. Pieces let many tasks write one large object.
+The object with the key ``a/b.csv`` is the file ``<area>/a/b.csv``. An object too long for one task, or
+one whose key is also a folder of others, is a folder of numbered pieces that each begin with the header.
 """
 
 import re
 import uuid
-
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.functions.numbers import floor_div
-from ridecast.session import materialize
+from ridecast.session import materialize, materialized
 from ridecast.sources.files import Folder, escape_glob
 from ridecast.sources.warehouse import no_rows
 
-# The least and the most lines in a piece of an object.
-_PIECE_LINES = (20_000, 1_000_000)
+LINES_PER_PIECE = 1_000_000
+
+_LINE_COLUMNS = {"object_key": "string", "piece": "bigint", "split": "bigint", "place": "bigint", "line_text": "string"}
+_PIECE_PATH = r"/piece=(-?\d+)/[^/]+\z"
 
-_LINE_COLUMNS = {"object_key": "string", "opened_file": "string", "position": "bigint", "line_text": "string"}
-_PIECE_PATH = r"/piece=-?\d+/[^/]+\z"
+# What a path cannot hold as it is: a colon, a name that readers take for hidden or compressed, an empty name.
+_ESCAPES = (
+    ("%", "%25"),
+    (":", "%3A"),
+    (r"(?<![^/])_", "%5F"),
+    (r"(?<![^/])\.|\.(?=(?:gz|gzip|bz2|lz4|zst|zstd|snappy|deflate)$)", "%2E"),
+    (r"(?<![^/])/|/$", "%2F"),
+)
 
-# What a path cannot hold as it is: a colon, a name that readers take for hidden, an empty name.
-_UNSAFE = re.compile(r"[%:]|(?<![^/])[_./]|/\Z")
 
+def put_objects(lines: DataFrame, area: Folder, lines_per_piece: int = LINES_PER_PIECE) -> None:
+    """Write rows of ``object_key``, ``line_no`` and ``line_text`` as objects. The keys must be new.
 
-def put_objects(lines: DataFrame, area: Folder, lines_per_piece: int | None = None) -> None:
-    """Write rows of ``object_key``, ``line_no`` and ``line_text`` as objects. The keys must be new."""
-    lines_per_piece = lines_per_piece or _fair_piece_length(lines)
+    Executors write each file under a passing name and then give it its own, so a task can be run again.
+    """
     lines = lines.withColumn("piece", floor_div(F.col("line_no") - 1, lines_per_piece))
-    is_header = F.col("line_no") == 1
-    header = F.max(F.when(is_header, F.col("line_text")).otherwise(""))
-    headers = (
-        lines.groupBy("object_key")
-        .agg(header.alias("line_text"), F.collect_set("piece").alias("pieces"))
-        .select("object_key", "line_text", F.explode("pieces").alias("piece"))
-    )
-    object_id = F.sha2("object_key", 256).alias("object_id")
     incoming = area.make_new(f"_incoming-{uuid.uuid4().hex}")
-    (
-        lines.where(~is_header)
-        .unionByName(headers, allowMissingColumns=True)
-        .select(object_id, "piece", "line_no", "line_text")
-        .repartition("object_id", "piece")
-        .sortWithinPartitions("object_id", "piece", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("object_id", "piece")
-        .text((incoming / "objects").path)
-    )
-    # Spark cannot choose file names, so each finished object is renamed. Sorting puts "a" before "a/b".
-    keys = lines.select("object_key").distinct().orderBy("object_key")
-    for key, name in keys.select("*", object_id).toLocalIterator():
-        (incoming / "objects" / f"object_id={name}").move_to(area / _key_to_path(key))
+    with materialized(_files(lines)) as files:
+        headers = files.select("path", F.lit(None).alias("line_no"), "line_text")
+        others = lines.where("line_no != 1").join(files.drop("line_text"), ["object_key", "piece"])
+        # Readers take one carriage return for part of the line end, and one byte order mark for no text.
+        line_end = F.when(F.col("line_text").endswith("\r"), "\r\n").otherwise("\n")
+        mark = F.when(F.isnull("line_no") & F.col("line_text").startswith("\N{BOM}"), "\N{BOM}").otherwise("")
+        ordered = headers.unionByName(others.select(*headers.columns)).repartition("path")
+        ordered = ordered.sortWithinPartitions("path", F.asc_nulls_first("line_no"))
+        _write_files(ordered.select("path", F.concat(mark, "line_text", line_end).alias("text")), incoming)
     incoming.discard()
 
 
-def read_lines(area: Folder, prefix: str) -> DataFrame:
+def read_lines(area: Folder, prefix: str = "") -> DataFrame:
     """Every line of the objects whose key starts with ``prefix``, headers and blank lines included.
 
-    Large files are split among tasks. ``position`` rises within a split, and ``opened_file`` names
-    the file in its first split only; ``without_headers`` finds the header lines from these two.
+    Large files are split among tasks. A line has its ``place``, from 0, in the ``split`` that begins at that
+    byte of a ``piece``. Nothing is shuffled.
     """
     pattern = escape_glob(f"{area.path}/{_key_to_path(prefix + '*')[:-1]}") + "*"
     if not area.matches_any(pattern):
         return no_rows(area.spark, _LINE_COLUMNS)
     files = area.spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
-    path = _percent_decoded(F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", ""))
+    lines = _with_places(files.select("_metadata.file_path", "_metadata.file_block_start", "value"))
+    path = _percent_decoded(F.regexp_replace("file_path", r"\A[^/]*(//[^/]*)?", ""))
     stored_key = F.regexp_replace(F.substr(path, F.lit(len(area.absolute_path()) + 2)), _PIECE_PATH, "")
-    return files.select(
+    return lines.select(
         _percent_decoded(stored_key).alias("object_key"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("opened_file"),
-        F.monotonically_increasing_id().alias("position"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        F.coalesce(F.regexp_extract("file_path", _PIECE_PATH, 1).try_cast("bigint"), F.lit(0)).alias("piece"),
+        F.col("file_block_start").alias("split"),
+        "place",
+        F.expr("if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line_text"),
     )
 
 
 def without_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first line of each file. ``lines`` must be a stored copy, so that positions are fixed."""
-    headers = lines.where("opened_file IS NOT NULL").groupBy("opened_file").agg(F.min("position").alias("position"))
-    return lines.join(materialize(headers.select("position")), "position", "left_anti").drop("opened_file", "position")
+    """``object_key`` and ``line_text`` of all but the first line of each file of ``read_lines``."""
+    return lines.where("split > 0 OR place > 0").select("object_key", "line_text")
+
+
+def read_numbered_lines(area: Folder, prefix: str = "") -> DataFrame:
+    """The objects as ``put_objects`` and the landing audits take them: ``object_key``, ``line_no``, ``line_text``."""
+    lines, split = materialize(read_lines(area, prefix)), ["object_key", "piece", "split"]
+    in_object = Window.partitionBy("object_key").orderBy("piece", "split")
+    repeats_header = ((F.col("split") == 0) & (F.row_number().over(in_object) > 1)).cast("int")
+    sizes = lines.groupBy(*split).count().withColumn("skipped", repeats_header)
+    first_no = F.sum(F.col("count") - F.col("skipped")).over(in_object) - F.col("count") + 1
+    placed = lines.join(materialize(sizes.withColumn("first_no", first_no)), split).where("place >= skipped")
+    return placed.selectExpr("object_key", "first_no + place AS line_no", "line_text")
+
+
+def _files(lines: DataFrame) -> DataFrame:
+    """The ``path`` and the header, as ``line_text``, of each ``piece`` of each object."""
+    header = F.max(F.when(F.col("line_no") == 1, F.col("line_text")).otherwise(""))
+    path = F.col("object_key")
+    for unsafe, escape in _ESCAPES:
+        path = F.regexp_replace(path, unsafe, escape)
+    objects = lines.groupBy("object_key").agg(header.alias("line_text"), F.collect_set("piece").alias("pieces"))
+    objects = objects.withColumn("path", path)
+    parents = "transform(sequence(0, regexp_count(path, '/')), depth -> substring_index(path, '/', depth))"
+    folders = objects.selectExpr(f"explode({parents}) AS path", "true AS is_folder").distinct()
+    in_pieces = F.concat("path", F.lit("/piece="), "piece", F.lit("/part-00000.csv"))
+    return (
+        objects.join(folders, "path", "left")
+        .withColumn("piece", F.explode("pieces"))
+        .withColumn("path", F.when(F.col("is_folder") | (F.size("pieces") > 1), in_pieces).otherwise(F.col("path")))
+        .select("object_key", "piece", "path", "line_text")
+    )
+
+
+def _write_files(texts: DataFrame, incoming: Folder) -> None:
+    """Write each run of rows with one ``path`` as that file, beside ``incoming``. Spark's writers choose own names."""
+    incoming_uri = re.sub(r"\As3[an]:", "s3:", incoming.encoded_uri())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, drafts = FileSystem.from_uri(incoming_uri)
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
+        for path, lines in groupby(rows, key=itemgetter(0)):
+            draft, target = f"{drafts}/{uuid.uuid4().hex}", f"{drafts.rsplit('/', 1)[0]}/{path}"
+            with file_system.open_output_stream(draft, buffer_size=2**20) as file:
+                file.writelines(text.encode() for _, text in lines)
+            file_system.create_dir(target.rsplit("/", 1)[0])
+            file_system.move(draft, target)
+            yield pa.record_batch({"path": [path]})
+
+    texts.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+
+
+def _with_places(lines: DataFrame) -> DataFrame:
+    """Number the lines of each split as the scan delivers them, which Spark's text reader does not."""
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split, lines_so_far = None, 0
+        for batch in filter(len, batches):
+            splits = pc.binary_join_element_wise(batch[0], batch[1].cast(batch[0].type), pa.scalar("@", batch[0].type))
+            runs = pc.run_end_encode(splits)
+            ends = runs.run_ends.to_numpy()
+            starts = np.concatenate([[-lines_so_far if splits[0].as_py() == last_split else 0], ends[:-1]])
+            places = np.arange(len(batch)) - np.repeat(starts, np.diff(ends, prepend=0))
+            last_split, lines_so_far = splits[-1].as_py(), places[-1] + 1
+            yield batch.append_column("place", pa.array(places))
 
-def _fair_piece_length(lines: DataFrame) -> int:
-    """Half of a core's share of all lines, so that no object, however large, keeps one task busy for long."""
-    least, most = _PIECE_LINES
-    return min(max(lines.count() // (2 * lines.sparkSession.sparkContext.defaultParallelism), least), most)
+    return lines.mapInArrow(number, "file_path string, file_block_start bigint, value string, place bigint")
 
 
 def _key_to_path(key: str) -> str:
-    return _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", key)
+    for unsafe, escape in _ESCAPES:
+        key = re.sub(unsafe, escape, key)
+    return key
 
 
 def _percent_decoded(text: Column) -> Column:

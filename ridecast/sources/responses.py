@@ -18,13 +18,12 @@ RECORD_FIELDS = ("valid_time_gmt", "temp", "dewPt", "rh", "pressure", "wspd", "p
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PAYLOAD_SCHEMA = "struct<observations: array<string>>"
 
-# Numbers are read as doubles, so that 7.0 is accepted as 7. Text is read as a variant, because the
-# parser would turn any value into a string.
+# Numbers are read as doubles, so that 7.0 is accepted as 7. Variants keep what the parser would spoil:
+# it would turn any value into a string, and round a large whole number.
 _RECORD_SCHEMA = ", ".join(
-    f"{field} {'variant' if kind == 'string' else 'double'}"
+    f"{field} {'variant' if kind in ('string', 'bigint') else 'double'}"
     for field, kind in zip(RECORD_FIELDS, WEATHER_COLUMNS.values())
 )
-_LARGEST_EXACT_DOUBLE = 2**53
 
 
 def record_texts(payload: str = "payload") -> Column:
@@ -45,8 +44,12 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
 
 def last_usable_records(responses: DataFrame, by: Sequence[str]) -> DataFrame:
     """``by`` and the ``records`` of each group's last usable response; null if it has none."""
+    return last_records(responses.withColumn("records", record_texts()), by)
+
+
+def last_records(parsed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``last_usable_records`` of responses that already have their ``records``."""
     recency = F.when(F.col("records").isNotNull(), F.struct("fetched_at", "response_id"))
-    parsed = responses.withColumn("records", record_texts())
     return parsed.groupBy(*by).agg(F.max_by("records", recency).alias("records"))
 
 
@@ -69,5 +72,8 @@ def _fitted_sql(value: str, kind: str) -> str:
         return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN string({value}) END"
     if kind == "double":
         return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
-    is_whole = f"{value} = rint({value}) AND abs({value}) <= {_LARGEST_EXACT_DOUBLE}"
-    return f"CASE WHEN {is_whole} THEN try_cast({value} AS {kind}) END"
+    if kind == "bigint":
+        is_number = f"substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+        exact = f"try_cast({value} AS decimal(38, 18))"
+        return f"CASE WHEN {is_number} AND {exact} = floor({exact}) THEN try_cast({exact} AS bigint) END"
+    return f"CASE WHEN {value} = rint({value}) THEN try_cast({value} AS {kind}) END"

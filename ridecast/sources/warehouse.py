@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import atexit
 import hashlib
+import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ridecast.schemas import Columns, ddl
 from ridecast.session import scratch_folder
@@ -26,6 +26,9 @@ Step = Callable[[DataFrame], DataFrame]
 # A marker in a table's folder. An overwrite clears the folder first, so one that stops leaves no marker.
 _OVERWRITE_FINISHED = "_OVERWRITE_FINISHED"
 
+# Files below this size are worth merging.
+SMALL_FILE_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -72,17 +75,19 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """The table, created with its declared schema if it is absent."""
         if spec.name not in self._tables:
-            has_files = self.holds(spec)
-            self._register(spec)
-            if has_files and spec.partition_by:
-                self.spark.catalog.recoverPartitions(self.qualified(spec.name))
+            self._attach(spec, {})
         return self._tables[spec.name]
 
+    def describe(self, spec: TableSpec, descriptions: Mapping[str, str]) -> None:
+        """Register the table anew with comments on its columns. Its files stay as they are."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec.name)}")
+        self._attach(spec, descriptions)
+
     def recreate(self, spec: TableSpec) -> Table:
         """Drop the table if it is present and create it empty."""
         has_files = self.holds(spec)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec.name)}")
-        table = self._register(spec)
+        table = self._register(spec, {})
         if has_files:
             table.overwrite(no_rows(self.spark, spec.columns))
         return table
@@ -93,19 +98,28 @@ class Warehouse:
     def drop_view(self, name: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
+    def next_number(self, sequence: str) -> int:
+        """The lowest number that this warehouse has never given out for ``sequence``."""
+        return max(map(int, (self.folder / "_sequences" / sequence).names()), default=0)
+
     def reserve_numbers(self, sequence: str, count: int) -> int:
-        """The first of ``count`` consecutive numbers that this warehouse has never given out for ``sequence``."""
-        counter = self.folder / "_sequences" / sequence
-        if not counter.names():
-            counter.touch("0")
-        first = max(map(int, counter.names()))
+        """Give out the next ``count`` numbers of ``sequence``, and return the first."""
+        counter, first = self.folder / "_sequences" / sequence, self.next_number(sequence)
+        counter.touch(str(first))
         (counter / str(first)).move_to(counter / str(first + count))
         return first
 
-    def _register(self, spec: TableSpec) -> Table:
+    def _attach(self, spec: TableSpec, descriptions: Mapping[str, str]) -> None:
+        has_files = self.holds(spec)
+        self._register(spec, descriptions)
+        if has_files and spec.partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified(spec.name))
+
+    def _register(self, spec: TableSpec, descriptions: Mapping[str, str]) -> Table:
+        described = {name: f"{spec.columns[name]} COMMENT {_quoted(text)}" for name, text in descriptions.items()}
         partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({ddl(spec.columns)}) "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({ddl({**spec.columns, **described})}) "
             f"USING parquet {partitioning} LOCATION {_quoted((self.folder / spec.name).create().uri())}"
         )
         self._tables[spec.name] = Table(self, spec)
@@ -144,14 +158,11 @@ class Table:
         """The current rows. The partitions of an interrupted rewrite are read from its journal."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        for journaled in map(self._journaled, self._pending.names()):
-            rewritten = journaled.select(*self.spec.partition_by).distinct()
-            rows = rows.join(rewritten, rewritten.columns, "left_anti").unionByName(journaled)
+        for marker in self._pending.names():
+            partitions, journaled = self._journaled(marker)
+            rows = rows.where(f"NOT {self._is_in(partitions)}").unionByName(journaled)
         return rows.select(*self.spec.columns)
 
-    def partitions(self) -> set[Partition]:
-        return set(self._partition_folders())
-
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong."""
         values = rows.select(*self.spec.partition_by).distinct()
@@ -159,14 +170,22 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of these partitions. No other file is listed or opened."""
-        wanted = ", ".join(_quoted("/".join(partition)) for partition in partitions)
-        stored = ", ".join(self._partition_texts())
-        return self.read().where(f"concat_ws('/', {stored}) IN ({wanted})" if wanted else "false")
+        return self.read().where(self._is_in(partitions))
 
     def append(self, rows: DataFrame) -> None:
         self.finish_interrupted()
         self._laid_out(rows).write.insertInto(self.name)
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Append the rows that their partitions lack. ``rows`` is read twice."""
+        if touched := self.partitions_of(rows):
+            missing = self._conformed(rows).exceptAll(self._conformed(self.read_partitions(touched)))
+            self.append(self.gathered(missing))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one task, and so one file, and split a large one by its measured size."""
+        return rows.hint("rebalance", *self.spec.partition_by)
+
     def overwrite(self, rows: DataFrame) -> None:
         self.finish_interrupted()
         self._insert_overwrite(rows, "static")
@@ -182,28 +201,22 @@ class Table:
         ``rows`` must not be computed from this table; ``rewrite_partitions`` is for that.
         """
         self.finish_interrupted()
+        self._replace(rows, even_if_empty)
 
-        # Every write names its files anew, so a folder whose names stay the same received no rows.
-        folders = self._partition_folders() if even_if_empty else {}
-        names_before = {partition: folders[partition].names() for partition in even_if_empty if partition in folders}
-        self._insert_overwrite(rows, "dynamic")
-        for partition, names in names_before.items():
-            if names and folders[partition].names() == names:
-                self._empty(partition)
-
-    def rewrite_partitions(self, partitions: Iterable[Partition], rewrite: Step, change_id: str | None = None) -> None:
+    def rewrite_partitions(self, partitions: set[Partition], rewrite: Step, change_id: str | None = None) -> None:
         """Replace partitions with a function of their own rows, safely against a stop at any point.
 
         The new rows are first written to a journal, from which an interrupted replacement is finished
-        later. ``rewrite`` must leave at least one row in each partition that had any. A change with a
-        ``change_id`` is applied only once, however often it is offered.
+        later. ``rewrite`` must keep its rows within these partitions. A change with a ``change_id`` is
+        applied only once, however often it is offered.
         """
         self.finish_interrupted()
-        if change_id and (self._journal / "applied" / change_id).exists():
+        if not partitions or (change_id and (self._journal / "applied" / change_id).exists()):
             return
         attempt = uuid.uuid4().hex
         staged = self._journal.make_new(attempt)
         self._conformed(rewrite(self.read_partitions(partitions))).write.parquet((staged / "rows").path)
+        staged.write_bytes("partitions.json", json.dumps(sorted(partitions)).encode())
         marker = f"{change_id or attempt}@{attempt}"
         self._pending.touch(marker)
         self._publish(marker)
@@ -215,38 +228,67 @@ class Table:
         ``combine`` gets the stored rows and the changes together, and reduces them to one row per key.
         ``changes`` is read twice, so it should be materialized if it is costly to compute.
         """
+        self.rewrite_partitions(self.partitions_of(changes), lambda own: combine(own.unionByName(changes)), change_id)
+
+    def delete_where(self, condition: Column) -> None:
+        """Rewrite, without them, the partitions that hold rows which meet a condition."""
+        is_deleted = condition.eqNullSafe(True)
+        self.rewrite_partitions(self.partitions_of(self.read().where(is_deleted)), lambda own: own.where(~is_deleted))
 
-        def merged(stored: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(changes)).hint("rebalance", *self.spec.partition_by)
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Partition]:
+        """Rewrite, as few sorted files, each partition in which several writes have left small ones.
 
-        if touched := self.partitions_of(changes):
-            self.rewrite_partitions(touched, merged, change_id)
+        No row changes. Returns those partitions, which a second call leaves alone.
+        """
+        self.finish_interrupted()
+        self.spark.catalog.refreshTable(self.name)
+        # Spark names a file part-<task>-<id of the write>.
+        write_id = r"regexp_extract(_metadata.file_name, '^part-[0-9]+-(.{36})') AS write_id"
+        small_files = self.spark.table(self.name).where(f"_metadata.file_size < {small_file_bytes}")
+        writes = small_files.selectExpr(*self.spec.partition_by, write_id).distinct()
+        scattered = self.partitions_of(writes.groupBy(*self.spec.partition_by).count().where("count > 1"))
+        self.rewrite_partitions(scattered, lambda own: own)
+        return scattered
 
     def finish_interrupted(self) -> None:
         """Complete a rewrite that stopped after its rows had reached the journal. Every write does this first."""
         for marker in self._pending.names():
             self._publish(marker)
 
-    def measure_size(self) -> None:
-        """Record the table's size in the catalog, by which Spark decides whether to broadcast it."""
-        self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
+    def _replace(self, rows: DataFrame, even_if_empty: Collection[Partition]) -> None:
+        # Every write names its files anew, so a file that outlasts it lies in a partition that received no rows.
+        files_before = self._files_of(even_if_empty)
+        self._insert_overwrite(rows, "dynamic")
+        if files_before and files_before & self._files_of(even_if_empty):
+            for partition in self.partitions_of(self._stored(even_if_empty)) - self.partitions_of(rows):
+                self._empty(partition)
+
+    def _stored(self, partitions: Collection[Partition]) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name).where(self._is_in(partitions))
+
+    def _files_of(self, partitions: Collection[Partition]) -> set[str]:
+        return set(self._stored(partitions).inputFiles()) if partitions else set()
 
-    def _partition_folders(self) -> dict[Partition, Folder]:
-        paths = [path for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        return {tuple(unquote(level.split("=")[1]) for level in path.split("/")): self._folder / path for path in paths}
+    def _is_in(self, partitions: Iterable[Partition]) -> str:
+        wanted = ", ".join(_quoted("/".join(partition)) for partition in partitions)
+        return f"concat_ws('/', {', '.join(self._partition_texts())}) IN ({wanted})" if wanted else "false"
 
     def _insert_overwrite(self, rows: DataFrame, mode: str) -> None:
         # Only SQL can set the mode for one write; insertInto would take it from the session.
         statement = f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}') SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=self._laid_out(rows))
 
-    def _journaled(self, marker: str) -> DataFrame:
-        _, attempt = marker.rsplit("@", 1)
-        return self.spark.read.schema(ddl(self.spec.columns)).parquet((self._journal / attempt / "rows").path)
+    def _journaled(self, marker: str) -> tuple[set[Partition], DataFrame]:
+        """The partitions that a rewrite replaces, and their new rows."""
+        staged = self._journal / marker.rsplit("@", 1)[1]
+        partitions = set(map(tuple, json.loads(staged.read_bytes("partitions.json"))))
+        return partitions, self.spark.read.schema(ddl(self.spec.columns)).parquet((staged / "rows").path)
 
     def _publish(self, marker: str) -> None:
         change_id, _ = marker.rsplit("@", 1)
-        self._insert_overwrite(self._journaled(marker), "dynamic")
+        partitions, rows = self._journaled(marker)
+        self._replace(self.gathered(rows), partitions)
         (self._pending / marker).move_to(self._journal / "applied" / change_id)
 
     def _empty(self, partition: Partition) -> None:

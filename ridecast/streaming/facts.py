@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridecast.loads.star_schema import store_rides
-from ridecast.loads.trip_weather import TRIP_WEATHER, update_trip_weather
+from ridecast.functions.clock import month_of
+from ridecast.loads.ownership import claim_months
+from ridecast.loads.star_schema import append_unseen_instants, compact_model, store_rides
+from ridecast.loads.trip_weather import KNOWN_WEATHER, TRIP_WEATHER, update_trip_weather
+from ridecast.model.dimensions import trip_instants
 from ridecast.model.tables import TAXI_FACTS
 from ridecast.model.trips import RIDE_SOURCES, rides_of
 from ridecast.model.weather import report_week, weather_of
@@ -16,6 +19,9 @@ from ridecast.sources.responses import flatten_records, record_texts, unusable_r
 from ridecast.sources.warehouse import TableSpec, Warehouse
 from ridecast.streaming.sinks import batch_writer
 
+# Reserving ride ids for no more tasks than this lets a stream run for millions of batches.
+_MAX_TASKS_PER_BATCH = 4096
+
 _RECENCY = {"fetched_at": "timestamp", "response_id": "bigint", "record_no": "int"}
 
 REPORTED_OBSERVATIONS = TableSpec(
@@ -25,18 +31,22 @@ REPORTED_OBSERVATIONS = TableSpec(
     sort_by=("station_code", "valid_time_gmt"),
 )
 UNUSABLE_RESPONSES = TableSpec(
-    "unusable_responses", {**FEEDS["station_responses"], "load_key": "string"}, partition_by=("load_key",)
+    "unusable_responses", {**FEEDS["station_responses"], "request_month": "date"}, partition_by=("request_month",)
 )
 
 
 def trip_facts_writer(trips: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each batch's rides to ``taxi_facts``, and its other trips to the quarantine with a reason."""
+    """Append each batch's instants to ``time_table``, its rides to ``taxi_facts`` and the rest to the quarantine.
+
+    A batch with trips of a monthly file that was already loaded whole stops the stream with ``MixedLoadError``.
+    """
 
     def store(batch: DataFrame, key: str) -> None:
-        # Reserving ids only for the tasks that the batch has lets a stream run for any number of batches.
-        store_rides(warehouse, batch, F.lit(key), replacing=[key], max_tasks=max(batch.rdd.getNumPartitions(), 1))
+        claim_months(warehouse, [month for (month,) in batch.select("file_month").distinct().collect()], by="streamed")
+        append_unseen_instants(warehouse, trip_instants(batch).distinct())
+        store_rides(warehouse, batch, F.lit(key), [key], _MAX_TASKS_PER_BATCH)
 
-    return batch_writer(trips, warehouse, TAXI_FACTS.name, store)
+    return batch_writer(trips, warehouse, TAXI_FACTS.name, store, tidy=lambda: compact_model(warehouse))
 
 
 def trip_weather_writer(trips: DataFrame, observations: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -47,9 +57,12 @@ def trip_weather_writer(trips: DataFrame, observations: DataFrame, warehouse: Wa
         with materialized(weather_of(batch)) as weather:
             update_trip_weather(warehouse, rides, weather, replacing=[key])
 
+    def tidy() -> None:
+        run_together(warehouse.spark, warehouse.table(TRIP_WEATHER).compact, warehouse.table(KNOWN_WEATHER).compact)
+
     # In the union each row is null in the other feed's columns, so each filter finds only its own rows.
     both = union_all([trips.select(*RIDE_SOURCES), observations.select(*WEATHER_COLUMNS)])
-    return batch_writer(both, warehouse, TRIP_WEATHER.name, store)
+    return batch_writer(both, warehouse, TRIP_WEATHER.name, store, tidy)
 
 
 def observations_writer(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -64,9 +77,12 @@ def observations_writer(responses: DataFrame, warehouse: Warehouse) -> DataStrea
         with materialized(records.withColumn("week", report_week())) as parsed:
             observations.merge(parsed.where("valid_time_gmt IS NOT NULL"), _most_recent)
 
-    def store(batch: DataFrame, key: str) -> None:
-        unusable = unusable_responses(batch).withColumn("load_key", F.lit(key))
-        run_together(warehouse.spark, lambda: upsert(batch), lambda: set_aside.replace_partitions(unusable))
+    def put_aside(batch: DataFrame) -> None:
+        with materialized(unusable_responses(batch).withColumn("request_month", month_of("request_date"))) as unusable:
+            set_aside.append_missing(unusable)
+
+    def store(batch: DataFrame, _: str) -> None:
+        run_together(warehouse.spark, lambda: upsert(batch), lambda: put_aside(batch))
 
     return batch_writer(responses, warehouse, REPORTED_OBSERVATIONS.name, store)
 

@@ -12,14 +12,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from ridecast.session import materialized
 from ridecast.sources.warehouse import Step, TableSpec, Warehouse
 
+BATCHES_BETWEEN_TIDYING = 32
+
 
 def batch_writer(
-    stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, str], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    store: Callable[[DataFrame, str], None],
+    tidy: Callable[[], None] | None = None,
 ) -> DataStreamWriter:
-    """Hand each micro-batch to ``store``, with a load key that is the same when a batch is run again."""
+    """Hand each micro-batch to ``store``, with a load key that is the same when a batch is run again.
+
+    ``tidy`` is called every so many batches, to merge the small files that they have appended.
+    """
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         store(batch, f"stream-{batch_id}")
+        if tidy and (batch_id + 1) % BATCHES_BETWEEN_TIDYING == 0:
+            tidy()
 
     checkpoint = warehouse.folder / "_checkpoints" / name
     return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(store_batch)

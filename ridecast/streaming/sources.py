@@ -27,18 +27,27 @@ def replay(
 ) -> DataFrame:
     """The ``columns`` of a stored feed as a stream of about ``batches`` micro-batches, for backfills.
 
-    A feed of many files is streamed where it lies. One with too few files to make that many batches
-    is cut into more files under ``inboxes``, once, so that a resumed stream sees the same files.
+    A folder is watched where it lies, however few files it has, so later files are always picked up. A
+    single file cannot be watched: it is cut into pieces under ``inboxes``, once, and must not change afterwards.
     """
-    spark, stored, inbox = feeds.spark, feeds[feed].select(*columns), inboxes / feed
+    source, inbox = Folder(feeds.spark, feeds.path(feed)), inboxes / feed
+    if source.is_file() or inbox.exists():
+        _cut_into_pieces(feeds, feed, columns, inbox, batches)
+        source = inbox
+    files = len(feeds.spark.read.schema(ddl(FEEDS[feed])).parquet(source.path).inputFiles())
+    return watch(feeds.spark, feed, source.path, math.ceil(files / batches)).select(*columns)
+
+
+def _cut_into_pieces(feeds: Feeds, feed: str, columns: Sequence[str], inbox: Folder, batches: int) -> None:
+    version = f"_OF_{Folder(feeds.spark, feeds.path(feed)).version()}"
     if not inbox.exists():
-        if (files := len(stored.inputFiles())) >= batches:
-            return watch(spark, feed, feeds.path(feed), math.ceil(files / batches)).select(*columns)
-        draft = inboxes / f"{feed}-{uuid.uuid4().hex}"
-        stored.write.option("maxRecordsPerFile", _rows_per_file(feeds, feed, batches)).parquet(draft.path)
+        draft = Folder(feeds.spark, f"{inbox.path}-{uuid.uuid4().hex}")
+        rows = feeds[feed].select(*columns)
+        rows.write.option("maxRecordsPerFile", _rows_per_file(feeds, feed, batches)).parquet(draft.path)
+        draft.touch(version)
         draft.move_to(inbox)
-    files = sum(name.endswith(".parquet") for name in inbox.names())
-    return watch(spark, feed, inbox.path, math.ceil(files / batches)).select(*columns)
+    elif not (inbox / version).exists():
+        raise ValueError(f"{feeds.path(feed)} has changed since it was streamed. A feed that grows must be a folder.")
 
 
 def _rows_per_file(feeds: Feeds, feed: str, batches: int) -> int:

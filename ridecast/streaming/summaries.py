@@ -29,9 +29,9 @@ MOVING_ZONE_COUNTS = TableSpec(
         "pickup_location_id": "bigint",
         "rides": "bigint",
         "paid_total": MONEY_TOTAL,
-        "month": "date",
+        "local_date": "date",
     },
-    partition_by=("month",),
+    partition_by=("local_date",),
 )
 DELIVERY_QUALITY = TableSpec(
     "delivery_quality",
@@ -62,14 +62,14 @@ def moving_counts_writer(trips: DataFrame, warehouse: Warehouse) -> DataStreamWr
     totals = [F.sum("rides").alias("rides"), money_total("paid_total").alias("paid_total")]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "pickup_location_id", "month").agg(*totals)
+        return rows.groupBy("window_start", "pickup_location_id", "local_date").agg(*totals)
 
     def summarize(batch: DataFrame) -> DataFrame:
         # Rides are counted per quarter first, so that only the counts are copied into four windows.
         quarters = batch.groupBy("quarter", "pickup_location_id").agg(*totals)
         starts = F.sequence(F.col("quarter") - (HOUR - WINDOW_STEP), "quarter", F.lit(WINDOW_STEP))
         windows = quarters.withColumn("at", F.explode(starts)).withColumn("window_start", F.timestamp_micros("at"))
-        return windows.withColumn("month", month_of(local_date("window_start"))).drop("quarter", "at")
+        return windows.withColumn("local_date", local_date("window_start")).drop("quarter", "at")
 
     pickups = rides_of(trips).select(
         floor_to(F.unix_micros("pickup_timestamp"), WINDOW_STEP).alias("quarter"),

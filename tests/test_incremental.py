@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridecast.loads import daily, hourly_counts, monthly, observations, refresh, star_schema, trip_weather, zones
+from ridecast.loads.weather_days import append_weather_days
+from ridecast.model.matching import read_trip_weather_view
 from ridecast.model.tables import (
     DELIVERY_LOG,
     MONTHLY_RUNS,
     QUARANTINED_OBSERVATIONS,
+    RESPONSE_LOG,
     TAXI_FACTS,
     TAXI_LOCATIONS,
     TIME_TABLE,
@@ -19,6 +22,7 @@ from ridecast.model.trips import rides_of
 from ridecast.model.weather import at_city_station, weather_of
 from ridecast.plans import incremental, loading
 from ridecast.quality.constraints import stored_key_report
+from ridecast.sources.feeds import Feeds
 from ridecast.sources.warehouse import Table
 from tests.rows import (
     clock,
@@ -46,6 +50,11 @@ def is_table(spec):
     return lambda table, *_: table.spec == spec
 
 
+def time_orphans(warehouse) -> list[int]:
+    time_keys = stored_key_report(warehouse).where("rule = 'foreign_key' AND column_name LIKE '%time%'")
+    return values(time_keys, "broken_rows")
+
+
 class TestMonthlyLoad:
     @pytest.fixture
     def weather(self, spark):
@@ -74,6 +83,16 @@ class TestMonthlyLoad:
             assert warehouse.table(TAXI_FACTS).read().count() == 1
             refresh.reset(warehouse)
 
+    def test_a_month_leaves_a_whole_model_and_keeps_other_stations(self, spark, warehouse, weather):
+        elsewhere = frame(spark, "station_observations", hourly_observations("2021-01-04", 5))
+        star_schema.store_weather(warehouse, elsewhere)
+        monthly.load_month(warehouse, frame(spark, "trip_records", [trip("2021-01-04 08:07")]), weather, 2021, 1)
+
+        by_station = warehouse.table(WEATHER_FACTS).read().groupBy("station_code").count()
+        assert values(by_station) == [("CITY", 1488), ("S1", 5)]
+        assert time_orphans(warehouse) == [0, 0, 0]
+        assert read_trip_weather_view(warehouse).count() == 1
+
 
 class TestDailyLoad:
     MONDAY = delivery("2021-04-05", "2021-04-06 06:00", trip("2021-04-05 09:00", pulocationid=1))
@@ -126,10 +145,55 @@ class TestDailyLoad:
         answers = [response(day, f"2021-04-0{day}", [record(noon(day, t))]) for day, t in [(2, 2), (3, 212), (5, 2)]]
         responses = frame(spark, "weather_responses", [*answers, response(4, "2021-04-04", None)])
         for _ in range(2):
-            daily.append_weather_days(warehouse, responses)
+            append_weather_days(warehouse, at_city_station(responses), min_records=1)
         days = warehouse.table(WEATHER_FACTS).read().select(F.day("local_time"), "temperature")
         assert values(days) == [(1, 1), (2, 2), (3, 1), (4, 1), (5, 2)]
 
+    def test_an_older_or_short_response_never_displaces_a_day_and_nothing_vanishes(self, spark, warehouse):
+        def answer(number: int, fetched: str, hours: int, *others: dict) -> dict:
+            records = [*hourly_observations("2021-04-02", hours, temp_c=number), *others]
+            return response(number, "2021-04-02", list(map(record, records)), fetched)
+
+        current = answer(1, "2021-04-04", 24, observation("2021-04-02 09:30", rh=None), observation("2021-04-03 01:00"))
+        for offered in ([current], [answer(2, "2021-04-03", 24), answer(3, "2021-04-05", 2), current]):
+            append_weather_days(warehouse, frame(spark, "station_responses", offered))
+
+        assert values(warehouse.table(WEATHER_FACTS).read(), "temperature") == [1] * 24
+        log = values(warehouse.table(RESPONSE_LOG).read(), "response_id", "records", "verdict")
+        assert log == [(1, 26, "accepted"), (2, 24, "accepted"), (3, 2, "too_few_records")]
+        reasons = values(warehouse.table(QUARANTINED_OBSERVATIONS).read(), "reason")
+        assert reasons == ["missing_required", "other_date", "too_few_records", "too_few_records"]
+
+    def test_the_whole_daily_load_can_be_stopped_and_replayed(self, spark, warehouse):
+        arrived = (
+            deliveries(spark, self.MONDAY, self.FAULTY),
+            frame(spark, "weather_observations", [observation("2021-04-05 09:20")] * 2),
+            frame(spark, "zone_releases", [zone(1), zone(2)]),
+        )
+        with stopping_at(Table, "append", is_table(DELIVERY_LOG)):
+            daily.load_days(warehouse, *arrived)
+        daily.load_days(warehouse, *arrived)
+
+        figures = ["instants", "observations", "rides", "zoned_rides", "matched_rides"]
+        assert values(star_schema.control_totals(warehouse), *figures) == [(3, 2, 1, 1, 1)]
+
+    def test_compaction_survives_a_stop_keeps_ids_and_still_allows_corrections(self, spark, warehouse):
+        for batch in (self.TUESDAY, self.MONDAY):
+            daily.append_deliveries(warehouse, deliveries(spark, batch))
+        before = self.rides(warehouse)
+        with stopping_at(Table, "_publish"):
+            star_schema.compact_model(warehouse)
+        assert self.rides(warehouse) == before
+
+        star_schema.compact_model(warehouse)
+        compacted = data_files(warehouse.folder / TAXI_FACTS.name)
+        star_schema.compact_model(warehouse)
+        assert len(compacted) == 1 and data_files(warehouse.folder / TAXI_FACTS.name) == compacted
+        assert [ride.ride_id for ride in warehouse.table(TAXI_FACTS).read().collect()] == [before[1], before[2]]
+
+        daily.append_deliveries(warehouse, deliveries(spark, self.CORRECTED))
+        assert set(self.rides(warehouse)) == {1, 3} and self.rides(warehouse)[1] == before[1]
+
     def test_hourly_counts_follow_the_latest_delivery_in_any_order(self, spark, warehouse):
         def counts():
             return values(warehouse.table(hourly_counts.HOURLY_COUNTS).read(), "pickup_hour", "pickup_location_id")
@@ -167,7 +231,7 @@ def test_the_zone_dimension_ends_as_the_last_release_in_any_order(spark, warehou
 def test_upserts_give_the_same_table_backwards_twice_and_after_a_stop(spark, warehouse):
     def fetch(day: int, *rows: dict) -> None:
         fetched = [{**row, "fetched_at": instant(f"2021-05-0{day}")} for row in rows]
-        observations.upsert_observations(warehouse, frame(spark, "station_observations", fetched), str(day))
+        observations.upsert_observations(warehouse, frame(spark, "station_observations", fetched))
 
     newer = [observation(temp_c=None), observation(temp_c=9, wspd=None), observation(None)]
     fetch(2, *newer)
@@ -181,6 +245,25 @@ def test_upserts_give_the_same_table_backwards_twice_and_after_a_stop(spark, war
     assert values(warehouse.table(QUARANTINED_OBSERVATIONS).read(), "reason") == ["no_time"]
 
 
+def test_the_quarantine_of_upserts_does_not_depend_on_the_batches(spark, awkward_dir, warehouse):
+    untimed = Feeds(spark, awkward_dir)["station_observations"].where("valid_time_gmt IS NULL").count()
+    for batches in (3, 1):
+        incremental.upsert_weather_observations(spark, awkward_dir, warehouse, batches)
+        assert warehouse.table(QUARANTINED_OBSERVATIONS).read().count() == untimed
+
+
+def test_an_observation_rewrites_only_the_dates_on_which_it_changes_a_match(spark, warehouse):
+    def load(key: str, pickups: list[str], reports: list[str]) -> set[str]:
+        rides = rides_of(frame(spark, "trip_records", list(map(trip, pickups)))).withColumn("load_key", F.lit(key))
+        weather = weather_of(frame(spark, "weather_observations", list(map(observation, reports))))
+        trip_weather.update_trip_weather(warehouse, rides, weather, [key])
+        return data_files(warehouse.folder / trip_weather.TRIP_WEATHER.name)
+
+    noons = [f"2021-04-0{day} 12:00" for day in (1, 2, 3)]
+    rewritten = load("first", noons, noons[:2]) - load("second", [], ["2021-04-02 12:30", "2021-04-03 12:30"])
+    assert [name.split("/")[0] for name in rewritten] == ["pickup_date=2021-04-03"]
+
+
 def test_the_next_days_weather_rematches_late_rides_and_leaves_earlier_days_alone(spark, warehouse):
     def load(day: int, pickups: list[str], reports: list[str]) -> None:
         trips = frame(spark, "trip_records", [trip(f"2021-04-0{day} {time}") for time in pickups])
@@ -213,8 +296,7 @@ def test_daily_jobs_build_on_a_refreshed_warehouse_and_rewrite_none_of_it(spark,
     incremental.extend_time_dimension(spark, awkward_dir, warehouse, batches=1)
 
     assert refreshed < data_files(warehouse.folder)
-    time_keys = stored_key_report(warehouse).where("rule = 'foreign_key' AND column_name LIKE '%time%'")
-    assert values(time_keys, "broken_rows") == [0, 0, 0]
+    assert time_orphans(warehouse) == [0, 0, 0]
 
 
 @pytest.mark.parametrize(

@@ -8,15 +8,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridecast.loads import staging
+from ridecast.loads.inferred import LandedFiles
 from ridecast.loads.landing import LandingArea
 from ridecast.model.tables import TAXI_LOCATIONS
 from ridecast.plans.loading import land_trip_months
+from ridecast.quality.landing_audits import load_report
 from ridecast.session import scratch_folder
 from ridecast.sources.csv_files import read_csv, write_csv
 from ridecast.sources.files import Folder
-from ridecast.sources.objects import put_objects
+from ridecast.sources.objects import put_objects, read_numbered_lines
 from ridecast.sources.warehouse import Warehouse
-from tests.rows import frame, landed, observation, record, response, trip, values
+from tests.rows import clock, frame, landed, observation, record, response, trip, values
 from tests.support import data_files
 
 TEXT_AND_NUMBER = {"text": "string", "number": "double"}
@@ -91,6 +93,13 @@ def test_overlapping_ranges_replace_the_days_that_have_a_usable_response(spark,
     assert values(days.read_unusable(), "response_id") == [4]
 
 
+def test_overlapping_ranges_set_an_unusable_response_aside_once(spark, area):
+    days, responses = LandingArea(area).station_weather, [response(1, "2021-01-02", "")]
+    for first_day in (1, 2):
+        days.land(frame(spark, "station_responses", responses), date(2021, 1, first_day))
+    assert values(days.read_unusable(), "response_id") == [1]
+
+
 def test_a_start_after_the_end_lands_nothing(spark, area):
     days, responses = LandingArea(area).station_weather, [response(1, "2021-01-02", [record(observation())])]
     days.land(frame(spark, "station_responses", responses), date(2021, 1, 3), date(2021, 1, 1))
@@ -131,6 +140,34 @@ def test_a_large_object_is_written_and_read_in_pieces_without_losing_a_line(spar
     assert len(data_files(area / key)) == 4
     staged = staging.read_staged(warehouse, staging.WEATHER)
     assert values(staged, "object_key", "valid_time_gmt") == [(key, time) for time in range(1, 301)]
+    assert values(read_numbered_lines(area)) == values(lines)
+
+
+def test_a_load_and_its_dry_run_agree_on_carriage_returns(spark, warehouse, area):
+    key = f"{WEATHER_PREFIX}/day.csv"
+    lines = frame(spark, "landing_lines", landed(key, "\N{BOM}header", weather_line(1) + "\r", '2,,,,,,,,"Fog"\r'))
+    put_objects(lines, area)
+    assert Path(area.path, key).is_file() and values(read_numbered_lines(area)) == values(lines)
+
+    staging.bulk_load(warehouse, area, staging.WEATHER)
+    assert values(staging.read_staged(warehouse, staging.WEATHER), "wx_phrase") == ["Cloudy\r"]
+    assert values(load_report(read_numbered_lines(area)), "malformed_lines", "first_bad_line") == [(1, 3)]
+
+
+def test_a_file_without_a_schema_reads_as_a_typed_table(area):
+    # The broken last line is made up for the test.
+    write_object(area, "zones.csv", 'id,area,since,"zone, short"\n7,1,2021-01-04 08:00:00,NA\n,2.5,," Quay"\n9,"3\n')
+    files = LandedFiles(area)
+    table = files.table("zones.csv")
+    assert table.dtypes == [("id", "bigint"), ("area", "double"), ("since", "timestamp_ntz"), ("zone, short", "string")]
+    assert values(table) == [(None, 2.5, None, " Quay"), (7, 1.0, clock("2021-01-04 08:00"), "NA")]
+    assert values(files.non_records()) == [("zones.csv", 4, '9,"3')]
+
+
+def test_a_large_whole_number_in_a_response_keeps_every_digit(spark, area):
+    days, large = LandingArea(area).station_weather, 2**53 + 1
+    days.land(frame(spark, "station_responses", [response(1, "2021-01-02", [{"valid_time_gmt": large}])]))
+    assert values(days.read(), "valid_time_gmt") == [large]
 
 
 def test_the_zone_object_loads_straight_into_the_dimension(warehouse, area):

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridecast.analysis import demand
-from ridecast.loads import clustered, star_schema
+from ridecast.loads import clustered, publishing, star_schema
+from ridecast.model.dictionary import DESCRIPTIONS
 from ridecast.model.matching import VIEW_NAME, read_trip_weather_view, with_nearest_weather
 from ridecast.model.tables import QUARANTINED_OBSERVATIONS, QUARANTINED_TRIPS, TAXI_FACTS, TIME_TABLE
+from ridecast.operators.layout import spread_by_date
 from ridecast.plans import checks, loading, reports
 from ridecast.quality.constraints import stored_key_report
 from ridecast.quality.gate import QualityGateError, gate_report
@@ -143,6 +145,60 @@ def test_a_full_refresh_can_be_repeated_after_a_stop_and_after_a_refusal(spark,
     assert refresh("clean", MORNING_TRIPS) == loaded
 
 
+def test_a_refresh_forgets_months_and_days_that_have_left_the_feeds(spark, tmp_path, warehouse):
+    trips = [trip(), trip(file_month=date(2021, 2, 1))]
+    responses = [response(day, f"2021-01-0{day}", [record(observation())]) for day in (1, 2)]
+    for size in (2, 1):
+        data_dir = write_feeds(tmp_path / str(size), trip_records=trips[:size], weather_responses=responses[:size])
+        counts = loading.full_refresh(spark, data_dir, warehouse).where("object_name LIKE 'staging%'")
+        assert values(counts, "row_count") == [size, size]
+
+
+def test_a_day_of_the_view_opens_only_that_days_rides(spark, tmp_path, warehouse):
+    trips = [trip("2021-01-04 08:30"), trip("2021-01-04 08:00"), trip("2021-01-05 08:00")]
+    data_dir = write_feeds(tmp_path, trip_records=trips, weather_observations=MORNING_WEATHER)
+    loading.trip_weather_view(spark, data_dir, warehouse)
+    (other_day,) = Path(warehouse.folder.path, TAXI_FACTS.name, "pickup_date=2021-01-05").glob("part-*")
+    # Made unreadable for the test, so that opening it would fail the read below.
+    other_day.write_bytes(b"not parquet")
+    day = read_trip_weather_view(warehouse).where("pickup_date = DATE '2021-01-04'")
+    assert day.toArrow()["pickup_timestamp"].to_pylist() == [instant("2021-01-04 08:00"), instant("2021-01-04 08:30")]
+
+
+def test_the_time_dimension_has_one_file_a_month_however_many_tasks_write_it(spark, morning_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    warehouse = Warehouse(session, str(tmp_path))
+    loading.build_time_dimension(session, morning_dir, warehouse)
+    assert len(data_files(warehouse.folder)) == 1
+
+
+def test_a_hot_date_is_spread_over_tasks_and_a_small_one_is_not(spark):
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", "date_from_unix_date(if(id < 20, 1, 0)) AS day")
+    spread = spread_by_date(rows, "day", rows_per_file=(100, 200)).select("day", F.spark_partition_id()).distinct()
+    (_, hot_tasks), (_, small_tasks) = values(spread.groupBy("day").count())
+    assert hot_tasks > 4 and small_tasks == 1
+
+
+def test_a_published_model_is_attached_from_its_folder_alone(spark, awkward_dir, warehouse):
+    loading.publish_model(spark, awkward_dir, warehouse)
+    publishing.publish(warehouse)
+    attached = publishing.attach(spark.newSession(), warehouse.folder.path, f"{warehouse.database}_attached")
+
+    def table(name: str):
+        return attached.spark.table(attached.qualified(name))
+
+    assert table(VIEW_NAME).count() == read_trip_weather_view(warehouse).count() > 0
+    assert table(TAXI_FACTS.name).schema["fare_amount"].metadata["comment"] == "Metered fare"
+    assert values(table("declared_keys").groupBy("kind").count()) == [("foreign_key", 5), ("primary_key", 4)]
+    statistics, stored = values(table("column_statistics")), {name: table(name).toArrow() for name in DESCRIPTIONS}
+    assert len(statistics) == table("data_dictionary").count() == 29
+    for table_name, column_name, rows, nulls, distinct in statistics:
+        column = stored[table_name][column_name]
+        assert (rows, nulls) == (len(column), column.null_count)
+        assert distinct == pytest.approx(len(column.drop_null().unique()), rel=0.02)
+
+
 def test_clustered_files_are_sorted_and_a_date_range_opens_only_its_own(spark, awkward_dir, warehouse):
     feeds = Feeds(spark, awkward_dir)
     clustered.write_clustered(warehouse, feeds["trip_records"], feeds["weather_observations"])
