@@ -8,6 +8,7 @@
 4. The sketch of a pair's union estimates its similarity. Pairs that may be similar are verified on full sets.
 5. A list whose members are now connected can add nothing. Among the members of the others, exact prefix and
    position bounds on the full sets find all pairs that could still join two components, and step 4 checks them.
+   Where those are many they come in instalments, and what one instalment connects drops out of the next.
 """
 
 import math
@@ -29,6 +30,9 @@ from ridecast.llm.tables import ROW_KEY, Store, pick, row_key, screened, workspa
 from ridecast.llm.words import Words
 from ridecast.session import materialize
 
+# The first instalment has about this many pairs for each entry of the inverted lists, each next one four times more.
+_PAIRS_PER_ENTRY = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -124,8 +128,8 @@ class _LinkSearch:
         unsettled = self._unsettled_nodes(roots)
         if unsettled.isEmpty():
             return roots
-        links = self._links_among(self._pairs_across_components(unsettled))
-        return roots if links.isEmpty() else connected_components(roots.union(links), self._store)
+        lists = self._inverted_lists(self._sets.join(unsettled, "node", "semi"), self._covers_threshold())
+        return self._joined_across_components(lists, roots)
 
     def _covers_threshold(self) -> Column:
         return 100 * F.col("remaining") >= self._similarity.percent * F.col("size")
@@ -148,41 +152,48 @@ class _LinkSearch:
         centrality = F.col("remaining") / F.least("size", F.lit(self._similarity.sketch_size))
         centre = F.max_by("node", F.struct(centrality, "node")).alias("other")
         centres = self._store(self._lists.groupBy("value").agg(centre))
-        return self._lists.join(centres, "value").where("node != other").select("node", "other").distinct()
+        return self._lists.join(centres, "value").where("node != other")
 
     def _unsettled_nodes(self, roots: DataFrame) -> DataFrame:
         """The members of lists that span components. A list of two has had its only pair checked."""
         members = self._store(_with_roots(self._lists.select("value", "node"), roots))
         is_open = (F.min("root") < F.max("root")) & (F.count("*") > 2)
         open_lists = self._store(members.groupBy("value").agg(is_open.alias("is_open")).where("is_open"))
-        return self._store(members.join(open_lists, "value", "semi").select("node", "root").distinct())
+        return self._store(members.join(open_lists, "value", "semi").select("node").distinct())
 
-    def _pairs_across_components(self, unsettled: DataFrame) -> DataFrame:
-        """Every pair in two components whose rarest common shingle leaves room for enough others.
+    def _joined_across_components(self, lists: DataFrame, roots: DataFrame) -> DataFrame:
+        """Check every pair in two components whose rarest common shingle leaves room for enough others.
 
-        A node is first held against the best case of each component in a list, and only if that is
-        promising against the component's members.
+        A node is first held against the best case of each component in a list, and only if that is promising
+        against the component's members. Those take their ``turn``, from 0 to 1, in the instalments.
         """
-        reached, remaining, size = self._similarity.is_reached, F.col("remaining"), F.col("size")
-        lists = self._inverted_lists(self._sets.join(unsettled, "node", "semi"), self._covers_threshold())
-        larger = self._store(lists.join(unsettled, "node"))
-        smaller = larger.where(reached(remaining, size, size)).selectExpr(
-            "value", "node AS other", "root AS other_root", "size AS other_size", "remaining AS other_remaining"
-        )
-        best_cases = self._store(
-            smaller.groupBy("value", "other_root").agg(
-                F.min("other_size").alias("other_size"), F.max("other_remaining").alias("other_remaining")
-            )
-        )
-        other_size = F.col("other_size")
+        reached, size, other_size = self._similarity.is_reached, F.col("size"), F.col("other_size")
         has_room = (other_size <= size) & reached(F.least("remaining", "other_remaining"), size, other_size)
-        promising = larger.join(best_cases, "value").where((F.col("root") != F.col("other_root")) & has_room)
-        pairs = promising.drop("other_size", "other_remaining").join(smaller, ["value", "other_root"]).where(has_room)
-        return pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
+        best_case = [
+            F.min("other_size").alias("other_size"),
+            F.max("other_remaining").alias("other_remaining"),
+            F.count("*").alias("members"),
+        ]
+        done, instalment = 0.0, _PAIRS_PER_ENTRY * lists.count()
+        while done < 1:
+            larger = self._store(_with_roots(lists, roots))
+            smaller = _as_partners(larger.where(reached(F.col("remaining"), size, size))).where(F.col("turn") >= done)
+            best_cases = self._store(smaller.groupBy("value", "other_root").agg(*best_case))
+            promising = larger.join(best_cases, "value").where((F.col("root") != F.col("other_root")) & has_room)
+            promising = self._store(promising.drop("other_size", "other_remaining"))
+            if not (waiting := promising.agg(F.sum("members")).first()[0]):
+                break
+            done, instalment = done + (1 - done) * instalment / waiting, 4 * instalment
+            pairs = promising.join(smaller.where(F.col("turn") < done), ["value", "other_root"]).where(has_room)
+            links = self._links_among(pairs)
+            if not links.isEmpty():
+                roots = connected_components(roots.union(links), self._store)
+        return roots
 
     def _links_among(self, pairs: DataFrame) -> DataFrame:
         """The pairs that pass the union-sketch estimate, and then the exact test on their full sets."""
         similarity = self._similarity
+        pairs = pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
         union_sketch = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, similarity.sketch_size)
         in_both = F.size(F.array_intersect(F.array_intersect("sketch", "other_sketch"), union_sketch))
         needed = F.least(F.lit(100 * similarity.least_shared), similarity.percent * F.size(union_sketch))
@@ -202,6 +213,11 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _as_partners(entries: DataFrame) -> DataFrame:
+    renamed = (f"{name} AS other_{name}" for name in ("root", "size", "remaining"))
+    return entries.selectExpr("value", "node AS other", *renamed, f"pmod(xxhash64(node), {2**32}) / {2**32} AS turn")
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all texts, each text's in ascending order, and each text's bounds in them."""
     words = Words(texts, lower=True)

@@ -39,20 +39,33 @@ def test_the_threshold_is_exact(spark):
     assert bag(groups, "doc_id", "component_id") == Counter([(0, 0), (1, 0), (2, 2), (3, 3)])
 
 
-def test_a_large_family_with_outsiders_is_never_paired_in_full(spark):
-    original, compared = prose(1, 140), []
-    near = [edited(original, 10 + number % 50, 70 + number % 60, mark=str(number)) for number in range(400)]
-    far = [edited(original, *range(5 + number % 20, 135, 27), mark=f"far{number}") for number in range(200)]
-    links_among = near_duplicates._LinkSearch._links_among
+def groups_and_comparisons(spark, texts: list[str]) -> tuple[dict[int, int], int]:
+    links_among, compared = near_duplicates._LinkSearch._links_among, []
 
     def counting(search, pairs):
-        compared.append(pairs.count())
+        compared.append(pairs.select("node", "other").distinct().count())
         return links_among(search, pairs)
 
     with patch.object(near_duplicates._LinkSearch, "_links_among", counting):
-        groups = near_duplicate_groups(documents(spark, [*near, *far, *[original] * 300]), Similarity(85))
-    assert groups.where("kept").count() == 1 + len(far)
-    assert sum(compared) < 5 * (len(near) + len(far))
+        groups = near_duplicate_groups(documents(spark, texts), Similarity(85))
+    return dict(groups.select("doc_id", "component_id").collect()), sum(compared)
+
+
+def test_a_large_family_with_outsiders_is_never_paired_in_full(spark):
+    original = prose(1, 140)
+    near = [edited(original, 10 + number % 50, 70 + number % 60, mark=str(number)) for number in range(400)]
+    far = [edited(original, *range(5 + number % 20, 135, 27), mark=f"far{number}") for number in range(200)]
+    groups, comparisons = groups_and_comparisons(spark, [*near, *far, *[original] * 300])
+    assert len(set(groups.values())) == 1 + len(far)
+    assert comparisons < 5 * (len(near) + len(far))
+
+
+def test_a_family_without_its_original_is_connected_in_instalments(spark):
+    original, draw = prose(1, 140), random.Random(7)
+    texts = [edited(original, *draw.sample(range(5, 135, 20), 1 + n % 2), mark=str(n)) for n in range(1000)]
+    groups, comparisons = groups_and_comparisons(spark, texts)
+    assert groups == near_duplicate_components(dict(enumerate(texts)), 85)
+    assert comparisons < len(texts) ** 2 / 8
 
 
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
