@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from ridecast.plans.catalog import Job, all_jobs
@@ -17,9 +17,9 @@ _OPTION_TYPES = {int: int, date: date.fromisoformat}
 _REFUSALS = {"failed_check": "failed_check IS NOT NULL", "stops_load": "stops_load"}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Returns the exit status: 1 if the quality gate refused a load, else 0."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, output, master = options.pop("job"), options.pop("output"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -36,12 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(any(not result.where(test).isEmpty() for column, test in _REFUSALS.items() if column in result.columns))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ridecast", description=__doc__)
-    jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
-        _add_options(jobs.add_parser(name, help=summary.splitlines()[0], description=summary), job)
+        _add_options(commands.add_parser(name, help=summary.splitlines()[0], description=summary), job)
     return parser
 
 

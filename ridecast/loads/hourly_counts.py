@@ -13,7 +13,7 @@ from ridecast.functions.numbers import floor_to, money_total
 from ridecast.loads.daily import latest_per_day
 from ridecast.model.trips import is_ride
 from ridecast.schemas import DELIVERY_KEY, MONEY_TOTAL
-from ridecast.session import materialize
+from ridecast.session import materialized
 from ridecast.sources.warehouse import TableSpec, Warehouse
 
 HOURLY_COUNTS = TableSpec(
@@ -45,9 +45,10 @@ def start_hourly_counts(warehouse: Warehouse, trips: DataFrame) -> None:
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Count the rides of whole deliveries, each in place of any earlier delivery of its day."""
     contributions = warehouse.table(CONTRIBUTIONS)
-    arrived = materialize(_contributions(deliveries))
-    of_these_days = is_among("service_date", (day for (day,) in arrived.select("service_date").distinct().collect()))
-    contributions.append(arrived.subtract(contributions.read().where(of_these_days)))
+    with materialized(_contributions(deliveries)) as arrived:
+        days = [day for (day,) in arrived.select("service_date").distinct().collect()]
+        of_these_days = is_among("service_date", days)
+        contributions.append(arrived.subtract(contributions.read().where(of_these_days)))
 
     stored = contributions.read()
     months = contributions.partitions_of(stored.where(of_these_days))

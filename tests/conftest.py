@@ -18,6 +18,7 @@ hypothesis.settings.load_profile("spark")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         # Neither UTC nor the city's zone, and with clock changes of its own: no result may depend on it.
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
