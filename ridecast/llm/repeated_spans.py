@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ridecast.llm.arrays import HashSet, count_within, owners_of, ranges, starts_run
 from ridecast.llm.batches import Columns, annotate, chunks, map_batches, rows_of
 from ridecast.llm.suffix_automaton import SuffixAutomaton
-from ridecast.llm.tables import Store, attach, row_key, workspace
+from ridecast.llm.tables import Store, attach, row_key, screened, workspace
 from ridecast.llm.words import NOT_SPACE, SPANS, Words
 from ridecast.session import materialize
 
@@ -77,7 +77,8 @@ def _passages_at_shared_anchors(docs: DataFrame, min_words: int, store: Store) -
     occurrences = F.sum(F.when(F.col("is_periodic"), 2).otherwise(1)).alias("occurrences")
     shared = store(places.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor"))
     wanted = store(
-        places.join(shared, "anchor", "semi")
+        screened(places, shared, "anchor")
+        .join(shared, "anchor", "semi")
         .groupBy("row")
         .agg(F.collect_set(F.struct("anchor", "first_word", "n_words")).alias("places"))
     )
@@ -87,7 +88,8 @@ def _passages_at_shared_anchors(docs: DataFrame, min_words: int, store: Store) -
         return place.dropFields("n_words").withField("passage", passage)
 
     return (
-        texts.join(wanted, "row")
+        screened(texts, wanted, "row")
+        .join(wanted, "row")
         .withColumn("words", F.regexp_extract_all("text", F.lit(f"{NOT_SPACE}+"), 0))
         .select("row_key", F.inline(F.transform("places", cut_out)))
         .withColumn("digest", _digest())
