@@ -124,3 +124,17 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
+
+
+JOBS = (
+    quality_verdicts,
+    toxicity_scores,
+    licence_scan,
+    line_dedup,
+    substring_dedup,
+    near_dedup,
+    benchmark_overlap,
+    source_mix,
+    token_counts,
+    token_output,
+)
