@@ -7,7 +7,7 @@ from collections.abc import Collection
 from datetime import date
 from typing import Literal
 
-from ridecast.loads.star_schema import ride_ledger
+from ridecast.loads.star_schema import STARTED, ride_ledger
 from ridecast.sources.warehouse import Warehouse
 
 
@@ -22,4 +22,4 @@ def claim_months(warehouse: Warehouse, months: Collection[date], by: Literal["mo
         way = "as whole files" if other == "month" else "by the stream"
         raise MixedLoadError(f"The trips of {', '.join(taken)} were already stored {way}.")
     if by == "streamed":
-        ledger.note([f"streamed-{month}" for month in months])
+        ledger.note([STARTED, *(f"streamed-{month}" for month in months)])

@@ -31,7 +31,8 @@ from ridecast.session import materialized, run_together
 from ridecast.sources.ledger import LoadLedger
 from ridecast.sources.warehouse import TableSpec, Warehouse
 
-_STARTING_RIDES = "all-months"
+# Noted in the ledger once all monthly files, or a stream, have given the trip facts their start.
+STARTED = "started"
 
 
 def ride_ledger(warehouse: Warehouse) -> LoadLedger:
@@ -67,12 +68,13 @@ def store_monthly_rides(warehouse: Warehouse, trips: DataFrame) -> None:
     forget_rides(warehouse)
     key = load_key("month", "file_month")
     store_rides(warehouse, trips, key, [month for (month,) in trips.select(key).distinct().collect()])
-    ride_ledger(warehouse).note([_STARTING_RIDES])
+    ride_ledger(warehouse).note([STARTED])
 
 
 def has_rides(warehouse: Warehouse) -> bool:
     """Whether the trip facts were started in full, or an incremental load has built on them since."""
-    return ride_ledger(warehouse).has_begun(_STARTING_RIDES) or bool(used_load_logs(warehouse))
+    is_started = ride_ledger(warehouse).has_begun(STARTED) and not warehouse.table(TAXI_FACTS).read().isEmpty()
+    return is_started or bool(used_load_logs(warehouse))
 
 
 def forget_rides(warehouse: Warehouse) -> None:

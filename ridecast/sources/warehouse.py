@@ -174,7 +174,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self.finish_interrupted()
-        self._laid_out(rows).write.insertInto(self.name)
+        # A commit takes in every finished task of its attempt number, also those that a killed run left behind.
+        self._insert("INTO", rows, "mapreduce.job.application.attempt.id", str(uuid.uuid4().int % 2**31))
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows that their partitions lack. ``rows`` is read twice."""
@@ -275,8 +276,11 @@ class Table:
         return f"concat_ws('/', {', '.join(self._partition_texts())}) IN ({wanted})" if wanted else "false"
 
     def _insert_overwrite(self, rows: DataFrame, mode: str) -> None:
-        # Only SQL can set the mode for one write; insertInto would take it from the session.
-        statement = f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}') SELECT * FROM {{rows}}"
+        self._insert("OVERWRITE", rows, "partitionOverwriteMode", mode)
+
+    def _insert(self, how: str, rows: DataFrame, option: str, value: str) -> None:
+        # Only SQL can set an option for one write; insertInto would take it from the session.
+        statement = f"INSERT {how} {self.name} WITH ('{option}' = '{value}') SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=self._laid_out(rows))
 
     def _journaled(self, marker: str) -> tuple[set[Partition], DataFrame]:

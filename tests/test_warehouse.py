@@ -53,6 +53,21 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, table, chang
     assert not data_files(warehouse.folder / "_journal")
 
 
+def test_an_append_does_not_commit_what_a_killed_run_left_behind(warehouse, table, changes):
+    finished_task = warehouse.folder / TOTALS.name / "_temporary/0/task_0_m_000000/part=a"
+    changes.drop("part").write.parquet(finished_task.path)
+    table.append(changes)
+    assert values(table.read()) == sorted(START + values(changes))
+
+
+def test_a_deletion_can_empty_a_partition_and_survives_a_stop(table):
+    with stopping_at(Table, "_empty"):
+        table.delete_where(F.col("key") == "x")
+    assert values(table.read()) == [START[1]]
+    table.finish_interrupted()
+    assert values(table.read()) == [START[1]]
+
+
 def test_a_named_change_is_applied_once(table, changes):
     table.merge(changes, add_up, "batch-1")
     table.merge(changes, add_up, "batch-1")
