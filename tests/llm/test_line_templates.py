@@ -1,6 +1,8 @@
+import random
 from collections import Counter
 
 from ridecast.llm.line_templates import TemplateTree, drop_boilerplate, find_boilerplate
+from tests.llm.brute_force import lines_without_recurring_templates
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 
@@ -28,6 +30,14 @@ def test_recurring_templates_go_and_everything_else_stays(spark):
     assert bag(drop_boilerplate(docs, boilerplate), "kept_text") == Counter((kept,) for _, kept in pages)
 
 
+def test_dropping_equals_brute_force(spark):
+    draw, tokens = random.Random(8), ["a", "b", "é", "c", "7th", "x@y", ""]
+    texts = ["\n".join(" ".join(draw.choices(tokens, k=draw.randint(0, 6))) for _ in range(9)) for _ in range(300)]
+    docs = documents(spark, texts)
+    cleaned = drop_boilerplate(docs, find_boilerplate(docs, min_documents=3))
+    assert bag(cleaned, "doc_id", "kept_text") == Counter(enumerate(lines_without_recurring_templates(texts, 3)))
+
+
 def test_a_crowded_leaf_gives_the_same_templates_in_parts(spark):
     names = sorted(set(prose(1, 900).replace(".", "").split()))[:300]
     docs = documents(spark, [f"Share this with {name} today\nShare this {prose(n, 3)}" for n, name in enumerate(names)])
