@@ -54,7 +54,8 @@ def store_rides(
 
     def append_rides() -> None:
         rides = rides_of(keyed, "load_key", *reported).drop("pickup_time")
-        spread = spread_by_date(rides.withColumn("pickup_date", local_date("pickup_timestamp")), "pickup_date")
+        dated = rides.withColumn("pickup_date", local_date("pickup_timestamp"))
+        spread = spread_by_date(dated, "pickup_date", max_tasks)
         first_range = warehouse.reserve_numbers("ride_id_ranges", max_tasks)
         facts.append(with_ranged_ids(spread, "ride_id", first_range, max_tasks))
 

@@ -5,11 +5,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.operators.keys import MAX_TASKS
+
 # The fewest and the most rows of one date that are worth a task, and so a file.
 ROWS_PER_FILE = (50_000, 4_000_000)
 
 
-def spread_by_date(rows: DataFrame, day: str, rows_per_file: tuple[int, int] = ROWS_PER_FILE) -> DataFrame:
+def spread_by_date(
+    rows: DataFrame, day: str, max_tasks: int = MAX_TASKS, rows_per_file: tuple[int, int] = ROWS_PER_FILE
+) -> DataFrame:
     """Give each date one task, and a large date as many as its counted rows call for.
 
     Rows are counted rather than weighed, because copies compress so well that their date would not look
@@ -21,7 +25,7 @@ def spread_by_date(rows: DataFrame, day: str, rows_per_file: tuple[int, int] = R
     cores, total = spark.sparkContext.defaultParallelism, sum(counts.values())
     fair_share = min(max(total // (2 * cores), fewest), most)
     files = {number: math.ceil(count / fair_share) for number, count in counts.items()}
-    tasks = max(min(cores, sum(files.values())), math.ceil(total / fair_share), 1)
+    tasks = min(max(min(cores, sum(files.values())), math.ceil(total / fair_share), 1), max_tasks)
     large = ", ".join(f"({number}, {count})" for number, count in files.items() if count > 1)
     if not large:
         return rows.repartition(tasks, day)

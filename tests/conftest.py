@@ -13,6 +13,8 @@ from tests.rows import write_feeds
 hypothesis.settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True)
 hypothesis.settings.load_profile("spark")
 
+_QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,8 +27,10 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # On a few rows, compiling takes longer than running.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {_QUICK_PROCESSES}",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        # Hadoop starts a chmod process for every local file, and by default for its checksum file too.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
