@@ -13,7 +13,8 @@ from ridecast.sources.files import Folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-ROW_KEY = "row_key struct<doc_id: long, content: long>"
+_ROW_KEY_TYPE = "struct<doc_id: long, content: long>"
+ROW_KEY = f"row_key {_ROW_KEY_TYPE}"
 
 # Spark makes no file split smaller than this, so a table with less per core leaves cores idle.
 _SMALLEST_SPLIT = 4 * 2**20
@@ -66,8 +67,8 @@ def keeping_columns(docs: DataFrame, transform: Callable[[DataFrame], DataFrame]
 
 def row_key(*content: str) -> Column:
     """A ``row_key`` that finds a document again even if ids are null or repeat: its id and a hash of its text."""
-    content_hash = F.xxhash64(F.isnull("text"), "text", *content)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content_hash.alias("content")).alias("row_key")
+    # With the type of a stored key, a join needs no cast of its own, and so can reuse a partitioning by this key.
+    return F.struct("doc_id", F.xxhash64(F.isnull("text"), "text", *content)).cast(_ROW_KEY_TYPE).alias("row_key")
 
 
 def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
