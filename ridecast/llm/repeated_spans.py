@@ -33,6 +33,9 @@ _SHARD_WORDS = 2**15
 # Periodic text keeps one anchor for ever, so a passage ends after this many windows.
 _PASSAGE_WINDOWS = 128
 
+# Words can be of any length, so this is what bounds the bytes of the broadcast. Longer passages are joined.
+_BROADCAST_PASSAGE_BYTES = 4096
+
 
 def remove_repeated_spans(
     docs: DataFrame, min_words: int = 35, broadcast_words: int = 2**17, passages_per_anchor: int = 256
@@ -201,7 +204,8 @@ def _find_repeats(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _most_widespread(repeats: DataFrame, min_words: int, max_words: int) -> DataFrame:
     """The passages that occur most often, with up to ``max_words`` in all their spans."""
-    leading = repeats.orderBy(F.desc("count"), "digest").limit(max_words // min_words)
+    eligible = repeats.where(F.octet_length("passage") <= _BROADCAST_PASSAGE_BYTES)
+    leading = eligible.orderBy(F.desc("count"), "digest").limit(max_words // min_words)
     words = "aggregate(spans, 0, (total, span) -> total + span.end_word - span.first_word)"
     words_so_far = F.expr(f"sum({words}) OVER (ORDER BY count DESC, digest)")
     return leading.withColumn("words_so_far", words_so_far).where(F.col("words_so_far") <= max_words)
