@@ -1,21 +1,25 @@
 """Line deduplication with a log-template tree, after the Drain parser of He et al. (2017).
 
 Boilerplate such as "Posted by Ann on 2021-03-04" differs from page to page only in a few fields. A tree
-of fixed depth sends each line to a leaf by its token count and leading tokens. Within a leaf, lines that
-agree in most places merge into a template with wildcards where they differ. Lines whose template recurs
-across documents are dropped.
+of fixed depth sends each line to a leaf by its token count and leading tokens. A line's skeleton is those
+of its tokens that are commonest in their places in the leaf. Lines of one skeleton merge into a template
+with wildcards where they differ, and lines whose template recurs across documents are dropped.
+
+Drain merges a leaf's lines one after another. Counts add up instead, so a leaf of any size can be shared
+among tasks and still give the same templates.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, islice
-from operator import eq, itemgetter
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.arrays import count_within, list_array
@@ -34,40 +38,26 @@ _ROWS_PER_BATCH = 4096
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """Leaves are chosen by token count and ``leading_tokens``. A line joins a template if they agree in
+    """Leaves are chosen by token count and ``leading_tokens``. The lines of a template agree in
     ``similarity_percent`` of all places, and in one beyond the leading tokens.
 
-    A leaf of more than ``leaf_capacity`` distinct lines is split by their hashes and its parts are mined
-    side by side. Equal templates from different parts count as one.
+    A task takes about ``part_bytes`` of a leaf at a time, which does not change the result.
     """
 
     leading_tokens: int = 2
     similarity_percent: int = 70
-    leaf_capacity: int = 4096
-
-    def mine_leaf(self, lines: list[str]) -> list[str]:
-        """The template of each of a leaf's lines. A line joins the most similar template, the oldest on a tie."""
-        templates: list[list[str]] = []
-        founded_with: dict[tuple[int, str], list[int]] = defaultdict(list)
-        chosen = []
-        for tokens in (line.split(" ") for line in lines):
-            needed = max(-(-self.similarity_percent * len(tokens) // 100), self.leading_tokens + 1)
-            postings = [founded_with[entry] for entry in enumerate(tokens[self.leading_tokens :])]
-            agreement = {
-                number: sum(map(eq, templates[number], tokens))
-                for number, at_most in Counter(chain.from_iterable(postings)).items()
-                if self.leading_tokens + at_most >= needed
-            }
-            best = max(sorted(agreement), key=agreement.get, default=None)
-            if best is not None and agreement[best] >= needed:
-                templates[best] = [old if old == new else WILDCARD for old, new in zip(templates[best], tokens)]
-            else:
-                best = len(templates)
-                templates.append(tokens)
-                for posting in postings:
-                    posting.append(best)
-            chosen.append(best)
-        return [" ".join(templates[number]) for number in chosen]
+    part_bytes: int = 2**20
+
+    def skeleton(self, tokens: list[str], counts: Counter[tuple[int, str]]) -> str:
+        """A line with its rarest tokens left blank, the later ones on a tie.
+
+        ``counts`` tells for each place and token how many distinct lines of the leaf have it.
+        """
+        needed = max(-(-self.similarity_percent * len(tokens) // 100), self.leading_tokens + 1)
+        kept = list(tokens)
+        for place, _ in sorted(enumerate(tokens), key=counts.get, reverse=True)[needed:]:
+            kept[place] = ""
+        return " ".join(kept)
 
 
 @dataclass(frozen=True)
@@ -93,13 +83,15 @@ def find_boilerplate(docs: DataFrame, min_documents: int = 5, tree: TemplateTree
         busy = store(lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"))
         lines = store(screened(lines, busy, "leaf").join(busy, "leaf", "semi"))
 
-        templates = _mine_templates(store(lines.select("leaf", "shape", "line").distinct()), tree, store)
-        uses = store(lines.join(templates, ["leaf", "shape"]).select("template_id", "row_key", "line_no"))
+        shapes = store(lines.select("leaf", "shape", "line").distinct())
+        template_ids = _template_ids(shapes, tree, store)
+        uses = store(lines.join(template_ids, ["leaf", "shape"]).select("template_id", "row_key", "line_no"))
         spread = uses.groupBy("template_id").agg(F.count_distinct("row_key").alias("n_documents"))
         spread = store(spread.where(F.col("n_documents") >= min_documents))
         dropped = uses.join(spread, "template_id", "semi")
+        members = shapes.join(template_ids.join(spread, "template_id"), ["leaf", "shape"])
         return Boilerplate(
-            materialize(templates.join(spread, "template_id").select("template", "n_documents").distinct()),
+            _merged(materialize(members.select("template_id", "n_documents", "line"))),
             materialize(dropped.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped_lines"))),
         )
 
@@ -134,25 +126,59 @@ def _masked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield chunk["row_key"].take(texts), filled - first_lines[texts], sizes, masked
 
 
-def _mine_templates(shapes: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
-    """The ``template`` and ``template_id`` of every distinct line, by ``leaf`` and ``shape``."""
-
-    def mined_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, str]]:
-        for _, rows in groupby(rows_of(batches), key=itemgetter(0, 1)):
-            leaves, _, line_shapes, lines = zip(*rows)
-            yield from zip(leaves, line_shapes, tree.mine_leaf(lines) if len(lines) > 1 else lines)
-
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        mined = mined_rows(batches)
-        while rows := list(islice(mined, _ROWS_PER_BATCH)):
-            yield list(map(list, zip(*rows)))
-
-    parts = shapes.groupBy("leaf").agg(F.ceil(F.count("*") / tree.leaf_capacity).alias("parts"))
-    part = F.pmod("shape", F.coalesce("parts", F.lit(1))).alias("part")
-    placed = shapes.join(store(parts.where("parts > 1")), "leaf", "left").select("leaf", part, "shape", "line")
-    ordered = placed.repartition("leaf", "part").sortWithinPartitions("leaf", "part", "line")
-    templates = map_batches(ordered, mine, "leaf long, shape long, template string")
-    return store(templates.withColumn("template_id", F.struct("leaf", F.xxhash64("template").alias("text"))))
+def _template_ids(shapes: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
+    """The ``template_id`` of every distinct line, by ``leaf`` and ``shape``."""
+    parts = shapes.groupBy("leaf").agg(F.ceil(F.sum(F.octet_length("line")) / tree.part_bytes).alias("parts"))
+    split_leaves = store(parts.where("parts > 1"))
+    part = F.pmod("shape", F.coalesce("parts", F.lit(1)))
+    placed = shapes.join(split_leaves, "leaf", "left").withColumn("part", part)
+    elsewhere = _counts_in_other_parts(placed.where("parts > 1"), store)
+    rows = placed.select("leaf", "part", "shape", "line").unionByName(elsewhere, allowMissingColumns=True)
+    ordered = rows.repartition("leaf", "part").sortWithinPartitions("leaf", "part")
+    skeletons = map_batches(ordered, partial(_skeletons, tree), "leaf long, shape long, skeleton string")
+    template_id = F.struct("leaf", F.xxhash64("skeleton").alias("skeleton")).alias("template_id")
+    return store(skeletons.select("leaf", "shape", template_id))
+
+
+def _placed_tokens() -> Column:
+    return F.posexplode(F.split("line", " ")).alias("place", "token")
+
+
+def _counts_in_other_parts(lines: DataFrame, store: Store) -> DataFrame:
+    """For each ``place`` and ``token`` of a ``part``, how many lines have it ``elsewhere`` in the same ``leaf``."""
+    entry = ["leaf", "place", "token"]
+    by_part = store(lines.select("leaf", "part", _placed_tokens()).groupBy("part", *entry).count())
+    totals = by_part.groupBy(*entry).agg(F.sum("count").alias("total")).where("total > 1")
+    shared = by_part.join(totals, entry).where("total > count")
+    return shared.selectExpr("leaf", "part", "place", "token", "total - count AS elsewhere")
+
+
+def _skeletons(tree: TemplateTree, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each line's skeleton, from rows that are ordered by part and hold either a line or a count from elsewhere."""
+
+    def by_line() -> Iterator[tuple[int, int, str]]:
+        for (leaf, _), part in groupby(rows_of(batches), key=itemgetter(0, 1)):
+            counts, lines = Counter(), {}
+            for _, _, shape, line, place, token, elsewhere in part:
+                if line is None:
+                    counts[place, token] += elsewhere
+                else:
+                    lines[shape] = line.split(" ")
+                    counts.update(enumerate(lines[shape]))
+            yield from ((leaf, shape, tree.skeleton(tokens, counts)) for shape, tokens in lines.items())
+
+    found = by_line()
+    while rows := list(islice(found, _ROWS_PER_BATCH)):
+        yield list(map(list, zip(*rows)))
+
+
+def _merged(members: DataFrame) -> DataFrame:
+    """Spell out each ``template`` from its lines: their token where all agree, and a wildcard elsewhere."""
+    template = ["template_id", "n_documents"]
+    token = F.when(F.count("*") == 1, F.min("token")).otherwise(WILDCARD).alias("token")
+    places = members.select(*template, _placed_tokens()).distinct().groupBy(*template, "place").agg(token)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "token")))["token"], " ")
+    return places.groupBy(*template).agg(text.alias("template")).select("template", "n_documents")
 
 
 def _drop_lines(texts: pa.Array, dropped_lines: pa.Array) -> Columns:

@@ -108,29 +108,23 @@ def capped_targets(sizes: dict, weights: dict, total: float, max_epochs: int = 3
 
 
 def lines_without_recurring_templates(texts: list[str], min_documents: int, percent: int = 70) -> list[str]:
-    """Drain over the sorted distinct lines, comparing each with every template of its leaf."""
+    """Each distinct line is held, place by place, against every line of its leaf."""
 
     def masked(line: str) -> str:
         tokens = words_of(line)
         fields = ["<#>" if re.search("[0-9@]", token) else token for token in tokens]
         return " ".join(fields if 2 * fields.count("<#>") <= len(tokens) else tokens)
 
-    def agreement(template: list[str], tokens: list[str]) -> int:
-        return sum(one == other for one, other in zip(template, tokens))
-
-    leaves, template_of = defaultdict(list), {"": None}
-    for line in sorted({masked(line) for text in texts for line in text.split("\n")} - {""}):
-        tokens = line.split(" ")
-        leaf = leaves[len(tokens), *tokens[:2]]
-        best = max(leaf, key=lambda template: agreement(template, tokens), default=[])
-        if agreement(best, tokens) >= max(percent * len(tokens) / 100, 3):
-            best[:] = [one if one == other else "<*>" for one, other in zip(best, tokens)]
-        else:
-            leaf.append(best := tokens)
-        template_of[line] = best
+    leaves = defaultdict(list)
+    for tokens in {tuple(words_of(masked(line))) for text in texts for line in text.split("\n")}:
+        leaves[len(tokens), *tokens[:2]].append(tokens)
 
     def template(line: str) -> tuple:
-        return tuple(template_of[masked(line)] or ())
+        tokens = words_of(masked(line))
+        leaf = leaves[len(tokens), *tokens[:2]]
+        rarity = [(sum(other[place] != token for other in leaf), place) for place, token in enumerate(tokens)]
+        needed = max(percent * len(tokens) / 100, 3)
+        return tuple(token if sorted(rarity).index(own) < needed else None for token, own in zip(tokens, rarity))
 
     spread = Counter(found for text in texts for found in set(map(template, text.split("\n"))) if found)
     return ["\n".join(line for line in text.split("\n") if spread[template(line)] < min_documents) for text in texts]

@@ -1,19 +1,23 @@
 import random
 from collections import Counter
+from string import ascii_lowercase
+
+import pytest
 
 from ridecast.llm.line_templates import TemplateTree, drop_boilerplate, find_boilerplate
 from tests.llm.brute_force import lines_without_recurring_templates
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 
-def test_similar_lines_merge_and_others_keep_their_own_templates():
+def test_similar_lines_merge_and_others_keep_their_own_templates(spark):
     lines = ["sent from my red phone", "sent from my blue phone", "sent from a far land", "sent from my red phone"]
-    merged = "sent from my <*> phone"
-    assert TemplateTree().mine_leaf(lines) == [merged, merged, lines[2], merged]
+    found = find_boilerplate(documents(spark, lines), min_documents=1)
+    assert bag(found.templates) == Counter([("sent from my <*> phone", 3), ("sent from a far land", 1)])
 
 
-def test_the_leading_tokens_alone_make_no_template():
-    assert TemplateTree(similarity_percent=10).mine_leaf(["it is wet", "it is dry"]) == ["it is wet", "it is dry"]
+def test_the_leading_tokens_alone_make_no_skeleton():
+    tokens = ["it", "is", "wet", "today"]
+    assert TemplateTree(similarity_percent=10).skeleton(tokens, Counter(enumerate(tokens))) == "it is wet "
 
 
 def test_recurring_templates_go_and_everything_else_stays(spark):
@@ -30,20 +34,25 @@ def test_recurring_templates_go_and_everything_else_stays(spark):
     assert bag(drop_boilerplate(docs, boilerplate), "kept_text") == Counter((kept,) for _, kept in pages)
 
 
-def test_dropping_equals_brute_force(spark):
+@pytest.mark.parametrize("part_bytes", [2**20, 16])
+def test_dropping_equals_brute_force_however_leaves_are_split(spark, part_bytes):
     draw, tokens = random.Random(8), ["a", "b", "é", "c", "7th", "x@y", ""]
     texts = ["\n".join(" ".join(draw.choices(tokens, k=draw.randint(0, 6))) for _ in range(9)) for _ in range(300)]
     docs = documents(spark, texts)
-    cleaned = drop_boilerplate(docs, find_boilerplate(docs, min_documents=3))
+    cleaned = drop_boilerplate(docs, find_boilerplate(docs, min_documents=3, tree=TemplateTree(part_bytes=part_bytes)))
     assert bag(cleaned, "doc_id", "kept_text") == Counter(enumerate(lines_without_recurring_templates(texts, 3)))
 
 
-def test_a_crowded_leaf_gives_the_same_templates_in_parts(spark):
-    names = sorted(set(prose(1, 900).replace(".", "").split()))[:300]
-    docs = documents(spark, [f"Share this with {name} today\nShare this {prose(n, 3)}" for n, name in enumerate(names)])
-    for capacity in (4096, 100):
-        found = find_boilerplate(docs, min_documents=200, tree=TemplateTree(leaf_capacity=capacity))
-        assert bag(found.templates) == Counter([("Share this with <*> today", 300)])
+def test_a_rare_template_is_found_in_a_crowded_leaf(spark):
+    draw = random.Random(3)
+
+    def word() -> str:
+        return "".join(draw.choices(ascii_lowercase, k=9))
+
+    crowd = [f"Share this {word()} {word()} {word()}" for _ in range(60_000)]
+    rare = [f"Share this with {word()} today" for _ in range(5)]
+    found = find_boilerplate(documents(spark, ["\n".join(crowd), *rare]), min_documents=5)
+    assert bag(found.templates) == Counter([("Share this with <*> today", 5)])
 
 
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
