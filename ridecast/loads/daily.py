@@ -5,6 +5,7 @@ one job instead of one per day. Offering a delivery again changes nothing.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def load_days(warehouse: Warehouse, deliveries: DataFrame, observations: DataFra
     run_together(
         warehouse.spark,
         lambda: take_releases(warehouse, releases),
-        lambda: append_unseen_instants(warehouse, observation_instants(observations).distinct()),
+        lambda: append_unseen_instants(warehouse, observation_instants(observations)),
     )
     run_together(
         warehouse.spark,
@@ -71,11 +72,14 @@ def append_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     with materialized(history.withColumn("last_good", last_good).where("is_new")) as unseen:
         if unseen.isEmpty():
             return
-        extend_time_dimension(warehouse, deliveries.join(unseen.where("NOT refused"), key, "left_semi"))
+        accepted = deliveries.join(unseen.where("NOT refused"), key, "left_semi")
+        add_instants = partial(extend_time_dimension, warehouse, accepted)
         winners, day_key = unseen.where("delivered_at = last_good"), load_key("day", "service_date")
         if days := sorted(day for (day,) in winners.select(day_key).collect()):
             log.info("Replacing the rides of %s", ", ".join(days))
-            store_rides(warehouse, deliveries.join(winners, key, "left_semi"), day_key, days)
+            store_rides(warehouse, deliveries.join(winners, key, "left_semi"), day_key, days, after=[add_instants])
+        else:
+            add_instants()
         delivery_log.append(unseen)
 
 
@@ -85,10 +89,10 @@ def start_time_dimension(warehouse: Warehouse, trips: DataFrame, observations: D
     if times.read().isEmpty():
         store_time_dimension(warehouse, trips, observations)
     elif not times.is_built():
-        append_unseen_instants(warehouse, staged_instants(trips, observations).distinct())
+        append_unseen_instants(warehouse, staged_instants(trips, observations))
 
 
 def extend_time_dimension(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Append the delivered instants that the time dimension lacks, noting in ``added_at`` when each came."""
     instants = trip_instants(deliveries, "delivered_at")
-    append_unseen_instants(warehouse, instants.groupBy("time_column").agg(F.min("delivered_at").alias("added_at")))
+    append_unseen_instants(warehouse, instants.withColumnRenamed("delivered_at", "added_at"))

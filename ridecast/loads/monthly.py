@@ -56,7 +56,7 @@ def load_month(
     if failed_check is None:
         claim_months(warehouse, [file_month], by="month")
         key = f"month-{file_month}"
-        append_unseen_instants(warehouse, staged_instants(staged_trips, staged_weather).distinct())
+        append_unseen_instants(warehouse, staged_instants(staged_trips, staged_weather))
         run_together(
             warehouse.spark,
             lambda: store_rides(warehouse, staged_trips, F.lit(key), [key]),

@@ -1,6 +1,6 @@
 """Storing facts and dimensions, and building the whole star schema from staged rows."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from ridecast.operators.frames import union_all
 from ridecast.operators.keys import MAX_TASKS, with_ranged_ids
 from ridecast.operators.layout import spread_by_date
 from ridecast.quality.gate import HOURS_IN_A_MONTH, enforce, gate_report
-from ridecast.session import materialized, run_together
+from ridecast.session import run_together
 from ridecast.sources.ledger import LoadLedger
 from ridecast.sources.warehouse import TableSpec, Warehouse
 
@@ -40,22 +40,29 @@ def ride_ledger(warehouse: Warehouse) -> LoadLedger:
 
 
 def store_rides(
-    warehouse: Warehouse, trips: DataFrame, key: Column, loads: Collection[str], max_tasks: int = MAX_TASKS
+    warehouse: Warehouse,
+    trips: DataFrame,
+    key: Column,
+    loads: Collection[str],
+    max_tasks: int = MAX_TASKS,
+    after: Sequence[Callable[[], None]] = (),
 ) -> None:
     """Add the rides among ``trips`` under their load ``key`` with new ids, and quarantine the other trips.
 
     ``loads`` lists the keys; what is stored under them gives way. A new load leaves all stored files alone.
     The ids are reserved before the write, so even those of a write that stops are never used again.
+    The actions in ``after`` run while the rides are counted, and must succeed before any ride changes.
     """
-    ride_ledger(warehouse).begin(loads)
     reported = [name for name in TAXI_FACTS.optional if name in trips.columns]
     keyed = trips.withColumn("load_key", key)
+    rides = rides_of(keyed, "load_key", *reported).drop("pickup_time")
+    dated = rides.withColumn("pickup_date", local_date("pickup_timestamp"))
+    spread, *_ = run_together(warehouse.spark, lambda: spread_by_date(dated, "pickup_date", max_tasks), *after)
+
+    ride_ledger(warehouse).begin(loads)
     facts, quarantine = warehouse.table(TAXI_FACTS), warehouse.table(QUARANTINED_TRIPS)
 
     def append_rides() -> None:
-        rides = rides_of(keyed, "load_key", *reported).drop("pickup_time")
-        dated = rides.withColumn("pickup_date", local_date("pickup_timestamp"))
-        spread = spread_by_date(dated, "pickup_date", max_tasks)
         first_range = warehouse.reserve_numbers("ride_id_ranges", max_tasks)
         facts.append(with_ranged_ids(spread, "ride_id", first_range, max_tasks))
 
@@ -64,11 +71,11 @@ def store_rides(
     run_together(warehouse.spark, append_rides, lambda: quarantine.append(quarantine.gathered(rejected)))
 
 
-def store_monthly_rides(warehouse: Warehouse, trips: DataFrame) -> None:
-    """Start the trip facts over from the monthly files."""
+def store_monthly_rides(warehouse: Warehouse, trips: DataFrame, after: Sequence[Callable[[], None]] = ()) -> None:
+    """Empty the trip facts, and fill them from the monthly files once the actions in ``after`` have succeeded."""
     forget_rides(warehouse)
     key = load_key("month", "file_month")
-    store_rides(warehouse, trips, key, [month for (month,) in trips.select(key).distinct().collect()])
+    store_rides(warehouse, trips, key, [month for (month,) in trips.select(key).distinct().collect()], after=after)
     ride_ledger(warehouse).note([STARTED])
 
 
@@ -144,16 +151,17 @@ def store_time_dimension(warehouse: Warehouse, trips: DataFrame, observations: D
 
 
 def append_unseen_instants(warehouse: Warehouse, instants: DataFrame) -> None:
-    """Append those of the distinct ``time_column`` values that the time dimension lacks.
+    """Append once each ``time_column`` value that the time dimension lacks, with its earliest ``added_at`` if any.
 
     They are compared only with the stored months that they fall in, and no stored file is rewritten.
     Loads call this before they store their facts, so that no fact is ever an orphan.
     """
     times = warehouse.table(TIME_TABLE)
-    with materialized(with_calendar_fields(instants)) as arrived:
-        if months := times.partitions_of(arrived):
-            known = times.read_partitions(months).select("time_column")
-            times.append(times.gathered(arrived.join(known, "time_column", "left_anti")))
+    if months := times.partitions_of(with_calendar_fields(instants)):
+        added_at = F.min("added_at") if "added_at" in instants.columns else F.lit(None)
+        arrived = instants.groupBy("time_column").agg(added_at.alias("added_at"))
+        unseen = arrived.join(times.read_partitions(months).select("time_column"), "time_column", "left_anti")
+        times.append(times.gathered(with_calendar_fields(unseen)))
 
 
 def populate(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:

@@ -37,7 +37,7 @@ def append_weather_days(warehouse: Warehouse, responses: DataFrame, min_records:
     with materialized(_records(unseen)) as records, materialized(_verdicts(records, logged, min_records)) as verdicts:
         judged = records.where("is_record").join(verdicts, _RESPONSE)
         stored = judged.where("holds_day AND reason IS NULL")
-        append_unseen_instants(warehouse, observation_instants(stored).distinct())
+        append_unseen_instants(warehouse, observation_instants(stored))
         replace_weather_days(warehouse, stored)
 
         reason = F.when(F.col("verdict") == "accepted", F.col("reason")).otherwise(F.col("verdict"))

@@ -15,7 +15,6 @@ from ridecast.model.weather import at_city_station
 from ridecast.operators.batches import ascending_batches, ascending_cuts, split_at
 from ridecast.plans import inputs
 from ridecast.schemas import FEEDS, WEATHER_COLUMNS
-from ridecast.session import run_together
 from ridecast.sources.feeds import Feeds
 from ridecast.sources.warehouse import Warehouse, no_rows
 
@@ -30,12 +29,11 @@ def _start_from_monthly_files(feeds: Feeds, warehouse: Warehouse) -> None:
     """Store the monthly files' rides with both their dimensions, unless the warehouse has rides already."""
     if not star_schema.has_rides(warehouse):
         trips, no_weather = feeds["trip_records"], no_rows(feeds.spark, WEATHER_COLUMNS)
-        run_together(
-            feeds.spark,
+        fill_dimensions = [
             lambda: inputs.ensure_zones(feeds, warehouse),
             lambda: daily.start_time_dimension(warehouse, trips, no_weather),
-        )
-        star_schema.store_monthly_rides(warehouse, trips)
+        ]
+        star_schema.store_monthly_rides(warehouse, trips, after=fill_dimensions)
 
 
 def _load_days_in_batches(feeds: Feeds, warehouse: Warehouse, releases: DataFrame, batches: int) -> None:

@@ -1,5 +1,7 @@
 """Streams that store rows: rides, rides with their weather, and current observations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -43,8 +45,8 @@ def trip_facts_writer(trips: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
     def store(batch: DataFrame, key: str) -> None:
         claim_months(warehouse, [month for (month,) in batch.select("file_month").distinct().collect()], by="streamed")
-        append_unseen_instants(warehouse, trip_instants(batch).distinct())
-        store_rides(warehouse, batch, F.lit(key), [key], _MAX_TASKS_PER_BATCH)
+        add_instants = partial(append_unseen_instants, warehouse, trip_instants(batch))
+        store_rides(warehouse, batch, F.lit(key), [key], _MAX_TASKS_PER_BATCH, after=[add_instants])
 
     return batch_writer(trips, warehouse, TAXI_FACTS.name, store, tidy=lambda: compact_model(warehouse))
 

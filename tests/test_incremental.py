@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridecast.loads import daily, hourly_counts, monthly, observations, refresh, star_schema, trip_weather, zones
 from ridecast.loads.weather_days import append_weather_days
+from ridecast.model.dimensions import trip_instants
 from ridecast.model.matching import read_trip_weather_view
 from ridecast.model.tables import (
     DELIVERY_LOG,
@@ -211,6 +212,22 @@ class TestDailyLoad:
         assert counts() == [start]
 
 
+def test_stored_rides_stay_if_what_must_precede_their_replacement_fails(spark, warehouse):
+    trips, facts = frame(spark, "trip_records", [trip(), trip()]), warehouse.folder / TAXI_FACTS.name
+    star_schema.store_rides(warehouse, trips, F.lit("day-1"), ["day-1"])
+    stored = data_files(facts)
+
+    def add_instants() -> None:
+        star_schema.append_unseen_instants(warehouse, trip_instants(trips))
+
+    with stopping_at(Table, "append", is_table(TIME_TABLE)):
+        star_schema.store_rides(warehouse, trips, F.lit("day-1"), ["day-1"], after=[add_instants])
+    assert stored and data_files(facts) == stored
+
+    star_schema.store_rides(warehouse, trips, F.lit("day-1"), ["day-1"], after=[add_instants])
+    assert [warehouse.table(spec).read().count() for spec in (TAXI_FACTS, TIME_TABLE)] == [2, 2]
+
+
 def test_the_zone_dimension_ends_as_the_last_release_in_any_order(spark, warehouse):
     trips = frame(spark, "trip_records", [trip(pulocationid=1, dolocationid=1)])
     first, second = [zone(2, release="2021-04-01")], [zone(1, "quay", "2021-04-08"), zone(2, None, "2021-04-08")]
