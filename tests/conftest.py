@@ -32,7 +32,8 @@ def spark(tmp_path_factory):
         # Hadoop starts a chmod process for every local file, and by default for its checksum file too.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    session = create_session("local[*]", settings)
+    # As on a cluster, a task that fails is run again.
+    session = create_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
