@@ -1,6 +1,8 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from ridecast.session import materialize
@@ -21,13 +23,35 @@ def data_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stages_decisions_reach_the_token_files(spark, data_dir, library_ids):
-    written = bag(corpus_pipeline.run(spark, data_dir), "doc_id", "ids_crc32")
+@pytest.fixture(scope="module")
+def manifest(spark, data_dir) -> DataFrame:
+    return corpus_pipeline.run(spark, data_dir)
+
+
+def test_every_stages_decisions_reach_the_token_files(manifest, library_ids):
+    written = bag(manifest, "doc_id", "ids_crc32")
     checksums = [(doc_id, crc32_of_ids([*library_ids(prose(doc_id, 140)), 0])) for doc_id in range(6)]
     assert set(written) <= set(checksums)
     assert written[checksums[0]] == 3 and sorted(written.values()) == [1, 1, 1, 3]
 
 
+def test_losing_every_python_task_once_changes_nothing(spark, data_dir, manifest, monkeypatch, tmp_path):
+    map_in_arrow = DataFrame.mapInArrow
+
+    def losing_first_attempts(rows, function, schema):
+        def run(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                (tmp_path / str(TaskContext.get().stageId())).touch()
+                raise ConnectionError("Lost on purpose")
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", losing_first_attempts)
+    assert bag(corpus_pipeline.run(spark, data_dir)) == bag(manifest)
+    assert len(list(tmp_path.iterdir())) >= len(corpus_pipeline.STAGES)
+
+
 @pytest.mark.parametrize(
     "name, doc_ids",
     [
