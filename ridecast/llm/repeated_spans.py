@@ -146,7 +146,8 @@ def _repeats_of_distinct(passages: DataFrame, min_words: int, limit: int, store:
 
     wholes = store(distinct.join(crowded, "anchor", "semi").withColumn("digest", _digest()))
     windows = store(_distinct_windows(wholes, min_words))
-    by_window = windows.groupBy(F.xxhash64("passage").alias("anchor"), "passage").agg(F.sum("count").alias("count"))
+    occurrences = F.sum(F.col("count") * F.size("spans")).alias("count")
+    by_window = windows.groupBy(F.xxhash64("passage").alias("anchor"), "passage").agg(occurrences)
     spans = (
         windows.join(store(_repeats(by_window, min_words).select("digest")), "digest", "semi")
         .groupBy(F.col("whole").alias("digest"))

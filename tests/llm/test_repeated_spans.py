@@ -43,6 +43,14 @@ def test_removal_equals_brute_force_however_the_spans_travel(spark, min_words, o
     assert_equals_brute_force(documents(spark, rows), rows, min_words, **options)
 
 
+def test_a_passage_that_repeats_itself_goes_when_its_anchor_is_crowded(spark):
+    line = prose(1, 17)
+    texts = [f"before{number} {line} {line} after{number}" for number in range(400)]
+    rows = list(enumerate([*texts, " ".join([line] * 5)]))
+    assert unrepeated_words([text for _, text in rows], 35)[-1] == []
+    assert_equals_brute_force(documents(spark, rows), rows, 35)
+
+
 def test_a_passage_goes_from_the_threshold_on_and_the_layout_stays(spark):
     long, short = prose(1, 35), prose(2, 34)
     texts = [f"One\n\n{long} two", f"{long}\nthree {short}", f"four {short}", None]
