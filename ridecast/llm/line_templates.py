@@ -51,11 +51,14 @@ class TemplateTree:
     def skeleton(self, tokens: list[str], counts: Counter[tuple[int, str]]) -> str:
         """A line with its rarest tokens left blank, the later ones on a tie.
 
-        ``counts`` tells for each place and token how many distinct lines of the leaf have it.
+        ``counts`` tells for each place and token how many distinct lines of the leaf have it. The commonest
+        word always stays, since fields alone would merge unrelated rows of figures.
         """
         needed = max(-(-self.similarity_percent * len(tokens) // 100), self.leading_tokens + 1)
+        ranked = sorted(enumerate(tokens), key=counts.get, reverse=True)
+        first_word = next((rank for rank, (_, token) in enumerate(ranked) if token != FIELD), 0)
         kept = list(tokens)
-        for place, _ in sorted(enumerate(tokens), key=counts.get, reverse=True)[needed:]:
+        for place, _ in ranked[max(needed, first_word + 1) :]:
             kept[place] = ""
         return " ".join(kept)
 
@@ -72,7 +75,7 @@ def find_boilerplate(docs: DataFrame, min_documents: int = 5, tree: TemplateTree
     """Find the line templates that at least ``min_documents`` use. The result does not depend on row order.
 
     Lines end at line feeds and tokens at ASCII white space. Blank lines have no template. A line that is
-    mostly fields, like a row of figures, is compared as it stands. Rows equal in id and text are one document.
+    only fields, like a row of figures, is compared as it stands. Rows equal in id and text are one document.
     """
     with workspace(docs.sparkSession) as store:
         schema = f"{ROW_KEY}, line_no int, n_tokens int, line string"
@@ -119,7 +122,7 @@ def _masked_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
         is_field = np.zeros(len(words), bool)
         is_field[np.searchsorted(words.ends, np.flatnonzero(words.bytes_in("[0-9@]")), side="right")] = True
-        is_field &= np.repeat(2 * count_within(is_field, bounds) <= sizes, sizes)
+        is_field &= np.repeat(count_within(is_field, bounds) < sizes, sizes)
         tokens = pc.if_else(is_field, pa.scalar(FIELD, pa.large_string()), words.take().view(pa.large_string()))
         masked = pc.binary_join(list_array(tokens, bounds), pa.scalar(" ", pa.large_string()))
         first_lines = np.searchsorted(words.line_starts, words.text_bounds)

@@ -113,7 +113,7 @@ def lines_without_recurring_templates(texts: list[str], min_documents: int, perc
     def masked(line: str) -> str:
         tokens = words_of(line)
         fields = ["<#>" if re.search("[0-9@]", token) else token for token in tokens]
-        return " ".join(fields if 2 * fields.count("<#>") <= len(tokens) else tokens)
+        return " ".join(fields if set(fields) != {"<#>"} else tokens)
 
     leaves = defaultdict(list)
     for tokens in {tuple(words_of(masked(line))) for text in texts for line in text.split("\n")}:
@@ -123,7 +123,8 @@ def lines_without_recurring_templates(texts: list[str], min_documents: int, perc
         tokens = words_of(masked(line))
         leaf = leaves[len(tokens), *tokens[:2]]
         rarity = [(sum(other[place] != token for other in leaf), place) for place, token in enumerate(tokens)]
-        needed = max(percent * len(tokens) / 100, 3)
+        word_ranks = [sorted(rarity).index(own) for token, own in zip(tokens, rarity) if token != "<#>"]
+        needed = max(percent * len(tokens) / 100, 3, min(word_ranks, default=0) + 1)
         return tuple(token if sorted(rarity).index(own) < needed else None for token, own in zip(tokens, rarity))
 
     spread = Counter(found for text in texts for found in set(map(template, text.split("\n"))) if found)

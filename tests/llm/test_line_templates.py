@@ -34,6 +34,19 @@ def test_recurring_templates_go_and_everything_else_stays(spark):
     assert bag(drop_boilerplate(docs, boilerplate), "kept_text") == Counter((kept,) for _, kept in pages)
 
 
+def test_one_fixed_word_makes_a_template_and_fields_alone_make_none(spark):
+    # The log lines and addresses are made up for the test.
+    def page(day: int, fruit: str) -> tuple[str, str]:
+        own = f"{day} {day}.5 {day}0\n{day} {day}.5 {day}0 {fruit}"
+        return f"Updated 2021-03-0{day} 12:00\n2021-03-0{day} 12:00:01 10.0.0.{day} GET 200\n{own}", own
+
+    pages = [page(day, fruit) for day, fruit in enumerate(["apples", "pears", "plums", "figs", "limes"], 1)]
+    docs = documents(spark, [text for text, _ in pages])
+    boilerplate = find_boilerplate(docs, min_documents=5)
+    assert bag(boilerplate.templates) == Counter([("Updated <#> <#>", 5), ("<#> <#> <#> GET <#>", 5)])
+    assert bag(drop_boilerplate(docs, boilerplate), "kept_text") == Counter((kept,) for _, kept in pages)
+
+
 @pytest.mark.parametrize("part_bytes", [2**20, 16])
 def test_dropping_equals_brute_force_however_leaves_are_split(spark, part_bytes):
     draw, tokens = random.Random(8), ["a", "b", "é", "c", "7th", "x@y", ""]
