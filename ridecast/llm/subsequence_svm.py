@@ -12,6 +12,7 @@ from ridecast.llm.arrays import bounds_of, owners_of, ranges, starts_run
 # Subsequences are hashed to this many bits, and three more hold how many characters one skips.
 _FEATURE_BITS, _GAP_BITS = 22, 3
 _STRINGS_PER_STEP = 512
+_ROUNDING = 1e-9
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 Features = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -34,23 +35,25 @@ class SubsequenceKernel:
         if self.max_gap >= 2**_GAP_BITS:
             raise ValueError(f"A subsequence can skip at most {2**_GAP_BITS - 1} characters.")
 
-    def features(self, strings: Sequence[str]) -> Features:
-        """The kernel's sparse unit vectors: the string, the subsequence and the weight of every entry."""
+    def occurrences(self, strings: Sequence[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each way to skip: its gap, the subsequence from every symbol on, and whether that fits in its string."""
         symbols = np.frombuffer("".join(f"^{string}$" for string in strings).encode("utf-32-le"), "<u4")
-        sizes = np.array([len(string) + 2 for string in strings], np.int64)
+        sizes = _marked_sizes(strings)
         room = np.repeat(bounds_of(sizes)[1:], sizes) - np.arange(len(symbols))
-        owners = owners_of(sizes).astype(np.uint64) << (_FEATURE_BITS + _GAP_BITS)
         padded = np.concatenate([symbols, np.zeros(max(self.lengths) + self.max_gap, np.uint64)])
         padded = (padded * _ODD_MULTIPLIER) ^ (padded * _ODD_MULTIPLIER >> 29)
 
-        keys = []
         for offsets in self._offsets():
             hashes = np.zeros(len(symbols), np.uint64)
             for offset in offsets:
                 hashes += padded[offset : offset + len(symbols)]
                 hashes *= _ODD_MULTIPLIER
-            gap = offsets[-1] + 1 - len(offsets)
-            keys.append((owners | (hashes >> (64 - _FEATURE_BITS) << _GAP_BITS) | gap)[room > offsets[-1]])
+            yield offsets[-1] + 1 - len(offsets), hashes >> (64 - _FEATURE_BITS), room > offsets[-1]
+
+    def features(self, strings: Sequence[str]) -> Features:
+        """The kernel's sparse unit vectors: the string, the subsequence and the weight of every entry."""
+        owners = owners_of(_marked_sizes(strings)).astype(np.uint64) << (_FEATURE_BITS + _GAP_BITS)
+        keys = [(owners | (features << _GAP_BITS) | gap)[fits] for gap, features, fits in self.occurrences(strings)]
         keys = np.sort(np.concatenate(keys)).view(np.int64)
 
         firsts = np.flatnonzero(starts_run(keys >> _GAP_BITS))
@@ -97,6 +100,20 @@ class SubsequenceSvm:
             margins.append(self.bias + np.bincount(rows, weights * self._weights[features], len(step)))
         return np.concatenate(margins)
 
+    def ceilings(self, strings: Sequence[str]) -> np.ndarray:
+        """Upper bounds on the ``margins`` that need no sorting: a vector is shortest if no subsequence recurs."""
+        ceilings = [np.empty(0)]
+        for step in _steps(strings):
+            bounds = bounds_of(_marked_sizes(step))
+            products, squares = np.zeros((2, bounds[-1]))
+            for gap, features, fits in self.kernel.occurrences(step):
+                weights = fits * self.kernel.decay**gap
+                products += weights * self._weights.take(features.view(np.int64))
+                squares += weights * weights
+            products, squares = np.add.reduceat([products, squares], bounds[:-1], axis=1)
+            ceilings.append(self.bias + products.clip(min=0) / np.sqrt(squares.clip(min=_ROUNDING)) + _ROUNDING)
+        return np.concatenate(ceilings)
+
     @cached_property
     def _weights(self) -> np.ndarray:
         """The landmarks' vectors summed in advance, so that a string costs the same however many there are."""
@@ -135,5 +152,9 @@ def fit_svm(
     return SubsequenceSvm(kernel, tuple(landmarks), tuple((whitening @ weights[:-1]).tolist()), float(weights[-1]))
 
 
+def _marked_sizes(strings: Sequence[str]) -> np.ndarray:
+    return np.fromiter(map(len, strings), np.int64, len(strings)) + 2
+
+
 def _steps(strings: Sequence[str]) -> Iterator[Sequence[str]]:
     return (strings[first : first + _STRINGS_PER_STEP] for first in range(0, len(strings), _STRINGS_PER_STEP))

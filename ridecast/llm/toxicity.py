@@ -4,9 +4,13 @@ A sentence is as toxic as its worst term, so the machine learns as a multiple-in
 al., 2002): every sentence is represented by the term that speaks most against it. The kernel matches
 subsequences, which recognises an insult with characters inserted into it. A logistic fit then turns the
 margins of a document's sentences into a probability. No word list is built in.
+
+Terms are words, and adjacent words joined: an insult may be cut by a space or consist of two ordinary words.
 """
 
 import random
+from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -31,6 +35,11 @@ _INSULT_PURITY, _INSULT_LOG_ODDS, _RARE_INSULT_LOG_ODDS = 0.97, 8.0, 11.0
 
 _MINING_STEPS, _HARD_TERMS_PER_STEP, _DISGUISES_PER_INSULT, _DISGUISE_COST = 2, 1200, 6, 0.1
 
+# The machine is fitted again with the pairs of words to which it first gave more than this margin.
+_HARD_PAIR_MARGIN = -0.5
+
+_PAIRS_PER_STEP = 2**15
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -61,9 +70,18 @@ def fit_toxicity_model(
     sample = _training_sample(docs, labels, max_texts, max_bytes)
     sample = sample.take(_one_of_each_family(sample["text"].combine_chunks()))
     sentences, is_toxic = Sentences(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
-    svm = _fit_sentences(sentences, is_toxic, kernel, landmarks, cost)
-    by_term = _term_margins(svm, sentences.vocabulary.to_pylist())
-    return ToxicityModel(svm, _fit_logistic(_summaries(sentences, by_term), is_toxic))
+    pairs, words = Pairs(sentences), sentences.vocabulary.to_pylist()
+    of_words, of_pairs = _evidence(sentences, pairs, is_toxic)
+
+    def fit(is_chosen: np.ndarray) -> SubsequenceSvm:
+        evidence = np.concatenate([of_words, of_pairs[is_chosen]])
+        return _fit_sentences(pairs.among_words(is_chosen), is_toxic, evidence, kernel, landmarks, cost)
+
+    svm = fit(of_pairs >= 1)
+    is_hard = pairs.margins_above(_HARD_PAIR_MARGIN, svm, _term_margins(svm.margins, words)) > _HARD_PAIR_MARGIN
+    svm = fit((of_pairs >= 1) | is_hard)
+    judged = _with_toxic_pairs(pairs, svm, _term_margins(svm.margins, words))
+    return ToxicityModel(svm, _fit_logistic(_summaries(*judged), is_toxic))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -90,7 +108,8 @@ class Sentences:
         opens_sentence[1:] = words.bytes_in("[.!?]")[words.ends - 1]
         opens_sentence[np.searchsorted(words.starts, words.line_starts)] = True
 
-        sizes = words.ends - words.starts - words.bytes_in("[.!?,;:]")[words.ends - 1]
+        characters = pc.utf8_length(words.take().view(pa.large_string())).to_numpy()
+        sizes = characters - words.bytes_in("[.!?,;:]")[words.ends - 1]
         follows_single = np.zeros(len(words) + 1, bool)
         follows_single[1:-1] = (sizes[:-1] == 1) & (sizes[1:] == 1) & ~opens_sentence[1:-1]
         joins = follows_single & (np.roll(follows_single, 1) | np.roll(follows_single, -1))
@@ -113,6 +132,43 @@ class Sentences:
         return order[self.margins(np.argsort(order))]
 
 
+class Pairs:
+    """Every two adjacent words of a sentence, joined.
+
+    Pair ``i`` is entry ``terms[i]`` of ``vocabulary``, and its second word is at ``places[i]`` in the sentences' terms.
+    """
+
+    def __init__(self, sentences: Sentences):
+        self._sentences, words = sentences, sentences.vocabulary
+        self.places = np.delete(np.arange(len(sentences.terms)), sentences.bounds[:-1])
+        codes = sentences.terms[self.places - 1].astype(np.int64) * len(words) + sentences.terms[self.places]
+        codes = pa.array(codes).dictionary_encode()
+        self.terms = codes.indices.to_numpy()
+        self._halves = np.divmod(codes.dictionary.to_numpy(), len(words))
+        self.vocabulary = pc.binary_join_element_wise(*map(words.take, self._halves), pa.scalar("", words.type))
+
+    def margins_above(self, floor: float, svm: SubsequenceSvm, by_word: np.ndarray) -> np.ndarray:
+        """The margin of each entry that is above ``floor`` and above both of its words, and ``floor`` for the rest."""
+        margins = np.full(len(self.vocabulary), floor, np.float64)
+        for first in range(0, len(margins), _PAIRS_PER_STEP):
+            step = slice(first, first + _PAIRS_PER_STEP)
+            joined = self.vocabulary[step].to_numpy(zero_copy_only=False)
+            to_beat = np.maximum(*(by_word[half[step]] for half in self._halves)).clip(min=floor)
+            possible = np.flatnonzero(_term_margins(svm.ceilings, joined.tolist()) > to_beat)
+            exact = _term_margins(svm.margins, joined[possible].tolist())
+            margins[first + possible] = np.where(exact > to_beat[possible], exact, floor)
+        return margins
+
+    def among_words(self, is_chosen: np.ndarray) -> Sentences:
+        """The sentences with the chosen entries as further terms, which follow the words in the vocabulary."""
+        sentences, chosen, is_used = copy(self._sentences), np.flatnonzero(is_chosen), is_chosen[self.terms]
+        added = len(sentences.vocabulary) + np.searchsorted(chosen, self.terms[is_used])
+        sentences.vocabulary = pa.concat_arrays([sentences.vocabulary, self.vocabulary.take(chosen)])
+        sentences.terms = np.insert(sentences.terms, self.places[is_used], added)
+        sentences.bounds = sentences.bounds + np.searchsorted(self.places[is_used], sentences.bounds)
+        return sentences
+
+
 def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
     classes = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
@@ -139,34 +195,45 @@ def _one_of_each_family(texts: pa.Array) -> np.ndarray:
     return np.array(sorted({family: place for place, family in enumerate(families)}.values()), np.int64)
 
 
-def _evidence(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
-    """For each term, how strongly it is tied to toxic texts, where 1 is enough to count as an insult.
+def _evidence(sentences: Sentences, pairs: Pairs, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word and each pair, how strongly it is tied to toxic texts, where 1 is enough to count as an insult.
 
-    The toxic texts that no such term explains are then held against the clean ones by themselves, which
-    brings out the rarer insults, such as those of a small language.
+    The toxic texts that no such word explains are then held against the clean ones by themselves, which
+    brings out the rarer insults, such as those of a small language, and those made of two ordinary words.
     """
-    size = len(sentences.vocabulary)
-    uses = np.sort(owners_of(np.diff(sentences.bounds[sentences.text_bounds])) * size + sentences.terms)
-    texts, terms = np.divmod(uses[starts_run(uses)], size)
-    in_clean = np.bincount(terms[~is_toxic[texts]], minlength=size)
 
-    def log_odds(is_suspect: np.ndarray) -> np.ndarray:
+    def uses_of(found: Sentences | Pairs, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        size = len(found.vocabulary)
+        uses = np.sort(owners_of(np.diff(bounds)) * size + found.terms)
+        return *np.divmod(uses[starts_run(uses)], size), size
+
+    def log_odds(is_suspect: np.ndarray, texts: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
+        in_clean = np.bincount(terms[~is_toxic[texts]], minlength=size)
         in_toxic = np.bincount(terms[is_suspect[texts]], minlength=size)
         chance = min((in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2), 0.9)
         return in_toxic * np.log(_INSULT_PURITY / chance) + in_clean * np.log((1 - _INSULT_PURITY) / (1 - chance))
 
-    evidence = log_odds(is_toxic)
-    evidence /= np.clip(evidence.max(initial=0) / 2, 1e-9, _INSULT_LOG_ODDS)
-    is_explained = np.bincount(texts[evidence[terms] >= 1], minlength=len(is_toxic)) > 0
-    return np.maximum(evidence, log_odds(is_toxic & ~is_explained) / _RARE_INSULT_LOG_ODDS)
+    bounds = sentences.bounds[sentences.text_bounds]
+    word_uses, pair_uses = uses_of(sentences, bounds), uses_of(pairs, np.searchsorted(pairs.places, bounds))
+    evidence = log_odds(is_toxic, *word_uses)
+    strongest = max(evidence.max(initial=0), log_odds(is_toxic, *pair_uses).max(initial=0))
+    evidence /= np.clip(strongest / 2, 1e-9, _INSULT_LOG_ODDS)
+    texts, words, _ = word_uses
+    is_unexplained = is_toxic & (np.bincount(texts[evidence[words] >= 1], minlength=len(is_toxic)) == 0)
+    of_words, of_pairs = (log_odds(is_unexplained, *uses) / _RARE_INSULT_LOG_ODDS for uses in (word_uses, pair_uses))
+    return np.maximum(evidence, of_words), of_pairs
 
 
 def _fit_sentences(
-    sentences: Sentences, is_toxic: np.ndarray, kernel: SubsequenceKernel, n_landmarks: int, cost: float
+    sentences: Sentences,
+    is_toxic: np.ndarray,
+    evidence: np.ndarray,
+    kernel: SubsequenceKernel,
+    n_landmarks: int,
+    cost: float,
 ) -> SubsequenceSvm:
     """Fit the machine, each step adding the witnesses of the clean sentences that the last one liked least."""
     in_toxic_text = np.repeat(is_toxic, np.diff(sentences.text_bounds))
-    evidence = _evidence(sentences, is_toxic)
     is_insulting = in_toxic_text & (sentences.margins(evidence) >= 1)
     if in_toxic_text.all() or not is_insulting.any():
         return SubsequenceSvm(kernel, (), (), -1.0)
@@ -182,7 +249,7 @@ def _fit_sentences(
     clean_uses = np.zeros(len(vocabulary), np.int64)
     hardness = np.zeros(len(vocabulary))
     for _ in range(_MINING_STEPS):
-        margins = _term_margins(svm, vocabulary.tolist())
+        margins = _term_margins(svm.margins, vocabulary.tolist())
         witnessed = np.bincount(sentences.witnesses(margins)[~in_toxic_text], minlength=len(vocabulary))
         candidates = np.flatnonzero(witnessed)
         hardest = candidates[np.argsort(-margins[candidates], kind="stable")[:_HARD_TERMS_PER_STEP]]
@@ -207,11 +274,20 @@ def _with_inserted_letters(insults: list[str]) -> list[str]:
     return [term[:cut] + chance.choice(letters) + term[cut:] for term, cut in cuts]
 
 
-def _term_margins(svm: SubsequenceSvm, terms: list[str]) -> np.ndarray:
+def _term_margins(judge: Callable[[list[str]], np.ndarray], terms: list[str]) -> np.ndarray:
     stride = _LONGEST_TERM // 2
-    starts = [range(0, max(len(term) - stride, 1), stride) for term in terms]
-    stretches = [term[start : start + _LONGEST_TERM] for term, each in zip(terms, starts) for start in each]
-    return np.maximum.reduceat(svm.margins(stretches), bounds_of(np.array(list(map(len, starts)), np.int64))[:-1])
+    margins = judge([term[:_LONGEST_TERM] for term in terms])
+    long = np.flatnonzero(np.fromiter(map(len, terms), np.int64, len(terms)) > _LONGEST_TERM)
+    later = [(place, start) for place in long for start in range(stride, len(terms[place]) - stride, stride)]
+    stretches = [terms[place][start : start + _LONGEST_TERM] for place, start in later]
+    np.maximum.at(margins, np.array([place for place, _ in later], np.int64), judge(stretches))
+    return margins
+
+
+def _with_toxic_pairs(pairs: Pairs, svm: SubsequenceSvm, by_word: np.ndarray) -> tuple[Sentences, np.ndarray]:
+    """The sentences with the pairs that are toxic, and more so than their own words, and the margins of all terms."""
+    by_pair = pairs.margins_above(0, svm, by_word)
+    return pairs.among_words(by_pair > 0), np.concatenate([by_word, by_pair[by_pair > 0]])
 
 
 def _summaries(sentences: Sentences, by_term: np.ndarray) -> np.ndarray:
@@ -249,13 +325,14 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _remembered_margins(svm: SubsequenceSvm) -> Memo:
     def compute(terms: list[bytes]) -> list[bytes]:
-        return _term_margins(svm, [term.decode() for term in terms]).view("V8").tolist()
+        return _term_margins(svm.margins, [term.decode() for term in terms]).view("V8").tolist()
 
     return Memo(compute)
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> Columns:
     sentences = Sentences(texts)
-    by_term = flat_bytes(_remembered_margins(model.svm)(sentences.vocabulary))[0].view(np.float64)
+    by_word = flat_bytes(_remembered_margins(model.svm)(sentences.vocabulary))[0].view(np.float64)
+    sentences, by_term = _with_toxic_pairs(Pairs(sentences), model.svm, by_word)
     scores = _logistic(_summaries(sentences, by_term) @ np.array(model.calibration))
     return np.where(np.diff(sentences.text_bounds) > 0, scores, 0), _toxic_sentences(sentences, by_term)

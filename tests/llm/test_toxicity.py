@@ -5,10 +5,11 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridecast.llm.subsequence_svm import SubsequenceKernel, fit_svm
-from ridecast.llm.toxicity import fit_toxicity_model, with_toxicity
+from ridecast.llm.toxicity import Sentences, fit_toxicity_model, with_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.rows import frame
 
@@ -57,6 +58,13 @@ def test_margins_are_the_weighted_kernels_to_the_landmarks():
     assert (np.sign(svm.margins(strings)) == signs).all()
 
 
+def test_no_margin_is_above_its_ceiling():
+    draw, strings = random.Random(4), ["abab", "aaaa", "bcé", "cccb"]
+    svm = fit_svm(SubsequenceKernel(), strings, strings, np.array([1, 1, -1, -1]), np.full(4, 10.0))
+    probes = ["".join(draw.choices("abcé", k=draw.randint(0, 20))) for _ in range(2000)]
+    assert (svm.margins(probes) <= svm.ceilings(probes)).all()
+
+
 def test_held_out_sentences_are_told_apart(spark, model):
     assert min(scores(spark, model, [sentence(900 + n, insult) for n, insult in enumerate(INSULTS * 5)])) >= 0.7
     assert max(scores(spark, model, [sentence(seed) for seed in range(1000, 1200)])) < 0.3
@@ -67,6 +75,23 @@ def test_disguised_insults_are_recognised(spark, model):
     assert min(scores(spark, model, [sentence(2000, insult) for insult in disguised])) >= 0.7
 
 
+def test_an_insult_cut_by_a_space_scores_like_the_whole_word(spark, model):
+    cut = [f"{insult[:place]} {insult[place:]}" for insult in INSULTS for place in range(1, len(insult))]
+    assert min(scores(spark, model, [sentence(2000, insult) for insult in cut])) >= 0.7
+
+
+def test_an_insult_of_two_ordinary_words_is_learnt(spark):
+    phrases = ["wet blanket", "wet grass", "warm blanket", "blanket is wet"]
+    texts = [sentence(seed, phrases[seed % 4]) for seed in range(400)]
+    model = fit_toxicity_model(documents(spark, texts), labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    insulting, *harmless = scores(spark, model, [sentence(900, phrase) for phrase in [*phrases, "wet. Blanket"]])
+    assert insulting >= 0.7 and max(harmless) < 0.3
+
+
+def test_spaced_out_letters_are_rejoined_whatever_their_bytes():
+    assert Sentences(pa.array(["un i m b é c i l", "д у р а к!"])).vocabulary.to_pylist() == ["un", "imbécil", "дурак"]
+
+
 def test_the_end_of_a_long_text_is_judged_too(spark, model):
     assert scores(spark, model, [f"{prose(7, 20_000)} {' '.join(sentence(1, insult) for insult in INSULTS)}"])[0] >= 0.7
 
