@@ -1,8 +1,9 @@
-"""Dealing rows out to the tasks that write them, so that files are few and no task is long."""
+"""Dealing rows out to the tasks that group or write them, so that files are few and no task is large."""
 
 import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators.keys import MAX_TASKS
@@ -10,6 +11,29 @@ from ridecast.operators.keys import MAX_TASKS
 # The fewest and the most rows of one date that are worth a task, and so a file.
 ROWS_PER_FILE = (50_000, 4_000_000)
 
+# The fewest rows that are worth a task of their own, and about the most that one should group or sort.
+ROWS_PER_TASK = (100_000, 500_000)
+
+
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """Enough tasks to keep the cores busy with ``count`` rows, and to keep each small however many they are."""
+    fewest, most = ROWS_PER_TASK
+    return max(min(spark.sparkContext.defaultParallelism, count // fewest), math.ceil(count / most), 1)
+
+
+def reduce_by_key(rows: DataFrame, keys: Sequence[str], tasks: int, **reducers: Callable[[str], Column]) -> DataFrame:
+    """Group by keys that are mostly distinct, and reduce each named column by ``sum``, ``min`` or the like.
+
+    A plain ``groupBy`` holds all keys of an input split in one task. Here a task holds one of ``tasks`` shares
+    of them. Each split's rows of a key are reduced before they meet the others, so a hot key is spread too.
+    """
+    reduced = [reducer(name).alias(name) for name, reducer in reducers.items()]
+    # Grouping normalises floating keys, so it would not reuse a partitioning by the keys themselves.
+    rows = rows.withColumns({"_hash": F.hash(*keys), "_split": F.spark_partition_id()})
+    for by in (["_hash", "_split"], ["_hash"]):
+        rows = rows.repartition(tasks, *by).groupBy(*by, *keys).agg(*reduced)
+    return rows.drop("_hash")
+
 
 def spread_by_date(
     rows: DataFrame, day: str, max_tasks: int = MAX_TASKS, rows_per_file: tuple[int, int] = ROWS_PER_FILE

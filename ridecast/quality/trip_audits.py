@@ -8,6 +8,7 @@ from ridecast.functions.numbers import money_total, nan_as_null
 from ridecast.model.matching import with_nearest_weather
 from ridecast.model.trips import has_negative_amount, lacks_passenger_count, rejection_reason
 from ridecast.operators.frames import nans_as_nulls
+from ridecast.operators.layout import reduce_by_key, tasks_for
 from ridecast.schemas import MONEY_TOTAL, TRIP_COLUMNS, TRIP_LOCATIONS, TRIP_TIMES
 from ridecast.session import materialize
 
@@ -59,9 +60,19 @@ def passenger_distance_crosstab(trips: DataFrame) -> DataFrame:
 
 
 def duplicates(trips: DataFrame) -> DataFrame:
-    """Each trip that is recorded more than once, with its ``copies`` and the first and last file that holds one."""
-    files = [F.min("file_month").alias("first_month"), F.max("file_month").alias("last_month")]
-    return nans_as_nulls(trips).groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"), *files).where("copies > 1")
+    """Each trip that is recorded more than once, with its ``copies`` and the first and last file that holds one.
+
+    Hashes are counted first. Only the trips whose hash repeats are then compared, on all their columns.
+    """
+    spark = trips.sparkSession
+    hashed = nans_as_nulls(trips).withColumns({"trip_hash": F.xxhash64(*TRIP_COLUMNS), "copies": F.lit(1)})
+    hashes = reduce_by_key(hashed, ["trip_hash"], tasks_for(spark, trips.count()), copies=F.sum)
+    repeated = materialize(hashes.where("copies > 1"))
+    suspects = hashed.join(repeated.select("trip_hash"), "trip_hash", "left_semi")
+    filed = suspects.withColumns(dict.fromkeys(("first_month", "last_month"), F.col("file_month")))
+    tasks = tasks_for(spark, repeated.agg(F.sum("copies")).first()[0] or 0)
+    found = reduce_by_key(filed, list(TRIP_COLUMNS), tasks, copies=F.sum, first_month=F.min, last_month=F.max)
+    return found.where("copies > 1")
 
 
 def reversals(trips: DataFrame) -> DataFrame:

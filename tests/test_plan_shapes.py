@@ -1,7 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridecast.operators.time_joins import nearest_join
 from ridecast.plans import checks, loading, modelling, profiling, reports
+from tests.rows import NAN, trip, values, write_feeds
 
 ONE_PASS_JOBS = [
     reports.rides_per_hour_by_rain,
@@ -65,6 +66,20 @@ def test_attaching_weather_or_zones_shuffles_no_ride(spark, data_root, job):
     assert shuffle_keys(plan) <= {"time_column", "range_block"}
 
 
+def test_duplicates_are_exact_although_no_task_groups_a_whole_input_split(spark, tmp_path):
+    january, march = date(2021, 1, 1), date(2021, 3, 1)
+    copies = [
+        trip(passenger_count=NAN, trip_distance=0.0, file_month=january),
+        trip(passenger_count=None, trip_distance=-0.0, file_month=march),
+    ]
+    # A hash passes over nulls, so these two differ but have the same one.
+    look_alikes = [trip(pulocationid=7, dolocationid=None), trip(pulocationid=None, dolocationid=7)]
+    found = checks.duplicate_trips(spark, write_feeds(tmp_path, trip_records=[*copies, *look_alikes, trip()]))
+    assert values(found, "passenger_count", "copies", "first_month", "last_month") == [(None, 2, january, march)]
+    steps = re.findall("Aggregate|Exchange|LeftSemi|FileScan", executed_plan(found))
+    assert steps[: steps.index("FileScan")][-2:] == ["Exchange", "LeftSemi"]
+
+
 def test_a_hot_hour_is_split_when_the_right_side_is_too_large_to_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
