@@ -24,10 +24,11 @@ from ridecast.model.tables import (
 from ridecast.model.trips import rejected_trips, rides_of
 from ridecast.model.weather import CITY_STATION, at_city_station, rejection_reason, weather_of
 from ridecast.operators.frames import union_all
+from ridecast.operators.instant_sets import outer_bounds, pack, tasks_to_unpack, unpack, without
 from ridecast.operators.keys import MAX_TASKS, with_ranged_ids
 from ridecast.operators.layout import spread_by_date
 from ridecast.quality.gate import HOURS_IN_A_MONTH, enforce, gate_report
-from ridecast.session import run_together
+from ridecast.session import materialized, run_together
 from ridecast.sources.ledger import LoadLedger
 from ridecast.sources.warehouse import TableSpec, Warehouse
 
@@ -157,11 +158,18 @@ def append_unseen_instants(warehouse: Warehouse, instants: DataFrame) -> None:
     Loads call this before they store their facts, so that no fact is ever an orphan.
     """
     times = warehouse.table(TIME_TABLE)
-    if months := times.partitions_of(with_calendar_fields(instants)):
-        added_at = F.min("added_at") if "added_at" in instants.columns else F.lit(None)
-        arrived = instants.groupBy("time_column").agg(added_at.alias("added_at"))
-        unseen = arrived.join(times.read_partitions(months).select("time_column"), "time_column", "left_anti")
-        times.append(times.gathered(with_calendar_fields(unseen)))
+    arrival = ["added_at"] if "added_at" in instants.columns else []
+    with materialized(pack(instants, *arrival)) as arrived:
+        months, tasks = run_together(
+            warehouse.spark,
+            lambda: times.partitions_of(with_calendar_fields(outer_bounds(arrived))),
+            lambda: tasks_to_unpack(arrived),
+        )
+        if months:
+            unseen = unpack(without(arrived, times.read_partitions(months)), tasks)
+            if arrival:
+                unseen = unseen.groupBy("base", "time_column").agg(F.min("added_at").alias("added_at"))
+            times.append(with_calendar_fields(unseen))
 
 
 def populate(warehouse: Warehouse, trips: DataFrame, observations: DataFrame) -> None:
