@@ -9,7 +9,7 @@ from ridecast.functions.clock import date_key, month_label
 from ridecast.model.tables import LOCATION_COLUMNS
 from ridecast.schemas import TRIP_COLUMNS, WEATHER_COLUMNS, ZONE_COLUMNS
 from ridecast.session import materialized, run_together
-from ridecast.sources.csv_files import read_csv, write_csv, write_csv_slices
+from ridecast.sources.csv_files import read_csv, unsorted_slices, write_csv, write_csv_slices
 from ridecast.sources.files import Folder, escape_glob
 from ridecast.sources.responses import flatten_records, last_records, record_texts
 
@@ -68,7 +68,8 @@ class TripMonths:
     def land(self, trips: DataFrame) -> list[str]:
         """Land each trip under the month of its file, whatever its pickup date. Returns the months replaced."""
         labelled = trips.select(*TRIP_COLUMNS, month_label("file_month").alias("month_label"))
-        write_csv_slices(labelled, self.months, "month_label")
+        with unsorted_slices(trips.sparkSession):
+            write_csv_slices(labelled, self.months, "month_label")
         months = trips.select("file_month").distinct().select(month_label("file_month"))
         return sorted({label for (label,) in months.collect()})
 

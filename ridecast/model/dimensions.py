@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ridecast.functions.clock import calendar_fields, from_epoch_seconds, to_instant, to_wall_clock
 from ridecast.model.tables import LOCATION_COLUMNS
+from ridecast.operators.instant_sets import pack, tasks_to_unpack, unpack
 from ridecast.schemas import TRIP_TIMES, ZONE_COLUMNS
+from ridecast.session import materialize
 
 
 def trip_instants(trips: DataFrame, *keep: str) -> DataFrame:
@@ -29,8 +31,9 @@ def with_calendar_fields(instants: DataFrame) -> DataFrame:
 
 
 def time_dimension(trips: DataFrame, observations: DataFrame) -> DataFrame:
-    """One row per distinct staged instant, with its local calendar fields."""
-    return with_calendar_fields(staged_instants(trips, observations).distinct())
+    """One row per distinct staged instant, with its local calendar fields. Each task holds one stretch of time."""
+    packed = materialize(pack(staged_instants(trips, observations)))
+    return with_calendar_fields(unpack(packed, tasks_to_unpack(packed)).select("time_column"))
 
 
 def zone_dimension(zone_file: DataFrame, *keep: str) -> DataFrame:

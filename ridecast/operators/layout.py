@@ -40,24 +40,30 @@ def spread_by_date(
 ) -> DataFrame:
     """Give each date one task, and a large date as many as its counted rows call for.
 
-    Rows are counted rather than weighed, because copies compress so well that their date would not look
-    large. A row's task depends only on its values and its input split, so it is the same on a retry. One
-    count per date is collected.
+    Small dates fill a task one after another, so none gets many by chance. Rows are counted rather than
+    weighed, because copies compress so well that their date would not look large. A row's task depends
+    only on its values and its input split, so it is the same on a retry. One count per date is collected.
     """
     spark, (fewest, most) = rows.sparkSession, rows_per_file
     counts = dict(rows.groupBy(F.unix_date(day)).count().collect())
     cores, total = spark.sparkContext.defaultParallelism, sum(counts.values())
     fair_share = min(max(total // (2 * cores), fewest), most)
-    files = {number: math.ceil(count / fair_share) for number, count in counts.items()}
-    tasks = min(max(min(cores, sum(files.values())), math.ceil(total / fair_share), 1), max_tasks)
-    large = ", ".join(f"({number}, {count})" for number, count in files.items() if count > 1)
-    if not large:
-        return rows.repartition(tasks, day)
-    large_dates = spark.sql(f"SELECT * FROM VALUES {large} AS large_dates(_day, _files)")
-    salt = F.pmod(F.xxhash64(*rows.columns, "_split"), F.coalesce("_files", F.lit(1)))
+    room = min(math.ceil(total / cores), fair_share, ROWS_PER_TASK[1])
+    places, tasks, filled = [], 0, room
+    for number in sorted(counts.keys() - {None}):
+        files = math.ceil(counts[number] / fair_share)
+        if files > 1 or filled >= room:
+            tasks, filled = tasks + files, 0
+        filled += counts[number]
+        places.append(f"({number}, {tasks - files}, {files})")
+    if tasks <= 1:
+        return rows.repartition(1)
+    dates = spark.sql(f"SELECT * FROM VALUES {', '.join(places)} AS dates(_day, _first_task, _files)")
+    salt = F.when(F.col("_files") > 1, F.pmod(F.xxhash64(*rows.columns, "_split"), "_files")).otherwise(0)
     return (
         rows.withColumn("_split", F.spark_partition_id())
-        .join(large_dates, F.unix_date(day) == F.col("_day"), "left")
-        .repartition(tasks, day, salt)
+        .join(dates, F.unix_date(day) == F.col("_day"), "left")
+        .withColumn("_task", (F.coalesce("_first_task", F.lit(0)) + salt).cast("int"))
+        .repartitionById(min(tasks, max_tasks), F.col("_task"))
         .select(*rows.columns)
     )

@@ -1,8 +1,9 @@
 """Headered CSV that reads back as it was written, except that NaN and empty text become null."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ridecast.schemas import Columns, ddl
 from ridecast.sources.files import Folder, escape_glob
@@ -11,6 +12,8 @@ from ridecast.sources.warehouse import no_rows
 # Quoted text may hold line ends, so a file cannot be split for reading. This keeps each one task-sized.
 ROWS_PER_FILE = 1_000_000
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -46,6 +49,20 @@ def write_csv_slices(rows: DataFrame, folder: Folder, slice_by: str, even_if_emp
     _writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(slice_by).csv(folder.path)
 
 
+@contextmanager
+def unsorted_slices(spark: SparkSession, open_files: int = 256) -> Iterator[None]:
+    """Within the block a task keeps a file open for each slice, instead of first sorting all its rows by slice.
+
+    Only a task that meets more than ``open_files`` slices sorts the rest of its rows.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, open_files)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def read_csv(folder: Folder, columns: Columns) -> DataFrame:
     """Read a dataset by position, whatever its header says. A value that doesn't fit fails the read.
 

@@ -180,6 +180,13 @@ def test_a_hot_date_is_spread_over_tasks_and_a_small_one_is_not(spark):
     assert hot_tasks > 4 and small_tasks == 1
 
 
+def test_equal_dates_fill_the_tasks_evenly(spark):
+    dates = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * dates).selectExpr("id", f"date_from_unix_date(int(id % {dates})) AS day")
+    spread = spread_by_date(rows, "day", rows_per_file=(200, 200)).withColumn("task", F.spark_partition_id())
+    assert set(values(spread.groupBy("task").count(), "count")) == {200}
+
+
 def test_a_published_model_is_attached_from_its_folder_alone(spark, awkward_dir, warehouse):
     loading.publish_model(spark, awkward_dir, warehouse)
     publishing.publish(warehouse)
