@@ -164,32 +164,56 @@ class _LinkSearch:
     def _joined_across_components(self, lists: DataFrame, roots: DataFrame) -> DataFrame:
         """Check every pair in two components whose rarest common shingle leaves room for enough others.
 
-        A node is first held against the best case of each component in a list, and only if that is promising
-        against the component's members. Those take their ``turn``, from 0 to 1, in the instalments.
+        Partners take their ``turn``, from 0 to 1, in the instalments. A contender is first held against the best
+        case of each component in the instalment, and only if that is promising against the component's members.
         """
-        reached, size, other_size = self._similarity.is_reached, F.col("size"), F.col("other_size")
-        has_room = (other_size <= size) & reached(F.least("remaining", "other_remaining"), size, other_size)
-        best_case = [
-            F.min("other_size").alias("other_size"),
-            F.max("other_remaining").alias("other_remaining"),
-            F.count("*").alias("members"),
-        ]
+        can_be_smaller = self._similarity.is_reached(F.col("remaining"), F.col("size"), F.col("size"))
+        has_room = self._has_room_for_smaller()
         done, instalment = 0.0, _PAIRS_PER_ENTRY * lists.count()
         while done < 1:
-            larger = self._store(_with_roots(lists, roots))
-            smaller = _as_partners(larger.where(reached(F.col("remaining"), size, size))).where(F.col("turn") >= done)
-            best_cases = self._store(smaller.groupBy("value", "other_root").agg(*best_case))
-            promising = larger.join(best_cases, "value").where((F.col("root") != F.col("other_root")) & has_room)
-            promising = self._store(promising.drop("other_size", "other_remaining"))
-            if not (waiting := promising.agg(F.sum("members")).first()[0]):
+            entries = self._store(_with_roots(lists, roots))
+            partners = _as_partners(entries.where(can_be_smaller)).where(F.col("turn") >= done)
+            contenders = self._contenders(entries, partners)
+            if not (waiting := contenders.agg(F.sum("rivals")).first()[0]):
                 break
             done, instalment = done + (1 - done) * instalment / waiting, 4 * instalment
-            pairs = promising.join(smaller.where(F.col("turn") < done), ["value", "other_root"]).where(has_room)
-            links = self._links_among(pairs)
-            if not links.isEmpty():
-                roots = connected_components(roots.union(links), self._store)
+            due = partners.where(F.col("turn") < done)
+            promising = contenders.join(_best_cases(due), "value").where("root != other_root")
+            promising = self._store(promising.where(has_room).drop("other_size", "other_remaining"))
+            roots = self._joined_by(promising.join(due, ["value", "other_root"]).where(has_room), roots)
         return roots
 
+    def _contenders(self, entries: DataFrame, partners: DataFrame) -> DataFrame:
+        """The entries that may still link with a partner, and their ``rivals``: the list's other components' partners.
+
+        Each entry meets a single best case, however many components its list has. That is the whole list's,
+        except in the list's leading component, which meets that of all the others.
+        """
+        components = self._store(_best_cases(partners))
+        leader = F.max_by("other_root", F.struct("other_remaining", "members", "other_root")).alias("leader")
+        whole = self._store(components.groupBy("value").agg(leader, F.sum("members").alias("total"), *_best_case()))
+        trailing = components.join(whole.select("value", "leader"), "value").where("other_root != leader")
+        for_leader = trailing.groupBy("value").agg(F.struct(*_best_case()).alias("for_leader"))
+        own = components.selectExpr("value", "other_root AS root", "members")
+        return self._store(
+            entries.join(whole.join(for_leader, "value", "left"), "value")
+            .withColumn("faced", F.expr("if(root = leader, for_leader, struct(other_size, other_remaining))"))
+            .select(*entries.columns, "total", "faced.*")
+            .where(self._has_room_for_smaller())
+            .join(own, ["value", "root"], "left")
+            .selectExpr(*entries.columns, "total - coalesce(members, 0) AS rivals")
+        )
+
+    def _has_room(self) -> Column:
+        return self._similarity.is_reached(F.least("remaining", "other_remaining"), F.col("size"), F.col("other_size"))
+
+    def _has_room_for_smaller(self) -> Column:
+        return (F.col("other_size") <= F.col("size")) & self._has_room()
+
+    def _joined_by(self, pairs: DataFrame, roots: DataFrame) -> DataFrame:
+        links = self._links_among(pairs)
+        return roots if links.isEmpty() else connected_components(roots.union(links), self._store)
+
     def _links_among(self, pairs: DataFrame) -> DataFrame:
         """The pairs that pass the union-sketch estimate, and then the exact test on their full sets."""
         similarity = self._similarity
@@ -218,6 +242,15 @@ def _as_partners(entries: DataFrame) -> DataFrame:
     return entries.selectExpr("value", "node AS other", *renamed, f"pmod(xxhash64(node), {2**32}) / {2**32} AS turn")
 
 
+def _best_case() -> list[Column]:
+    return [F.min("other_size").alias("other_size"), F.max("other_remaining").alias("other_remaining")]
+
+
+def _best_cases(partners: DataFrame) -> DataFrame:
+    """For each component in each list, its ``members`` and a partner that is as promising as any of them."""
+    return partners.groupBy("value", "other_root").agg(*_best_case(), F.count("*").alias("members"))
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all texts, each text's in ascending order, and each text's bounds in them."""
     words = Words(texts, lower=True)

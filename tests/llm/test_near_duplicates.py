@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from contextlib import contextmanager
 from itertools import pairwise
 from unittest.mock import patch
 
@@ -68,6 +69,33 @@ def test_a_family_without_its_original_is_connected_in_instalments(spark):
     assert comparisons < len(texts) ** 2 / 8
 
 
+def family_among_its_fragments(size: int) -> list[str]:
+    """Texts that extend one passage, then each of its 40 shingles alone. Those are central, but similar to none."""
+    words = prose(1, 44).split()
+    family = [" ".join([*words, f"own{number}", "end"]) for number in range(size)]
+    return family + [" ".join(words[start : start + 5]) for start in range(40)]
+
+
+def test_a_list_of_many_components_is_never_crossed_with_itself(spark):
+    texts, stored_rows = family_among_its_fragments(500), []
+
+    @contextmanager
+    def counting_workspace(session):
+        with workspace(session) as store:
+
+            def counting(rows):
+                stored = store(rows)
+                stored_rows.append(stored.count())
+                return stored
+
+            yield counting
+
+    with patch.object(near_duplicates, "workspace", counting_workspace):
+        groups, _ = groups_and_comparisons(spark, texts)
+    assert groups == near_duplicate_components(dict(enumerate(texts)), 85)
+    assert max(stored_rows) < 100 * len(texts)
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     expected = [(doc_id, len(shingles_of(text)), doc_id, True) for doc_id, text, _ in ODD_ROWS]
     assert bag(near_duplicate_groups(odd_docs)) == Counter(expected)
