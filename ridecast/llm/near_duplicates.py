@@ -8,7 +8,8 @@
 4. The sketch of a pair's union estimates its similarity. Pairs that may be similar are verified on full sets.
 5. A list whose members are now connected can add nothing. Among the members of the others, exact prefix and
    position bounds on the full sets find all pairs that could still join two components, and step 4 checks them.
-   Where those are many they come in instalments, and what one instalment connects drops out of the next.
+   Each list's most promising member goes first, which connects most families. Where many pairs are left
+   they come in instalments, and what one instalment connects drops out of the next.
 """
 
 import math
@@ -129,6 +130,7 @@ class _LinkSearch:
         if unsettled.isEmpty():
             return roots
         lists = self._inverted_lists(self._sets.join(unsettled, "node", "semi"), self._covers_threshold())
+        roots = self._joined_by(self._pairs_with_best_partners(lists, roots), roots)
         return self._joined_across_components(lists, roots)
 
     def _covers_threshold(self) -> Column:
@@ -161,6 +163,18 @@ class _LinkSearch:
         open_lists = self._store(members.groupBy("value").agg(is_open.alias("is_open")).where("is_open"))
         return self._store(members.join(open_lists, "value", "semi").select("node").distinct())
 
+    def _pairs_with_best_partners(self, lists: DataFrame, roots: DataFrame) -> DataFrame:
+        """Pair each list's members with the one that has room for the largest partner, if in another component.
+
+        Where that one holds a member's remaining values, as the original of a family does, room means a link.
+        So a family that a misleading sketch left in pieces is connected by one pair per entry.
+        """
+        percent, entries = self._similarity.percent, self._store(_with_roots(lists, roots))
+        room = (100 + percent) * F.col("other_remaining") - percent * F.col("other_size")
+        best = F.max(F.struct(room.alias("room"), "other", "other_root", "other_size", "other_remaining"))
+        partners = self._store(_as_partners(entries).groupBy("value").agg(best.alias("best")).select("value", "best.*"))
+        return entries.join(partners, "value").where("root != other_root").where(self._has_room())
+
     def _joined_across_components(self, lists: DataFrame, roots: DataFrame) -> DataFrame:
         """Check every pair in two components whose rarest common shingle leaves room for enough others.
 

@@ -96,6 +96,13 @@ def test_a_list_of_many_components_is_never_crossed_with_itself(spark):
     assert max(stored_rows) < 100 * len(texts)
 
 
+def test_a_family_with_misleading_centres_takes_few_comparisons_a_text(spark):
+    texts = family_among_its_fragments(500)
+    groups, comparisons = groups_and_comparisons(spark, texts)
+    assert groups == near_duplicate_components(dict(enumerate(texts)), 85)
+    assert comparisons < 12 * len(texts)
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     expected = [(doc_id, len(shingles_of(text)), doc_id, True) for doc_id, text, _ in ODD_ROWS]
     assert bag(near_duplicate_groups(odd_docs)) == Counter(expected)
